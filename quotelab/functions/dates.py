@@ -5,12 +5,11 @@ used for reading: they put every two-digit year in this century and depend on th
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelab.functions.cases import first_case
 from quotelab.functions.text import whole
 
 # The accepted forms in order of preference. D and M have one or two digits.
@@ -30,13 +29,15 @@ DATE_FORMS = (
 # The last two-digit year that means 20xx. Later ones mean 19xx.
 CENTURY_PIVOT = 25
 
-_FIELDS = {
-    "YYYY": r"(?<year>(?!0000)\d{4})",
-    "MM": r"(?<month>0[1-9]|1[0-2])",
-    "M": r"(?<month>0?[1-9]|1[0-2])",
-    "DD": r"(?<day>\d\d)",
-    "D": r"(?<day>\d\d?)",
-    " hh:mm:ss": r"[ T](?<time>(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)",
+# For each placeholder of a form, the part of a date that it stands for and its pattern.
+_PLACEHOLDERS = {
+    "YYYY": ("year", r"(?!0000)\d{4}"),
+    "YY": ("year", r"\d\d"),
+    "MM": ("month", "0[1-9]|1[0-2]"),
+    "M": ("month", "0?[1-9]|1[0-2]"),
+    "DD": ("day", r"\d\d"),
+    "D": ("day", r"\d\d?"),
+    " hh:mm:ss": ("time", r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"),
 }
 
 
@@ -71,17 +72,22 @@ def _iso_text(text: Column, forms: Sequence[str], pivot: int, padded: bool) -> C
     No later form can succeed where the cast then fails: months are checked by the pattern, and a day that
     its month lacks is too large to be a month itself.
     """
-    rewrites = [(whole(pattern, padded), iso) for form in forms for pattern, iso in _rewrites(form, pivot)]
-    return first_case((text.rlike(pattern), F.regexp_replace(text, pattern, iso)) for pattern, iso in rewrites)
-
-
-def _rewrites(form: str, pivot: int) -> Iterator[tuple[str, str]]:
-    """The pattern and ISO template of a form: one pair, or one per century for two-digit years."""
-    pattern = re.sub("|".join(_FIELDS), lambda field: _FIELDS[field.group()], form)
-    iso = "${year}-${month}-${day}" + (" ${time}" if "<time>" in pattern else "")
-    if "<year>" in pattern:
-        yield pattern, iso
-        return
+    parts: list[str] = []
+
+    def capture(placeholder: re.Match) -> str:
+        part, pattern = _PLACEHOLDERS[placeholder.group()]
+        parts.append(part)
+        return f"({pattern})"
+
+    def groups(wanted: str) -> str:
+        return "".join(f"${number}" for number, part in enumerate(parts, 1) if part == wanted)
+
+    any_form = re.sub("|".join(_PLACEHOLDERS), capture, "|".join(forms))
+    # The groups of the forms that did not match are empty, so one template serves them all.
+    template = f"{groups('year')}-{groups('month')}-{groups('day')}{groups('time')}"
+    iso = F.regexp_replace(text, rf"{whole(any_form, padded)}|\A(?s:.*)", template)
+    if all("YYYY" in form for form in forms):
+        return iso
     tens, units = divmod(pivot, 10)
-    yield pattern.replace("YY", rf"(?<year>[\d&&[^{tens}-9]]\d|{tens}[0-{units}])"), "20" + iso
-    yield pattern.replace("YY", r"(?<year>\d\d)"), "19" + iso
+    this_century = F.regexp_replace(iso, rf"\A(?=(?:[\d&&[^{tens}-9]]\d|{tens}[0-{units}])-)", "20")
+    return F.regexp_replace(this_century, r"\A(?=\d\d-)", "19")

@@ -7,6 +7,8 @@ A double quote opens a quoted cell only at the start of a cell and only if it is
 ordinary text, so a name such as ``DISK 5"`` does not swallow the records after it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,25 +74,26 @@ def find_separator(header: Column) -> Column:
 
 
 def split_cells(record: Column, separator: Column) -> Column:
-    """The cells of a record as they are written, quotes included."""
+    """The untrimmed cells of a record, without their enclosing quotes."""
+
+    # One branch per separator keeps every pattern constant, so that it is compiled once and not per row.
+    def by_separator(split: Callable[[str], Column]) -> Column:
+        return first_case((separator == mark, split(mark)) for mark in SEPARATORS)
 
-    def split_at(mark: str) -> Column:
+    def split_around_quotes(mark: str) -> Column:
         cell = rf'((?:"{_INSIDE_QUOTES}")?+[^{mark}]*+){mark}'
-        around_quotes = F.regexp_extract_all(F.concat(record, F.lit(mark)), F.lit(cell), 1)
-        return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, mark))
+        return F.regexp_extract_all(F.concat(record, separator), F.lit(cell), 1)
+
+    unquoted = F.transform(by_separator(split_around_quotes), _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(by_separator(lambda mark: F.split(record, mark)))
 
-    # One branch per separator keeps every pattern constant, so that it is compiled once and not per row.
-    return first_case((separator == mark, split_at(mark)) for mark in SEPARATORS)
+
+def cell_value(cell: Column) -> Column:
+    """The text of a data cell, or null if it marks a missing value."""
+    return F.when(~cell.isin(*MISSING_CELLS), cell)
 
 
-def unquote(cell: Column) -> Column:
-    """The text of a cell without its enclosing quotes, a doubled quote inside standing for one."""
+def _unquote(cell: Column) -> Column:
     enclosed = cell.startswith('"') & cell.endswith('"') & (cell != '"')
     inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
     return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
-def cell_value(cell: Column) -> Column:
-    """The unquoted, untrimmed text of a data cell, or null if it marks a missing value."""
-    spellings = [*MISSING_CELLS, *(f'"{marker}"' for marker in MISSING_CELLS)]
-    return F.when(~cell.isin(spellings), unquote(cell))

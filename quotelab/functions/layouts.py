@@ -4,61 +4,67 @@ A data line is ``date group code name... open close low high shares trades turno
 white space. The name may have several words and ends at the first token that looks like a measure.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotelab.functions.numbers import REPORT_DECIMAL
 from quotelab.functions.paths import LEGACY, REVISED
-from quotelab.functions.text import NON_SPACE, SPACE, whole
+from quotelab.functions.text import NON_SPACE, SPACE
 from quotelab.schema import MEASURES
 
-PLAIN_NUMBER = r"\d++(?:[.,]\d++)?"
 REPORT_DATE_FORMS = ("D/M/YYYY", "D/M/YY", "M/D/YYYY", "M/D/YY")
 
 # The fields of a split line. The name comes last because it alone may hold white space.
 FIELDS = ("seance", "groupe", "code", *MEASURES, "first_flag", "valeur")
 _WRITTEN_ORDER = ("seance", "groupe", "code", "valeur", *MEASURES, "first_flag")
 
-_TOKEN = f"{NON_SPACE}++"
-_GAP = f"{SPACE}++"
+_TOKEN, _GAP, _TOKEN_END = f"{NON_SPACE}+", f"{SPACE}+", f"(?!{NON_SPACE})"
+_PLAIN_NUMBER = rf"\d+(?:[.,]\d+)?{_TOKEN_END}"
+
+# Any token can stand for a measure, but only a readable one is captured.
+_MEASURE = f"(?>({REPORT_DECIMAL}{_TOKEN_END})|{_TOKEN})"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The patterns of lines to ignore, of the year that ends the date, and of the first measure."""
+    """Which lines are noise, and the patterns of the year that ends the date and of the first measure."""
 
-    noise: str
+    is_noise: Callable[[Column], Column]
     year: str
     first_measure: str
 
     def split(self, line: Column, numbered_names: bool = False) -> Column:
-        """The array of ``FIELDS``. All are empty without a leading date, all but the date without measures.
+        """The array of ``FIELDS``, from one match of the line. Absent or unreadable measures are empty.
 
-        With ``numbered_names`` only lines with more than seven numbers in a row have measures: the last
-        seven of that run. The numbers before them are taken as the end of the name.
+        Without a leading date all fields are empty, and without seven measures all but the date. With
+        ``numbered_names`` only a run of more than seven numbers gives measures: its last seven. The numbers
+        before them are taken as the end of the name.
         """
-        name = f"(?:(?!(?:{self.first_measure})(?!{NON_SPACE})){_TOKEN}{_GAP})*+"
-        measure = _TOKEN
+        name = f"(?:(?!{self.first_measure}){_TOKEN}{_GAP})*+"
         if numbered_names:
-            measure = f"{PLAIN_NUMBER}(?!{NON_SPACE})"
-            name += f"(?:{measure}{_GAP}(?={_GAP.join([measure] * len(MEASURES))}))++"
-        measures = _GAP.join([f"({measure})"] * len(MEASURES))
-        body = f"{SPACE}*+({_TOKEN}){_GAP}({_TOKEN}){_GAP}({name}){measures}(?:{_GAP}({_TOKEN}))?"
-        pattern = rf"(?s)\A{SPACE}*+(?:(\d\d?/\d\d?/(?>{self.year}))(?:{body})?)?.*+"
+            name += f"(?:{_PLAIN_NUMBER}{_GAP}(?={_GAP.join([_PLAIN_NUMBER] * len(MEASURES))}))++"
+        measures = _GAP.join([_MEASURE] * len(MEASURES))
+        body = f"{SPACE}*({_TOKEN}){_GAP}({_TOKEN}){_GAP}({name}){measures}(?:{_GAP}({_TOKEN}))?"
+        pattern = rf"\A{SPACE}*(?:(\d\d?/\d\d?/(?>{self.year}))(?:{body})?)?(?s:.*)"
         template = "\n".join(f"${_WRITTEN_ORDER.index(field) + 1}" for field in FIELDS)
         return F.split(F.regexp_replace(line, pattern, template), "\n", len(FIELDS))
 
 
+def _is_legacy_noise(line: Column) -> Column:
+    """Headings are recognised anywhere in a line, so a company with GROUPE in its name is lost with them."""
+    text = F.upper(line)
+    return text.contains("SEANCE") | text.contains("GROUPE") | text.contains("<HR>") | line.contains("------")
+
+
+def _is_revised_noise(line: Column) -> Column:
+    opening = line.rlike(rf"\A{SPACE}*+(?:SEANCE|Erreur|------|[- ]++{SPACE}*+\z)")
+    return opening | line.contains("GROUPE CODE") | (line.contains("<") & line.rlike("(?i)<HR>"))
+
+
 LAYOUTS = {
-    LEGACY: Layout(
-        noise="(?iu)SEANCE|GROUPE|<HR>|------",
-        year=r"\d{4}|\d{2}",
-        first_measure=PLAIN_NUMBER,
-    ),
-    REVISED: Layout(
-        noise=rf"\A{SPACE}*+(?:SEANCE|Erreur|------)|GROUPE CODE|(?i:<HR>)|{whole('[- ]++')}",
-        year=r"\d{2,4}",
-        first_measure=r"\d++[.,]\d++|\d{1,6}+",
-    ),
+    LEGACY: Layout(_is_legacy_noise, year=r"\d{4}|\d{2}", first_measure=_PLAIN_NUMBER),
+    REVISED: Layout(_is_revised_noise, year=r"\d{2,4}", first_measure=rf"(?:\d+[.,]\d+|\d{{1,6}}){_TOKEN_END}"),
 }

@@ -5,13 +5,16 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelab.functions.text import trim, whole
+from quotelab.functions.text import NON_SPACE, non_empty, whole
 from quotelab.schema import COUNTS
 
-DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+# Plain decimal numbers. A bare cast would also accept text such as 3d, 0x1p3 and NaN.
+POINT_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+POINT_OR_COMMA_DECIMAL = POINT_DECIMAL.replace(r"\.", "[.,]")
 
-# The spellings with which a text report marks an absent measure. Other zeros, such as 0.00, are real.
-ABSENT_MEASURES = ("0", "0.000", "0,000")
+# Text reports write an absent measure as 0, 0.000 or 0,000. Other zeros, such as 0.00, are real.
+_ABSENT = "0(?:[.,]000)?"
+REPORT_DECIMAL = f"(?!{_ABSENT}(?!{NON_SPACE})){POINT_OR_COMMA_DECIMAL}"
 
 # Differences this small are floating-point noise: they decide no rounding, bin or outlier.
 TOLERANCE = 1e-9
@@ -27,15 +30,20 @@ def is_price(number: Column) -> Column:
     return (number > 0) & (number < math.inf)
 
 
+def to_double(digits: Column) -> Column:
+    """The value of text that has matched one of the decimal patterns, or null for empty text."""
+    return non_empty(F.replace(digits, F.lit(","), F.lit("."))).cast("double")
+
+
 def parse_decimal(cell: Column, decimal_comma: bool = False) -> Column:
-    """Read a plain, possibly padded decimal number. A bare cast would also accept ``3d`` and ``NaN``."""
-    text = F.replace(cell, F.lit(","), F.lit(".")) if decimal_comma else cell
-    return F.when(text.rlike(whole(DECIMAL)), trim(text).cast("double"))
+    """Read a possibly padded decimal number."""
+    decimal = POINT_OR_COMMA_DECIMAL if decimal_comma else POINT_DECIMAL
+    return to_double(F.regexp_extract(cell, whole(f"({decimal})"), 1))
 
 
 def parse_report_decimal(cell: Column) -> Column:
-    """Read a number of a text report, where commas are decimal points and bare zeros mean absent."""
-    return F.when(~cell.isin(*ABSENT_MEASURES), parse_decimal(cell, decimal_comma=True))
+    """Read a possibly padded number by the rules of text reports. A padded zero is a real one."""
+    return to_double(F.regexp_extract(cell, whole(rf"(?!\A{_ABSENT}\z)({POINT_OR_COMMA_DECIMAL})"), 1))
 
 
 def as_measure(name: str, number: Column) -> Column:

@@ -24,7 +24,10 @@ _MULTIBYTE = (
 
 def trim(text: Column) -> Column:
     """Strip Unicode white space from both ends. Spark's ``trim`` leaves tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and most text starts and ends with visible ASCII.
+    ends = (text, F.substring(text, -1, 1))
+    is_bare = (F.least(*ends) >= "!") & (F.greatest(*ends) <= "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def non_empty(text: Column) -> Column:
@@ -44,10 +47,18 @@ def is_utf8(content: Column) -> Column:
 
 
 def decode_dropping_invalid(content: Column) -> Column:
-    """Decode UTF-8, leaving out invalid bytes. Replacement characters written in the file are kept."""
-    sequence_or_stray = rf"(?=[\x80-\xFF])(?:({_MULTIBYTE})|[\x80-\xFF])"
-    valid_bytes = F.encode(F.regexp_replace(F.decode(content, LATIN1), sequence_or_stray, "$1"), LATIN1)
-    return F.when(is_utf8(content), content).otherwise(valid_bytes).cast("string")
+    """Decode UTF-8, leaving out invalid bytes.
+
+    The quick way marks them with replacement characters and removes those. Only a file that has such
+    characters of its own, which must stay, is sifted byte by byte.
+    """
+    text, mark = content.cast("string"), F.lit("\N{REPLACEMENT CHARACTER}")
+    sifted = F.regexp_replace(F.decode(content, LATIN1), rf"({_MULTIBYTE})|[\x80-\xFF]", "$1")
+    return (
+        F.when(F.is_valid_utf8(text), text)
+        .when(text.contains(mark), F.encode(sifted, LATIN1).cast("string"))
+        .otherwise(F.replace(F.make_valid_utf8(text), mark))
+    )
 
 
 def trimmed_lines(text: Column) -> Column:

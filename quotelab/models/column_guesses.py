@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelab.functions.dates import parse_date
-from quotelab.functions.numbers import finite, parse_decimal
-from quotelab.functions.text import trim
-from quotelab.operators.delimited_files import cell_values, column_mapping, split_records
-from quotelab.scaling.workspace import compute_once, materialize
+from quotelab.functions.headers import header_target
+from quotelab.functions.numbers import parse_decimal
+from quotelab.operators.delimited_files import cell_values, header_mapping, split_records
+from quotelab.scaling.workspace import materialize
 from quotelab.schema import QUOTE_COLUMNS
 from quotelab.sources.file_sets import FileSet
 
@@ -30,20 +30,22 @@ def count_traits(files: FileSet) -> DataFrame:
     ``target`` is the quote column that a header feeds, or null for an unknown one. Headers that lose their
     target to one further left are left out.
     """
-    mapping = column_mapping(F.col("headers"))
-    open_targets = F.array_except(F.lit(list(QUOTE_COLUMNS)), mapping["target"])
-    records = (
-        split_records(files, mapping=mapping, open_targets=F.array_join(open_targets, " "))
-        .withColumn("cells", F.transform(cell_values(F.size("mapping")), trim))
+    index = F.col("index")
+    open_targets = F.array_join(F.array_except(F.lit(list(QUOTE_COLUMNS)), "targets"), " ").alias("open_targets")
+    return (
+        split_records(files, headers=F.col("headers"))
         .withColumn("decimals", F.transform("cells", _decimal_fraction))
+        .groupBy("headers", F.transform(cell_values(F.size("headers")), _trait).alias("traits"))
+        .agg(F.count("*").alias("n_cells"))
+        .select("headers", "n_cells", F.posexplode_outer("traits").alias("index", "trait"))
+        .where(F.col("trait").isNotNull())
+        .groupBy("headers", index, "trait")
+        .agg(F.sum("n_cells").alias("n_cells"))
+        .withColumn("targets", F.transform("headers", header_target))
+        .select(*header_mapping(index), open_targets, "trait", "n_cells")
+        .where(F.col("is_used") | F.col("target").isNull())
+        .drop("is_used")
     )
-    cells = (
-        compute_once(records, "cells", "decimals")
-        .select("open_targets", F.col("decimals").alias("record"), F.inline(F.arrays_zip("mapping", "cells", "decimals")))
-        .where((F.col("cells") != "") & (F.col("mapping.is_used") | F.col("mapping.target").isNull()))
-    )
-    trait = _trait(F.col("cells"), F.col("decimals"), F.col("record")).alias("trait")
-    return cells.groupBy("mapping.header", "mapping.target", "open_targets", trait).agg(F.count("*").alias("n_cells"))
 
 
 def suggest_targets(traits: DataFrame) -> DataFrame:
@@ -83,12 +85,13 @@ def _trait_shares(counts: DataFrame, owner: str) -> DataFrame:
 
 
 def _decimal_fraction(cell: Column) -> Column:
-    return F.when(cell.contains(".") | cell.contains(","), finite(parse_decimal(cell, decimal_comma=True)))
+    return F.when(cell.contains(".") | cell.contains(","), parse_decimal(cell, decimal_comma=True))
 
 
-def _trait(cell: Column, number: Column, record: Column) -> Column:
-    """What a cell looks like. A price is told from the others of its session by its rank among them."""
-    alike = F.filter(record, lambda other: F.abs(other - number) <= SAME_SESSION_SPREAD * F.abs(number))
+def _trait(padded: Column, index: Column) -> Column:
+    """What a cell looks like. A price is told from the other ``decimals`` of its record by its rank."""
+    cell, number = F.trim(padded), F.get("decimals", index)
+    alike = F.filter("decimals", lambda other: F.abs(other - number) <= SAME_SESSION_SPREAD * F.abs(number))
     is_lowest, is_highest = number == F.array_min(alike), number == F.array_max(alike)
     decimal = (
         F.when(F.size(alike) == 1, F.when(F.abs(number) < 1_000, "small amount").otherwise("large amount"))
@@ -103,5 +106,5 @@ def _trait(cell: Column, number: Column, record: Column) -> Column:
         .when(cell.rlike(r"\A[A-Za-z]{1,3}\d++\z"), "letters and digits")
         .when(cell.rlike(r"\p{L}{2}"), F.when(cell.rlike(r"\p{Ll}{2}"), "prose").otherwise("capitals"))
         .when(parse_date(cell).isNotNull(), "date")
-        .otherwise("other")
+        .when(cell != "", "other")
     )

@@ -89,7 +89,7 @@ def file_overlap(quotes: DataFrame) -> DataFrame:
     Files are never compared in pairs. Each quote is credited to the least path that gives it, and a file's
     shared quotes are all but those that it gives alone, so nothing is joined on a much-copied quote.
     """
-    given = materialize(quotes.select("path", *QUOTE_COLUMNS).distinct()).table
+    given = quotes.select("path", *QUOTE_COLUMNS).distinct()
     firsts = (
         given.groupBy(*QUOTE_COLUMNS)
         .agg(F.min("path").alias("path"), F.count("*").alias("n_files"))

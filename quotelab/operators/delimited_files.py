@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.functions.dates import parse_date
-from quotelab.functions.delimited import cell_value, find_separator, split_cells, unquote
+from quotelab.functions.delimited import cell_value, find_separator, split_cells
 from quotelab.functions.headers import header_target, lower_header
 from quotelab.functions.paths import CSV, has_ending
 from quotelab.operators.measures import coerce_csv_numbers
-from quotelab.operators.row_order import spread_runs
+from quotelab.operators.row_order import unpack_pieces
 from quotelab.scaling.workspace import compute_once
-from quotelab.schema import QUOTE_COLUMNS
+from quotelab.schema import IDENTIFIERS, QUOTE_COLUMNS
 from quotelab.sources.file_sets import FileSet
 
 
@@ -29,27 +29,24 @@ def sniff_dialects(files: FileSet) -> DataFrame:
 
 
 def split_records(files: FileSet, endings: Sequence[str] = (CSV,), **per_file: Column) -> DataFrame:
-    """The data records as ``path``, ``row_no`` and the array of their ``cells``, still quoted.
+    """The data records as ``path``, ``row_no`` and the array of their ``cells``.
 
-    ``per_file`` names expressions over the file's ``headers``. They are computed once per piece of a file,
-    not per record, and added to each of its records.
+    ``per_file`` names expressions over the file's ``headers``, or over earlier such names. They are computed
+    once per piece of a file, not per record, and added to each of its records.
     """
-    pieces = _with_dialect(files.delimited_pieces(endings)).withColumns(per_file)
-    carried = ["path", "separator", *per_file]
-    records = (
-        pieces.select(*carried, "n_before", F.posexplode("records").alias("index", "record"))
-        .select(*carried, (F.col("n_before") + F.col("index")).alias("row_no"), "record")
-        .where(F.col("row_no") > 0)
-    )
-    if files.uneven:
-        records = spread_runs(records, "row_no")
+    pieces = _with_dialect(files.delimited_pieces(endings))
+    for name, expression in per_file.items():
+        pieces = pieces.withColumn(name, expression)
+    pieces = pieces.select("path", "separator", *per_file, "n_before", "records")
+    records = unpack_pieces(pieces, "records", "row_no", "record", first_no=0, spread=files.uneven)
     cells = split_cells(F.col("record"), F.col("separator"))
-    return records.select("path", "row_no", *per_file, cells.alias("cells"))
+    return records.where(F.col("row_no") > 0).select("path", "row_no", *per_file, cells.alias("cells"))
 
 
 def cell_values(width: Column) -> Column:
-    """The values of a split record, cut or padded with nulls to ``width`` entries."""
-    return F.transform(F.sequence(F.lit(0), width - 1), lambda index: cell_value(F.get("cells", index)))
+    """The values of a record's ``cells``, cut or padded with nulls to ``width`` entries."""
+    padding = F.array_repeat(F.lit(None).cast("string"), width)
+    return F.slice(F.concat(F.transform("cells", cell_value), padding), 1, width)
 
 
 def read_records(files: FileSet) -> DataFrame:
@@ -58,44 +55,40 @@ def read_records(files: FileSet) -> DataFrame:
     return records.select("path", "row_no", cell_values(F.col("width")).alias("cells"))
 
 
-def column_mapping(headers: Column) -> Column:
-    """For each header a struct of its clean ``header``, its ``target`` column and whether it ``is_used``.
+def header_mapping(index: Column) -> list[Column]:
+    """The clean ``header`` at an index of a file's ``headers`` and ``targets``, its ``target`` and ``is_used``.
 
     Of several headers with one target, the leftmost is used.
     """
-    targets = F.transform(headers, header_target)
-
-    def describe(target: Column, index: Column) -> Column:
-        return F.struct(
-            lower_header(F.get(headers, index)).alias("header"),
-            target.alias("target"),
-            F.array_position(targets, target).eqNullSafe(index + 1).alias("is_used"),
-        )
-
-    return F.transform(targets, describe)
+    target = F.get("targets", index)
+    return [
+        lower_header(F.get("headers", index)).alias("header"),
+        target.alias("target"),
+        F.array_position("targets", target).eqNullSafe(index + 1).alias("is_used"),
+    ]
 
 
 def map_headers(files: FileSet) -> DataFrame:
     """One row for every header of every CSV file, with the quote column that it feeds."""
-    mapping = F.posexplode(column_mapping(F.col("headers"))).alias("index", "column")
-    columns = file_headers(files).select("path", mapping)
-    return columns.select("path", (F.col("index") + 1).alias("column_no"), "column.*")
-
-
-def conform_records(files: FileSet) -> DataFrame:
-    """All CSV records under the eleven quote columns, untyped. A column that a file lacks is null."""
-    targets = F.transform("headers", header_target)
-    records = split_records(files, targets=targets)
-    cells = {name: F.get("cells", F.array_position("targets", name).cast("int") - 1) for name in QUOTE_COLUMNS}
-    return records.withColumns(cells).select(
-        "path", "row_no", *(cell_value(F.col(name)).alias(name) for name in QUOTE_COLUMNS)
+    return (
+        file_headers(files)
+        .withColumn("targets", F.transform("headers", header_target))
+        .withColumn("column_no", F.explode(F.sequence(F.lit(1), F.size("headers"))))
+        .select("path", "column_no", *header_mapping(F.col("column_no") - 1))
     )
 
 
 def type_records(files: FileSet, decimal_comma: bool = False) -> DataFrame:
-    """All CSV records as typed quotes, including those whose date is unreadable and therefore null."""
-    dated = conform_records(files).withColumn("seance", parse_date(F.col("seance")))
-    return coerce_csv_numbers(compute_once(dated, *QUOTE_COLUMNS), decimal_comma)
+    """All CSV records under the eleven quote columns, including those whose date is unreadable and so null.
+
+    Unmapped columns are dropped. A column that a file lacks is null, or 0 if it is a count.
+    """
+    indexes = F.array(*(F.array_position("targets", name) - 1 for name in QUOTE_COLUMNS)).cast("array<int>")
+    records = split_records(files, targets=F.transform("headers", header_target), indexes=indexes)
+    cells = (F.get("cells", F.get("indexes", place)).alias(name) for place, name in enumerate(QUOTE_COLUMNS))
+    texts = {name: cell_value(F.col(name)) for name in IDENTIFIERS}
+    dated = records.select("path", "row_no", *cells).withColumns(texts | {"seance": parse_date(F.col("seance"))})
+    return coerce_csv_numbers(compute_once(dated, "seance"), decimal_comma)
 
 
 def date_losses(typed_records: DataFrame) -> DataFrame:
@@ -107,5 +100,4 @@ def _with_dialect(pieces: DataFrame) -> DataFrame:
     """The pieces whose header has a ``separator``, with the unquoted ``headers``."""
     header, separator = F.col("header"), F.col("separator")
     sniffed = compute_once(pieces.withColumn("separator", find_separator(header)), "separator")
-    headers = F.transform(split_cells(header, separator), unquote)
-    return sniffed.where(separator.isNotNull()).withColumn("headers", headers)
+    return sniffed.where(separator.isNotNull()).withColumn("headers", split_cells(header, separator))

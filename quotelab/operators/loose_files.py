@@ -1,13 +1,16 @@
 """The loose merge: delimited files of any structure, with every column kept and nothing typed but the date."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelab.functions.delimited import cell_value
 from quotelab.functions.headers import LOOSE_DATE_WORDS, LOOSE_NAME_WORDS, leftmost_index, upper_header
 from quotelab.functions.paths import CSV, TXT
-from quotelab.operators.delimited_files import cell_values, file_headers, split_records
+from quotelab.operators.delimited_files import file_headers, split_records
 from quotelab.operators.session_dates import fill_dates
 from quotelab.sources.file_sets import FileSet
 
@@ -18,113 +21,144 @@ USABLE = "ok"
 MAX_COLUMNS = 20_000
 
 
+@dataclass(frozen=True)
+class OtherColumn:
+    """A column besides date and name: an ``occurrence`` of a ``header`` in a file, kept in ``field``."""
+
+    header: str
+    occurrence: int
+    field: str
+
+
 def detect_key_columns(files: FileSet) -> DataFrame:
     """Per file: its ``headers``, those taken for date and name, and whether it can be merged."""
-    found = file_headers(files, ENDINGS).withColumns(_key_columns())
-    status = F.when(F.col("headers").isNull(), "unreadable").when(_is_usable(), USABLE)
+    status = F.when(F.col("headers").isNull(), "unreadable").when(_is_usable(), USABLE).otherwise("missing_columns")
+    date_header, name_header = _at_keys("headers")
     return (
         files.listing()
-        .join(found, "path", "left")
-        .select(
-            "path",
-            F.get("headers", "date_index").alias("date_header"),
-            F.get("headers", "name_index").alias("name_header"),
-            status.otherwise("missing_columns").alias("status"),
-            "headers",
-        )
+        .join(_keyed_files(files), "path", "left")
+        .withColumns({"date_header": date_header, "name_header": name_header, "status": status})
+        .select("path", "date_header", "name_header", "status", "headers")
     )
 
 
-def merge_records(files: FileSet) -> DataFrame:
-    """Every record of the usable files: its filled date, its name, and all its ``headers`` and ``cells``."""
-    records = (
-        split_records(files, ENDINGS, **_key_columns())
-        .where(_is_usable())
-        .withColumn("cells", cell_values(F.size("headers")))
-        .withColumns({"seance": F.get("cells", "date_index"), "valeur": F.get("cells", "name_index")})
+def other_columns(detected: DataFrame) -> list[OtherColumn]:
+    """The columns that the usable files have besides date and name, in the order of their headers."""
+    found = (
+        detected.where(F.col("status") == USABLE)
+        .select("headers")
+        .distinct()
+        .withColumn("keys", _key_indexes())
+        .select(F.inline(F.array_compact(_numbered_headers())))
+        .distinct()
+        .take(MAX_COLUMNS + 1)
     )
-    return fill_dates(records).drop("origin")
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The files have more than {MAX_COLUMNS} distinct headers, too many for one table")
+    return [OtherColumn(*column, field=f"other_{number}") for number, column in enumerate(sorted(found))]
 
 
-def list_other_cells(merged: DataFrame) -> DataFrame:
-    """The merged records with a fixed schema: ``others`` lists the further filled cells as ``HEADER=cell``."""
-    entries = F.zip_with("headers", "cells", lambda header, cell: F.concat(header, F.lit("="), cell))
-    others = F.sort_array(F.array_compact(_without_keys(entries)))
-    return merged.select("path", "row_no", "seance", "seance_orig", "valeur", "annee", others.alias("others"))
+def merge_records(files: FileSet, columns: Sequence[OtherColumn]) -> DataFrame:
+    """Every record of the usable files, with its filled date and a field for each column, null where absent."""
+    wanted = (_numbered(F.lit(column.header), F.lit(column.occurrence)) for column in columns)
+    indexes = F.array(*(F.array_position("numbered", column) - 1 for column in wanted)).cast("array<int>")
+    records = _keyed_records(files, numbered=_numbered_headers(), indexes=indexes)
+    others = (
+        cell_value(F.get("cells", F.get("indexes", place))).alias(column.field) for place, column in enumerate(columns)
+    )
+    return fill_dates(records.select("path", "row_no", "seance", "valeur", *others)).drop("origin")
 
 
-def align_columns(merged: DataFrame, detected: DataFrame) -> DataFrame:
-    """The merged records in date order, with a column for every header, null where a file lacks it.
+def as_wide_table(merged: DataFrame, columns: Sequence[OtherColumn]) -> DataFrame:
+    """The merged records in date order, undated ones last, with each column under its header.
 
     A header that a file repeats, or whose name the merge needs for itself, gets a number: ``VALEUR_2``.
     """
-    usable = detected.where(F.col("status") == USABLE).select("headers").distinct().withColumns(_key_columns())
-    distinct_slots = usable.select(F.explode(_slots(_without_keys(F.col("headers"))))).distinct()
-    slots = sorted(row[0] for row in distinct_slots.take(MAX_COLUMNS + 1))
-    if len(slots) > MAX_COLUMNS:
-        raise ValueError(f"The files have more than {MAX_COLUMNS} distinct headers, too many for one table")
+    taken, named = {"SEANCE", "VALEUR", "SEANCE_ORIG", "ANNEE"}, []
+    for column in columns:
+        stem = column.header or "UNNAMED"
+        candidates = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
+        name = next(candidate for candidate in candidates if candidate not in taken)
+        taken.add(name)
+        named.append(F.col(column.field).alias(name))
+    ordered = merged.orderBy(F.asc_nulls_last("seance"), "path", "row_no")
+    return ordered.select("seance", "valeur", *named, "seance_orig", "annee")
+
+
+def as_narrow_table(merged: DataFrame, columns: Sequence[OtherColumn]) -> DataFrame:
+    """The merged records with a fixed schema: ``others`` lists the further filled cells as ``HEADER=cell``."""
+    entries = F.array(*(F.concat(F.lit(f"{column.header}="), column.field) for column in columns))
+    others = F.sort_array(F.array_compact(entries.cast("array<string>")))
+    return merged.select("path", "row_no", "seance", "seance_orig", "valeur", "annee", others.alias("others"))
 
-    names = ["SEANCE", "VALEUR", "SEANCE_ORIG", "ANNEE"]
-    columns = []
-    for slot in slots:
-        names.append(_free_name(slot.rpartition("\n")[0] or "UNNAMED", names))
-        columns.append(F.try_element_at("by_slot", F.lit(slot)).alias(names[-1]))
-    return (
-        merged.orderBy(F.asc_nulls_last("seance"), "path", "row_no")
-        .withColumns({name: _without_keys(F.col(name)) for name in ("headers", "cells")})
-        .withColumn("by_slot", F.map_from_arrays(_slots(F.col("headers")), "cells"))
-        .select("seance", "valeur", *columns, "seance_orig", "annee")
-    )
 
+def column_coverage(files: FileSet) -> DataFrame:
+    """Per header of the usable files: the files and records that have it, how many fill it, and in which years.
 
-def column_coverage(merged: DataFrame, detected: DataFrame) -> DataFrame:
-    """Per header: the files and records that have it, how many fill it, and in which years they do."""
-    usable = detected.where(F.col("status") == USABLE)
+    Records are first counted by their pattern of filled cells, so only patterns are expanded into headers.
+    """
     header = F.explode(F.array_distinct("headers")).alias("header")
-    files = usable.select(header).groupBy("header").agg(F.count("*").alias("n_files"))
-    filled = F.element_at("cells", F.array_position("headers", F.col("header")).cast("int")).isNotNull()
-    year = F.when(F.col("filled"), F.col("annee"))
-    records = (
-        merged.select("headers", "cells", "annee", header)
-        .withColumn("filled", filled)
+    usable = _keyed_files(files).where(_is_usable())
+    presence = usable.select(header).groupBy("header").agg(F.count("*").alias("n_files"))
+    pattern = F.transform("cells", lambda cell: cell_value(cell).isNotNull()).alias("pattern")
+    filled = F.get("pattern", F.array_position("headers", F.col("header")).cast("int") - 1)
+    coverage = (
+        fill_dates(_keyed_records(files).select("path", "row_no", "seance", "headers", pattern))
+        .groupBy("headers", "pattern", "annee")
+        .count()
+        .select("*", header)
         .groupBy("header")
         .agg(
-            F.count("*").alias("n_records"),
-            F.count_if("filled").alias("n_filled"),
-            F.min(year).alias("first_year"),
-            F.max(year).alias("last_year"),
+            F.sum("count").alias("n_records"),
+            F.sum(F.when(filled, F.col("count"))).alias("n_filled"),
+            F.min(F.when(filled, F.col("annee"))).alias("first_year"),
+            F.max(F.when(filled, F.col("annee"))).alias("last_year"),
         )
     )
-    return files.join(records, "header", "left").fillna(0, ["n_records", "n_filled"])
+    return presence.join(coverage, "header", "left").fillna(0, ["n_records", "n_filled"])
+
+
+def _keyed_files(files: FileSet) -> DataFrame:
+    return file_headers(files, ENDINGS).withColumn("headers", _upper_headers()).withColumn("keys", _key_indexes())
 
 
-def _key_columns() -> dict[str, Column]:
-    headers = F.transform("headers", upper_header)
-    return {
-        "headers": headers,
-        "date_index": leftmost_index(headers, LOOSE_DATE_WORDS),
-        "name_index": leftmost_index(headers, LOOSE_NAME_WORDS),
-    }
+def _keyed_records(files: FileSet, **per_file: Column) -> DataFrame:
+    """The records of the usable files, with the text of their ``seance`` and ``valeur``."""
+    records = split_records(files, ENDINGS, headers=_upper_headers(), keys=_key_indexes(), **per_file)
+    date, name = map(cell_value, _at_keys("cells"))
+    return records.where(_is_usable()).withColumns({"seance": date, "valeur": name})
+
+
+def _upper_headers() -> Column:
+    return F.transform("headers", upper_header)
+
+
+def _key_indexes() -> Column:
+    """The ``keys`` of a file: the index of its date column and that of its name column, each null if absent."""
+    return F.array(*(leftmost_index(F.col("headers"), words) for words in (LOOSE_DATE_WORDS, LOOSE_NAME_WORDS)))
 
 
 def _is_usable() -> Column:
-    return F.col("date_index").isNotNull() & F.col("name_index").isNotNull()
+    return F.forall("keys", lambda index: index.isNotNull())
+
 
+def _at_keys(entries: str) -> tuple[Column, Column]:
+    return F.get(entries, F.get("keys", 0)), F.get(entries, F.get("keys", 1))
 
-def _without_keys(entries: Column) -> Column:
-    return F.filter(entries, lambda _, index: ~index.isin(F.col("date_index"), F.col("name_index")))
 
+def _numbered(header: Column, occurrence: Column) -> Column:
+    return F.struct(header.alias("header"), occurrence.alias("occurrence"))
 
-def _slots(headers: Column) -> Column:
-    """Make the headers of a file unique, by appending to each how often it has occurred so far."""
 
-    def slot(header: Column, index: Column) -> Column:
-        occurrence = index + 1 - F.size(F.array_remove(F.slice(headers, 1, index), header))
-        return F.concat(header, F.lit("\n"), occurrence.cast("string"))
+def _numbered_headers() -> Column:
+    """Each header with the number of its occurrence, which makes it unique in its file; null for the keys."""
 
-    return F.transform(headers, slot)
+    def is_other(_: Column, index: Column) -> Column:
+        return ~F.array_contains("keys", index)
 
+    def number(header: Column, index: Column) -> Column:
+        so_far = F.filter(F.slice("headers", 1, index + 1), is_other)
+        occurrence = F.size(F.filter(so_far, lambda other: other == header))
+        return F.when(is_other(header, index), _numbered(header, occurrence))
 
-def _free_name(wanted: str, taken: list[str]) -> str:
-    candidates = (wanted if number == 1 else f"{wanted}_{number}" for number in count(1))
-    return next(name for name in candidates if name not in taken)
+    return F.transform("headers", number)

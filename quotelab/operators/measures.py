@@ -1,43 +1,46 @@
 """Typing of the seven measures. Text reports and delimited files write numbers by different rules."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelab.functions.delimited import MISSING_CELLS
+from quotelab.functions.delimited import cell_value
 from quotelab.functions.numbers import as_measure, finite, parse_decimal, parse_report_decimal
 from quotelab.schema import MEASURES
 
 
+def with_measures(rows: DataFrame, parse: Callable[[str], Column]) -> DataFrame:
+    """Set each measure to the number that ``parse`` gives for its name, in the type of its column."""
+    # Typing looks at a number several times. In a projection of its own, it is parsed only once.
+    parsed = rows.withColumns({name: parse(name) for name in MEASURES})
+    return parsed.withColumns({name: as_measure(name, F.col(name)) for name in MEASURES})
+
+
 def coerce_text_numbers(rows: DataFrame) -> DataFrame:
     """Type the measures as text reports write them: decimal commas are read and bare zeros mean absent."""
-    return rows.withColumns({name: as_measure(name, parse_report_decimal(F.col(name))) for name in MEASURES})
+    return with_measures(rows, lambda name: parse_report_decimal(F.col(name)))
 
 
 def coerce_csv_numbers(rows: DataFrame, decimal_comma: bool = False) -> DataFrame:
     """Type the measures as delimited files write them: zero is zero, and commas are read only on request."""
-    return rows.withColumns(
-        {name: as_measure(name, parse_decimal(F.col(name), decimal_comma)) for name in MEASURES}
-    )
+    return with_measures(rows, lambda name: parse_decimal(F.col(name), decimal_comma))
 
 
 def decimal_comma_losses(rows: DataFrame) -> DataFrame:
     """Count each file's measure cells as readable, lost to a decimal comma, missing or junk."""
-    cells = rows.select("path", F.posexplode(F.array(*MEASURES)).alias("column_no", "cell"))
-    kinds = ("readable", "comma", "missing", "junk")
+    cell = F.col("cell")
+    is_number, has_comma = finite(F.col("number")).isNotNull(), cell.contains(",")
+    is_missing = cell_value(cell).isNull()
     return (
-        cells.withColumn("kind", _cell_kind(F.col("cell")))
+        rows.select("path", F.posexplode(F.array(*MEASURES)).alias("column_no", "cell"))
+        .withColumn("number", parse_decimal(cell, decimal_comma=True))
         .groupBy("path")
         .agg(
             F.count_if(F.col("column_no") == 0).alias("n_rows"),
-            *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in kinds),
+            F.count_if(is_number & ~has_comma).alias("n_readable"),
+            F.count_if(is_number & has_comma).alias("n_comma"),
+            F.count_if(is_missing).alias("n_missing"),
+            F.count_if(~is_number & ~is_missing).alias("n_junk"),
         )
     )
-
-
-def _cell_kind(cell: Column) -> Column:
-    return (
-        F.when(cell.isNull() | cell.isin(*MISSING_CELLS), "missing")
-        .when(finite(parse_decimal(cell, decimal_comma=True)).isNull(), "junk")
-        .when(cell.contains(","), "comma")
-        .otherwise("readable")
-    )

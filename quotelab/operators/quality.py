@@ -8,6 +8,7 @@ from quotelab.functions.numbers import finite
 from quotelab.operators.cleaning import has_key, null_non_finite, trim_identifiers
 from quotelab.operators.closes import with_year
 from quotelab.operators.rankings import first_places
+from quotelab.scaling.workspace import compute_once
 from quotelab.schema import COUNTS, MEASURES, PRICES, SORT_COLUMNS
 
 PREVIEW_NAME_LENGTH = 30
@@ -123,8 +124,9 @@ def price_consistency_audit(quotes: DataFrame) -> DataFrame:
         "close_outside": (close < low) | (close > high),
         "counts_disagree": no_shares != no_trades,
     }
-    faults = F.split(F.concat_ws(" ", *(F.when(failed, fault) for fault, failed in checks.items())), " ")
-    return null_non_finite(quotes).where(F.greatest(*checks.values())).withColumn("faults", faults)
+    faults = F.concat_ws(" ", *(F.when(failed, fault) for fault, failed in checks.items()))
+    checked = compute_once(null_non_finite(quotes).withColumn("faults", faults), "faults")
+    return checked.where(F.col("faults") != "").withColumn("faults", F.split("faults", " "))
 
 
 def _percent(part: Column, total: Column) -> Column:

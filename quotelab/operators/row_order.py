@@ -11,9 +11,17 @@ def run_of(position: str) -> Column:
     return F.expr(f"{position} div {RUN_ROWS}")
 
 
-def spread_runs(rows: DataFrame, position: str) -> DataFrame:
-    """Deal the rows of unevenly sized files out to all cores, run by run."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "path", run_of(position))
+def unpack_pieces(pieces: DataFrame, items: str, position: str, item: str, first_no: int, spread: bool) -> DataFrame:
+    """One row per ``item`` of the pieces' ``items``, with its ``position`` in the file from ``first_no``.
+
+    With ``spread`` the rows are dealt out to all cores run by run, so that a large file is parsed by many.
+    """
+    # A plain explode would make Spark infer a filter on the array, and so compute the array a second time.
+    exploded = pieces.select("*", F.posexplode_outer(items).alias("index", item)).where(F.isnotnull("index"))
+    carried = [name for name in pieces.columns if name not in (items, "n_before")]
+    rows = exploded.select(*carried, (F.col("n_before") + F.col("index") + first_no).alias(position), item)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, "path", run_of(position)) if spread else rows
 
 
 def nearest_values(rows: DataFrame, column: str) -> DataFrame:
@@ -38,8 +46,9 @@ def nearest_values(rows: DataFrame, column: str) -> DataFrame:
         )
     )
     run_so_far = Window.partitionBy("path", "run").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    # The window leaves the rows partitioned and sorted by run, so a merge join moves only the summary.
     return (
         runs.withColumn("latest", F.last(column, ignorenulls=True).over(run_so_far))
-        .join(summary, ["path", "run"])
+        .join(summary.hint("merge"), ["path", "run"])
         .select(*rows.columns, F.coalesce("latest", "inherited").alias("latest"), "first")
     )

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from quotelab.functions.cases import first_case
 from quotelab.functions.dates import parse_date
 from quotelab.functions.layouts import FIELDS, LAYOUTS, REPORT_DATE_FORMS, Layout
-from quotelab.functions.numbers import finite, parse_report_decimal
+from quotelab.functions.numbers import finite, to_double
 from quotelab.functions.paths import LEGACY, REVISED
 from quotelab.functions.text import NON_SPACE, SPACE
-from quotelab.operators.measures import coerce_text_numbers
-from quotelab.operators.row_order import spread_runs
+from quotelab.operators.measures import with_measures
+from quotelab.operators.row_order import unpack_pieces
 from quotelab.scaling.workspace import compute_once
-from quotelab.schema import MEASURES, PRICES, QUOTE_COLUMNS
+from quotelab.schema import PRICES, QUOTE_COLUMNS
 from quotelab.sources.file_sets import FileSet
 
 
@@ -23,14 +23,8 @@ def scan_lines(files: FileSet, **per_file: Column) -> DataFrame:
 
     ``per_file`` names expressions over ``path``, to be computed once per piece of a file and not per line.
     """
-    carried = ["path", *per_file]
-    lines = (
-        files.report_pieces()
-        .withColumns(per_file)
-        .select(*carried, "n_before", F.posexplode("lines").alias("index", "line"))
-        .select(*carried, (F.col("n_before") + F.col("index") + 1).alias("line_no"), "line")
-    )
-    return spread_runs(lines, "line_no") if files.uneven else lines
+    pieces = files.report_pieces().withColumns(per_file)
+    return unpack_pieces(pieces, "lines", "line_no", "line", first_no=1, spread=files.uneven)
 
 
 def with_layout(lines: DataFrame, layout: str) -> DataFrame:
@@ -42,7 +36,8 @@ def with_layout(lines: DataFrame, layout: str) -> DataFrame:
 
 def ingest_lines(lines: DataFrame) -> DataFrame:
     """One typed quote for every line that its ``layout`` accepts."""
-    return _read_lines(lines).where(_rejection().isNull()).select("path", "line_no", *QUOTE_COLUMNS)
+    accepted = _read_lines(lines).where(_rejection().isNull())
+    return _unpack_fields(accepted).select("path", "line_no", *QUOTE_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -61,7 +56,7 @@ def repair_shifted_measures(lines: DataFrame) -> DataFrame:
     accepted = _read_lines(with_layout(lines, LEGACY)).where(_rejection().isNull())
     reread = accepted.withColumns(
         {
-            "shifted_cloture": finite(parse_report_decimal(_field("cloture"))),
+            "shifted_cloture": finite(to_double(_field("cloture"))),
             "fields": LAYOUTS[LEGACY].split(F.col("line"), numbered_names=True),
         }
     )
@@ -72,13 +67,13 @@ def repair_shifted_measures(lines: DataFrame) -> DataFrame:
 def _read_lines(lines: DataFrame) -> DataFrame:
     split = lines.withColumn("fields", _by_layout(lambda layout: layout.split(F.col("line"))))
     dated = split.withColumn("seance", parse_date(_field("seance"), REPORT_DATE_FORMS))
-    return _unpack_fields(compute_once(dated, "fields", "seance"))
+    return compute_once(dated, "fields", "seance")
 
 
 def _unpack_fields(lines: DataFrame) -> DataFrame:
-    cells = {name: _field(name) for name in ("groupe", "code", *MEASURES)}
-    name = F.rtrim(F.regexp_replace(_field("valeur"), f"{SPACE}++", " "))
-    return coerce_text_numbers(lines.withColumns(cells | {"valeur": name}))
+    name = F.rtrim(F.regexp_replace(_field("valeur"), f"{SPACE}+", " "))
+    named = lines.withColumns({"groupe": _field("groupe"), "code": _field("code"), "valeur": name})
+    return with_measures(named, lambda measure: to_double(_field(measure)))
 
 
 def _rejection() -> Column:
@@ -86,9 +81,9 @@ def _rejection() -> Column:
     revised = F.col("layout") == REVISED
     # A legacy line needs ten tokens after its date, so it can lack a name only if it has a flag.
     needs_name = revised | (_field("first_flag") == "")
-    priced = first_case((F.col(price) != 0, F.lit(True)) for price in PRICES)
+    priced = first_case((to_double(_field(price)) != 0, F.lit(True)) for price in PRICES)
     return (
-        F.when(_by_layout(lambda layout: F.col("line").rlike(layout.noise)), "noise")
+        F.when(_by_layout(lambda layout: layout.is_noise(F.col("line"))), "noise")
         .when(_field("seance") == "", "no_date")
         .when(F.col("seance").isNull(), "bad_date")
         .when((_field("code") == "") | (needs_name & (_field("valeur") == "")), "bad_fields")

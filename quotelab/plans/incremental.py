@@ -54,6 +54,6 @@ class IncrementalConsolidation:
             fresh = fresh.subtract(stored.join(sessions, "seance", "left_semi").select(*QUOTE_COLUMNS))
 
         run = max(runs, default=0) + 1
-        self._quotes.replace(fresh.withColumn("first_run", F.lit(run)), emptied=[run])
-        self._ledger.replace(file_outcomes(listing.table, extracted.table).withColumn("run", F.lit(run)))
+        self._quotes.replace_part(run, fresh.withColumn("first_run", F.lit(run)))
+        self._ledger.replace_part(run, file_outcomes(listing.table, extracted.table).withColumn("run", F.lit(run)))
         return listing.n_rows

@@ -29,7 +29,8 @@ def merge_loose(files: FileSet, output: str) -> LooseMerge:
     if detected.where(F.col("status") == loose_files.USABLE).isEmpty():
         raise ValueError("No file has both a date and a name column")
 
-    merged = stage(loose_files.merge_records(files), "records")
+    columns = loose_files.other_columns(detected)
+    merged = stage(loose_files.merge_records(files, columns), "records")
     years = F.sort_array(F.collect_set("annee"))
     reports = write_reports(
         merged.sparkSession,
@@ -38,6 +39,6 @@ def merge_loose(files: FileSet, output: str) -> LooseMerge:
             "files": lambda: detected.drop("headers"),
             "summary": lambda: merged.agg(F.count("*").alias("n_rows"), years.alias("years")),
         },
-        export=lambda: write_csv(loose_files.align_columns(merged, detected), f"{output}/merged_csv"),
+        export=lambda: write_csv(loose_files.as_wide_table(merged, columns), f"{output}/merged_csv"),
     )
-    return LooseMerge(loose_files.list_other_cells(merged), reports)
+    return LooseMerge(loose_files.as_narrow_table(merged, columns), reports)

@@ -85,8 +85,7 @@ def detect_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loose_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how headers drift across the loose files: which exist, how full they are and in which years."""
-    files = inputs.loose_archive(spark, data_dir)
-    return loose_files.column_coverage(loose_files.merge_records(files), loose_files.detect_key_columns(files))
+    return loose_files.column_coverage(inputs.loose_archive(spark, data_dir))
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,9 @@ def cumulate(
     """
     if groups_fit_tasks(rows, by):
         return _window_sums(rows.table, by, order, amounts)
-    ranged = materialize(rows.table.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id()))
+    ranges = rows.table.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id())
+    ranged = materialize(ranges, n_ranges=F.max("range") + 1)
+    one_task_per_range = ranged.table.repartitionById(ranged.figures["n_ranges"], "range")
     keys = [*by, "range"]
     corrected = {}
     for name in amounts:
@@ -38,7 +40,7 @@ def cumulate(
     # Only a group that crosses a bound needs correcting, so there are at most two offsets per range.
     offsets = F.broadcast(_range_offsets(ranged.table, by, amounts))
     return (
-        _window_sums(ranged.table, keys, order, amounts)
+        _window_sums(one_task_per_range, keys, order, amounts)
         .withColumn("key", F.struct(*keys))
         .join(offsets, "key", "left")
         .withColumns(corrected)

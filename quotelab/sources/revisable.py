@@ -40,7 +40,7 @@ class RevisableTable:
         return cls(rows.sparkSession, path, rows.schema, part)
 
     def parts(self) -> list[int]:
-        """The parts that hold rows."""
+        """The parts of the current revision."""
         return sorted(self._latest_index()[1])
 
     def parts_of(self, rows: DataFrame) -> list[int]:
@@ -56,15 +56,18 @@ class RevisableTable:
 
     def replace(self, rows: DataFrame, emptied: Collection[int] = ()) -> None:
         """Make ``rows`` the whole content of their parts, and empty the other parts named in ``emptied``."""
-        revision, index = self._latest_index()
         folder = uuid.uuid4().hex
         target = f"{self.path}/data/{folder}"
         parted = rows.select(*self.schema.names, self.part.alias("part"))
         parted.hint("rebalance", "part").write.parquet(target, partitionBy="part")
-        names = Folder(self.spark, target).names()
-        written = {int(name.removeprefix("part=")): folder for name in names if name.startswith("part=")}
-        kept = {part: index[part] for part in index.keys() - set(emptied)}
-        self._indexes().publish_text(_index_name(revision + 1), json.dumps(kept | written, sort_keys=True))
+        names = [name for name in Folder(self.spark, target).names() if name.startswith("part=")]
+        self._publish({int(name.removeprefix("part=")): folder for name in names}, emptied)
+
+    def replace_part(self, part: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the one part that they all belong to. This needs no shuffle."""
+        folder = uuid.uuid4().hex
+        rows.select(*self.schema.names).write.parquet(f"{self.path}/data/{folder}/part={part}")
+        self._publish({part: folder})
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
         """Rewrite the parts that ``changes`` touch as ``combine(stored, changes)``, and return those parts."""
@@ -79,6 +82,11 @@ class RevisableTable:
         data = f"{self.path}/data"
         return sorted(f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in used)
 
+    def _publish(self, written: dict[int, str], emptied: Collection[int] = ()) -> None:
+        revision, index = self._latest_index()
+        kept = {part: index[part] for part in index.keys() - set(emptied)}
+        self._indexes().publish_text(_index_name(revision + 1), json.dumps(kept | written, sort_keys=True))
+
     def _indexes(self) -> Folder:
         return Folder(self.spark, f"{self.path}/index")
 

@@ -20,10 +20,9 @@ def ingest_arrivals(arrivals: DataFrame, target: Target) -> StreamJob:
     outcomes = _by_batch(arrivals.sparkSession, target, "files", OUTCOME_TYPES)
 
     def take_in(batch: DataFrame, number: int) -> None:
-        files = PackedFiles(batch)
-        quotes.replace(extract_quotes(files).withColumn("batch", F.lit(number).cast("long")))
-        results = file_outcomes(files.listing(), quotes.read([number]))
-        outcomes.replace(results.withColumn("batch", F.lit(number).cast("long")))
+        files, stamp = PackedFiles(batch), {"batch": F.lit(number).cast("long")}
+        quotes.replace_part(number, extract_quotes(files).withColumns(stamp))
+        outcomes.replace_part(number, file_outcomes(files.listing(), quotes.read([number])).withColumns(stamp))
 
     return target.revise(arrivals.select("path", "content"), take_in, lambda: quotes.read().drop("batch"))
 

@@ -2,18 +2,21 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotelab import schema
+from quotelab.sources.filesystem import Folder
 from quotelab.sources.tables import TABLES
 
 
@@ -25,6 +28,11 @@ def frame(spark: SparkSession, rows: Sequence[dict], columns: StructType = schem
     return spark.createDataFrame(arrow_table(rows, columns))
 
 
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: list) -> dict:
+    rows = spark.createDataFrame(pa.table({"value": values}))
+    return dict(tuples(rows.select("value", expression(rows["value"]).alias("result"))))
+
+
 def quote(seance: str | None = "2022-01-03", code: str | None = "A", **others) -> dict:
     session = seance and datetime.date.fromisoformat(seance)
     return {"seance": session, "code": code, "valeur": "ALPHA", "quantite_negociee": 0, "nb_transaction": 0} | others
@@ -63,6 +71,20 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_at_publication(number: int):
+    """Stop a job after it has written a revision's data but before it publishes it, at the given revision."""
+    publish, calls = Folder.publish_text, count(1)
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if next(calls) == number:
+            raise InterruptedError("stopped by the test")
+        publish(folder, name, text)
+
+    with mock.patch.object(Folder, "publish_text", publish_or_stop):
+        yield
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
