@@ -9,17 +9,17 @@ from pyspark.sql import SparkSession
 
 from quotelab import schema
 from quotelab.plans.analysis import analyse_overall, analyse_years
-from quotelab.plans.consolidation import consolidate, report_quality
+from quotelab.plans.consolidation import consolidate
 from quotelab.plans.history import QuoteHistory
 from quotelab.plans.incremental import IncrementalConsolidation
 from quotelab.plans.loose_merge import merge_loose
-from quotelab.plans.reports import Reports
+from quotelab.plans.reports import JobResult, Reports
 from quotelab.queries.catalog import all_queries
 from quotelab.session import build_session
 from quotelab.sources.csv_exports import read_consolidated_csv
 from quotelab.sources.file_sets import FolderFiles, stream_folder
 from quotelab.sources.revisable import PERIODS
-from quotelab.sources.tables import read_parquet, stream_parquet, write_parquet
+from quotelab.sources.tables import publish_table, read_parquet, stream_parquet
 from quotelab.streaming import figures, quotes
 from quotelab.streaming.archive import ingest_arrivals
 from quotelab.streaming.runner import Target
@@ -52,10 +52,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _announce(result: JobResult) -> Reports:
+    print(f"Written to {result.folder}")
+    return result.reports
+
+
 def _consolidate(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Consolidate a folder tree of reports and CSV files into one sorted table, and report on its quality."""
-    run = consolidate(FolderFiles(spark, options.input), options.output, options.validate, options.decimal_comma)
-    return run.reports | report_quality(run)
+    files = FolderFiles(spark, options.input)
+    return _announce(consolidate(files, options.output, options.validate, options.decimal_comma, profile=True))
 
 
 def _consolidate_new(spark: SparkSession, options: argparse.Namespace) -> Reports:
@@ -67,17 +72,19 @@ def _consolidate_new(spark: SparkSession, options: argparse.Namespace) -> Report
 
 def _analyse_years(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Analyse the closing prices of a consolidated CSV year by year."""
-    return analyse_years(read_consolidated_csv(spark, options.input, options.line_breaks), options.output).reports
+    rows = read_consolidated_csv(spark, options.input, options.line_breaks)
+    return _announce(analyse_years(rows, options.output))
 
 
 def _analyse_overall(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Analyse all closing prices of a consolidated CSV together."""
-    return analyse_overall(read_consolidated_csv(spark, options.input, options.line_breaks), options.output).reports
+    rows = read_consolidated_csv(spark, options.input, options.line_breaks)
+    return _announce(analyse_overall(rows, options.output))
 
 
 def _merge_loose(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Merge a folder tree of delimited files, keeping every column."""
-    return merge_loose(FolderFiles(spark, options.input), options.output).reports
+    return _announce(merge_loose(FolderFiles(spark, options.input), options.output))
 
 
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> Reports:
@@ -108,7 +115,7 @@ def _watch_feed(spark: SparkSession, options: argparse.Namespace) -> Reports:
 def _query(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Run a ready-made query on a data folder."""
     result = all_queries()[options.name](spark, options.data_dir)
-    return {options.name: write_parquet(result, f"{options.output}/{options.name}") if options.output else result}
+    return {options.name: publish_table(result, options.output) if options.output else result}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -148,5 +155,5 @@ def _parser() -> argparse.ArgumentParser:
     job = command("query", _query, paths=())
     job.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
     job.add_argument("data_dir")
-    job.add_argument("--output", help="store the result as Parquet in OUTPUT/<name>")
+    job.add_argument("--output", help="store the result there as Parquet")
     return parser

@@ -39,11 +39,12 @@ class CloseModel:
 def fit_close_model(sessions: DataFrame) -> CloseModel:
     """Learn from rows whose four prices are known. Both positions are discrete, so the state is tiny."""
     low, high = _range()
-    steps = _step("ouverture", OPEN_STEPS).alias("open"), F.when(low < high, _step("cloture", CLOSE_STEPS)).alias("close")
+    open_step = _step("ouverture", OPEN_STEPS).alias("open")
+    close_step = F.when(low < high, _step("cloture", CLOSE_STEPS)).alias("close")
     n_sessions = F.zeroifnull(F.sum(F.when(F.isnotnull("close"), F.col("count"))))
     median = F.zeroifnull(F.percentile("close", 0.5, F.col("count"))) / CLOSE_STEPS
     position = (n_sessions * median + PRIOR_SESSIONS * 0.5) / (n_sessions + PRIOR_SESSIONS)
-    return CloseModel(dict(sessions.groupBy(*steps).count().groupBy("open").agg(position).collect()))
+    return CloseModel(dict(sessions.groupBy(open_step, close_step).count().groupBy("open").agg(position).collect()))
 
 
 def estimate_missing_closes(quotes: DataFrame, holdout_year: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StringType
 from quotelab.functions.paths import CSV, DELIMITED, REVISED, TXT, file_format, file_name, has_ending, path_year
 from quotelab.operators.cleaning import drop_undated
 from quotelab.operators.delimited_files import type_records
-from quotelab.operators.text_reports import ingest_lines, scan_lines
+from quotelab.operators.text_reports import report_quotes
 from quotelab.scaling.cumulative import cumulate
 from quotelab.scaling.workspace import materialize
 from quotelab.schema import QUOTE_COLUMNS
@@ -37,8 +37,7 @@ def route_files(listing: DataFrame) -> DataFrame:
 
 def extract_records(files: FileSet, decimal_comma: bool = False) -> DataFrame:
     """The quotes of all files with their ``path``, and also the CSV records that have no readable date."""
-    lines = scan_lines(files, layout=file_format(F.col("path")))
-    return ingest_lines(lines).drop("line_no").unionByName(type_records(files, decimal_comma).drop("row_no"))
+    return report_quotes(files).unionByName(type_records(files, decimal_comma).drop("row_no"))
 
 
 def extract_quotes(files: FileSet, decimal_comma: bool = False) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelab.functions.numbers import finite
 from quotelab.functions.text import trim
+from quotelab.scaling.copies import drop_copies
 from quotelab.schema import AMOUNTS, IDENTIFIERS, QUOTE_COLUMNS
 
 
@@ -30,7 +31,9 @@ def has_key() -> Column:
 
 def distinct_complete_quotes(quotes: DataFrame) -> DataFrame:
     """One of each complete quote, comparing all eleven columns exactly."""
-    return null_non_finite(quotes.select(*QUOTE_COLUMNS)).where(is_complete()).dropDuplicates()
+    # Adding zero turns -0.0 into 0.0, which the state of a stream would tell apart.
+    amounts = {name: finite(F.col(name)) + 0.0 for name in AMOUNTS}
+    return drop_copies(quotes.where(is_complete()).select(*QUOTE_COLUMNS).withColumns(amounts))
 
 
 def trim_identifiers(quotes: DataFrame) -> DataFrame:

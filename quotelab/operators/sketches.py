@@ -32,13 +32,15 @@ def approx_distinct_counts(quotes: DataFrame) -> DataFrame:
     counted = {"n_codes": ["code"], "n_names": ["valeur"], "trading_days": ["seance"], "n_pairs": ["code", "seance"]}
     # Values are hashed first because the sketch would pass over empty text.
     hashes = {name: F.when(F.isnotnull(columns[0]), F.xxhash64(*columns)) for name, columns in counted.items()}
+    sketches = [F.hll_sketch_agg(hashes[name], HLL_PRECISION).alias(name) for name in counted]
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     return (
         with_year(quotes)
         .groupBy("annee")
-        .agg(F.count("*").alias("n_rows"), *(F.hll_sketch_agg(hashes[name], HLL_PRECISION).alias(name) for name in counted))
+        .agg(F.count("*").alias("n_rows"), *sketches)
         .withColumn("period", F.explode(F.array(F.col("annee").cast("string"), F.lit("all"))))
         .groupBy("period")
-        .agg(F.sum("n_rows").alias("n_rows"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
+        .agg(F.sum("n_rows").alias("n_rows"), *estimates)
     )
 
 

@@ -36,7 +36,7 @@ def describe_columns(rows: DataFrame, *columns: str) -> DataFrame:
     """Describe numeric and date columns in one pass. Dates count days since 1970 and have no deviation."""
     dates = [name for name, kind in rows.dtypes if kind == "date"]
     numbers = rows.withColumns({name: F.unix_date(name) for name in dates})
-    values = numbers.unpivot([], list(columns), "column_name", "value")
+    values = numbers.unpivot([], list(columns), "column_name", "value").withColumn("value", finite(F.col("value")))
     names = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
     return (
         names.join(describe(count_values(values, "value", ["column_name"])), "column_name", "left")

@@ -9,7 +9,7 @@ from quotelab.functions.cases import first_case
 from quotelab.functions.dates import parse_date
 from quotelab.functions.layouts import FIELDS, LAYOUTS, REPORT_DATE_FORMS, Layout
 from quotelab.functions.numbers import finite, to_double
-from quotelab.functions.paths import LEGACY, REVISED
+from quotelab.functions.paths import LEGACY, REVISED, file_format
 from quotelab.functions.text import NON_SPACE, SPACE
 from quotelab.operators.measures import with_measures
 from quotelab.operators.row_order import unpack_pieces
@@ -18,13 +18,15 @@ from quotelab.schema import PRICES, QUOTE_COLUMNS
 from quotelab.sources.file_sets import FileSet
 
 
-def scan_lines(files: FileSet, **per_file: Column) -> DataFrame:
-    """The trimmed, non-empty lines of all text reports, numbered from 1 in each file.
+def scan_lines(files: FileSet) -> DataFrame:
+    """The trimmed, non-empty lines of all text reports, numbered from 1 in each file."""
+    return _unpack_lines(files, files.report_pieces(numbered=True))
 
-    ``per_file`` names expressions over ``path``, to be computed once per piece of a file and not per line.
-    """
-    pieces = files.report_pieces().withColumns(per_file)
-    return unpack_pieces(pieces, "lines", "line_no", "line", first_no=1, spread=files.uneven)
+
+def report_quotes(files: FileSet) -> DataFrame:
+    """The quotes of all text reports with their ``path``, which alone chooses the layout."""
+    pieces = files.report_pieces(numbered=False).withColumn("layout", file_format(F.col("path")))
+    return ingest_lines(_unpack_lines(files, pieces)).drop("line_no")
 
 
 def with_layout(lines: DataFrame, layout: str) -> DataFrame:
@@ -64,6 +66,10 @@ def repair_shifted_measures(lines: DataFrame) -> DataFrame:
     return _unpack_fields(shifted).select("path", "line_no", *QUOTE_COLUMNS, "shifted_cloture")
 
 
+def _unpack_lines(files: FileSet, pieces: DataFrame) -> DataFrame:
+    return unpack_pieces(pieces, "lines", "line_no", "line", first_no=1, spread=files.uneven)
+
+
 def _read_lines(lines: DataFrame) -> DataFrame:
     split = lines.withColumn("fields", _by_layout(lambda layout: layout.split(F.col("line"))))
     dated = split.withColumn("seance", parse_date(_field("seance"), REPORT_DATE_FORMS))

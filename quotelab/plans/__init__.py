@@ -1 +1 @@
-"""End-to-end batch jobs. Each takes its input and a folder, and keeps its tables in subfolders of that one."""
+"""End-to-end batch jobs. Each takes its input and an output path, and publishes its tables there together."""

@@ -5,7 +5,6 @@ The year is a grouping key, so there is one job per report and not one per repor
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,29 +13,20 @@ from quotelab.operators import distributions, outliers, rankings, statistics
 from quotelab.operators.closes import overall_closes, select_closes, with_year, yearly_closes
 from quotelab.operators.frequencies import Frequencies, count_values
 from quotelab.operators.quality import fill_report, years_present
-from quotelab.plans.reports import Reports, write_reports
+from quotelab.plans.reports import JobResult, ReportBuilders, write_reports
 from quotelab.scaling.workspace import cached, stage
 from quotelab.sources.csv_exports import read_csv, write_csv
+from quotelab.sources.editions import Editions
 
 FREQUENT_CODES = 20
 
-_Builders = dict[str, Callable[[], DataFrame]]
 
-
-@dataclass(frozen=True)
-class Analysis:
-    """A finished run: the prepared ``closes`` as exported to ``closes_csv``, and the reports on them."""
-
-    closes: DataFrame
-    reports: Reports
-
-
-def analyse_years(rows: DataFrame, output: str) -> Analysis:
+def analyse_years(rows: DataFrame, output: str) -> JobResult:
     """Export the dated, zero-filled closes and write the reports that compare the years."""
     return _analyse(rows, output, yearly_closes, _yearly_reports)
 
 
-def analyse_overall(rows: DataFrame, output: str) -> Analysis:
+def analyse_overall(rows: DataFrame, output: str) -> JobResult:
     """Export the zero-filled closes, undated ones included, and write the reports on all of them."""
     return _analyse(rows, output, overall_closes, _overall_reports)
 
@@ -45,20 +35,20 @@ def _analyse(
     rows: DataFrame,
     output: str,
     prepare: Callable[[DataFrame], DataFrame],
-    reports_on: Callable[[DataFrame], _Builders],
-) -> Analysis:
-    spark, csv_path = rows.sparkSession, f"{output}/closes_csv"
+    reports_on: Callable[[DataFrame], ReportBuilders],
+) -> JobResult:
+    spark = rows.sparkSession
     unfilled = stage(select_closes(rows), "closes")
-    with cached(prepare(unfilled)) as closes:
-        builders = reports_on(closes) | {
-            "shape": lambda: unfilled.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns")),
-            "missing_values": lambda: fill_report(unfilled, closes),
-        }
-        reports = write_reports(spark, output, builders, export=lambda: write_csv(closes, csv_path))
-    return Analysis(read_csv(spark, csv_path, closes.schema), reports)
+    shape = unfilled.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns"))
+    with Editions(spark, output).draft() as folder, cached(prepare(unfilled)) as closes:
+        csv_path = f"{folder}/closes_csv"
+        builders = reports_on(closes)
+        builders |= {"shape": lambda: shape, "missing_values": lambda: fill_report(unfilled, closes)}
+        reports = write_reports(spark, folder, builders, export=lambda: write_csv(closes, csv_path))
+    return JobResult(folder, read_csv(spark, csv_path, closes.schema), reports)
 
 
-def _yearly_reports(closes: DataFrame) -> _Builders:
+def _yearly_reports(closes: DataFrame) -> ReportBuilders:
     prices = count_values(closes, "cloture", ["annee"])
     return _distribution_reports(closes, prices) | {
         "description": lambda: statistics.describe_columns(closes, "cloture", "annee", "seance"),
@@ -71,7 +61,7 @@ def _yearly_reports(closes: DataFrame) -> _Builders:
     }
 
 
-def _overall_reports(closes: DataFrame) -> _Builders:
+def _overall_reports(closes: DataFrame) -> ReportBuilders:
     prices = count_values(closes, "cloture")
     return _distribution_reports(closes, prices) | {
         "description": lambda: statistics.describe(prices),
@@ -81,7 +71,7 @@ def _overall_reports(closes: DataFrame) -> _Builders:
     }
 
 
-def _distribution_reports(closes: DataFrame, prices: Frequencies) -> _Builders:
+def _distribution_reports(closes: DataFrame, prices: Frequencies) -> ReportBuilders:
     return {
         "density": lambda: distributions.density_curve(prices),
         "histogram": lambda: distributions.histogram(prices),

@@ -7,76 +7,70 @@ from pyspark.sql import DataFrame
 from quotelab.operators import archive, cleaning, quality
 from quotelab.operators.delimited_files import date_losses, type_records
 from quotelab.operators.rankings import top_by_rows
-from quotelab.plans.reports import Reports, write_reports
+from quotelab.plans.reports import JobResult, ReportBuilders, write_reports
 from quotelab.scaling.joins import attach
 from quotelab.scaling.workspace import stage
 from quotelab.schema import CLOSE_COLUMNS
 from quotelab.sources.csv_exports import write_consolidated_csv
+from quotelab.sources.editions import Editions
 from quotelab.sources.file_sets import FileSet
 from quotelab.sources.tables import write_parquet
 
 
 @dataclass(frozen=True)
-class Consolidation:
-    """A finished run: the ``extracted`` quotes with their path, the final ``quotes``, and the reports."""
+class Consolidation(JobResult):
+    """The final quotes as ``rows``, and also the quotes as they were ``extracted``, with their path."""
 
-    output: str
-    csv_path: str
     extracted: DataFrame
-    quotes: DataFrame
-    reports: Reports
 
 
-def consolidate(files: FileSet, output: str, validate: bool = True, decimal_comma: bool = False) -> Consolidation:
+def consolidate(
+    files: FileSet, output: str, validate: bool = True, decimal_comma: bool = False, profile: bool = False
+) -> Consolidation:
     """Extract the quotes of all files, clean them unless ``validate`` is off, and replace earlier output.
 
     Writes ``quotes`` as Parquet, ``quotes_csv`` sorted by session and name, and the reports ``manifest``,
-    ``date_losses`` and ``cleaning_audit``. Files are parsed once; a file that gives nothing is reported and
-    passed over. If none gives anything, the job fails before it touches the output.
+    ``date_losses`` and ``cleaning_audit``; with ``profile`` also a summary and the data quality reports.
+    Files are parsed once. One that gives nothing is reported and passed over; if all do, the job fails.
     """
     records = stage(archive.extract_records(files, decimal_comma), "records")
-    extracted = cleaning.drop_undated(records)
+    spark, extracted = records.sparkSession, cleaning.drop_undated(records)
     if extracted.isEmpty():
         files.require_files()
         raise ValueError("No quote could be extracted from any file")
 
-    final = cleaning.clean_quotes(extracted) if validate else extracted.drop("path")
-    quotes = write_parquet(final, f"{output}/quotes")
-    csv_path = f"{output}/quotes_csv"
-    reports = write_reports(
-        quotes.sparkSession,
-        output,
-        {
+    with Editions(spark, output).draft() as folder:
+        final = cleaning.clean_quotes(extracted) if validate else extracted.drop("path")
+        quotes = write_parquet(final, f"{folder}/quotes")
+        builders = {
             "manifest": lambda: archive.ingest_manifest(files.listing(), extracted),
             "date_losses": lambda: date_losses(records),
             "cleaning_audit": lambda: cleaning.audit_of_cleaned(extracted, quotes, validate),
-        },
-        export=lambda: write_consolidated_csv(quotes, csv_path),
-    )
-    return Consolidation(output, csv_path, extracted, quotes, reports)
+        }
+        reports = write_reports(spark, folder, builders, export=lambda: write_consolidated_csv(quotes, folder))
+        if profile:
+            reports |= write_reports(spark, folder, _quality_reports(quotes, reports["manifest"]))
+    return Consolidation(folder, quotes, reports, extracted)
 
 
-def report_quality(run: Consolidation) -> Reports:
-    """Add the one-row ``summary`` and the data quality reports to the output of a consolidation."""
-    quotes = run.quotes
+def ingest_delimited(files: FileSet, output: str, decimal_comma: bool = False) -> JobResult:
+    """Store the typed ``records`` of the CSV files alone, and return the dated ones with their position.
+
+    The report ``date_losses`` counts the others.
+    """
+    typed = type_records(files, decimal_comma)
+    with Editions(typed.sparkSession, output).draft() as folder:
+        records = write_parquet(typed, f"{folder}/records")
+        reports = write_reports(typed.sparkSession, folder, {"date_losses": lambda: date_losses(records)})
+    return JobResult(folder, cleaning.drop_undated(records), reports)
 
-    def summary() -> DataFrame:
-        figures = quotes.agg(*quality.overview_figures(), *quality.close_counts())
-        totals = archive.ingest_totals(run.reports["manifest"])
-        return attach(totals, figures.withColumnRenamed("n_rows", "final_rows"), by=[])
 
-    builders = {
-        "summary": summary,
+def _quality_reports(quotes: DataFrame, manifest: DataFrame) -> ReportBuilders:
+    figures = quotes.agg(*quality.overview_figures(), *quality.close_counts()).withColumnRenamed("n_rows", "final_rows")
+    return {
+        "summary": lambda: attach(archive.ingest_totals(manifest), figures, by=[]),
         "year_distribution": lambda: quality.year_distribution(quotes),
         "missing_values": lambda: quality.null_profile(quotes.select(*CLOSE_COLUMNS)),
         "top_names": lambda: top_by_rows(quotes, "valeur"),
         "preview": lambda: quality.preview_rows(quotes),
     }
-    return write_reports(quotes.sparkSession, run.output, builders)
-
-
-def ingest_delimited(files: FileSet, output: str, decimal_comma: bool = False) -> tuple[DataFrame, Reports]:
-    """The dated quotes of the CSV files alone, with their position, and the report ``date_losses``."""
-    records = stage(type_records(files, decimal_comma), "records")
-    reports = write_reports(records.sparkSession, output, {"date_losses": lambda: date_losses(records)})
-    return cleaning.drop_undated(records), reports

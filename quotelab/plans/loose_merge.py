@@ -1,26 +1,16 @@
 """Merging delimited files with drifting headers into one table that keeps every column."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.operators import loose_files
-from quotelab.plans.reports import Reports, write_reports
+from quotelab.plans.reports import JobResult, write_reports
 from quotelab.scaling.workspace import stage
 from quotelab.sources.csv_exports import write_csv
+from quotelab.sources.editions import Editions
 from quotelab.sources.file_sets import FileSet
 
 
-@dataclass(frozen=True)
-class LooseMerge:
-    """A finished run: the merged ``records``, with their further cells in a list, and the reports."""
-
-    records: DataFrame
-    reports: Reports
-
-
-def merge_loose(files: FileSet, output: str) -> LooseMerge:
+def merge_loose(files: FileSet, output: str) -> JobResult:
     """Write ``merged_csv`` in date order, with dates filled within each file and a column for every header.
 
     The report ``files`` tells which files were skipped and why, and ``summary`` gives the rows and years.
@@ -31,14 +21,9 @@ def merge_loose(files: FileSet, output: str) -> LooseMerge:
 
     columns = loose_files.other_columns(detected)
     merged = stage(loose_files.merge_records(files, columns), "records")
-    years = F.sort_array(F.collect_set("annee"))
-    reports = write_reports(
-        merged.sparkSession,
-        output,
-        {
-            "files": lambda: detected.drop("headers"),
-            "summary": lambda: merged.agg(F.count("*").alias("n_rows"), years.alias("years")),
-        },
-        export=lambda: write_csv(loose_files.as_wide_table(merged, columns), f"{output}/merged_csv"),
-    )
-    return LooseMerge(loose_files.as_narrow_table(merged, columns), reports)
+    spark, wide = merged.sparkSession, loose_files.as_wide_table(merged, columns)
+    summary = merged.agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_set("annee")).alias("years"))
+    with Editions(spark, output).draft() as folder:
+        builders = {"files": lambda: detected.drop("headers"), "summary": lambda: summary}
+        reports = write_reports(spark, folder, builders, export=lambda: write_csv(wide, f"{folder}/merged_csv"))
+    return JobResult(folder, loose_files.as_narrow_table(merged, columns), reports)

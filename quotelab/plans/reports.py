@@ -1,7 +1,8 @@
-"""Writing the many small reports of a job."""
+"""What a job returns, and the writing of its many small reports."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
@@ -11,21 +12,28 @@ from quotelab.sources.tables import write_parquet
 CONCURRENT_WRITES = 6
 
 Reports = dict[str, DataFrame]
+ReportBuilders = dict[str, Callable[[], DataFrame]]
+
+
+@dataclass(frozen=True)
+class JobResult:
+    """A finished run: the ``folder`` of its edition, its main table and its reports, all as stored."""
+
+    folder: str
+    rows: DataFrame
+    reports: Reports
 
 
 def write_reports(
-    spark: SparkSession,
-    output: str,
-    builders: Mapping[str, Callable[[], DataFrame]],
-    export: Callable[[], None] = lambda: None,
+    spark: SparkSession, folder: str, builders: ReportBuilders, export: Callable[[], None] = lambda: None
 ) -> Reports:
-    """Store each report as Parquet in ``<output>/reports/<name>``, while ``export`` writes the job's rows.
+    """Store each report as Parquet in ``<folder>/reports/<name>``, while ``export`` writes the job's rows.
 
     A report ends in stages too small to fill a cluster, so several are submitted at a time.
     """
 
     def write(name: str) -> DataFrame:
-        return write_parquet(builders[name](), f"{output}/reports/{name}")
+        return write_parquet(builders[name](), f"{folder}/reports/{name}")
 
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
         exported = pool.submit(inheritable_thread_target(spark)(export))

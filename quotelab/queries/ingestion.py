@@ -8,7 +8,7 @@ from quotelab.plans import consolidation
 from quotelab.queries import inputs
 from quotelab.scaling.workspace import work_folder
 from quotelab.schema import MEASURES
-from quotelab.sources.tables import read_table, write_parquet
+from quotelab.sources.tables import publish_table, read_table
 
 _DATE_COLUMNS = ("path", "row_no", "seance_orig", "seance")
 
@@ -38,7 +38,7 @@ def ingest_revised_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the report lines that give no quote, each with its reason, so that no loss is silent."""
     lines = _lines(spark, data_dir, LEGACY).unionByName(_lines(spark, data_dir, REVISED))
-    return write_parquet(text_reports.rejected_lines(lines), work_folder(spark, "quarantine"))
+    return publish_table(text_reports.rejected_lines(lines), work_folder(spark, "quarantine"))
 
 
 def repair_shifted_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,12 @@ def map_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn CSV files into typed quotes, and report the records dropped for an unreadable date."""
-    quotes, _ = consolidation.ingest_delimited(inputs.archive(spark, data_dir), work_folder(spark, "delimited"))
-    return quotes
+    return consolidation.ingest_delimited(inputs.archive(spark, data_dir), work_folder(spark, "delimited")).rows
+
+
+def delimited_date_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the CSV files that lose records to unreadable dates, with the number that each loses."""
+    return delimited_files.date_losses(delimited_files.type_records(inputs.archive(spark, data_dir)))
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from quotelab.operators import statistics
 from quotelab.operators.cleaning import null_non_finite
 from quotelab.operators.closes import yearly_closes
 from quotelab.plans.analysis import analyse_overall, analyse_years
-from quotelab.plans.consolidation import consolidate, report_quality
+from quotelab.plans.consolidation import consolidate
 from quotelab.plans.history import QuoteHistory
 from quotelab.plans.incremental import IncrementalConsolidation
 from quotelab.plans.loose_merge import merge_loose
 from quotelab.queries import inputs
 from quotelab.scaling.workspace import work_folder
-from quotelab.sources.csv_exports import read_consolidated_csv, write_consolidated_csv
+from quotelab.sources.csv_exports import export_quotes, read_consolidated_csv
 from quotelab.sources.file_sets import PackedFiles
 from quotelab.sources.tables import read_by_year, read_table, write_by_year
 
@@ -21,7 +21,7 @@ FIRST_RUN_UNTIL = "2020-01-01T00:00:00Z"
 
 def consolidate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate text reports and delimited files into one cleaned table of quotes."""
-    return consolidate(inputs.archive(spark, data_dir), work_folder(spark, "consolidation")).quotes
+    return consolidate(inputs.archive(spark, data_dir), work_folder(spark, "consolidation")).rows
 
 
 def stack_archive_unvalidated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +32,15 @@ def stack_archive_unvalidated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate the archive, write its quality reports and return the processing summary."""
-    run = consolidate(inputs.archive(spark, data_dir), work_folder(spark, "consolidation"))
-    return report_quality(run)["summary"]
+    run = consolidate(inputs.archive(spark, data_dir), work_folder(spark, "consolidation"), profile=True)
+    return run.reports["summary"]
 
 
 def archive_to_yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw files to the consolidated CSV, and from that CSV to close statistics per year."""
-    run = consolidate(inputs.archive(spark, data_dir), work_folder(spark, "consolidation"))
-    stats = statistics.yearly_close_stats(yearly_closes(read_consolidated_csv(spark, run.csv_path)))
+    output = work_folder(spark, "consolidation")
+    consolidate(inputs.archive(spark, data_dir), output)
+    stats = statistics.yearly_close_stats(yearly_closes(read_consolidated_csv(spark, output)))
     return stats.select("annee", "n_rows", "n_codes", stats.colRegex("`.*_close`"))
 
 
@@ -54,17 +55,17 @@ def consolidate_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_close_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the year-by-year reports, and return the dated, zero-filled closes as exported."""
-    return analyse_years(read_table(spark, data_dir, "combined_rows"), work_folder(spark, "analysis")).closes
+    return analyse_years(read_table(spark, data_dir, "combined_rows"), work_folder(spark, "analysis")).rows
 
 
 def overall_close_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole-table reports, and return the zero-filled closes as exported."""
-    return analyse_overall(read_table(spark, data_dir, "combined_rows"), work_folder(spark, "analysis")).closes
+    return analyse_overall(read_table(spark, data_dir, "combined_rows"), work_folder(spark, "analysis")).rows
 
 
 def merge_loose_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge files with drifting headers, keeping every column and filling dates within each file."""
-    return merge_loose(inputs.loose_archive(spark, data_dir), work_folder(spark, "merge")).records
+    return merge_loose(inputs.loose_archive(spark, data_dir), work_folder(spark, "merge")).rows
 
 
 def upsert_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +86,5 @@ def store_quotes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sorted_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quotes as the consolidated CSV, sorted by session and name, and read it back."""
     path = work_folder(spark, "export")
-    write_consolidated_csv(inputs.quotes(spark, data_dir), path)
+    export_quotes(inputs.quotes(spark, data_dir), path)
     return read_consolidated_csv(spark, path)

@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelab.scaling.workspace import materialize
+from quotelab.scaling.workspace import Materialized, materialize
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 2_000
 
 
+def broadcast_if_small(rows: Materialized) -> DataFrame:
+    """The table, marked for broadcast only if it was measured to be small."""
+    return F.broadcast(rows.table) if rows.n_bytes <= BROADCAST_BYTES else rows.table
+
+
 def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each group's figures to pre-aggregated rows. Without ``by``, the one row is a scalar subquery."""
     if by:

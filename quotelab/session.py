@@ -12,6 +12,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Recording the Python line behind every column expression doubles the time to build a plan.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }

@@ -6,8 +6,10 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quotelab.functions.numbers import as_measure, finite
 from quotelab.schema import AMOUNTS, COUNTS, MEASURES, QUOTE_COLUMNS, SORT_COLUMNS
+from quotelab.sources.editions import Editions
 from quotelab.sources.filesystem import literal_glob
 
+CONSOLIDATED_CSV = "quotes_csv"
 ISO_DATE = "yyyy-MM-dd"
 DAY_FIRST_DATE = "dd/MM/yyyy"
 
@@ -25,13 +27,12 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str, date_format: str = ISO_DATE) -> None:
-    """Write UTF-8 part files with upper-case headers, replacing the table at ``path``.
+    """Write UTF-8 part files with upper-case headers into a new folder.
 
     Nulls and empty text become empty cells. Sorted rows stay sorted across the files, taken in name order.
     """
     headers = [name.upper() for name in rows.columns]
-    writer = rows.toDF(*headers).write.options(**_DIALECT, dateFormat=date_format, emptyValue="")
-    writer.csv(path, mode="overwrite")
+    rows.toDF(*headers).write.options(**_DIALECT, dateFormat=date_format, emptyValue="").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -40,22 +41,35 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def sort_quotes(quotes: DataFrame) -> DataFrame:
-    """Order by session, then name, nulls last. The other columns break ties, which splits a crowded pair."""
-    return quotes.orderBy(*(F.asc_nulls_last(name) for name in SORT_COLUMNS))
+    """Order by session, then name, nulls last.
+
+    The other columns break ties, and so does the partition that a row came from. Without that, all versions
+    of one quote, or all copies of one row, would have to be sorted and written by a single task.
+    """
+    return quotes.orderBy(*map(F.asc_nulls_last, SORT_COLUMNS), F.spark_partition_id())
 
 
-def write_consolidated_csv(quotes: DataFrame, path: str) -> None:
-    """Write the eleven quote columns by session and name, with ``DD/MM/YYYY`` dates."""
+def write_consolidated_csv(quotes: DataFrame, edition: str) -> None:
+    """Add the consolidated CSV to an edition: the eleven columns, sorted, with ``DD/MM/YYYY`` dates."""
     rows = quotes.select(*QUOTE_COLUMNS).withColumns({name: finite(F.col(name)) for name in AMOUNTS})
-    write_csv(sort_quotes(rows), path, DAY_FIRST_DATE)
+    write_csv(sort_quotes(rows), f"{edition}/{CONSOLIDATED_CSV}", DAY_FIRST_DATE)
+
+
+def export_quotes(quotes: DataFrame, output: str) -> None:
+    """Replace the output at a path by the consolidated CSV of these quotes."""
+    with Editions(quotes.sparkSession, output).draft() as edition:
+        write_consolidated_csv(quotes, edition)
 
 
 def read_consolidated_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
-    """Read a consolidated CSV file or folder, with lower-case column names and ``seance`` left as text.
+    """Read a consolidated CSV, with lower-case column names and ``seance`` left as text.
 
-    Columns are found by header, so some may be absent or in another order. Cells with line breaks tie each
-    file to one task: switch them off to read a single very large file in splits.
+    ``path`` is a CSV file, a folder of them, or the output of a consolidation or an export. Columns are found
+    by header, so some may be absent or in another order. Cells with line breaks tie each file to one task:
+    switch them off to read a single very large file in splits.
     """
+    if edition := Editions(spark, path).current():
+        path = f"{edition}/{CONSOLIDATED_CSV}"
     options = {**_DIALECT, "multiLine": quoted_line_breaks}
     headers = spark.read.options(**options).csv(literal_glob(path)).columns
     if headers and headers[-1].endswith("\r"):

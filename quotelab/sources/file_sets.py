@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelab.functions import delimited
@@ -46,8 +46,11 @@ class FileSet(ABC):
         """The ``path`` of every file, empty and unreadable ones included."""
 
     @abstractmethod
-    def report_pieces(self) -> DataFrame:
-        """The text reports as ``path``, ``n_before`` and an array of trimmed, non-empty ``lines``."""
+    def report_pieces(self, numbered: bool) -> DataFrame:
+        """The text reports as ``path``, ``n_before`` and an array of trimmed, non-empty ``lines``.
+
+        If the lines need not be ``numbered``, ``n_before`` is null wherever counting would cost a shuffle.
+        """
 
     @abstractmethod
     def delimited_pieces(self, endings: Sequence[str]) -> DataFrame:
@@ -78,7 +81,7 @@ class PackedFiles(FileSet):
     def listing(self) -> DataFrame:
         return self._files([TXT, CSV]).select("path")
 
-    def report_pieces(self) -> DataFrame:
+    def report_pieces(self, numbered: bool) -> DataFrame:
         lines = trimmed_lines(decode_dropping_invalid(F.col("content")))
         return self._files([TXT]).select("path", F.lit(0).cast("long").alias("n_before"), lines.alias("lines"))
 
@@ -116,7 +119,7 @@ class FolderFiles(FileSet):
         self._root_path = _existing_path(spark, root)
         sources = [root] if paths is None else [f"{root}/{path}" for path in paths]
         self._sources = [literal_glob(source) for source in sources]
-        self._scan = self._reader().format("binaryFile").load(self._sources)
+        self._scan = spark.read.format("binaryFile").options(**_TREE_OPTIONS).load(self._sources)
 
     @property
     def uneven(self) -> bool:
@@ -128,14 +131,15 @@ class FolderFiles(FileSet):
         paths = uris.select(path_below(F.col("uri"), self._root_path).alias("path"))
         return paths.where(is_quotation_file(F.col("path")))
 
-    def report_pieces(self) -> DataFrame:
-        pieces = self._small_files([TXT]).report_pieces()
-        lines = self._large_file_lines([TXT])
-        return pieces if lines is None else pieces.unionByName(large_files.report_pieces(lines))
+    def report_pieces(self, numbered: bool) -> DataFrame:
+        pieces = self._small_files([TXT]).report_pieces(numbered)
+        lines = self._large_file_lines([TXT], line_end=None)
+        return pieces if lines is None else pieces.unionByName(large_files.report_pieces(lines, numbered))
 
     def delimited_pieces(self, endings: Sequence[str]) -> DataFrame:
         pieces = self._small_files(endings).delimited_pieces(endings)
-        lines = self._large_file_lines(endings)
+        # Cutting at LF alone leaves every CR in place, since it may belong to a quoted cell.
+        lines = self._large_file_lines(endings, line_end="\n")
         return pieces if lines is None else pieces.unionByName(large_files.delimited_pieces(lines))
 
     def without(self, known: DataFrame) -> FileSet:
@@ -143,19 +147,23 @@ class FolderFiles(FileSet):
         new_files = self.listing().join(known, "path", "left_anti").collect()
         return FolderFiles(self._spark, self._root, [file.path for file in new_files])
 
-    def _reader(self) -> DataFrameReader:
-        return self._spark.read.options(**_TREE_OPTIONS)
-
     def _small_files(self, endings: Sequence[str]) -> PackedFiles:
         files = self._scan.where(_is_named(endings) & ~_is_large())
         return PackedFiles(files.select(_scanned_path(self._root_path), "content"))
 
-    def _large_file_lines(self, endings: Sequence[str]) -> DataFrame | None:
+    def _large_file_lines(self, endings: Sequence[str], line_end: str | None) -> DataFrame | None:
         wanted = _is_named(endings) & _is_large()
         if self._scan.where(wanted).isEmpty():
             return None
-        lines = self._reader().text(self._sources, lineSep="\n").where(wanted)
-        return large_files.locate_lines(lines, _scanned_path(self._root_path))
+        # An error in the middle of a file must fail the task. Passing over it would keep a part of the file.
+        reader = self._spark.read.options(**_TREE_OPTIONS | {"ignoreCorruptFiles": "false"})
+        split, content = F.col("_metadata.file_block_start"), F.col("value").cast("binary")
+        return (
+            reader.text(self._sources, lineSep=line_end)
+            .where(wanted)
+            .select(_scanned_path(self._root_path), split.alias("split"), content.alias("content"))
+            .where(is_quotation_file(F.col("path")))
+        )
 
 
 def stream_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -164,7 +172,7 @@ def stream_folder(spark: SparkSession, root: str, files_per_batch: int | None =
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(**_TREE_OPTIONS, **arrival_options(files_per_batch))
+        .options(**_TREE_OPTIONS, **arrival_options(spark, files_per_batch))
         .load(literal_glob(root))
         .select(_scanned_path(root_path), "content")
     )

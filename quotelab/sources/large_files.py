@@ -1,16 +1,16 @@
 """Pieces of files that are too large for one task.
 
-Spark reads such a file in splits. Its lines are grouped into blocks of bounded length, and whatever a block
-must know about the rest of its file (encoding, header, open quotes, lines before it) is worked out from one
-short summary row per block.
+Spark reads such a file in splits, which gives a row of ``path``, ``split`` and ``content`` per line. Lines
+are grouped into blocks of bounded length, and whatever a block must know about the rest of its file
+(encoding, header, open quotes, lines before it) is worked out from one short summary row per block.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelab.functions import delimited
-from quotelab.functions.paths import is_quotation_file
 from quotelab.functions.text import LATIN1, decode_dropping_invalid, is_utf8, trimmed_lines
+from quotelab.scaling.joins import broadcast_if_small
 from quotelab.scaling.workspace import materialize
 
 BLOCK_LINES = 65_536
@@ -18,31 +18,15 @@ BLOCK_LINES = 65_536
 _BLOCK = ["path", "block"]
 
 
-def locate_lines(scan: DataFrame, path: Column) -> DataFrame:
-    """Give the lines of a text scan their file, their block and their position.
-
-    A task reads a split in file order, so its row counter orders the split's lines, also when it is retried.
-    Lines are carried as Latin-1, one character per byte, until the encoding of the file is known.
-    """
-    return (
-        scan.select(
-            path.alias("path"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.decode(F.col("value").cast("binary"), LATIN1).alias("text"),
-        )
-        .where(is_quotation_file(F.col("path")))
-        .withColumn("block", F.struct("split", F.expr(f"position div {BLOCK_LINES}").alias("run")))
-    )
-
-
-def report_pieces(lines: DataFrame) -> DataFrame:
-    """The pieces of large text reports, one per block."""
-    blocks = _blocks(lines).withColumn("lines", trimmed_lines(decode_dropping_invalid(_bytes("text"))))
+def report_pieces(lines: DataFrame, numbered: bool) -> DataFrame:
+    """The pieces of large text reports. Unless they are to be ``numbered``, lines need no blocks or shuffle."""
+    readable = trimmed_lines(decode_dropping_invalid(F.col("content"))).alias("lines")
+    if not numbered:
+        return lines.select("path", F.lit(None).cast("long").alias("n_before"), readable)
+    blocks = _blocks(lines).withColumn("content", _bytes("text")).select(*_BLOCK, readable)
     counts = blocks.select(*_BLOCK, F.size("lines").alias("n_lines"))
     offsets = counts.select(*_BLOCK, F.zeroifnull(F.sum("n_lines").over(_earlier_blocks())).alias("n_before"))
-    return blocks.join(offsets, _BLOCK).select("path", "n_before", "lines")
+    return blocks.join(broadcast_if_small(materialize(offsets)), _BLOCK).select("path", "n_before", "lines")
 
 
 def delimited_pieces(lines: DataFrame) -> DataFrame:
@@ -61,7 +45,7 @@ def delimited_pieces(lines: DataFrame) -> DataFrame:
         F.first("header").over(_file_order()).alias("header"),
         F.zeroifnull(F.sum("n_records").over(_earlier_blocks())).alias("n_before"),
     )
-    return blocks.join(facts, _BLOCK).select(
+    return blocks.join(broadcast_if_small(materialize(facts)), _BLOCK).select(
         "path",
         "encoding",
         delimited.decode(_bytes("header"), encoding).alias("header"),
@@ -71,17 +55,16 @@ def delimited_pieces(lines: DataFrame) -> DataFrame:
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """The text of each block. A file of which some split was unreadable is left out whole."""
-    blocks = materialize(
-        lines.withColumn("text", F.concat("text", F.lit("\n")))
-        .groupBy(*_BLOCK, "file_size")
+    """The ``text`` of each block as Latin-1, one character per byte, since the encoding is not yet known.
+
+    A task reads a split in file order, so its row counter orders the split's lines, also when it is retried.
+    """
+    return materialize(
+        lines.withColumn("position", F.monotonically_increasing_id())
+        .withColumn("text", F.concat(F.decode("content", LATIN1), F.lit("\n")))
+        .groupBy("path", F.struct("split", F.expr(f"position div {BLOCK_LINES}").alias("run")).alias("block"))
         .agg(_joined_in_order("position").alias("text"), (F.count("*") == BLOCK_LINES).alias("is_full"))
     ).table
-    # Spark's line reader drops a leading byte-order mark.
-    bytes_read = F.sum(F.length("text")) + len(delimited.BYTE_ORDER_MARK)
-    files = blocks.groupBy("path").agg((bytes_read < F.max("file_size")).alias("is_damaged"))
-    damaged = materialize(files.where("is_damaged"))
-    return blocks.join(damaged.table, "path", "left_anti") if damaged.n_rows else blocks
 
 
 def _align_with_records(blocks: DataFrame) -> DataFrame:
@@ -93,7 +76,7 @@ def _align_with_records(blocks: DataFrame) -> DataFrame:
     head = F.struct(F.col("began_in").alias("block"), F.left(text, moved).alias("text"))
     rest = F.struct("block", F.substr(text, moved + 1).alias("text"))
     return materialize(
-        blocks.join(resumed.table, _BLOCK, "left")
+        blocks.join(broadcast_if_small(resumed), _BLOCK, "left")
         .select("path", F.col("block").alias("position"), F.inline(F.array(head, rest)))
         .where(text != "")
         .groupBy(*_BLOCK)

@@ -1,38 +1,37 @@
 """A Parquet table of which jobs replace some parts at a time, without ever exposing a half-written state."""
 
 import json
-import uuid
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotelab.sources.editions import Editions
 from quotelab.sources.filesystem import Folder, literal_glob
 
-PERIODS = ("year", "month", "day")
+# For each period, what a date written as the number YYYYMMDD is divided by.
+PERIODS = {"year": 10_000, "month": 100, "day": 1}
 
 
 def period_part(date_column: str, period: str) -> Column:
     """The part of a row by calendar period, such as 2024, 202403 or 20240315. Undated rows are in part 0."""
     day = F.year(date_column).cast("long") * 10_000 + F.month(date_column) * 100 + F.day(date_column)
-    return F.zeroifnull(F.floor(day / (10_000 // 100 ** PERIODS.index(period))))
+    return F.zeroifnull(F.floor(day / PERIODS[period]))
 
 
-@dataclass(frozen=True, eq=False)
 class RevisableTable:
     """A table split by ``part``, an integer with few values: a calendar period, a bucket or a batch number.
 
-    Every revision writes its parts to a new folder and then publishes a small index of the folder that holds
-    each part. A job that stops before that changes nothing for readers. Nothing is overwritten or removed.
-    One job at a time may write.
+    A revision is an edition that holds only the parts it changes, and is published with an index of the
+    edition in which each part lies. A job that stops before that changes nothing for readers.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    part: Column
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column) -> None:
+        self._spark = spark
+        self._editions = Editions(spark, path)
+        self._schema = schema
+        self._part = part
 
     @classmethod
     def like(cls, rows: DataFrame, path: str, part: Column) -> "RevisableTable":
@@ -41,66 +40,46 @@ class RevisableTable:
 
     def parts(self) -> list[int]:
         """The parts of the current revision."""
-        return sorted(self._latest_index()[1])
-
-    def parts_of(self, rows: DataFrame) -> list[int]:
-        """The parts to which these rows belong."""
-        return [row[0] for row in rows.select(self.part).distinct().collect()]
+        return sorted(self._index())
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given parts, or of all. Later revisions do not change the result."""
-        _, index = self._latest_index()
+        index = self._index()
         wanted = index.keys() if parts is None else index.keys() & set(parts)
-        folders = [literal_glob(f"{self.path}/data/{index[part]}/part={part}") for part in sorted(wanted)]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        folders = [literal_glob(f"{self._editions.folder(index[part])}/part={part}") for part in sorted(wanted)]
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def replace(self, rows: DataFrame, emptied: Collection[int] = ()) -> None:
         """Make ``rows`` the whole content of their parts, and empty the other parts named in ``emptied``."""
-        folder = uuid.uuid4().hex
-        target = f"{self.path}/data/{folder}"
-        parted = rows.select(*self.schema.names, self.part.alias("part"))
-        parted.hint("rebalance", "part").write.parquet(target, partitionBy="part")
-        names = [name for name in Folder(self.spark, target).names() if name.startswith("part=")]
-        self._publish({int(name.removeprefix("part=")): folder for name in names}, emptied)
+        number = self._editions.next_number()
+        folder = self._editions.folder(number)
+        parted = rows.select(*self._schema.names, self._part.alias("part"))
+        parted.hint("rebalance", "part").write.parquet(folder, partitionBy="part")
+        names = [name for name in Folder(self._spark, folder).names() if name.startswith("part=")]
+        self._publish(number, [int(name.removeprefix("part=")) for name in names], emptied)
 
     def replace_part(self, part: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the one part that they all belong to. This needs no shuffle."""
-        folder = uuid.uuid4().hex
-        rows.select(*self.schema.names).write.parquet(f"{self.path}/data/{folder}/part={part}")
-        self._publish({part: folder})
+        number = self._editions.next_number()
+        rows.select(*self._schema.names).write.parquet(f"{self._editions.folder(number)}/part={part}")
+        self._publish(number, [part])
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
         """Rewrite the parts that ``changes`` touch as ``combine(stored, changes)``, and return those parts."""
-        parts = self.parts_of(changes)
+        parts = [row[0] for row in changes.select(self._part).distinct().collect()]
         if parts:
             self.replace(combine(self.read(parts), changes), emptied=parts)
         return parts
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current revision does not need, for a retention policy to clear while idle."""
-        used = set(self._latest_index()[1].values())
-        data = f"{self.path}/data"
-        return sorted(f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in used)
-
-    def _publish(self, written: dict[int, str], emptied: Collection[int] = ()) -> None:
-        revision, index = self._latest_index()
-        kept = {part: index[part] for part in index.keys() - set(emptied)}
-        self._indexes().publish_text(_index_name(revision + 1), json.dumps(kept | written, sort_keys=True))
+        """The editions that the current revision does not need, for a retention policy to clear while idle."""
+        unindexed = set(self._editions.numbers()) - set(self._index().values())
+        return sorted(set(map(self._editions.folder, unindexed)) - {self._editions.current()})
 
-    def _indexes(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/index")
+    def _index(self) -> dict[int, int]:
+        return {int(part): number for part, number in json.loads(self._editions.current_note() or "{}").items()}
 
-    def _latest_index(self) -> tuple[int, dict[int, str]]:
-        """Revisions are numbered without gaps, so the last is found in doubling steps instead of a listing."""
-        indexes, revision, step = self._indexes(), 0, 1
-        while step:
-            if indexes.has(_index_name(revision + step)):
-                revision, step = revision + step, step * 2
-            else:
-                step //= 2
-        entries = json.loads(indexes.read_text(_index_name(revision))) if revision else {}
-        return revision, {int(part): folder for part, folder in entries.items()}
-
-
-def _index_name(revision: int) -> str:
-    return f"{revision:010d}.json"
+    def _publish(self, number: int, written: Collection[int], emptied: Collection[int] = ()) -> None:
+        index = self._index()
+        kept = {part: index[part] for part in index.keys() - set(emptied)}
+        self._editions.publish(number, json.dumps(kept | dict.fromkeys(written, number), sort_keys=True))

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from quotelab import schema
+from quotelab.sources.editions import Editions
 from quotelab.sources.filesystem import Folder, literal_glob
 
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 # The tables of a data folder. Each is a Parquet file or folder called <name>.parquet.
 TABLES = {
     "daily_quotes": schema.QUOTES,
@@ -26,15 +29,24 @@ def read_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFra
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    """Write a table into a new folder and return it as stored."""
+    rows.write.parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def arrival_options(files_per_batch: int | None) -> dict[str, str]:
-    """Options of a file stream. By default Spark would skip files a week older than the newest it has seen."""
-    options = {"maxFileAge": "36500d"}
-    return options | {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else options
+def publish_table(rows: DataFrame, output: str) -> DataFrame:
+    """Replace the output at a path by this table, and return it as stored."""
+    with Editions(rows.sparkSession, output).draft() as edition:
+        return write_parquet(rows, edition)
+
+
+def arrival_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, int | str]:
+    """Options of a file stream. A backlog is worked off in batches that the cluster can hold."""
+    # By default Spark would pass over a file that is a week older than the newest one it has seen.
+    options: dict[str, int | str] = {"maxFileAge": "36500d"}
+    if files_per_batch:
+        return options | {"maxFilesPerTrigger": files_per_batch}
+    return options | {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
 
 
 def stream_parquet(
@@ -48,7 +60,7 @@ def stream_parquet(
             raise FileNotFoundError(f"{path} does not exist")
         # A stream takes a folder or a pattern, so the file is named by a pattern that matches only itself.
         source = f"{literal_glob(parent or '.')}/{{{literal_glob(name)}}}"
-    return spark.readStream.schema(columns).options(**arrival_options(files_per_batch)).parquet(source)
+    return spark.readStream.schema(columns).options(**arrival_options(spark, files_per_batch)).parquet(source)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,11 +79,14 @@ def write_by_year(quotes: DataFrame, path: str) -> None:
     Rebalancing gives a small year one file and spreads a large one over as many writers as it needs.
     """
     rows = quotes.select(*schema.QUOTE_COLUMNS, F.year("seance").alias("annee"))
-    writer = rows.hint("rebalance", "annee").write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy="annee")
+    with Editions(quotes.sparkSession, path).draft() as edition:
+        rows.hint("rebalance", "annee").write.parquet(edition, partitionBy="annee")
 
 
 def read_by_year(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
     """The whole store, or one year of it without opening the files of any other."""
-    quotes = read_parquet(spark, path, schema.schema_of(**schema.QUOTE_TYPES, annee=IntegerType()))
+    edition = Editions(spark, path).current()
+    if not edition:
+        raise FileNotFoundError(f"There is no store at {path}")
+    quotes = read_parquet(spark, edition, schema.schema_of(**schema.QUOTE_TYPES, annee=IntegerType()))
     return quotes if year is None else quotes.where(F.col("annee") == year)

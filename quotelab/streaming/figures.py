@@ -9,6 +9,7 @@ from quotelab.operators.closes import with_year, yearly_closes
 from quotelab.operators.deliveries import VERSION, feed_quality, keyed_quotes
 from quotelab.operators.rankings import mean_closes, top_codes_per_year
 from quotelab.operators.statistics import monthly_means, yearly_moments
+from quotelab.scaling.copies import drop_copies
 from quotelab.schema import CLOSE_COLUMNS, QUOTE_KEY
 from quotelab.sources.revisable import RevisableTable, period_part
 from quotelab.streaming.quotes import keep_newest
@@ -62,7 +63,7 @@ def track_corrected_monthly_means(deliveries: DataFrame, target: Target) -> Stre
 
 
 def _once_each(deliveries: DataFrame) -> DataFrame:
-    return deliveries.select(*VERSION, *CLOSE_COLUMNS).dropDuplicates(["delivery_id"])
+    return drop_copies(deliveries.select(*VERSION, *CLOSE_COLUMNS), ["delivery_id"])
 
 
 def _replacing(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:

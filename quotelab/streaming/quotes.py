@@ -8,10 +8,12 @@ from quotelab.operators.closes import priced_quotes
 from quotelab.operators.deliveries import VERSION, close_board, keyed_quotes, latest_sessions, newest_versions
 from quotelab.operators.frequencies import count_values
 from quotelab.operators.outliers import beyond_fences, fences
+from quotelab.scaling.copies import drop_copies
 from quotelab.schema import QUOTE_COLUMNS, QUOTE_KEY
-from quotelab.sources.filesystem import Folder, literal_glob
+from quotelab.sources.editions import Editions
+from quotelab.sources.filesystem import literal_glob
 from quotelab.sources.revisable import RevisableTable, period_part
-from quotelab.sources.tables import write_parquet
+from quotelab.sources.tables import publish_table
 from quotelab.streaming.runner import StreamJob, Target
 
 BOARD_BUCKETS = 8
@@ -55,10 +57,11 @@ def raise_outlier_alerts(deliveries: DataFrame, history: DataFrame, target: Targ
     are kept as state, not those of all deliveries.
     """
     spark, path = deliveries.sparkSession, target.table("fences")
-    if not Folder(spark, target.table("alerts")).exists():
+    stored = Editions(spark, path)
+    if not stored.current():
         prices = count_values(priced_quotes(history).where(F.col("code").isNotNull()), "cloture", ["code"])
-        write_parquet(fences(prices), path)
-    limits = spark.read.parquet(literal_glob(path))
+        publish_table(fences(prices), path)
+    limits = spark.read.parquet(literal_glob(stored.current()))
     alerts = beyond_fences(priced_quotes(deliveries), "cloture", limits, ["code"])
     alerts = alerts.select("delivery_id", "seance", "code", "cloture", "side")
-    return target.append(alerts.dropDuplicates(["delivery_id"]), "alerts")
+    return target.append(drop_copies(alerts, ["delivery_id"]), "alerts")

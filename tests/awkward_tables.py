@@ -14,7 +14,7 @@ from quotelab.schema import AMOUNTS, COUNTS, MEASURES
 from quotelab.sources.tables import TABLES
 from tests.helpers import arrow_table
 
-CODES = [None, "", " ", "0.0", "A", "a", " A", "A\xa0", "007", "7", "é", "\U0001f600", "\N{FULLWIDTH TILDE}", *"BCDEFGH"]
+CODES = [None, "", " ", "0.0", "A", "a", " A", "A\xa0", "007", "7", *"BCDEFGHé\U0001f600\N{FULLWIDTH TILDE}"]
 NAMES = [None, "", "\t", "ALPHA", "ALPHA ", "alpha", 'A "B", C', "X\r\nY", "X\rY", "X\nY", "\\", "#", "N/A", "é" * 40]
 NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5, 0.005, 0.015, 1.0, 1.0, 2.5, 2.675, 1e-7, 12345678.9]
 DATE_TEXTS = [
@@ -132,7 +132,8 @@ def _delimited_lines(pick: random.Random) -> list[str]:
     lines = [*pick.choice([[], [], ["", "  "]]), header]
     for _ in range(pick.choice([0, 5, 40])):
         cells = [pick.choice(DATE_TEXTS if "date" in name.lower() else NAMES + NUMBER_TEXTS) for name in headers]
-        lines.append(pick.choice([record(cells)] * 8 + [record(cells[:2]), record(cells * 2), "", "  ", separator, header]))
+        misshapen = [record(cells[:2]), record(cells * 2), "", "  ", separator, header]
+        lines.append(pick.choice([record(cells)] * 8 + misshapen))
     return lines
 
 

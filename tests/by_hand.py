@@ -188,8 +188,10 @@ def consolidated(files: list[dict]) -> list[tuple]:
 
 
 def key_indexes(headers: list[str]) -> tuple[int | None, int | None]:
-    found = ([index for index, header in enumerate(headers) if re.search(words, header)] for words in ("DATE|SEANCE", "VALEUR"))
-    return tuple(min(indexes, default=None) for indexes in found)
+    def leftmost(words: str) -> int | None:
+        return next((index for index, header in enumerate(headers) if re.search(words, header)), None)
+
+    return leftmost("DATE|SEANCE"), leftmost("VALEUR")
 
 
 def usable_loose_files(files: list[dict]) -> Iterator[tuple[str, list[str], list[list], list]]:

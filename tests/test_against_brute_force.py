@@ -91,6 +91,12 @@ def test_ingest_delimited(spark, data_dir, files):
     assert_same_rows(ingestion.ingest_delimited(spark, data_dir), by_hand.delimited_quotes(files))
 
 
+def test_delimited_date_losses(spark, data_dir, files):
+    n_records = Counter({path: len(records) for path, _, records in by_hand.delimited_files(files)})
+    lost = n_records - Counter(row[0] for row in by_hand.delimited_quotes(files))
+    assert_same_rows(ingestion.delimited_date_losses(spark, data_dir), lost.items())
+
+
 def test_ingest_manifest(spark, data_dir, files):
     counts, paths = Counter(row[0] for row in by_hand.stack(files)), sorted(by_hand.visible(files))
     labels = {"delimited": "CSV", "revised": "TXT_2018_2021 (Year: {})", "legacy": "TXT_OLD (Year: {})"}

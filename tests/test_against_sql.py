@@ -20,6 +20,10 @@ SIZE_DEPENDENT = [
     "upsert_quotes",
     "stream_outlier_alerts",
 ]
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# The queries that convert times or cast text.
+SETTING_SENSITIVE = ["stream_feed_quality", "fill_session_dates", "coerce_csv_numbers", "export_sorted_quotes"]
 
 
 def check(spark, name, data_dir):
@@ -40,12 +44,11 @@ def test_query_matches_its_statement_on_empty_tables(spark, name, empty_dir):
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_paths_for_large_tables_give_the_same_rows(spark, name, awkward_dir, tiny_limits):
-    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, many_tasks):
+    with settings(spark, MANY_TASKS):
         check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["stream_feed_quality", "fill_session_dates", "coerce_csv_numbers", "export_sorted_quotes"])
+@pytest.mark.parametrize("name", SETTING_SENSITIVE)
 def test_results_do_not_depend_on_time_zone_or_ansi_mode(spark, name, awkward_dir):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.ansi.enabled": "false"}):
         check(spark, name, awkward_dir)

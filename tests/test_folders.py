@@ -9,7 +9,7 @@ import pytest
 from quotelab import schema
 from quotelab.operators.archive import extract_quotes, route_files
 from quotelab.operators.delimited_files import read_records, sniff_dialects
-from quotelab.operators.text_reports import scan_lines
+from quotelab.operators.text_reports import report_quotes, scan_lines
 from quotelab.sources import file_sets, large_files
 from quotelab.sources.file_sets import FolderFiles, PackedFiles
 from tests import by_hand
@@ -45,7 +45,7 @@ def test_folder_gives_the_quotes_of_its_files(spark, root, files):
     assert_same_rows(extract_quotes(FolderFiles(spark, root)), by_hand.stack(files))
 
 
-@pytest.mark.parametrize("read", [scan_lines, sniff_dialects, read_records])
+@pytest.mark.parametrize("read", [scan_lines, report_quotes, sniff_dialects, read_records])
 def test_files_read_in_splits_equal_files_read_whole(spark, root, files, split_everything, read):
     packed = PackedFiles(frame(spark, files, schema.PACKED_FILES))
     assert_same_rows(read(FolderFiles(spark, root)), read(packed))

@@ -12,7 +12,7 @@ from quotelab.cli import main
 from quotelab.plans.analysis import analyse_overall, analyse_years
 from quotelab.plans.history import QuoteHistory
 from quotelab.plans.incremental import IncrementalConsolidation
-from quotelab.sources.csv_exports import read_consolidated_csv, write_consolidated_csv
+from quotelab.sources.csv_exports import export_quotes, read_consolidated_csv
 from quotelab.sources.file_sets import FolderFiles
 from quotelab.sources.tables import read_by_year, read_table, write_by_year
 from tests.helpers import assert_same_rows, frame, quote, settings, stop_at_publication, tuples, write_tree
@@ -25,10 +25,14 @@ ARCHIVE = {
 }
 
 
-def csv_rows(folder: Path) -> list[list[str]]:
+def current(output: Path) -> Path:
+    return max(output.glob("edition-*/_COMPLETE")).parent
+
+
+def csv_rows(output: Path, name: str) -> list[list[str]]:
     """The header, then the rows of all part files in name order."""
     parts = []
-    for file in sorted(folder.glob("part-*")):
+    for file in sorted(current(output).glob(f"{name}/part-*")):
         with file.open(newline="", encoding="utf-8") as text:
             parts.append(list(csv.reader(text)))
     assert len({tuple(part[0]) for part in parts}) == 1
@@ -36,7 +40,7 @@ def csv_rows(folder: Path) -> list[list[str]]:
 
 
 def report(output: Path, name: str) -> list[tuple]:
-    return tuples(pq.read_table(output / "reports" / name))
+    return tuples(pq.read_table(current(output) / "reports" / name))
 
 
 def delivery(number: int, hour: int, **fields) -> dict:
@@ -49,7 +53,7 @@ def test_consolidation_writes_csv_and_reports_and_a_rerun_replaces_them(spark, t
     write_tree(output, {"notes.md": b"not the job's own file"})
 
     assert main(["consolidate", root, str(output)]) == 0
-    assert csv_rows(output / "quotes_csv") == [
+    assert csv_rows(output, "quotes_csv") == [
         [name.upper() for name in schema.QUOTE_COLUMNS],
         ["05/01/2010", "11", "001", "ALPHA BANK", "7.8", "7.9", "7.7", "8.0", "120", "4", "948.0"],
         ["02/01/2019", "11", "002", "GROUPE BETA", "", "5.5", "", "", "0", "0", ""],
@@ -67,7 +71,7 @@ def test_consolidation_writes_csv_and_reports_and_a_rerun_replaces_them(spark, t
     assert [len(report(output, name)) for name in ("year_distribution", "top_names", "preview")] == [3, 3, 3]
 
     assert main(["consolidate", root, str(output), "--no-validate", "--decimal-comma"]) == 0
-    assert [row[5] for row in csv_rows(output / "quotes_csv")[1:]] == ["7.9", "7.9", "5.5", "1.5", "2.0"]
+    assert [row[5] for row in csv_rows(output, "quotes_csv")[1:]] == ["7.9", "7.9", "5.5", "1.5", "2.0"]
     assert report(output, "cleaning_audit") == [(5, 0, 0, 0, 5)]
     assert (output / "notes.md").exists()
 
@@ -79,7 +83,7 @@ def test_consolidation_writes_csv_and_reports_and_a_rerun_replaces_them(spark, t
         ("consolidate", {"a.md": b"x"}, "No .txt or .csv file"),
         ("consolidate", {"a.txt": b"only a title"}, "No quote could be extracted"),
         ("merge-loose", {"a.csv": b"DATE;CODE\n1/1/2020;1"}, "No file has both"),
-        ("analyse-years", {"a.csv": b"SEANCE,CODE,PRIX\n"}, "Missing columns: valeur, cloture. Available: seance, code, prix"),
+        ("analyse-years", {"a.csv": b"SEANCE,CODE,PRIX\n"}, "columns: valeur, cloture. Available: seance, code, prix"),
     ],
 )
 def test_jobs_without_usable_input_fail_and_write_nothing(spark, tmp_path, capsys, command, contents, message):
@@ -90,17 +94,32 @@ def test_jobs_without_usable_input_fail_and_write_nothing(spark, tmp_path, capsy
 
 def test_export_is_sorted_across_part_files(spark, awkward_dir, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_consolidated_csv(read_table(spark, awkward_dir, "daily_quotes"), str(tmp_path / "csv"))
-    assert len(list((tmp_path / "csv").glob("part-*"))) > 1
-    keys = [(not row[0], row[0].split("/")[::-1], row[3]) for row in csv_rows(tmp_path / "csv")[1:] if row[3]]
+        export_quotes(read_table(spark, awkward_dir, "daily_quotes"), str(tmp_path))
+    assert len(list(current(tmp_path).glob("quotes_csv/part-*"))) > 1
+    keys = [(not row[0], row[0].split("/")[::-1], row[3]) for row in csv_rows(tmp_path, "quotes_csv")[1:] if row[3]]
     assert keys == sorted(keys)
 
 
+def test_an_export_is_replaced_by_the_next_one_that_succeeds(spark, tmp_path):
+    def export(code):
+        export_quotes(frame(spark, [quote(code=code)]), str(tmp_path))
+
+    def exported():
+        return tuples(read_consolidated_csv(spark, str(tmp_path)).select("code"))
+
+    export("first")
+    with stop_at_publication(1), pytest.raises(InterruptedError):
+        export("stopped")
+    assert exported() == [("first",)]
+    export("third")
+    assert exported() == [("third",)]
+
+
 def test_any_text_survives_the_export(spark, tmp_path):
     marks = [*map(chr, range(0x30)), "\\", "\x85", "\r\n", '""', "\N{ZERO WIDTH NO-BREAK SPACE}", "\U0001f600"]
     names = [form.replace("?", mark) for mark in marks for form in ("?", "?a", "a?", "a?b", "?,?", '"?')]
     path = str(tmp_path / "csv")
-    write_consolidated_csv(frame(spark, [quote(None, valeur=name) for name in names]), path)
+    export_quotes(frame(spark, [quote(None, valeur=name) for name in names]), path)
     assert_same_rows(read_consolidated_csv(spark, path).select("valeur"), [(name,) for name in names])
 
 
@@ -122,7 +141,7 @@ def consolidated_rows(spark):
 
 def test_yearly_analysis_reports_on_the_dated_rows(consolidated_rows, tmp_path):
     reports = analyse_years(consolidated_rows, str(tmp_path)).reports
-    header, *rows = csv_rows(tmp_path / "closes_csv")
+    header, *rows = csv_rows(tmp_path, "closes_csv")
     assert header == ["SEANCE", "CODE", "VALEUR", "CLOTURE", "ANNEE"]
     assert min(rows) == ["2020-01-01", "A", "ALPHA", "0.0", "2020"]
     assert report(tmp_path, "shape") == [(8, 11)]
@@ -137,7 +156,7 @@ def test_yearly_analysis_reports_on_the_dated_rows(consolidated_rows, tmp_path):
 
 def test_overall_analysis_reports_on_undated_rows_too(consolidated_rows, tmp_path):
     analyse_overall(consolidated_rows, str(tmp_path))
-    assert ["", "A", "ALPHA", "9.0"] in csv_rows(tmp_path / "closes_csv")
+    assert ["", "A", "ALPHA", "9.0"] in csv_rows(tmp_path, "closes_csv")
     assert report(tmp_path, "description") == [(8, 7.0, 9.77, 0.0, 1.75, 3.5, 7.5, 30.0)]
     assert report(tmp_path, "top_codes") + report(tmp_path, "top_names") == [(1, "A", 7.0), (1, "ALPHA", 7.0)]
     assert sum(row[-1] for row in report(tmp_path, "histogram")) == 8
@@ -154,7 +173,7 @@ def test_loose_merge_aligns_every_column_by_name(spark, tmp_path):
     }
     output = tmp_path / "out"
     assert main(["merge-loose", write_tree(tmp_path / "in", contents), str(output)]) == 0
-    assert csv_rows(output / "merged_csv") == [
+    assert csv_rows(output, "merged_csv") == [
         ["SEANCE", "VALEUR", "A.B", "BOARD", "NOTE", "NOTE_2", "VALEUR_2", "SEANCE_ORIG", "ANNEE"],
         ["2021-02-01 00:00:00", "007", "", "", "", "", "Z", "2021-02-01", "2021"],
         ["2022-01-03 10:30:00", "X", "1", "", "p", "q", "", "", "2022"],
@@ -210,6 +229,6 @@ def test_year_store_is_replaced_and_serves_one_year_alone(spark, tmp_path):
     assert_same_rows(read_by_year(spark, str(path)).select("annee"), [(2020,), (2021,), (None,)])
 
     # The other year is corrupted on purpose: reading it would fail.
-    for file in (path / "annee=2021").glob("part-*"):
+    for file in current(path).glob("annee=2021/part-*"):
         file.write_bytes(b"not parquet")
     assert len(read_by_year(spark, str(path), 2020).collect()) == 1

@@ -105,7 +105,8 @@ def test_unconnected_years_have_their_own_base(spark):
 
 
 def test_close_estimates_rival_the_midpoint_on_held_out_rows(spark, data_dir, quotes):
-    usable = [row for row in quotes if row["seance"] and all(map(is_price, (row["ouverture"], row["plus_bas"], row["plus_haut"])))]
+    known = ("ouverture", "plus_bas", "plus_haut")
+    usable = [row for row in quotes if row["seance"] and all(is_price(row[name]) for name in known)]
     result = tuples(modelling.estimate_missing_closes(spark, data_dir))
     assert len(result) == sum(row["seance"].year >= 2022 or not is_price(row["cloture"]) for row in usable)
     assert all(is_price(row[-1]) for row in result)
@@ -116,7 +117,8 @@ def test_close_estimates_rival_the_midpoint_on_held_out_rows(spark, data_dir, qu
 def test_close_estimates_never_see_held_out_closes(spark, sample_dir):
     history = inputs.quotes(spark, sample_dir)
     altered = history.withColumn("cloture", F.when(F.year("seance") < 2022, F.col("cloture")).otherwise(1.0))
-    assert_same_rows(*(close_estimates.estimate_missing_closes(rows, 2022).drop("cloture") for rows in (history, altered)))
+    estimates = [close_estimates.estimate_missing_closes(rows, 2022).drop("cloture") for rows in (history, altered)]
+    assert_same_rows(*estimates)
     untrained = close_estimates.estimate_missing_closes(history, 1900)
     assert untrained.where(F.col("estimate") != F.col("ouverture")).isEmpty()
 
@@ -138,7 +140,9 @@ def test_segments_are_settled_and_beat_price_bands(spark, data_dir, priced):
     assert own.sum() <= sum(((band - band.mean(axis=0)) ** 2).sum() for band in np.array_split(points, 5))
 
 
-@pytest.mark.parametrize("closes", [[3.3], [3.3] * 9, [1, 2, 2, 3], [1.1] * 30 + [2, 3, 4, 5], [1, 2, 3, 4] + [7.7] * 60])
+@pytest.mark.parametrize(
+    "closes", [[3.3], [3.3] * 9, [1, 2, 2, 3], [1.1] * 30 + [2, 3, 4, 5], [1, 2, 3, 4] + [7.7] * 60]
+)
 def test_equal_securities_share_a_segment_and_no_segment_is_wasted(spark, closes):
     rows = [quote(code=str(code), cloture=close) for code, close in enumerate(closes) for _ in range(code % 7 + 1)]
     found = {(closes[int(row[0])], row[3]) for row in tuples(segments.cluster_securities(frame(spark, rows)))}
@@ -174,7 +178,7 @@ def test_price_tiers_need_three_distinct_closes(spark, closes, n_tiers):
 
 
 def test_headers_that_the_rules_miss_get_the_right_suggestion(spark, sample_dir):
-    suggested = {row.header: row.suggested_target for row in modelling.guess_unmapped_columns(spark, sample_dir).collect()}
+    suggested = dict(tuples(modelling.guess_unmapped_columns(spark, sample_dir).select("header", "suggested_target")))
     meant = {"clôture": "cloture", "plus bas": "plus_bas", "plus haut": "plus_haut", "quantité": "quantite_negociee"}
     meant |= {"ticker": "code", "séance": "seance", "note": None}
     assert len(suggested.keys() & meant.keys()) >= 5

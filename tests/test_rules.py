@@ -53,7 +53,8 @@ def test_rounding_goes_to_even_near_a_halfway_point(spark):
 
 
 def test_years_and_formats_of_paths(spark):
-    expected = {"2010/a.txt": "2010 legacy", "a_19.txt": "2019 revised", "a_99.txt": "1999 legacy", "19/a.txt": "legacy"}
+    expected = {"2010/a.txt": "2010 legacy", "a_19.txt": "2019 revised", "a_99.txt": "1999 legacy"}
+    expected |= {"19/a.txt": "legacy", "a_123.txt": "legacy", "a_202018.txt": "2020 revised"}
     expected |= {"a 2015.txt": "2015 legacy", "2008_2024/a_2019.txt": "2024 legacy", "a_2019.csv": "2019 delimited"}
     check(spark, lambda path: F.concat_ws(" ", path_year(path), file_format(path)), expected)
 
@@ -72,14 +73,15 @@ def test_trimming_and_patterns_agree_on_white_space(spark):
 
 def test_invalid_bytes_vanish_but_written_replacement_characters_stay(spark):
     # The corrupted bytes are made up for the test.
-    broken = [b"SOCI\xc9T\xc9", b"\xe2\x82a\xe2\x82\xac", b"\xed\xa0\x80", b"\xc0\xaf\xc3\xc3\xa9", b"\xf0\x9f\x98", b"\xf4\x90\x80\x80"]
+    broken = [b"SOCI\xc9T\xc9", b"\xe2\x82a\xe2\x82\xac", b"\xed\xa0\x80", b"\xc0\xaf\xc3\xc3\xa9"]
+    broken += [b"\xf0\x9f\x98", b"\xf4\x90\x80\x80"]
     contents = [content + extra for content in broken for extra in (b"", b"\xef\xbf\xbd")]
     check(spark, decode_dropping_invalid, {content: content.decode(errors="ignore") for content in contents})
 
 
 @pytest.mark.parametrize(("layout", "column"), [("legacy", 1), ("revised", 2)])
 def test_the_layouts_differ_on_names_and_unpriced_lines(spark, layout, column):
-    numbers = "1.0 1,1 0.9 1.2 10 1 11.0"
+    numbers, long_name = "1.0 1,1 0.9 1.2 10 1 11.0", " ".join(["LONG"] * 50_000)
     cases = [
         (f"5/1/10 11 001 ALPHA\tBANK {numbers} H", ("ALPHA BANK", 1.1), ("ALPHA BANK", 1.1)),
         (f"5/1/10 11 001 GROUPE GAMMA {numbers}", "noise", ("GROUPE GAMMA", 1.1)),
@@ -90,7 +92,7 @@ def test_the_layouts_differ_on_names_and_unpriced_lines(spark, layout, column):
         ("5/1/10 11 001 BETA 0.000 0.00 0 0,000 50 2 10.0", ("BETA", 0.0), "unpriced"),
         (f"31/02/2010 11 001 ALPHA {numbers}", "bad_date", "bad_date"),
         ("Erreur de lecture", "no_date", "noise"),
-        (f"5/1/10 11 001 {'LONG ' * 50_000}{numbers}", (" ".join(["LONG"] * 50_000), 1.1), (" ".join(["LONG"] * 50_000), 1.1)),
+        (f"5/1/10 11 001 {long_name} {numbers}", (long_name, 1.1), (long_name, 1.1)),
     ]
     rows = [{"path": "a.txt", "line_no": number, "line": case[0]} for number, case in enumerate(cases)]
     lines = with_layout(frame(spark, rows, schema.REPORT_LINES), layout)
@@ -116,7 +118,8 @@ def test_guesses_tell_how_they_were_read_and_invent_nothing(spark):
     first = datetime.date(2022, 8, 1)
     expected = {"Lundi 1er AOÛT 2022": (first, "day_first"), "Aug. 1st, 22": (first, "month_first")}
     expected |= {"2022 août 1": (first, "year_first"), "1/8/22": (first, "listed"), None: (None, "absent")}
-    unreadable = ["férié", "?", "", "mars 2022", "31 avril 2022", "31/02/2022", "1.2.3", "5 mars 2022 environ", "1.1.0000"]
+    unreadable = ["férié", "?", "", "mars 2022", "31 avril 2022", "31/02/2022"]
+    unreadable += ["1.2.3", "5 mars 2022 environ", "1.1.0000"]
     expected |= dict.fromkeys(unreadable, (None, "unreadable"))
     assert guesses(spark, expected) == expected
 

@@ -60,7 +60,8 @@ def test_running_sums_span_tasks(spark, tiny_limits):
 
 @pytest.mark.parametrize("anti", [False, True])
 def test_a_hot_key_is_not_gathered_by_a_lookup_join(spark, tiny_limits, anti):
-    rows = spark.range(4_000, numPartitions=8).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1).alias("key"))
+    key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1)
+    rows = spark.range(4_000, numPartitions=8).select(key.alias("key"))
     lookup = rows.where(F.col("key") < 2_000).groupBy("key").agg(F.count("*").alias("n_rows"))
     with settings(spark, NO_HELP_FROM_SPARK):
         joined = materialize(join_lookup(rows, lookup, ["key"], anti)).table
@@ -78,7 +79,8 @@ def test_a_revision_leaves_other_parts_and_earlier_readers_alone(spark, tmp_path
     table.replace(spark.range(0), emptied=[2])
     assert_same_rows(table.read(), [(15,), (1,), (4,)])
     assert_same_rows(earlier, spark.range(6))
-    assert len(table.unused_folders()) == 5
+    # The first and sixth editions hold current parts, and the seventh holds the index.
+    assert table.unused_folders() == [f"{tmp_path}/edition-{number:06d}" for number in (2, 3, 4, 5)]
 
 
 @pytest.mark.parametrize(

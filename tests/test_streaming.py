@@ -74,6 +74,15 @@ def test_a_stop_between_two_tables_is_made_good(spark, awkward_dir, tmp_path, na
     assert_same_rows(result, run_sql(sql_statements()[name], awkward_dir))
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, awkward_dir, tmp_path):
+    message = load(awkward_dir, "quote_feed")[0] | {"code": "A", "valeur": "ALPHA"}
+    deliver(tmp_path / "inbox", "flood", [message | {"cloture": 0.0}, message | {"cloture": -0.0}] * 20_000)
+    deliveries = stream_parquet(spark, str(tmp_path / "inbox"), schema.DELIVERIES)
+    job = quotes.append_clean_quotes(deliveries, Target(str(tmp_path / "job")))
+    assert job.finish().count() == 1
+    assert job.query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 20
+
+
 def test_a_running_job_can_be_read_between_batches(spark, awkward_dir, tmp_path):
     feed, inbox = load(awkward_dir, "quote_feed"), tmp_path / "inbox"
     deliver(inbox, "first", feed[:10])
