@@ -54,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _announce(result: JobResult) -> Reports:
     print(f"Written to {result.folder}")
-    return result.reports
+    return {name: report.orderBy(*report.columns) for name, report in result.reports.items()}
 
 
 def _consolidate(spark: SparkSession, options: argparse.Namespace) -> Reports:

@@ -94,6 +94,8 @@ def cell_value(cell: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    enclosed = cell.startswith('"') & cell.endswith('"') & (cell != '"')
-    inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    """Remove the enclosing quotes and undouble those inside. Text after the closing quote stays."""
+    quoted = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
+    inside, after = (F.regexp_extract(cell, quoted, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(cell.startswith('"') & cell.rlike(quoted), unquoted).otherwise(cell)

@@ -1,7 +1,7 @@
 """Estimating a missing close from the session's open, low and high, instead of filling it with zero.
 
-The model learns where in its range a session usually closes, given where in that range it opened. Medians
-of bounded positions are not moved by slipped decimal points, and an estimate never leaves the range.
+The model learns where in its range a session usually closes, given where in that range it opened. A close
+outside its range, as after a slipped decimal point, teaches it nothing, and an estimate never leaves the range.
 """
 
 from dataclasses import dataclass
@@ -40,7 +40,8 @@ def fit_close_model(sessions: DataFrame) -> CloseModel:
     """Learn from rows whose four prices are known. Both positions are discrete, so the state is tiny."""
     low, high = _range()
     open_step = _step("ouverture", OPEN_STEPS).alias("open")
-    close_step = F.when(low < high, _step("cloture", CLOSE_STEPS)).alias("close")
+    is_telling = (low < high) & F.col("cloture").between(low, high)
+    close_step = F.when(is_telling, _step("cloture", CLOSE_STEPS)).alias("close")
     n_sessions = F.zeroifnull(F.sum(F.when(F.isnotnull("close"), F.col("count"))))
     median = F.zeroifnull(F.percentile("close", 0.5, F.col("count"))) / CLOSE_STEPS
     position = (n_sessions * median + PRIOR_SESSIONS * 0.5) / (n_sessions + PRIOR_SESSIONS)

@@ -20,15 +20,16 @@ def dataset_overview(quotes: DataFrame) -> DataFrame:
 
 
 def overview_figures() -> list[Column]:
-    """The aggregates of :func:`dataset_overview`."""
+    """The aggregates of :func:`dataset_overview`. A total that junk counts push beyond 64 bits is null."""
+    volume, trades = (F.when(F.count(name) > 0, F.try_sum(name)).otherwise(0) for name in COUNTS)
     return [
         F.count("*").alias("n_rows"),
         F.min("seance").alias("first_seance"),
         F.max("seance").alias("last_seance"),
         F.count_distinct("seance").alias("trading_days"),
         F.count_distinct("valeur").alias("n_names"),
-        F.zeroifnull(F.sum("quantite_negociee")).alias("total_volume"),
-        F.zeroifnull(F.sum("nb_transaction")).alias("total_trades"),
+        volume.alias("total_volume"),
+        trades.alias("total_trades"),
     ]
 
 
@@ -58,7 +59,7 @@ def year_distribution(rows: DataFrame) -> DataFrame:
             "first_year": F.min("annee").over(all_years),
             "last_year": F.max("annee").over(all_years),
         }
-    )
+    ).orderBy("annee")
 
 
 def null_profile(rows: DataFrame) -> DataFrame:

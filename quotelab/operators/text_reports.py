@@ -1,5 +1,6 @@
 """From the lines of text reports to quotes, and an account of the lines that give none."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -87,7 +88,7 @@ def _rejection() -> Column:
     revised = F.col("layout") == REVISED
     # A legacy line needs ten tokens after its date, so it can lack a name only if it has a flag.
     needs_name = revised | (_field("first_flag") == "")
-    priced = first_case((to_double(_field(price)) != 0, F.lit(True)) for price in PRICES)
+    priced = first_case((~to_double(_field(price)).isin(0.0, math.inf, -math.inf), F.lit(True)) for price in PRICES)
     return (
         F.when(_by_layout(lambda layout: layout.is_noise(F.col("line"))), "noise")
         .when(_field("seance") == "", "no_date")

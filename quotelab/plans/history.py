@@ -7,19 +7,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quotelab.operators.cleaning import null_non_finite
 from quotelab.operators.deliveries import KEPT, VERSION, apply_deliveries, keyed_quotes
 from quotelab.schema import DELIVERIES, QUOTE_COLUMNS
-from quotelab.sources.revisable import RevisableTable, period_part
+from quotelab.sources.revisable import RevisableTable, by_period
 
 _SCHEMA = StructType([*DELIVERIES, StructField("outcome", StringType())])
 
 
 class QuoteHistory:
-    """Quotes split by calendar ``period``. A merge rewrites only the periods for which it has deliveries.
-
-    A history must always be opened with the period it was created with.
-    """
+    """Quotes split by calendar ``period``. A merge rewrites only the periods for which it has deliveries."""
 
     def __init__(self, spark: SparkSession, path: str, period: str = "year") -> None:
-        self._table = RevisableTable(spark, path, _SCHEMA, period_part("seance", period))
+        self._table = RevisableTable(spark, path, _SCHEMA, by_period("seance", period))
 
     def load(self, quotes: DataFrame) -> None:
         """Start afresh from these quotes."""

@@ -9,7 +9,7 @@ from quotelab.operators.cleaning import distinct_complete_quotes, trim_identifie
 from quotelab.scaling.workspace import materialize
 from quotelab.schema import QUOTE_COLUMNS, QUOTE_TYPES, schema_of
 from quotelab.sources.file_sets import FileSet
-from quotelab.sources.revisable import RevisableTable
+from quotelab.sources.revisable import RevisableTable, by_number
 
 
 class IncrementalConsolidation:
@@ -23,8 +23,8 @@ class IncrementalConsolidation:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         quote_schema = schema_of(**QUOTE_TYPES, first_run=IntegerType())
         ledger_schema = schema_of(**OUTCOME_TYPES, run=IntegerType())
-        self._quotes = RevisableTable(spark, f"{folder}/quotes", quote_schema, F.col("first_run"))
-        self._ledger = RevisableTable(spark, f"{folder}/ledger", ledger_schema, F.col("run"))
+        self._quotes = RevisableTable(spark, f"{folder}/quotes", quote_schema, by_number("first_run"))
+        self._ledger = RevisableTable(spark, f"{folder}/ledger", ledger_schema, by_number("run"))
 
     def ledger(self) -> DataFrame:
         """Every file taken in, failed ones included, with its outcome and its ``run``."""

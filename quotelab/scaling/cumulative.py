@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from quotelab.scaling.workspace import Materialized, materialize
 
-# The most rows of one group that a single task is given.
+# The largest group that is given whole to a single task.
 GROUP_ROWS_PER_TASK = 500_000
 
+# The size of the ranges into which a table with larger groups is cut.
+RANGE_ROWS = 2_000_000
+
 
 def groups_fit_tasks(rows: Materialized, by: Sequence[str]) -> bool:
     """Whether every group is small enough for one task."""
@@ -29,18 +32,18 @@ def cumulate(
     """
     if groups_fit_tasks(rows, by):
         return _window_sums(rows.table, by, order, amounts)
-    ranges = rows.table.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id())
-    ranged = materialize(ranges, n_ranges=F.max("range") + 1)
-    one_task_per_range = ranged.table.repartitionById(ranged.figures["n_ranges"], "range")
+    n_ranges = max(rows.table.sparkSession.sparkContext.defaultParallelism, rows.n_rows // RANGE_ROWS + 1)
+    ranges = rows.table.repartitionByRange(n_ranges, *by, *order)
+    ranged = materialize(ranges.withColumn("range", F.spark_partition_id())).table
     keys = [*by, "range"]
     corrected = {}
     for name in amounts:
         corrected[f"running_{name}"] = F.col(f"running_{name}") + F.zeroifnull(f"before.{name}")
         corrected[f"total_{name}"] = F.coalesce(f"overall.{name}", f"total_{name}")
     # Only a group that crosses a bound needs correcting, so there are at most two offsets per range.
-    offsets = F.broadcast(_range_offsets(ranged.table, by, amounts))
+    offsets = F.broadcast(_range_offsets(ranged, by, amounts))
     return (
-        _window_sums(one_task_per_range, keys, order, amounts)
+        _window_sums(ranged.repartitionById(n_ranges, "range"), keys, order, amounts)
         .withColumn("key", F.struct(*keys))
         .join(offsets, "key", "left")
         .withColumns(corrected)

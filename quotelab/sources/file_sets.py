@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from quotelab.functions import delimited
 from quotelab.functions.paths import CSV, TXT, has_ending, is_quotation_file, path_below
 from quotelab.functions.text import decode_dropping_invalid, is_utf8, trimmed_lines
+from quotelab.scaling.joins import broadcast_if_small
+from quotelab.scaling.workspace import materialize
 from quotelab.sources import large_files
 from quotelab.sources.filesystem import Folder, literal_glob
 from quotelab.sources.tables import arrival_options
@@ -67,11 +69,14 @@ class FileSet(ABC):
 
 
 class PackedFiles(FileSet):
-    """Files held in a table, as ``path`` and ``content``. Null content stands for an unreadable file."""
+    """Files held in a table as ``path`` and ``content``, or ``only`` those with the paths of another table.
 
-    def __init__(self, table: DataFrame, known: DataFrame | None = None) -> None:
+    Null content stands for an unreadable file.
+    """
+
+    def __init__(self, table: DataFrame, only: DataFrame | None = None) -> None:
         self._table = table
-        self._known = known
+        self._only = only
 
     @cached_property
     def uneven(self) -> bool:
@@ -102,12 +107,13 @@ class PackedFiles(FileSet):
         )
 
     def without(self, known: DataFrame) -> FileSet:
-        paths = known.select("path")
-        return PackedFiles(self._table, paths if self._known is None else self._known.union(paths))
+        # The new files are found from their paths alone, so that no content is shuffled against the ledger.
+        new_files = materialize(self.listing().join(known, "path", "left_anti"))
+        return PackedFiles(self._table, only=broadcast_if_small(new_files))
 
     def _files(self, endings: Sequence[str]) -> DataFrame:
         files = self._table.where(is_quotation_file(F.col("path"), endings))
-        return files if self._known is None else files.join(self._known, "path", "left_anti")
+        return files if self._only is None else files.join(self._only, "path", "left_semi")
 
 
 class FolderFiles(FileSet):

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,29 +15,51 @@ from quotelab.sources.filesystem import Folder, literal_glob
 PERIODS = {"year": 10_000, "month": 100, "day": 1}
 
 
-def period_part(date_column: str, period: str) -> Column:
-    """The part of a row by calendar period, such as 2024, 202403 or 20240315. Undated rows are in part 0."""
+class Split(NamedTuple):
+    """How a table is cut into parts: a ``label`` that is stored with it, and the ``part`` number of a row."""
+
+    label: str
+    part: Column
+
+
+def by_period(date_column: str, period: str) -> Split:
+    """Parts by calendar period, such as 2024, 202403 or 20240315. Undated rows are in part 0."""
     day = F.year(date_column).cast("long") * 10_000 + F.month(date_column) * 100 + F.day(date_column)
-    return F.zeroifnull(F.floor(day / PERIODS[period]))
+    return Split(f"{period} of {date_column}", F.zeroifnull(F.floor(day / PERIODS[period])))
+
+
+def by_number(column: str) -> Split:
+    """Parts by an integer column with few values and no nulls, such as a year or a batch number."""
+    return Split(column, F.col(column))
+
+
+def by_hash(column: str, buckets: int) -> Split:
+    """A fixed number of even parts."""
+    return Split(f"{buckets} buckets of {column}", F.pmod(F.xxhash64(column), buckets))
+
+
+def unsplit() -> Split:
+    """A single part, for a table that stays small."""
+    return Split("nothing", F.lit(0))
 
 
 class RevisableTable:
-    """A table split by ``part``, an integer with few values: a calendar period, a bucket or a batch number.
+    """A table in parts, each of which is replaced as a whole.
 
     A revision is an edition that holds only the parts it changes, and is published with an index of the
     edition in which each part lies. A job that stops before that changes nothing for readers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, part: Column) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, split: Split) -> None:
         self._spark = spark
         self._editions = Editions(spark, path)
         self._schema = schema
-        self._part = part
+        self._split = split
 
     @classmethod
-    def like(cls, rows: DataFrame, path: str, part: Column) -> "RevisableTable":
+    def like(cls, rows: DataFrame, path: str, split: Split) -> "RevisableTable":
         """The table at ``path`` for rows with the columns of this table or stream."""
-        return cls(rows.sparkSession, path, rows.schema, part)
+        return cls(rows.sparkSession, path, rows.schema, split)
 
     def parts(self) -> list[int]:
         """The parts of the current revision."""
@@ -53,7 +76,7 @@ class RevisableTable:
         """Make ``rows`` the whole content of their parts, and empty the other parts named in ``emptied``."""
         number = self._editions.next_number()
         folder = self._editions.folder(number)
-        parted = rows.select(*self._schema.names, self._part.alias("part"))
+        parted = rows.select(*self._schema.names, self._split.part.alias("part"))
         parted.hint("rebalance", "part").write.parquet(folder, partitionBy="part")
         names = [name for name in Folder(self._spark, folder).names() if name.startswith("part=")]
         self._publish(number, [int(name.removeprefix("part=")) for name in names], emptied)
@@ -66,7 +89,7 @@ class RevisableTable:
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
         """Rewrite the parts that ``changes`` touch as ``combine(stored, changes)``, and return those parts."""
-        parts = [row[0] for row in changes.select(self._part).distinct().collect()]
+        parts = [row[0] for row in changes.select(self._split.part).distinct().collect()]
         if parts:
             self.replace(combine(self.read(parts), changes), emptied=parts)
         return parts
@@ -77,9 +100,15 @@ class RevisableTable:
         return sorted(set(map(self._editions.folder, unindexed)) - {self._editions.current()})
 
     def _index(self) -> dict[int, int]:
-        return {int(part): number for part, number in json.loads(self._editions.current_note() or "{}").items()}
+        note = self._editions.current_note()
+        if not note:
+            return {}
+        index = json.loads(note)
+        if index["split"] != self._split.label:
+            raise ValueError(f"The table is split by {index['split']}, not by {self._split.label}")
+        return {int(part): number for part, number in index["parts"].items()}
 
     def _publish(self, number: int, written: Collection[int], emptied: Collection[int] = ()) -> None:
         index = self._index()
-        kept = {part: index[part] for part in index.keys() - set(emptied)}
-        self._editions.publish(number, json.dumps(kept | dict.fromkeys(written, number), sort_keys=True))
+        parts = {part: index[part] for part in index.keys() - set(emptied)} | dict.fromkeys(written, number)
+        self._editions.publish(number, json.dumps({"split": self._split.label, "parts": parts}, sort_keys=True))

@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType, LongType, StringType
 from quotelab.operators.archive import OUTCOME_TYPES, extract_quotes, file_outcomes
 from quotelab.schema import QUOTE_TYPES, schema_of
 from quotelab.sources.file_sets import PackedFiles
-from quotelab.sources.revisable import RevisableTable
+from quotelab.sources.revisable import RevisableTable, by_number
 from quotelab.streaming.runner import StreamJob, Target
 
 
@@ -33,4 +33,4 @@ def arrived_files(spark: SparkSession, target: Target) -> DataFrame:
 
 
 def _by_batch(spark: SparkSession, target: Target, name: str, types: dict[str, DataType]) -> RevisableTable:
-    return RevisableTable(spark, target.table(name), schema_of(**types, batch=LongType()), F.col("batch"))
+    return RevisableTable(spark, target.table(name), schema_of(**types, batch=LongType()), by_number("batch"))

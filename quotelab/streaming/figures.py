@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.operators.closes import with_year, yearly_closes
@@ -11,7 +11,7 @@ from quotelab.operators.rankings import mean_closes, top_codes_per_year
 from quotelab.operators.statistics import monthly_means, yearly_moments
 from quotelab.scaling.copies import drop_copies
 from quotelab.schema import CLOSE_COLUMNS, QUOTE_KEY
-from quotelab.sources.revisable import RevisableTable, period_part
+from quotelab.sources.revisable import RevisableTable, Split, by_number, by_period, unsplit
 from quotelab.streaming.quotes import keep_newest
 from quotelab.streaming.runner import StreamJob, Target
 
@@ -19,20 +19,20 @@ from quotelab.streaming.runner import StreamJob, Target
 def track_yearly_close_stats(deliveries: DataFrame, target: Target) -> StreamJob:
     """Keep each year's count, mean, deviation and extremes of the close, counting every delivery once."""
     stats = yearly_moments(yearly_closes(_once_each(deliveries)))
-    return _store_figures(stats, target, "annee", part=F.lit(0))
+    return _store_figures(stats, target, "annee", unsplit())
 
 
 def track_feed_quality(deliveries: DataFrame, target: Target) -> StreamJob:
     """Keep the quality figures of each day of arrival, counting every delivery once."""
     figures = feed_quality(_once_each(deliveries))
-    return _store_figures(figures, target, "received_on", part=period_part("received_on", "year"))
+    return _store_figures(figures, target, "received_on", by_period("received_on", "year"))
 
 
 def track_top_codes(deliveries: DataFrame, target: Target) -> StreamJob:
     """Keep each year's ten highest mean closes. All means are stored, since a leader may fall behind again."""
     changes = mean_closes(yearly_closes(_once_each(deliveries)), "annee", "code")
-    means = RevisableTable.like(changes, target.table("means"), F.col("annee"))
-    ranking = RevisableTable.like(top_codes_per_year(means.read([])), target.table("ranking"), F.col("annee"))
+    means = RevisableTable.like(changes, target.table("means"), by_number("annee"))
+    ranking = RevisableTable.like(top_codes_per_year(means.read([])), target.table("ranking"), by_number("annee"))
 
     def rerank(batch: DataFrame, _: int) -> None:
         if years := means.merge(batch, _replacing("annee", "code")):
@@ -48,12 +48,12 @@ def track_corrected_monthly_means(deliveries: DataFrame, target: Target) -> Stre
     would be cheaper, but a mistyped huge close would leave its rounding error behind for good.
     """
     versions = keyed_quotes(deliveries).select(*QUOTE_KEY, F.zeroifnull("cloture").alias("cloture"), *VERSION)
-    closes = RevisableTable.like(versions, target.table("closes"), period_part("seance", "month"))
+    closes = RevisableTable.like(versions, target.table("closes"), by_period("seance", "month"))
 
     def means_of(months: list[int]) -> DataFrame:
         return monthly_means(with_year(closes.read(months))).withColumnRenamed("n_rows", "n_quotes")
 
-    means = RevisableTable.like(means_of([]), target.table("means"), F.lit(0))
+    means = RevisableTable.like(means_of([]), target.table("means"), unsplit())
 
     def revise_months(batch: DataFrame, _: int) -> None:
         if months := closes.merge(batch, keep_newest):
@@ -70,7 +70,7 @@ def _replacing(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     return lambda stored, changed: stored.join(changed, list(key), "left_anti").unionByName(changed)
 
 
-def _store_figures(figures: DataFrame, target: Target, key: str, part: Column) -> StreamJob:
+def _store_figures(figures: DataFrame, target: Target, key: str, split: Split) -> StreamJob:
     """Mirror a streaming aggregate in a table. A batch holds the new totals of its keys, not increments."""
-    table = RevisableTable.like(figures, target.table("figures"), part)
+    table = RevisableTable.like(figures, target.table("figures"), split)
     return target.revise(figures, lambda batch, _: table.merge(batch, _replacing(key)), table.read)

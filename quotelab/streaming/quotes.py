@@ -12,7 +12,7 @@ from quotelab.scaling.copies import drop_copies
 from quotelab.schema import QUOTE_COLUMNS, QUOTE_KEY
 from quotelab.sources.editions import Editions
 from quotelab.sources.filesystem import literal_glob
-from quotelab.sources.revisable import RevisableTable, period_part
+from quotelab.sources.revisable import RevisableTable, by_hash, by_period
 from quotelab.sources.tables import publish_table
 from quotelab.streaming.runner import StreamJob, Target
 
@@ -32,7 +32,7 @@ def keep_newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def upsert_quotes(deliveries: DataFrame, target: Target, period: str = "month") -> StreamJob:
     """Keep the newest version of each session and code. A batch rewrites only the periods that it touches."""
     versions = keyed_quotes(deliveries).select(*QUOTE_COLUMNS, "delivery_id", "received_at")
-    table = RevisableTable.like(versions, target.table("quotes"), period_part("seance", period))
+    table = RevisableTable.like(versions, target.table("quotes"), by_period("seance", period))
     return target.revise(versions, lambda batch, _: table.merge(batch, keep_newest), table.read)
 
 
@@ -42,7 +42,7 @@ def track_latest_closes(deliveries: DataFrame, target: Target, buckets: int = BO
     Two rows per security are all the state there is: a session that has dropped off can never come back.
     """
     closes = priced_quotes(keyed_quotes(deliveries)).select(*QUOTE_KEY, "cloture", *VERSION)
-    table = RevisableTable.like(closes, target.table("closes"), F.pmod(F.xxhash64("code"), buckets))
+    table = RevisableTable.like(closes, target.table("closes"), by_hash("code", buckets))
 
     def keep_latest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         return latest_sessions(stored.unionByName(delivered))

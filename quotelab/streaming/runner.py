@@ -1,12 +1,13 @@
 """Starting streaming jobs, and the two ways in which they store results exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotelab.scaling.workspace import cached
+from quotelab.scaling.workspace import cached, is_local
 from quotelab.sources.tables import read_parquet
 
 # State without a watermark keeps growing, so unless the session says otherwise it lives on disk, not on heap.
@@ -65,12 +66,22 @@ class Target:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # A query copies the session's settings as it starts, so the defaults can be withdrawn right after.
-        unset = [setting for setting in STATE_DEFAULTS if spark.conf.get(setting, None) is None]
-        try:
-            for setting in unset:
-                spark.conf.set(setting, STATE_DEFAULTS[setting])
+        with _state_defaults(spark):
             return writer.trigger(**trigger).option("checkpointLocation", self.table("progress")).start()
-        finally:
-            for setting in unset:
-                spark.conf.unset(setting)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open, just long enough for a starting query to copy them."""
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Partitions of state are never coalesced, and each one is a database to open and commit in every batch.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    try:
+        for setting in unset:
+            spark.conf.set(setting, defaults[setting])
+        yield
+    finally:
+        for setting in unset:
+            spark.conf.unset(setting)

@@ -77,6 +77,11 @@ def test_stray_quotes_swallow_no_records(spark, tmp_path, request, in_splits):
     assert_same_rows(read_records(FolderFiles(spark, root)), expected)
 
 
+def test_padding_after_a_closing_quote_stays_with_the_cell(spark, tmp_path):
+    root = write_tree(tmp_path, {"a.csv": b'a;b\n"X; ""Y"""  ;2\n'})
+    assert tuples(read_records(FolderFiles(spark, root))) == [("a.csv", 1, ['X; "Y"  ', "2"])]
+
+
 def test_a_file_that_vanishes_after_listing_is_passed_over(spark, tmp_path):
     root = write_tree(tmp_path, {"a.txt": b"one", "b.txt": b"two"})
     files = FolderFiles(spark, root)

@@ -221,6 +221,13 @@ def test_history_keeps_the_newest_delivery_over_stops_repeats_and_late_merges(sp
     assert ["part=2010" in file for file in files_before & set(history.read().inputFiles())] == [True]
 
 
+def test_a_history_cannot_be_merged_by_another_period(spark, sample_dir, tmp_path, capsys):
+    merge = ["upsert", f"{sample_dir}/quote_feed.parquet", str(tmp_path)]
+    assert main([*merge, "--start-from", f"{sample_dir}/daily_quotes.parquet"]) == 0
+    assert main([*merge, "--period", "month"]) == 1
+    assert "split by year of seance, not by month of seance" in capsys.readouterr().err
+
+
 def test_year_store_is_replaced_and_serves_one_year_alone(spark, tmp_path):
     path = tmp_path / "store"
     write_by_year(frame(spark, [quote("2001-01-01")]), str(path))

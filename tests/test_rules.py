@@ -12,10 +12,11 @@ from quotelab.functions.headers import header_target
 from quotelab.functions.numbers import as_measure, parse_decimal, parse_report_decimal, round_half_even
 from quotelab.functions.paths import file_format, path_year
 from quotelab.functions.text import SPACE, WHITE_SPACE, decode_dropping_invalid, trim
+from quotelab.operators.quality import dataset_overview
 from quotelab.operators.session_dates import guess_dates
 from quotelab.operators.text_reports import ingest_lines, rejected_lines, with_layout
 from quotelab.queries import ingestion
-from tests.helpers import evaluate, frame, tuples
+from tests.helpers import evaluate, frame, quote, tuples
 
 
 def check(spark, expression, expected):
@@ -47,6 +48,11 @@ def test_numbers_in_reports_and_in_delimited_files(spark):
     check(spark, typed, expected)
 
 
+def test_a_total_beyond_64_bits_is_null_and_fails_no_job(spark):
+    overview = dataset_overview(frame(spark, [quote(quantite_negociee=2**62, nb_transaction=1)] * 2)).first()
+    assert (overview.total_volume, overview.total_trades) == (None, 2)
+
+
 def test_rounding_goes_to_even_near_a_halfway_point(spark):
     check(spark, round_half_even, {2.675: 2.68, 2.665: 2.66, 2.6650000005: 2.66, 2.665000002: 2.67, 1e307: 1e307})
     assert math.copysign(1, evaluate(spark, round_half_even, [-0.001])[-0.001]) == 1
@@ -90,6 +96,7 @@ def test_the_layouts_differ_on_names_and_unpriced_lines(spark, layout, column):
         (f"5/1/10 11 001 {numbers} X", ("", 1.1), "bad_fields"),
         (f"5/1/10 11 001 {numbers}", "bad_fields", "bad_fields"),
         ("5/1/10 11 001 BETA 0.000 0.00 0 0,000 50 2 10.0", ("BETA", 0.0), "unpriced"),
+        ("5/1/10 11 001 BETA 0 1e999 -0.0 -1e999 50 2 10.0", ("BETA", None), "unpriced"),
         (f"31/02/2010 11 001 ALPHA {numbers}", "bad_date", "bad_date"),
         ("Erreur de lecture", "no_date", "noise"),
         (f"5/1/10 11 001 {long_name} {numbers}", (long_name, 1.1), (long_name, 1.1)),

@@ -12,7 +12,7 @@ from quotelab.queries import audits, ingestion, inputs, prices
 from quotelab.scaling.cumulative import cumulate
 from quotelab.scaling.joins import join_lookup
 from quotelab.scaling.workspace import materialize, shared_folder, work_folder
-from quotelab.sources.revisable import RevisableTable
+from quotelab.sources.revisable import RevisableTable, Split
 from tests.helpers import assert_same_rows, settings, tuples
 
 NO_HELP_FROM_SPARK = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -70,7 +70,7 @@ def test_a_hot_key_is_not_gathered_by_a_lookup_join(spark, tiny_limits, anti):
 
 
 def test_a_revision_leaves_other_parts_and_earlier_readers_alone(spark, tmp_path):
-    table = RevisableTable.like(spark.range(0), str(tmp_path), F.col("id") % 3)
+    table = RevisableTable.like(spark.range(0), str(tmp_path), Split("thirds", F.col("id") % 3))
     assert table.read().isEmpty()
     table.replace(spark.range(6))
     earlier = table.read()
