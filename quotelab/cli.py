@@ -17,11 +17,11 @@ from quotelab.plans.reports import JobResult, Reports
 from quotelab.queries.catalog import all_queries
 from quotelab.session import build_session
 from quotelab.sources.csv_exports import read_consolidated_csv
-from quotelab.sources.file_sets import FolderFiles, stream_folder
+from quotelab.sources.file_sets import FolderFiles
 from quotelab.sources.revisable import PERIODS
 from quotelab.sources.tables import publish_table, read_parquet, stream_parquet
 from quotelab.streaming import figures, quotes
-from quotelab.streaming.archive import ingest_arrivals
+from quotelab.streaming.archive import ingest_folder
 from quotelab.streaming.runner import Target
 
 FEED_JOBS = {
@@ -98,8 +98,8 @@ def _upsert(spark: SparkSession, options: argparse.Namespace) -> Reports:
 
 def _watch_files(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Store the quotes of the files that arrive in a folder tree."""
-    arrivals = stream_folder(spark, options.input, options.files_per_batch)
-    return {"quotes": ingest_arrivals(arrivals, Target(options.output, options.interval)).finish()}
+    job = ingest_folder(spark, options.input, Target(options.output, options.interval), options.files_per_batch)
+    return {"quotes": job.finish()}
 
 
 def _watch_feed(spark: SparkSession, options: argparse.Namespace) -> Reports:

@@ -1,6 +1,6 @@
 """Overviews of a table of quotes, and reports on what is missing or contradictory in it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.functions.dates import parse_strict_date
@@ -52,14 +52,14 @@ def years_present(rows: DataFrame) -> DataFrame:
 def year_distribution(rows: DataFrame) -> DataFrame:
     """The years present, each with its rows and their share of all dated rows, and the range of years."""
     years = with_year(rows).groupBy("annee").agg(F.count("*").alias("n_rows"))
-    all_years = Window.partitionBy()
-    return years.withColumns(
-        {
-            "pct": _percent(F.col("n_rows"), F.sum("n_rows").over(all_years)),
-            "first_year": F.min("annee").over(all_years),
-            "last_year": F.max("annee").over(all_years),
-        }
-    ).orderBy("annee")
+    overall = years.agg(
+        F.sort_array(F.collect_list(F.struct("annee", "n_rows"))).alias("years"),
+        F.sum("n_rows").alias("n_dated"),
+        F.min("annee").alias("first_year"),
+        F.max("annee").alias("last_year"),
+    )
+    share = _percent(F.col("n_rows"), F.col("n_dated")).alias("pct")
+    return overall.select(F.inline("years"), "*").select("annee", "n_rows", share, "first_year", "last_year")
 
 
 def null_profile(rows: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ TIE_DECIMALS = 9
 
 def first_places(rows: DataFrame, order: list[Column], places: int) -> DataFrame:
     """The first rows in this order, with their ``place``. Each task passes on only its own first rows."""
-    leaders = rows.orderBy(*order).limit(places)
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    # In a single partition the row ids count up from 0 in order.
+    leaders = rows.orderBy(*order).limit(places).coalesce(1)
+    return leaders.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def top_by_rows(rows: DataFrame, key: str, places: int = 10) -> DataFrame:

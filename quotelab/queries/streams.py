@@ -12,7 +12,7 @@ from quotelab.streaming.runner import Target
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in files of all three formats as they arrive, storing each file's quotes exactly once."""
     arrivals = stream_table(spark, data_dir, "archive_files")
-    return archive.ingest_arrivals(arrivals, _new_target(spark)).finish()
+    return archive.ingest_packed_files(arrivals, _new_target(spark)).finish()
 
 
 def stream_clean_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,11 @@ def cumulate(
     are checkpointed because their bounds come from a sample and would differ if they were computed again.
     """
     if groups_fit_tasks(rows, by):
-        return _window_sums(rows.table, by, order, amounts)
+        if by:
+            return _window_sums(rows.table, by, order, amounts)
+        # A small table without groups is a single range, which needs no shuffle.
+        whole = rows.table.coalesce(1).withColumn("range", F.spark_partition_id())
+        return _window_sums(whole, ["range"], order, amounts).drop("range")
     n_ranges = max(rows.table.sparkSession.sparkContext.defaultParallelism, rows.n_rows // RANGE_ROWS + 1)
     ranges = rows.table.repartitionByRange(n_ranges, *by, *order)
     ranged = materialize(ranges.withColumn("range", F.spark_partition_id())).table

@@ -5,7 +5,7 @@ that come before it in the file. Most files are one piece. Operators never see t
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -117,13 +117,14 @@ class PackedFiles(FileSet):
 
 
 class FolderFiles(FileSet):
-    """The files of a folder tree of any depth, or only those among them with the given relative paths."""
+    """The files of a folder tree of any depth, or ``only`` those with the paths of a table."""
 
-    def __init__(self, spark: SparkSession, root: str, paths: Sequence[str] | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, only: DataFrame | None = None) -> None:
         self._spark = spark
         self._root = root
         self._root_path = _existing_path(spark, root)
-        sources = [root] if paths is None else [f"{root}/{path}" for path in paths]
+        # Only names are collected, and no more of them than Spark's index of the files holds anyway.
+        sources = [root] if only is None else [f"{root}/{file.path}" for file in only.collect()]
         self._sources = [literal_glob(source) for source in sources]
         self._scan = spark.read.format("binaryFile").options(**_TREE_OPTIONS).load(self._sources)
 
@@ -139,48 +140,47 @@ class FolderFiles(FileSet):
 
     def report_pieces(self, numbered: bool) -> DataFrame:
         pieces = self._small_files([TXT]).report_pieces(numbered)
-        lines = self._large_file_lines([TXT], line_end=None)
-        return pieces if lines is None else pieces.unionByName(large_files.report_pieces(lines, numbered))
+        return self._add_large_files(pieces, [TXT], None, lambda lines: large_files.report_pieces(lines, numbered))
 
     def delimited_pieces(self, endings: Sequence[str]) -> DataFrame:
         pieces = self._small_files(endings).delimited_pieces(endings)
         # Cutting at LF alone leaves every CR in place, since it may belong to a quoted cell.
-        lines = self._large_file_lines(endings, line_end="\n")
-        return pieces if lines is None else pieces.unionByName(large_files.delimited_pieces(lines))
+        return self._add_large_files(pieces, endings, "\n", large_files.delimited_pieces)
 
     def without(self, known: DataFrame) -> FileSet:
-        # Only names are collected, and no more of them than Spark's index of the folder already holds.
-        new_files = self.listing().join(known, "path", "left_anti").collect()
-        return FolderFiles(self._spark, self._root, [file.path for file in new_files])
+        return FolderFiles(self._spark, self._root, only=self.listing().join(known, "path", "left_anti"))
 
     def _small_files(self, endings: Sequence[str]) -> PackedFiles:
         files = self._scan.where(_is_named(endings) & ~_is_large())
         return PackedFiles(files.select(_scanned_path(self._root_path), "content"))
 
-    def _large_file_lines(self, endings: Sequence[str], line_end: str | None) -> DataFrame | None:
+    def _add_large_files(
+        self, pieces: DataFrame, endings: Sequence[str], line_end: str | None, cut: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         wanted = _is_named(endings) & _is_large()
         if self._scan.where(wanted).isEmpty():
-            return None
-        # An error in the middle of a file must fail the task. Passing over it would keep a part of the file.
-        reader = self._spark.read.options(**_TREE_OPTIONS | {"ignoreCorruptFiles": "false"})
-        split, content = F.col("_metadata.file_block_start"), F.col("value").cast("binary")
-        return (
-            reader.text(self._sources, lineSep=line_end)
+            return pieces
+        lines = (
+            # An error in the middle of a file must fail the task. Passing over it would keep a part of the file.
+            self._spark.read.options(**_TREE_OPTIONS | {"ignoreCorruptFiles": "false"})
+            .text(self._sources, lineSep=line_end)
             .where(wanted)
-            .select(_scanned_path(self._root_path), split.alias("split"), content.alias("content"))
-            .where(is_quotation_file(F.col("path")))
+            .select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
+            .toDF("path", "split", "content")
         )
+        large = cut(lines).withColumn("path", path_below(F.col("path"), self._root_path))
+        return pieces.unionByName(large.where(is_quotation_file(F.col("path"))))
 
 
-def stream_folder(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of a folder tree as a stream of ``path`` and ``content``, each whole and once."""
+def stream_paths(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each file that arrives in a folder tree, once. Spark does not announce empty files."""
     root_path = _existing_path(spark, root)
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .options(**_TREE_OPTIONS, **arrival_options(spark, files_per_batch))
         .load(literal_glob(root))
-        .select(_scanned_path(root_path), "content")
+        .select(_scanned_path(root_path))
     )
 
 

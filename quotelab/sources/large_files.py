@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from quotelab.functions import delimited
 from quotelab.functions.text import LATIN1, decode_dropping_invalid, is_utf8, trimmed_lines
 from quotelab.scaling.joins import broadcast_if_small
-from quotelab.scaling.workspace import materialize
+from quotelab.scaling.workspace import Materialized, materialize
 
-BLOCK_LINES = 65_536
+BLOCK_LINES = 16_384
 
 _BLOCK = ["path", "block"]
 
@@ -23,7 +23,8 @@ def report_pieces(lines: DataFrame, numbered: bool) -> DataFrame:
     readable = trimmed_lines(decode_dropping_invalid(F.col("content"))).alias("lines")
     if not numbered:
         return lines.select("path", F.lit(None).cast("long").alias("n_before"), readable)
-    blocks = _blocks(lines).withColumn("content", _bytes("text")).select(*_BLOCK, readable)
+    blocks = _blocks(lines, is_unfinished=F.lit(False)).table
+    blocks = blocks.withColumn("content", _bytes("text")).select(*_BLOCK, readable)
     counts = blocks.select(*_BLOCK, F.size("lines").alias("n_lines"))
     offsets = counts.select(*_BLOCK, F.zeroifnull(F.sum("n_lines").over(_earlier_blocks())).alias("n_before"))
     return blocks.join(broadcast_if_small(materialize(offsets)), _BLOCK).select("path", "n_before", "lines")
@@ -31,8 +32,9 @@ def report_pieces(lines: DataFrame, numbered: bool) -> DataFrame:
 
 def delimited_pieces(lines: DataFrame) -> DataFrame:
     """The pieces of large delimited files, each with the encoding and the header of its file."""
-    blocks = _align_with_records(_blocks(lines))
     text, encoding = F.col("text"), F.col("encoding")
+    cut = _blocks(lines, is_unfinished=text.contains('"') & delimited.ends_inside_quotes(text))
+    blocks = _align_with_records(cut.table) if cut.figures["any_unfinished"] else cut.table
     summaries = blocks.select(
         *_BLOCK,
         is_utf8(_bytes("text")).alias("is_utf8"),
@@ -54,17 +56,23 @@ def delimited_pieces(lines: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """The ``text`` of each block as Latin-1, one character per byte, since the encoding is not yet known.
+def _blocks(lines: DataFrame, is_unfinished: Column) -> Materialized:
+    """The ``text`` of each block, and whether ``any_unfinished`` line leaves its record to the next one.
 
-    A task reads a split in file order, so its row counter orders the split's lines, also when it is retried.
+    Text is Latin-1, one character per byte, since the encoding is not yet known. A task reads a split in file
+    order, so its row counter orders the split's lines, also when it is retried.
     """
-    return materialize(
+    blocks = (
         lines.withColumn("position", F.monotonically_increasing_id())
         .withColumn("text", F.concat(F.decode("content", LATIN1), F.lit("\n")))
         .groupBy("path", F.struct("split", F.expr(f"position div {BLOCK_LINES}").alias("run")).alias("block"))
-        .agg(_joined_in_order("position").alias("text"), (F.count("*") == BLOCK_LINES).alias("is_full"))
-    ).table
+        .agg(
+            _joined_in_order("position").alias("text"),
+            (F.count("*") == BLOCK_LINES).alias("is_full"),
+            F.bool_or(is_unfinished).alias("any_unfinished"),
+        )
+    )
+    return materialize(blocks, any_unfinished=F.bool_or("any_unfinished"))
 
 
 def _align_with_records(blocks: DataFrame) -> DataFrame:

@@ -1,36 +1,49 @@
 """Taking in quotation files as they arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType
 
 from quotelab.operators.archive import OUTCOME_TYPES, extract_quotes, file_outcomes
 from quotelab.schema import QUOTE_TYPES, schema_of
-from quotelab.sources.file_sets import PackedFiles
+from quotelab.sources.file_sets import FileSet, FolderFiles, PackedFiles, stream_paths
 from quotelab.sources.revisable import RevisableTable, by_number
 from quotelab.streaming.runner import StreamJob, Target
 
 
-def ingest_arrivals(arrivals: DataFrame, target: Target) -> StreamJob:
-    """Store the uncleaned quotes of a stream of ``path`` and ``content``, and the outcome of every file.
+def ingest_folder(spark: SparkSession, root: str, target: Target, files_per_batch: int | None = None) -> StreamJob:
+    """Store the uncleaned quotes of the files that arrive in a folder tree, and the outcome of each file.
 
-    Each batch owns one part of both tables, so repeating a batch replaces its rows instead of adding them.
+    The stream carries only names, so a very large file is still read in splits.
     """
-    quotes = _by_batch(arrivals.sparkSession, target, "quotes", {"path": StringType(), **QUOTE_TYPES})
-    outcomes = _by_batch(arrivals.sparkSession, target, "files", OUTCOME_TYPES)
+    paths = stream_paths(spark, root, files_per_batch)
+    return _ingest(paths, target, lambda batch: FolderFiles(spark, root, only=batch))
 
-    def take_in(batch: DataFrame, number: int) -> None:
-        files, stamp = PackedFiles(batch), {"batch": F.lit(number).cast("long")}
-        quotes.replace_part(number, extract_quotes(files).withColumns(stamp))
-        outcomes.replace_part(number, file_outcomes(files.listing(), quotes.read([number])).withColumns(stamp))
 
-    return target.revise(arrivals.select("path", "content"), take_in, lambda: quotes.read().drop("batch"))
+def ingest_packed_files(arrivals: DataFrame, target: Target) -> StreamJob:
+    """Store the uncleaned quotes of a stream of ``path`` and ``content``, and the outcome of each file."""
+    return _ingest(arrivals.select("path", "content"), target, PackedFiles)
 
 
 def arrived_files(spark: SparkSession, target: Target) -> DataFrame:
-    """The files that :func:`ingest_arrivals` has taken in, including those that gave no quotes."""
+    """The files taken in so far, including those that gave no quotes."""
     return _by_batch(spark, target, "files", OUTCOME_TYPES).read()
 
 
+def _ingest(arrivals: DataFrame, target: Target, open_files: Callable[[DataFrame], FileSet]) -> StreamJob:
+    """Each batch owns one part of both tables, so repeating a batch replaces its rows instead of adding them."""
+    quotes = _by_batch(arrivals.sparkSession, target, "extracted_quotes", {"path": StringType(), **QUOTE_TYPES})
+    outcomes = _by_batch(arrivals.sparkSession, target, "files", OUTCOME_TYPES)
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        files, stamp = open_files(batch), {"batch": F.lit(number).cast("long")}
+        quotes.replace_part(number, extract_quotes(files).withColumns(stamp))
+        outcomes.replace_part(number, file_outcomes(files.listing(), quotes.read([number])).withColumns(stamp))
+
+    return target.revise(arrivals, "extracted_quotes", take_in, lambda: quotes.read().drop("batch"))
+
+
 def _by_batch(spark: SparkSession, target: Target, name: str, types: dict[str, DataType]) -> RevisableTable:
     return RevisableTable(spark, target.table(name), schema_of(**types, batch=LongType()), by_number("batch"))

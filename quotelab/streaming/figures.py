@@ -19,26 +19,26 @@ from quotelab.streaming.runner import StreamJob, Target
 def track_yearly_close_stats(deliveries: DataFrame, target: Target) -> StreamJob:
     """Keep each year's count, mean, deviation and extremes of the close, counting every delivery once."""
     stats = yearly_moments(yearly_closes(_once_each(deliveries)))
-    return _store_figures(stats, target, "annee", unsplit())
+    return _store_figures(stats, target, "yearly_stats", "annee", unsplit())
 
 
 def track_feed_quality(deliveries: DataFrame, target: Target) -> StreamJob:
     """Keep the quality figures of each day of arrival, counting every delivery once."""
     figures = feed_quality(_once_each(deliveries))
-    return _store_figures(figures, target, "received_on", by_period("received_on", "year"))
+    return _store_figures(figures, target, "feed_quality", "received_on", by_period("received_on", "year"))
 
 
 def track_top_codes(deliveries: DataFrame, target: Target) -> StreamJob:
     """Keep each year's ten highest mean closes. All means are stored, since a leader may fall behind again."""
     changes = mean_closes(yearly_closes(_once_each(deliveries)), "annee", "code")
-    means = RevisableTable.like(changes, target.table("means"), by_number("annee"))
-    ranking = RevisableTable.like(top_codes_per_year(means.read([])), target.table("ranking"), by_number("annee"))
+    means = RevisableTable.like(changes, target.table("code_means"), by_number("annee"))
+    ranking = RevisableTable.like(top_codes_per_year(means.read([])), target.table("top_codes"), by_number("annee"))
 
     def rerank(batch: DataFrame, _: int) -> None:
         if years := means.merge(batch, _replacing("annee", "code")):
             ranking.replace(top_codes_per_year(means.read(years)))
 
-    return target.revise(changes, rerank, ranking.read)
+    return target.revise(changes, "top_codes", rerank, ranking.read)
 
 
 def track_corrected_monthly_means(deliveries: DataFrame, target: Target) -> StreamJob:
@@ -48,18 +48,18 @@ def track_corrected_monthly_means(deliveries: DataFrame, target: Target) -> Stre
     would be cheaper, but a mistyped huge close would leave its rounding error behind for good.
     """
     versions = keyed_quotes(deliveries).select(*QUOTE_KEY, F.zeroifnull("cloture").alias("cloture"), *VERSION)
-    closes = RevisableTable.like(versions, target.table("closes"), by_period("seance", "month"))
+    closes = RevisableTable.like(versions, target.table("newest_closes"), by_period("seance", "month"))
 
     def means_of(months: list[int]) -> DataFrame:
         return monthly_means(with_year(closes.read(months))).withColumnRenamed("n_rows", "n_quotes")
 
-    means = RevisableTable.like(means_of([]), target.table("means"), unsplit())
+    means = RevisableTable.like(means_of([]), target.table("monthly_means"), unsplit())
 
     def revise_months(batch: DataFrame, _: int) -> None:
         if months := closes.merge(batch, keep_newest):
             means.replace(_replacing("annee", "mois")(means.read(), means_of(months)))
 
-    return target.revise(versions, revise_months, means.read)
+    return target.revise(versions, "monthly_means", revise_months, means.read)
 
 
 def _once_each(deliveries: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def _replacing(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
     return lambda stored, changed: stored.join(changed, list(key), "left_anti").unionByName(changed)
 
 
-def _store_figures(figures: DataFrame, target: Target, key: str, split: Split) -> StreamJob:
+def _store_figures(figures: DataFrame, target: Target, name: str, key: str, split: Split) -> StreamJob:
     """Mirror a streaming aggregate in a table. A batch holds the new totals of its keys, not increments."""
-    table = RevisableTable.like(figures, target.table("figures"), split)
-    return target.revise(figures, lambda batch, _: table.merge(batch, _replacing(key)), table.read)
+    table = RevisableTable.like(figures, target.table(name), split)
+    return target.revise(figures, name, lambda batch, _: table.merge(batch, _replacing(key)), table.read)

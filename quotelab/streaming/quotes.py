@@ -21,7 +21,7 @@ BOARD_BUCKETS = 8
 
 def append_clean_quotes(deliveries: DataFrame, target: Target) -> StreamJob:
     """Validate quotes as they arrive. Spark's state remembers each one, so a repeat is dropped at any time."""
-    return target.append(clean_quotes(deliveries), "quotes")
+    return target.append(clean_quotes(deliveries), "clean_quotes")
 
 
 def keep_newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -32,8 +32,8 @@ def keep_newest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def upsert_quotes(deliveries: DataFrame, target: Target, period: str = "month") -> StreamJob:
     """Keep the newest version of each session and code. A batch rewrites only the periods that it touches."""
     versions = keyed_quotes(deliveries).select(*QUOTE_COLUMNS, "delivery_id", "received_at")
-    table = RevisableTable.like(versions, target.table("quotes"), by_period("seance", period))
-    return target.revise(versions, lambda batch, _: table.merge(batch, keep_newest), table.read)
+    table = RevisableTable.like(versions, target.table("newest_quotes"), by_period("seance", period))
+    return target.revise(versions, "newest_quotes", lambda batch, _: table.merge(batch, keep_newest), table.read)
 
 
 def track_latest_closes(deliveries: DataFrame, target: Target, buckets: int = BOARD_BUCKETS) -> StreamJob:
@@ -42,12 +42,12 @@ def track_latest_closes(deliveries: DataFrame, target: Target, buckets: int = BO
     Two rows per security are all the state there is: a session that has dropped off can never come back.
     """
     closes = priced_quotes(keyed_quotes(deliveries)).select(*QUOTE_KEY, "cloture", *VERSION)
-    table = RevisableTable.like(closes, target.table("closes"), by_hash("code", buckets))
+    table = RevisableTable.like(closes, target.table("latest_closes"), by_hash("code", buckets))
 
-    def keep_latest(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        return latest_sessions(stored.unionByName(delivered))
+    def update(batch: DataFrame, _: int) -> None:
+        table.merge(batch, lambda stored, delivered: latest_sessions(stored.unionByName(delivered)))
 
-    return target.revise(closes, lambda batch, _: table.merge(batch, keep_latest), lambda: close_board(table.read()))
+    return target.revise(closes, "latest_closes", update, lambda: close_board(table.read()))
 
 
 def raise_outlier_alerts(deliveries: DataFrame, history: DataFrame, target: Target) -> StreamJob:

@@ -34,7 +34,7 @@ class StreamJob:
 
 @dataclass(frozen=True)
 class Target:
-    """The ``folder`` of a job's tables and progress. A job started on the same folder resumes.
+    """The ``folder`` of a job's tables and progress. A job started again there resumes; other jobs may share it.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running; without, it ends once it has caught up.
     """
@@ -49,11 +49,11 @@ class Target:
     def append(self, rows: DataFrame, name: str) -> StreamJob:
         """Append a stream to a Parquet table, whose log hides the files of unfinished batches."""
         spark, path = rows.sparkSession, self.table(name)
-        query = self._start(spark, rows.writeStream.format("parquet").option("path", path))
+        query = self._start(spark, rows.writeStream.format("parquet").option("path", path), name)
         return StreamJob(query, lambda: read_parquet(spark, path, rows.schema))
 
     def revise(
-        self, changes: DataFrame, apply: Callable[[DataFrame, int], object], read: Callable[[], DataFrame]
+        self, changes: DataFrame, name: str, apply: Callable[[DataFrame, int], object], read: Callable[[], DataFrame]
     ) -> StreamJob:
         """Hand each batch and its number to ``apply``, which must be idempotent: a restart may repeat one."""
 
@@ -62,12 +62,12 @@ class Target:
                 apply(batch, number)
 
         writer = changes.writeStream.outputMode("update").foreachBatch(apply_cached)
-        return StreamJob(self._start(changes.sparkSession, writer), read)
+        return StreamJob(self._start(changes.sparkSession, writer, name), read)
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with _state_defaults(spark):
-            return writer.trigger(**trigger).option("checkpointLocation", self.table("progress")).start()
+            return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress/{name}").start()
 
 
 @contextmanager

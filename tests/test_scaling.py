@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelab.operators.archive import extract_quotes
+from quotelab.operators.rankings import first_places
 from quotelab.queries import audits, ingestion, inputs, prices
-from quotelab.scaling.cumulative import cumulate
+from quotelab.scaling.cumulative import cumulate, number_rows
 from quotelab.scaling.joins import join_lookup
 from quotelab.scaling.workspace import materialize, shared_folder, work_folder
 from quotelab.sources.revisable import RevisableTable, Split
@@ -58,6 +59,21 @@ def test_running_sums_span_tasks(spark, tiny_limits):
     assert_same_rows(summed, expected)
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_table_without_groups_is_numbered_across_its_partitions(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("tiny_limits")
+    numbered = number_rows(materialize(spark.range(100, numPartitions=7)), [], [F.desc("id")], "place")
+    assert_same_rows(numbered, [(number, 100 - number) for number in range(100)])
+
+
+@pytest.mark.parametrize("n_rows", [5, 500])
+def test_first_places_are_numbered_in_order(spark, n_rows):
+    with settings(spark, NO_HELP_FROM_SPARK):
+        leaders = tuples(first_places(spark.range(n_rows, numPartitions=4), [F.desc("id")], places=10))
+    assert leaders == [(place, n_rows - place) for place in range(1, min(n_rows, 10) + 1)]
+
+
 @pytest.mark.parametrize("anti", [False, True])
 def test_a_hot_key_is_not_gathered_by_a_lookup_join(spark, tiny_limits, anti):
     key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1)

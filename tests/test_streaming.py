@@ -12,10 +12,9 @@ from quotelab import schema
 from quotelab.cli import main
 from quotelab.queries import streams
 from quotelab.queries.catalog import sql_statements
-from quotelab.sources.file_sets import stream_folder
 from quotelab.sources.tables import read_table, stream_parquet
 from quotelab.streaming import figures, quotes
-from quotelab.streaming.archive import arrived_files, ingest_arrivals
+from quotelab.streaming.archive import arrived_files, ingest_folder
 from quotelab.streaming.runner import STATE_DEFAULTS, Target
 from tests import by_hand
 from tests.helpers import arrow_table, assert_same_rows, load, run_sql, stop_at_publication, write_tree
@@ -39,7 +38,7 @@ def deliver(inbox: Path, name: str, rows: list[dict]) -> None:
 
 def forget_batch(target: Target, number: int) -> None:
     """Leave the progress as a stop would, between storing a batch and noting that it is done."""
-    records = list(Path(target.table("progress"), "commits").glob(f"*{number}*"))
+    records = list(Path(target.folder).glob(f"progress/*/commits/*{number}*"))
     assert records
     for record in records:
         record.unlink()
@@ -74,6 +73,13 @@ def test_a_stop_between_two_tables_is_made_good(spark, awkward_dir, tmp_path, na
     assert_same_rows(result, run_sql(sql_statements()[name], awkward_dir))
 
 
+def test_jobs_that_share_a_folder_keep_their_own_progress(spark, awkward_dir, tmp_path):
+    deliveries = stream_parquet(spark, f"{awkward_dir}/quote_feed.parquet", schema.DELIVERIES)
+    for name in ("stream_latest_closes", "stream_corrected_monthly_means"):
+        result = JOBS[name](deliveries, Target(str(tmp_path))).finish()
+        assert_same_rows(result, run_sql(sql_statements()[name], awkward_dir))
+
+
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, awkward_dir, tmp_path):
     message = load(awkward_dir, "quote_feed")[0] | {"code": "A", "valeur": "ALPHA"}
     deliver(tmp_path / "inbox", "flood", [message | {"cloture": 0.0}, message | {"cloture": -0.0}] * 20_000)
@@ -109,6 +115,6 @@ def test_arriving_files_are_taken_in_once_across_a_stop(spark, awkward_dir, tmp_
 
     write_tree(root, {file["path"]: file["content"] for file in files[1::2]})
     stacked = by_hand.stack(files)
-    assert_same_rows(ingest_arrivals(stream_folder(spark, str(root)), target).finish(), stacked)
+    assert_same_rows(ingest_folder(spark, str(root), target).finish(), stacked)
     expected = [(path, sum(row[0] == path for row in stacked)) for path in by_hand.visible(files)]
     assert_same_rows(arrived_files(spark, target).select("path", "n_rows"), expected)
