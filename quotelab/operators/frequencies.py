@@ -46,7 +46,7 @@ class Frequencies:
             F.max(mean).alias("mean"),
             F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("std"),
             F.min(value).alias("min"),
-            *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
+            *quartiles(F.col("running_weight"), F.col("total_weight")),
             F.max(value).alias("max"),
         )
 
@@ -61,11 +61,16 @@ def count_values(rows: DataFrame, column: str, by: Sequence[str] = (), weight: s
     return Frequencies(materialize(counts), tuple(by))
 
 
-def _quantile(share: float) -> Column:
-    """Interpolate linearly at position ``share * (n - 1)`` of the sorted values, counted from 0."""
-    position = (F.col("total_weight") - 1) * share
-    below, above = (
-        F.min(F.when(F.col("running_weight") > rank, F.col("value")))
-        for rank in (F.floor(position), F.ceil(position))
-    )
-    return below + (above - below) * F.max(position - F.floor(position))
+def quartiles(rank: Column, n_rows: Column) -> list[Column]:
+    """The aggregates ``q1``, ``median`` and ``q3``, given how many of ``n_rows`` lie at or below each ``value``.
+
+    A quantile interpolates linearly at position ``share * (n_rows - 1)`` of the sorted values, counted from 0.
+    """
+    value = F.col("value")
+
+    def quantile(share: float) -> Column:
+        position = (n_rows - 1) * share
+        below, above = (F.min(F.when(rank > index, value)) for index in (F.floor(position), F.ceil(position)))
+        return below + (above - below) * F.max(position - F.floor(position))
+
+    return [quantile(share).alias(name) for name, share in QUARTILES.items()]

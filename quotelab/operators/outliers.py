@@ -13,13 +13,16 @@ from quotelab.scaling.joins import attach, join_lookup
 FENCE_DISTANCE = 1.5
 
 
-def fences(values: Frequencies) -> DataFrame:
-    """Per group ``n_rows``, the exact quartiles, ``fence_low`` and ``fence_high``."""
+def with_fences(boxes: DataFrame) -> DataFrame:
+    """Add ``fence_low`` and ``fence_high`` to rows with ``q1`` and ``q3``."""
     q1, q3 = F.col("q1"), F.col("q3")
     reach = FENCE_DISTANCE * (q3 - q1)
-    return values.summary.select(
-        *values.by, "n_rows", *QUARTILES, (q1 - reach).alias("fence_low"), (q3 + reach).alias("fence_high")
-    )
+    return boxes.withColumns({"fence_low": q1 - reach, "fence_high": q3 + reach})
+
+
+def fences(values: Frequencies) -> DataFrame:
+    """Per group ``n_rows``, the exact quartiles and the fences."""
+    return with_fences(values.summary.select(*values.by, "n_rows", *QUARTILES))
 
 
 def outlier_side(value: Column) -> Column:

@@ -1,18 +1,24 @@
 """Robust statistics: box-plot outliers are removed again and again until none is left."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from quotelab.functions.numbers import TOLERANCE
-from quotelab.operators.frequencies import Frequencies
-from quotelab.operators.outliers import FENCE_DISTANCE, fences, outlier_side
-from quotelab.scaling.cumulative import groups_fit_tasks
-from quotelab.scaling.joins import attach
-from quotelab.scaling.workspace import materialize
+from quotelab.operators.frequencies import Frequencies, quartiles
+from quotelab.operators.outliers import FENCE_DISTANCE, outlier_side, with_fences
+from quotelab.scaling.cumulative import cumulate, groups_fit_tasks
+from quotelab.scaling.joins import join_lookup
+from quotelab.scaling.workspace import materialize, stage
+from quotelab.schema import schema_of
+
+_FIGURES = {
+    "n_rounds": IntegerType(),
+    **dict.fromkeys(("n_kept", "n_removed"), LongType()),
+    **dict.fromkeys(("mean_close", "min_close", "max_close"), DoubleType()),
+}
 
 
 def trim_until_stable(prices: Frequencies) -> DataFrame:
@@ -22,62 +28,61 @@ def trim_until_stable(prices: Frequencies) -> DataFrame:
     all passes at once. Otherwise every pass is a distributed job.
     """
     trim = _trim_within_tasks if groups_fit_tasks(prices.counts, prices.by) else _trim_across_tasks
-    kept = F.col("removed_in") == 0
-    value, weight = F.when(kept, F.col("value")), F.col("weight")
-    n_kept = F.sum(F.when(kept, weight))
-    return (
-        trim(prices)
-        .groupBy(*prices.by)
-        .agg(
-            F.max("removed_in").alias("n_rounds"),
-            n_kept.alias("n_kept"),
-            (F.sum(weight) - n_kept).alias("n_removed"),
-            (F.sum(value * weight) / n_kept).alias("mean_close"),
-            F.min(value).alias("min_close"),
-            F.max(value).alias("max_close"),
-        )
-    )
-
-
-def _unmarked(prices: Frequencies) -> DataFrame:
-    """The prices with the number of the pass they were ``removed_in``, which is 0 while they are kept."""
-    return prices.table.withColumn("removed_in", F.lit(0))
+    return trim(prices)
 
 
 def _trim_within_tasks(prices: Frequencies) -> DataFrame:
-    def mark(group: pd.DataFrame) -> pd.DataFrame:
+    def trim(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("value")
-        values, weights = group["value"].to_numpy(), group["weight"].to_numpy()
-        removed_in = np.zeros(len(group), dtype=np.int32)
+        values, weights, passes = group["value"].to_numpy(), group["weight"].to_numpy(), 0
         while True:
-            ranks = np.cumsum(weights * (removed_in == 0))
+            ranks = np.cumsum(weights)
             positions = np.array([0.25, 0.75]) * (ranks[-1] - 1)
             below, above = values[np.searchsorted(ranks, [np.floor(positions), np.ceil(positions)], "right")]
             q1, q3 = below + (above - below) * (positions % 1)
             reach = FENCE_DISTANCE * (q3 - q1)
-            beyond = np.maximum(q1 - reach - values, values - (q3 + reach))
-            outliers = (beyond > TOLERANCE) & (removed_in == 0)
+            outliers = np.maximum(q1 - reach - values, values - (q3 + reach)) > TOLERANCE
             if not outliers.any():
-                return group.assign(removed_in=removed_in)
-            removed_in[outliers] = removed_in.max() + 1
+                break
+            values, weights, passes = values[~outliers], weights[~outliers], passes + 1
+        counts = passes, weights.sum(), group["weight"].sum() - weights.sum()
+        return pd.DataFrame([(*key, *counts, np.average(values, weights=weights), values[0], values[-1])])
 
-    unmarked = _unmarked(prices)
-    return unmarked.groupBy(*prices.by).applyInPandas(mark, unmarked.schema)
+    keys = {name: prices.table.schema[name].dataType for name in prices.by}
+    return prices.table.groupBy(*prices.by).applyInPandas(trim, schema_of(**keys, **_FIGURES))
 
 
 def _trim_across_tasks(prices: Frequencies) -> DataFrame:
-    marked, number = _unmarked(prices), 0
-    removed_in = F.col("removed_in")
+    """Sort once. What a group keeps is always a stretch of ranks: the ``n_rows`` after the first ``n_below``.
+
+    A pass therefore only scans the ranked prices, and rewrites nothing but one row per group.
+    """
+    by, value, weight = prices.by, F.col("value"), F.col("weight")
+    ranked = stage(cumulate(prices.counts, by, ["value"], weight=weight), "ranks")
+    rank, side = F.col("running_weight") - F.col("n_below"), outlier_side(value)
+    stretch = [*by, "n_below", "n_rows", "n_rounds"]
+
+    def within(stretches: DataFrame) -> DataFrame:
+        return join_lookup(ranked, stretches, by).where(rank.between(1, F.col("n_rows")))
+
+    kept, n_kept = F.when(side.isNull(), value), F.sum(F.when(side.isNull(), weight))
+    after_pass = {
+        "n_below": F.max("n_below") + F.sum(F.when(side == "low", weight).otherwise(0)),
+        "n_rows": n_kept,
+        "n_rounds": F.max(F.col("n_rounds") + side.isNotNull().cast("int")),
+        "n_removed": F.max("total_weight") - n_kept,
+        "mean_close": F.sum(kept * weight) / n_kept,
+        "min_close": F.min(kept),
+        "max_close": F.max(kept),
+        "has_changed": F.count(side) > 0,
+    }
+    state = ranked.groupBy(*by).agg(F.sum(weight).alias("n_rows"))
+    state = state.withColumns({"n_below": F.lit(0), "n_rounds": F.lit(0)})
     while True:
-        number += 1
-        kept = Frequencies(replace(prices.counts, table=marked.where(removed_in == 0)), prices.by)
-        is_outlier = (removed_in == 0) & outlier_side(F.col("value")).isNotNull()
-        step = materialize(
-            attach(marked, fences(kept), prices.by)
-            .withColumn("removed_in", F.when(is_outlier, number).otherwise(removed_in))
-            .select(*marked.columns),
-            n_removed=F.count_if(removed_in == number),
-        )
-        marked = step.table
-        if not step.figures["n_removed"]:
-            return marked
+        boxes = within(state.select(*stretch)).groupBy(*stretch).agg(*quartiles(rank, F.col("n_rows")))
+        groups = within(with_fences(boxes)).groupBy(*by)
+        figures = (figure.alias(name) for name, figure in after_pass.items())
+        trimmed = materialize(groups.agg(*figures), any_changed=F.bool_or("has_changed"))
+        state = trimmed.table
+        if not trimmed.figures["any_changed"]:
+            return state.withColumnRenamed("n_rows", "n_kept").select(*by, *_FIGURES)

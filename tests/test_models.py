@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from quotelab.models import close_estimates, column_guesses, price_level, price_tiers, segments
 from quotelab.operators import securities
+from quotelab.operators.frequencies import count_values
+from quotelab.operators.trimming import trim_until_stable
 from quotelab.queries import inputs, market, modelling, prices
 from quotelab.schema import QUOTE_COLUMNS
 from tests.helpers import assert_same_rows, frame, load, quote, tuples
@@ -53,6 +55,17 @@ def test_trimming_of_large_groups_matches_brute_force(spark, awkward_dir, tiny_l
     assert_same_rows(prices.trim_outliers_until_stable(spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_trimming_works_inwards_from_both_ends(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("tiny_limits")
+    closes = [1, 2, 2, 80, 90, 99, 100, 100, 100, 101, 102, 103, 120, 900]
+    rows = [quote(cloture=float(close)) for close in closes]
+    [(_, *expected)] = trimmed_by_hand(rows)
+    assert expected[0] > 1
+    assert_same_rows(trim_until_stable(count_values(frame(spark, rows), "cloture")), [expected])
+
+
 def companies_by_hand(quotes):
     companies = []
     for code, name in {(row["code"], row["valeur"]) for row in quotes if row["code"]}:
