@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from quotelab import schema
+from quotelab.operators.cleaning import null_non_finite
+from quotelab.operators.text_reports import rejected_report_lines
 from quotelab.plans.analysis import analyse_overall, analyse_years
 from quotelab.plans.consolidation import consolidate
 from quotelab.plans.history import QuoteHistory
@@ -19,7 +21,7 @@ from quotelab.session import build_session
 from quotelab.sources.csv_exports import read_consolidated_csv
 from quotelab.sources.file_sets import FolderFiles
 from quotelab.sources.revisable import PERIODS
-from quotelab.sources.tables import publish_table, read_parquet, stream_parquet
+from quotelab.sources.tables import publish_table, read_by_year, read_parquet, stream_parquet, write_by_year
 from quotelab.streaming import figures, quotes
 from quotelab.streaming.archive import ingest_folder
 from quotelab.streaming.runner import Target
@@ -70,6 +72,18 @@ def _consolidate_new(spark: SparkSession, options: argparse.Namespace) -> Report
     return {"ledger": table.ledger().orderBy("run", "path", ascending=[False, True])}
 
 
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Store the lines of a folder tree's text reports that give no quote, each with its reason."""
+    lines = publish_table(rejected_report_lines(FolderFiles(spark, options.input)), options.output)
+    return {"rejected lines": lines.groupBy("layout", "reason").count().orderBy("layout", "reason")}
+
+
+def _store_by_year(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Store a Parquet table of quotes in one folder per year."""
+    write_by_year(null_non_finite(read_parquet(spark, options.input, schema.QUOTES)), options.output)
+    return {"years": read_by_year(spark, options.output).groupBy("annee").count().orderBy("annee")}
+
+
 def _analyse_years(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Analyse the closing prices of a consolidated CSV year by year."""
     rows = read_consolidated_csv(spark, options.input, options.line_breaks)
@@ -136,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--validate", **switched_on, help="drop incomplete and repeated quotes, and trim identifiers")
     job.add_argument("--decimal-comma", action="store_true", help="read 7,9 in CSV files as 7.9, not as missing")
     command("consolidate-new", _consolidate_new)
+    command("quarantine", _quarantine)
+    command("store-by-year", _store_by_year)
     for job in (command("analyse-years", _analyse_years), command("analyse-overall", _analyse_overall)):
         job.add_argument("--line-breaks", **switched_on, help="cells may hold line breaks; files are then not split")
     command("merge-loose", _merge_loose)

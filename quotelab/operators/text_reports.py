@@ -26,8 +26,7 @@ def scan_lines(files: FileSet) -> DataFrame:
 
 def report_quotes(files: FileSet) -> DataFrame:
     """The quotes of all text reports with their ``path``, which alone chooses the layout."""
-    pieces = files.report_pieces(numbered=False).withColumn("layout", file_format(F.col("path")))
-    return ingest_lines(_unpack_lines(files, pieces)).drop("line_no")
+    return ingest_lines(_lines_with_layout(files, numbered=False)).drop("line_no")
 
 
 def with_layout(lines: DataFrame, layout: str) -> DataFrame:
@@ -50,6 +49,11 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.where(F.col("reason").isNotNull())
 
 
+def rejected_report_lines(files: FileSet) -> DataFrame:
+    """The :func:`rejected_lines` of all text reports."""
+    return rejected_lines(_lines_with_layout(files, numbered=True))
+
+
 def repair_shifted_measures(lines: DataFrame) -> DataFrame:
     """Read again the legacy lines whose name ends in a number, such as ``FONDS 21``.
 
@@ -67,6 +71,10 @@ def repair_shifted_measures(lines: DataFrame) -> DataFrame:
     return _unpack_fields(shifted).select("path", "line_no", *QUOTE_COLUMNS, "shifted_cloture")
 
 
+def _lines_with_layout(files: FileSet, numbered: bool) -> DataFrame:
+    return _unpack_lines(files, files.report_pieces(numbered).withColumn("layout", file_format(F.col("path"))))
+
+
 def _unpack_lines(files: FileSet, pieces: DataFrame) -> DataFrame:
     return unpack_pieces(pieces, "lines", "line_no", "line", first_no=1, spread=files.uneven)
 

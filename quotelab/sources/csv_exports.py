@@ -64,9 +64,9 @@ def export_quotes(quotes: DataFrame, output: str) -> None:
 def read_consolidated_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
     """Read a consolidated CSV, with lower-case column names and ``seance`` left as text.
 
-    ``path`` is a CSV file, a folder of them, or the output of a consolidation or an export. Columns are found
-    by header, so some may be absent or in another order. Cells with line breaks tie each file to one task:
-    switch them off to read a single very large file in splits.
+    ``path`` is a CSV file, a folder of files with one header, or the output of a consolidation or an export.
+    Columns are found by header, so some may be absent or in another order. Cells with line breaks tie each file
+    to one task: switch them off to read a single very large file in splits.
     """
     if edition := Editions(spark, path).current():
         path = f"{edition}/{CONSOLIDATED_CSV}"

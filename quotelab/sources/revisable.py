@@ -61,6 +61,16 @@ class RevisableTable:
         """The table at ``path`` for rows with the columns of this table or stream."""
         return cls(rows.sparkSession, path, rows.schema, split)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "RevisableTable":
+        """A table that some job maintains, for reading only."""
+        note = Editions(spark, path).current_note()
+        if not note:
+            raise FileNotFoundError(f"There is no table at {path}")
+        index = json.loads(note)
+        split = Split(index["split"], F.raise_error("The table was opened for reading").cast("long"))
+        return cls(spark, path, StructType.fromJson(index["schema"]), split)
+
     def parts(self) -> list[int]:
         """The parts of the current revision."""
         return sorted(self._index())
@@ -111,4 +121,5 @@ class RevisableTable:
     def _publish(self, number: int, written: Collection[int], emptied: Collection[int] = ()) -> None:
         index = self._index()
         parts = {part: index[part] for part in index.keys() - set(emptied)} | dict.fromkeys(written, number)
-        self._editions.publish(number, json.dumps({"split": self._split.label, "parts": parts}, sort_keys=True))
+        note = {"split": self._split.label, "schema": self._schema.jsonValue(), "parts": parts}
+        self._editions.publish(number, json.dumps(note, sort_keys=True))

@@ -14,6 +14,7 @@ from quotelab.plans.history import QuoteHistory
 from quotelab.plans.incremental import IncrementalConsolidation
 from quotelab.sources.csv_exports import export_quotes, read_consolidated_csv
 from quotelab.sources.file_sets import FolderFiles
+from quotelab.sources.revisable import RevisableTable
 from quotelab.sources.tables import read_by_year, read_table, write_by_year
 from tests.helpers import assert_same_rows, frame, quote, settings, stop_at_publication, tuples, write_tree
 
@@ -92,6 +93,25 @@ def test_jobs_without_usable_input_fail_and_write_nothing(spark, tmp_path, capsy
     assert not (tmp_path / "out").exists()
 
 
+def test_quarantine_holds_the_lines_that_consolidation_drops(spark, tmp_path):
+    output = tmp_path / "out"
+    assert main(["quarantine", write_tree(tmp_path / "in", ARCHIVE), str(output)]) == 0
+    expected = [("legacy", "2010/old.txt", line_no, "SEANCE GROUPE CODE", "noise") for line_no in (1, 3)]
+    assert_same_rows(pq.read_table(current(output)), expected)
+
+
+def test_commands_on_tables_store_their_results(spark, sample_dir, tmp_path):
+    quotes, feed = f"{sample_dir}/daily_quotes.parquet", f"{sample_dir}/quote_feed.parquet"
+    assert main(["store-by-year", quotes, str(tmp_path / "store")]) == 0
+    assert main(["query", "close_quality", sample_dir, "--output", str(tmp_path / "query")]) == 0
+    assert main(["watch-feed", feed, str(tmp_path / "feed"), "--keep", "quality"]) == 0
+
+    [(n_rows, *_)] = tuples(pq.read_table(current(tmp_path / "query")))
+    assert read_by_year(spark, str(tmp_path / "store")).count() == n_rows == pq.read_metadata(quotes).num_rows
+    days = RevisableTable.open(spark, str(tmp_path / "feed" / "feed_quality")).read().collect()
+    assert sum(day.n_deliveries for day in days) == len(pq.read_table(feed)["delivery_id"].unique())
+
+
 def test_export_is_sorted_across_part_files(spark, awkward_dir, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         export_quotes(read_table(spark, awkward_dir, "daily_quotes"), str(tmp_path))

@@ -93,10 +93,11 @@ def test_a_revision_leaves_other_parts_and_earlier_readers_alone(spark, tmp_path
     for number in range(3, 18, 3):
         table.replace_part(0, spark.range(number, number + 1))
     table.replace(spark.range(0), emptied=[2])
-    assert_same_rows(table.read(), [(15,), (1,), (4,)])
+    reader = RevisableTable.open(spark, str(tmp_path))
+    assert_same_rows(reader.read(), [(15,), (1,), (4,)])
     assert_same_rows(earlier, spark.range(6))
     # The first and sixth editions hold current parts, and the seventh holds the index.
-    assert table.unused_folders() == [f"{tmp_path}/edition-{number:06d}" for number in (2, 3, 4, 5)]
+    assert reader.unused_folders() == [f"{tmp_path}/edition-{number:06d}" for number in (2, 3, 4, 5)]
 
 
 @pytest.mark.parametrize(
