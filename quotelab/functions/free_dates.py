@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelab.functions.cases import first_case
 from quotelab.functions.dates import expand_year
 from quotelab.functions.text import SPACE
 
@@ -51,20 +50,20 @@ def guess_date(words: Column) -> Column:
 
     Exactly a day, a month and a year must be written: missing parts are never made up.
     """
-    readings = {
-        reading: _date(*(F.get(words, place) for place in places), short_year=reading != "year_first")
-        for reading, places in _FIELD_ORDERS.items()
-    }
-    guess = first_case(
-        (date.isNotNull(), F.struct(date.alias("date"), F.lit(reading).alias("reading")))
-        for reading, date in readings.items()
-    )
-    return F.when(F.size(words) == 3, guess)
+    numbers = {name: str(number) for number, names in enumerate(MONTH_NAMES, 1) for name in names}
+    month_numbers = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
 
+    def read(reading: str) -> Column:
+        year, month, day = (F.get(words, place) for place in _FIELD_ORDERS[reading])
+        year = _full_year(year, may_be_short=reading != "year_first")
+        month = F.coalesce(F.try_element_at(month_numbers, month), month)
+        date = F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+        return F.struct(date.alias("date"), F.lit(reading).alias("reading"))
 
-def _date(year: Column, month: Column, day: Column, short_year: bool) -> Column:
-    full_year = F.when(year.rlike(r"^(?!0000)\d{4}$"), year)
-    if short_year:
-        full_year = full_year.when(year.rlike(r"^\d\d$"), expand_year(year.try_cast("int")).cast("string"))
-    named = first_case((month.isin(*names), str(number)) for number, names in enumerate(MONTH_NAMES, 1))
-    return F.concat(full_year, F.lit("-"), named.otherwise(month), F.lit("-"), day).try_cast("date")
+    possible = F.filter(F.array(*map(read, _FIELD_ORDERS)), lambda guess: guess["date"].isNotNull())
+    return F.when(F.size(words) == 3, F.get(possible, 0))
+
+
+def _full_year(year: Column, may_be_short: bool) -> Column:
+    expanded = expand_year(year.try_cast("int")).cast("string")
+    return F.when(year.rlike(r"^(?!0000)\d{4}$"), year).when(year.rlike(r"^\d\d$") & may_be_short, expanded)

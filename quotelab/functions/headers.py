@@ -4,27 +4,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotelab.functions.cases import first_case
-from quotelab.functions.text import trim, whole
+from quotelab.functions.text import any_of, trim, whole
 
 # The words by which a header is recognised, in any case and anywhere in it. The first column that fits
 # wins. Accents are not folded, so "clôture" is not recognised, while "nominal" is taken for the low.
 HEADER_WORDS = {
-    "seance": "seance|date|session",
-    "groupe": "group|grp",
-    "code": rf"\A(?=.*code).*(?:val|isin)|{whole('code|symbol')}",
-    "valeur": "valeur|lib|societe|company|name",
-    "ouverture": "ouverture|open",
-    "cloture": "cloture|close|closing|fermeture",
-    "plus_bas": "plus_bas|min|low",
-    "plus_haut": "plus_haut|max|high",
-    "quantite_negociee": "quantite|volume|qty|negociee",
-    "nb_transaction": "trans|nb_tran|count",
-    "capitaux": "capitaux|capital|montant|amount|value",
+    "seance": ("seance", "date", "session"),
+    "groupe": ("group", "grp"),
+    "code": ("val", "isin"),
+    "valeur": ("valeur", "lib", "societe", "company", "name"),
+    "ouverture": ("ouverture", "open"),
+    "cloture": ("cloture", "close", "closing", "fermeture"),
+    "plus_bas": ("plus_bas", "min", "low"),
+    "plus_haut": ("plus_haut", "max", "high"),
+    "quantite_negociee": ("quantite", "volume", "qty", "negociee"),
+    "nb_transaction": ("trans", "nb_tran", "count"),
+    "capitaux": ("capitaux", "capital", "montant", "amount", "value"),
 }
 
+# The words of the code count only in a header that also contains "code". These whole headers need no such word.
+CODE_HEADERS = ("code", "symbol")
+
 # The words by which the loose merge recognises its two key columns among upper-cased headers.
-LOOSE_DATE_WORDS = "DATE|SEANCE"
-LOOSE_NAME_WORDS = "VALEUR"
+LOOSE_DATE_WORDS = ("DATE", "SEANCE")
+LOOSE_NAME_WORDS = ("VALEUR",)
 
 
 def lower_header(header: Column) -> Column:
@@ -39,10 +42,12 @@ def upper_header(header: Column) -> Column:
 
 def header_target(header: Column) -> Column:
     """The quote column that a header stands for, or null."""
-    return first_case((header.rlike(f"(?is){words}"), target) for target, words in HEADER_WORDS.items())
+    patterns = {target: any_of(words) for target, words in HEADER_WORDS.items()}
+    patterns["code"] = rf"\A(?=.*code).*{patterns['code']}|{whole(any_of(CODE_HEADERS))}"
+    return first_case((header.rlike(f"(?is){pattern}"), target) for target, pattern in patterns.items())
 
 
-def leftmost_index(headers: Column, words: str) -> Column:
+def leftmost_index(headers: Column, words: tuple[str, ...]) -> Column:
     """The index, from 0, of the leftmost header that contains one of the words, or null."""
-    position = F.array_position(F.transform(headers, lambda header: header.rlike(words)), True)
+    position = F.array_position(F.transform(headers, lambda header: header.rlike(any_of(words))), True)
     return F.nullif(position, F.lit(0)).cast("int") - 1

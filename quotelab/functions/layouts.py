@@ -6,17 +6,25 @@ white space. The name may have several words and ends at the first token that lo
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotelab.functions.numbers import REPORT_DECIMAL
 from quotelab.functions.paths import LEGACY, REVISED
-from quotelab.functions.text import NON_SPACE, SPACE
+from quotelab.functions.text import NON_SPACE, SPACE, any_of
 from quotelab.schema import MEASURES
 
 REPORT_DATE_FORMS = ("D/M/YYYY", "D/M/YY", "M/D/YYYY", "M/D/YY")
 
+# Headings, rules and markup. A legacy line is noise if it contains one of these, in any case.
+LEGACY_NOISE = ("SEANCE", "GROUPE", "<HR>", "------")
+
+# A revised line is noise if it starts with one of these, or if it holds the column heading or markup.
+REVISED_NOISE_OPENINGS = ("SEANCE", "Erreur", "------")
+
 # The fields of a split line. The name comes last because it alone may hold white space.
 FIELDS = ("seance", "groupe", "code", *MEASURES, "first_flag", "valeur")
 _WRITTEN_ORDER = ("seance", "groupe", "code", "valeur", *MEASURES, "first_flag")
@@ -56,11 +64,12 @@ class Layout:
 def _is_legacy_noise(line: Column) -> Column:
     """Headings are recognised anywhere in a line, so a company with GROUPE in its name is lost with them."""
     text = F.upper(line)
-    return text.contains("SEANCE") | text.contains("GROUPE") | text.contains("<HR>") | line.contains("------")
+    return reduce(or_, (text.contains(word) for word in LEGACY_NOISE))
 
 
 def _is_revised_noise(line: Column) -> Column:
-    opening = line.rlike(rf"\A{SPACE}*+(?:SEANCE|Erreur|------|[- ]++{SPACE}*+\z)")
+    only_dashes = rf"[- ]++{SPACE}*+\z"
+    opening = line.rlike(rf"\A{SPACE}*+(?:{any_of(REVISED_NOISE_OPENINGS)}|{only_dashes})")
     return opening | line.contains("GROUPE CODE") | (line.contains("<") & line.rlike("(?i)<HR>"))
 
 

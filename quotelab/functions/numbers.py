@@ -5,15 +5,17 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelab.functions.text import NON_SPACE, non_empty, whole
+from quotelab.functions.text import NON_SPACE, any_of, non_empty, whole
 from quotelab.schema import COUNTS
 
 # Plain decimal numbers. A bare cast would also accept text such as 3d, 0x1p3 and NaN.
 POINT_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 POINT_OR_COMMA_DECIMAL = POINT_DECIMAL.replace(r"\.", "[.,]")
 
-# Text reports write an absent measure as 0, 0.000 or 0,000. Other zeros, such as 0.00, are real.
-_ABSENT = "0(?:[.,]000)?"
+# The ways in which text reports write an absent measure. Other zeros, such as 0.00, are real.
+ABSENT_MEASURES = ("0", "0.000", "0,000")
+
+_ABSENT = any_of(ABSENT_MEASURES)
 REPORT_DECIMAL = f"(?!{_ABSENT}(?!{NON_SPACE})){POINT_OR_COMMA_DECIMAL}"
 
 # Differences this small are floating-point noise: they decide no rounding, bin or outlier.

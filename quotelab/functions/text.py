@@ -1,5 +1,8 @@
 """White space, decoding and line splitting."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +38,11 @@ def non_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def any_of(words: Iterable[str]) -> str:
+    """A pattern that matches any of these words literally."""
+    return f"(?:{'|'.join(map(re.escape, words))})"
+
+
 def whole(pattern: str, padded: bool = True) -> str:
     """A pattern that must cover the entire text, apart from surrounding white space if ``padded``."""
     padding = f"{SPACE}*+" if padded else ""

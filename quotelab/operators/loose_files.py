@@ -63,9 +63,8 @@ def merge_records(files: FileSet, columns: Sequence[OtherColumn]) -> DataFrame:
     wanted = (_numbered(F.lit(column.header), F.lit(column.occurrence)) for column in columns)
     indexes = F.array(*(F.array_position("numbered", column) - 1 for column in wanted)).cast("array<int>")
     records = _keyed_records(files, numbered=_numbered_headers(), indexes=indexes)
-    others = (
-        cell_value(F.get("cells", F.get("indexes", place))).alias(column.field) for place, column in enumerate(columns)
-    )
+    records = records.withColumn("values", F.transform("cells", cell_value))
+    others = (F.get("values", F.get("indexes", place)).alias(column.field) for place, column in enumerate(columns))
     return fill_dates(records.select("path", "row_no", "seance", "valeur", *others)).drop("origin")
 
 

@@ -60,14 +60,14 @@ def repair_shifted_measures(lines: DataFrame) -> DataFrame:
     The usual reading takes that number for the open and shifts every measure by one place. The close it
     gives is returned as ``shifted_cloture``.
     """
-    accepted = _read_lines(with_layout(lines, LEGACY)).where(_rejection().isNull())
-    reread = accepted.withColumns(
-        {
-            "shifted_cloture": finite(to_double(_field("cloture"))),
-            "fields": LAYOUTS[LEGACY].split(F.col("line"), numbered_names=True),
-        }
+    reread = lines.withColumn("repaired", LAYOUTS[LEGACY].split(F.col("line"), numbered_names=True))
+    # Few lines can be repaired, so they are picked out first and only they are read the usual way too.
+    repairable = compute_once(reread, "repaired").where(_field("code", "repaired") != "")
+    shifted = (
+        _read_lines(with_layout(repairable, LEGACY))
+        .where(_rejection().isNull())
+        .withColumns({"shifted_cloture": finite(to_double(_field("cloture"))), "fields": F.col("repaired")})
     )
-    shifted = compute_once(reread, "fields").where(_field("code") != "")
     return _unpack_fields(shifted).select("path", "line_no", *QUOTE_COLUMNS, "shifted_cloture")
 
 
@@ -110,5 +110,5 @@ def _by_layout(rule: Callable[[Layout], Column]) -> Column:
     return first_case((F.col("layout") == name, rule(layout)) for name, layout in LAYOUTS.items())
 
 
-def _field(name: str) -> Column:
-    return F.get("fields", FIELDS.index(name))
+def _field(name: str, fields: str = "fields") -> Column:
+    return F.get(fields, FIELDS.index(name))

@@ -24,4 +24,4 @@ def all_queries() -> dict[str, Query]:
 def sql_statements() -> dict[str, str]:
     """The DuckDB statement of each query that has one, over views named after the tables."""
     files = resources.files(__package__).joinpath("sql").iterdir()
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files if file.name.endswith(".sql")}
