@@ -21,6 +21,8 @@ LEAST_SIMILARITY = 0.7
 # Decimal numbers of one record that lie within this share of each other are taken for prices of one session.
 SAME_SESSION_SPREAD = 0.2
 
+# Where the classes of numbers end: amounts from here on are large, and longer whole numbers all look alike.
+LARGE_AMOUNT = 1_000
 LONGEST_NUMBER = 12
 
 
@@ -32,7 +34,7 @@ def count_traits(files: FileSet) -> DataFrame:
     """
     index = F.col("index")
     open_targets = F.array_join(F.array_except(F.lit(list(QUOTE_COLUMNS)), "targets"), " ").alias("open_targets")
-    return (
+    counts = (
         split_records(files, headers=F.col("headers"))
         .withColumn("decimals", F.transform("cells", _decimal_fraction))
         .groupBy("headers", F.transform(cell_values(F.size("headers")), _trait).alias("traits"))
@@ -41,7 +43,9 @@ def count_traits(files: FileSet) -> DataFrame:
         .where(F.col("trait").isNotNull())
         .groupBy("headers", index, "trait")
         .agg(F.sum("n_cells").alias("n_cells"))
-        .withColumn("targets", F.transform("headers", header_target))
+    )
+    return (
+        compute_once(counts.withColumn("targets", F.transform("headers", header_target)), "targets")
         .select(*header_mapping(index), open_targets, "trait", "n_cells")
         .where(F.col("is_used") | F.col("target").isNull())
         .drop("is_used")
@@ -94,7 +98,7 @@ def _trait(padded: Column, index: Column) -> Column:
     alike = F.filter("decimals", lambda other: F.abs(other - number) <= SAME_SESSION_SPREAD * F.abs(number))
     is_lowest, is_highest = number == F.array_min(alike), number == F.array_max(alike)
     decimal = (
-        F.when(F.size(alike) == 1, F.when(F.abs(number) < 1_000, "small amount").otherwise("large amount"))
+        F.when(F.size(alike) == 1, F.when(F.abs(number) < LARGE_AMOUNT, "small amount").otherwise("large amount"))
         .when(is_lowest, F.when(is_highest, "level price").otherwise("lowest price"))
         .otherwise(F.when(is_highest, "highest price").otherwise("middle price"))
     )

@@ -98,6 +98,6 @@ def date_losses(typed_records: DataFrame) -> DataFrame:
 
 def _with_dialect(pieces: DataFrame) -> DataFrame:
     """The pieces whose header has a ``separator``, with the unquoted ``headers``."""
-    header, separator = F.col("header"), F.col("separator")
-    sniffed = compute_once(pieces.withColumn("separator", find_separator(header)), "separator")
-    return sniffed.where(separator.isNotNull()).withColumn("headers", split_cells(header, separator))
+    sniffed = pieces.withColumn("separator", find_separator(F.col("header")))
+    split = sniffed.withColumn("headers", split_cells(F.col("header"), F.col("separator")))
+    return compute_once(split, "separator", "headers").where(F.col("separator").isNotNull())
