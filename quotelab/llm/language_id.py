@@ -5,7 +5,6 @@ answer is rejected is calibrated on labelled texts that the model has not seen.
 with one boundary for each run of anything else.
 """
 
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -15,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelab.llm.arrays import SortedHashes, each_ending_in_space, mix, offsets_of, run_starts, utf8_buffer
+from quotelab.llm.arrays import SortedHashes, mix, run_starts
 from quotelab.llm.batches import text_slices, whole_text, with_text_columns
+from quotelab.llm.letters import read_letters, symbol_table
 from quotelab.llm.staging import staged
 from quotelab.scaling.joins import broadcast_if_small
 
@@ -24,8 +24,6 @@ UNDETERMINED = "und"
 # An n-gram is packed into 64 bits, 16 per symbol, with its last symbol lowest. Symbol 0 is the boundary.
 ORDER = 4
 SYMBOL_BITS = 16
-# Letters beyond the basic plane share the symbols that Unicode reserves for surrogates.
-FIRST_SURROGATE, N_SURROGATES = 0xD800, 0x800
 
 MAX_NGRAMS = 1_000_000
 CALIBRATION_FOLDS = 10
@@ -34,25 +32,11 @@ EVIDENCE_CHARS = 400
 MERGE_ROWS = 2**20
 
 
-def symbol_table() -> np.ndarray:
-    """The symbol of every code point: its lower case for a letter or combining mark, else the boundary."""
-    points = np.arange(0x110000, dtype=np.uint32)
-    table = np.where(np.strings.isalpha(points.view("U1")), FIRST_SURROGATE + points % N_SURROGATES, 0)
-    plane = map(chr, range(2**SYMBOL_BITS))
-    table[: 2**SYMBOL_BITS] = [ord(char.lower()[0]) if unicodedata.category(char)[0] in "LM" else 0 for char in plane]
-    return table.astype(np.uint16)
-
-
 def ngrams(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each symbol of the texts, and where each text's begin. Texts start after boundaries."""
-    closed = each_ending_in_space(texts)
-    read = symbols[np.frombuffer(utf8_buffer(closed)[0].tobytes().decode().encode("utf-32-le"), np.uint32)]
-    is_kept = read != 0
-    is_kept[1:] |= read[:-1] != 0
-    kept = np.flatnonzero(is_kept)
-    bounds = np.searchsorted(kept, offsets_of(pc.utf8_length(closed).to_numpy()))
-    padded = np.concatenate([np.zeros(ORDER - 1, np.uint16), read[kept]])
-    grams = np.empty((len(kept), ORDER), "<u2")
+    sequence, bounds = read_letters(texts, symbols)
+    padded = np.concatenate([np.zeros(ORDER - 1, np.uint16), sequence])
+    grams = np.empty((len(sequence), ORDER), "<u2")
     for back in range(ORDER):
         grams[:, back] = padded[ORDER - 1 - back : len(padded) - back]
     for position in range(ORDER - 1):

@@ -5,11 +5,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelab.llm import bpe, exact_copies, language_id, url_filter
+from quotelab.llm import (
+    bpe,
+    decontamination,
+    deobfuscation,
+    exact_copies,
+    language_id,
+    near_copies,
+    quality,
+    similar_lines,
+    toxicity,
+    url_filter,
+)
 from quotelab.llm.url_filter import UrlRule
 from quotelab.sources.filesystem import literal_glob
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+TOXIC_SCORE = 0.7
 
 # The sites and sections that were decided by hand.
 SITE_RULES = (
@@ -37,6 +49,32 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold benchmark items, which items, and how much of the best match?"""
+    documents, benchmark = (read_text_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(documents, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.col("leaks.item_id").alias("item_ids"),
+        F.zeroifnull(F.array_max("leaks.overlap")).alias("overlap"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that closely repeat an earlier line of the corpus?"""
+    shortened = similar_lines.remove_similar_lines(read_text_table(spark, data_dir, "documents"))
+    return shortened.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely is each document to be toxic, once its disguised words are restored?"""
+    documents, labels = (read_text_table(spark, data_dir, name) for name in ("documents", "labels"))
+    deobfuscator = deobfuscation.fit_deobfuscator(documents)
+    model = toxicity.fit_toxicity_model(documents, labels.where(~is_held_out()), deobfuscator)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return toxicity.score_toxicity(documents, model).select("doc_id", is_held_out(), "score", predicted)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which language is each document in, and does it fit that language as well as it should?"""
     documents = read_text_table(spark, data_dir, "documents")
@@ -45,6 +83,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", is_held_out(), "lang_pred", "score", "rejected", "cross_entropy")
 
 
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are linked, directly or through others, by sharing three quarters of their 5-word shingles?"""
+    return near_copies.join_near_copies(read_text_table(spark, data_dir, "documents")).components()
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What grade would each document be given, and is it likely enough to be good to keep it?"""
+    documents, labels = (read_text_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = quality.fit_quality_model(documents, labels.where(~is_held_out()))
+    return quality.grade_quality(documents, model).select("doc_id", "keep", "expected_grade", "tail_probability")
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens does each document have, and what are the digests of its ids and of their decoding?"""
     tokenizer = word_tokenizer()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from quotelab.scaling.workspace import Materialized, work_folder
 from quotelab.sources.tables import read_parquet
@@ -34,12 +34,14 @@ def staged(rows: DataFrame, purpose: str, **figures: Column) -> Materialized:
 
 
 def _n_bytes(value: Column, kind: DataType) -> Column:
-    """The size of a value in memory. Arrays are taken to hold numbers."""
+    """About the size of a value in memory."""
     slot = F.lit(8).cast("long")
     if isinstance(kind, StructType):
         return sum((_n_bytes(value[field.name], field.dataType) for field in kind), slot)
-    if isinstance(kind, ArrayType):
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         return slot + slot * F.zeroifnull(F.array_size(value))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda total, item: total + _n_bytes(item, kind.elementType)), slot)
     if isinstance(kind, StringType | BinaryType):
         return slot + F.zeroifnull(F.octet_length(value))
     return slot
