@@ -12,6 +12,7 @@ MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 # The n-th mask keeps the first n bytes of a little-endian 64-bit load.
 BYTE_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+EIGHT_SPACES = np.uint64(0x2020202020202020)
 
 ASCII_SPACES = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -105,7 +106,7 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)
 
     def heads(self) -> np.ndarray:
-        """The first eight bytes of each word as a number, filled up with zeros."""
+        """The first eight bytes of each word as a number, the first byte lowest."""
         return self._load(self.starts, self.lengths)
 
     def hashes(self) -> np.ndarray:
@@ -122,7 +123,8 @@ class Words:
 
     def _load(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        return overlapping[starts] & BYTE_MASKS[np.minimum(lengths, 8)]
+        # With the space as zero, no byte of a word can be taken for the filling after its end.
+        return (overlapping[starts] ^ EIGHT_SPACES) & BYTE_MASKS[np.minimum(lengths, 8)]
 
 
 class SortedHashes:
