@@ -132,7 +132,8 @@ def _assemble(chats: pa.ListArray, template: ChatTemplate) -> pa.StructArray:
     characters = offsets_of(np.column_stack([pc.utf8_length(segment).to_numpy() for segment in segments]).ravel())
     trained = turns.field("trained").to_numpy(zero_copy_only=False)
     masked = width * np.flatnonzero(trained) + text_segment
-    spans = pa.StructArray.from_arrays([characters[masked], characters[masked + 1]], ["start", "stop"])
+    origins = np.repeat(characters[width * first_turns[:-1]], np.diff(first_turns))[trained]
+    spans = pa.StructArray.from_arrays([characters[masked + n] - origins for n in (0, 1)], ["start", "stop"])
     loss_spans = pa.ListArray.from_arrays(offsets_of(trained)[first_turns], spans)
     return pa.StructArray.from_arrays([formatted.cast(pa.string()), loss_spans], ["formatted", "loss_spans"])
 
