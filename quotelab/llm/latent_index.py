@@ -1,8 +1,8 @@
 """Latent semantic retrieval of a set of query passages in all passages of a corpus.
 
-Documents are cut into half-overlapping passages of 48 words. Their TF-IDF vectors are taken over the rarer half of the
-words of each query; no other word can make a passage resemble a query. A randomised SVD of the corpus passages and the
-queries together gives the latent space, in which every passage is compared with every query by cosine.
+Documents are cut into half-overlapping passages of 48 words. Their TF-IDF vectors are taken over the words of the
+queries, less their stop words; no other word can make a passage resemble a query. A randomised SVD of the corpus
+passages and the queries together gives the latent space, in which each passage is compared with each query by cosine.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,8 @@ STRIDE = 24
 PASSAGE_WORDS = 2 * STRIDE
 RANK = 128
 OVERSAMPLING = 16
-MIN_TERMS = 8
+# A stop word is this many times more frequent than the median word of its query, and not among its eight rarest.
+STOP_WORD_RATIO, MIN_TERMS = 8, 8
 # Further terms share columns. That bounds the basis, and what a task adds to the sketch, by 20 MB.
 MAX_COLUMNS = 2**15
 QUERIES_PER_PRODUCT = 512
@@ -160,7 +161,8 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: SortedHashes) -> np.ndarr
 def _choose_terms(idf: np.ndarray, queries: list[np.ndarray]) -> TfIdf:
     is_term = np.zeros(len(idf), bool)
     for words in map(np.unique, queries):
-        is_term[words[np.argsort(-idf[words], kind="stable")[: max(MIN_TERMS, len(words) // 2)]]] = True
+        least_idf = min(np.median(idf[words]) - np.log(STOP_WORD_RATIO), np.sort(idf[words])[-MIN_TERMS:][0])
+        is_term[words[idf[words] >= least_idf]] = True
     columns = np.arange(is_term.sum()) % MAX_COLUMNS
     column_of_word = np.full(len(idf) + 1, -1)
     column_of_word[np.flatnonzero(is_term)] = columns
