@@ -2,7 +2,7 @@
 
 A disguised word such as ``1d10t``, ``i.d.i.o.t`` or ``idiiiot`` is a lattice: each run of one character has several
 readings, each with the cost of the disguise that it supposes. Viterbi search finds the path with the lowest sum of
-those costs and of the costs under a character trigram model of the corpus. Elsewhere a text has only one reading.
+those costs and of the costs under a character 4-gram model of the corpus. Elsewhere a text has only one reading.
 """
 
 import itertools
@@ -12,10 +12,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelab.llm.batches import text_slices, whole_text
 from quotelab.llm.letters import BOUNDARY, read_letters, symbol_table
+from quotelab.llm.staging import staged
 
 # The letters that a digit or sign may stand for.
 LEET = {
@@ -50,15 +53,18 @@ LITERAL_COST = 8.0
 
 # The model tells the boundary and a to z apart. All other letters share the remaining symbols.
 N_SYMBOLS = 64
-# The share of trigrams, bigrams, single symbols and the uniform distribution in its probabilities.
-INTERPOLATION = (0.85, 0.1, 0.04, 0.01)
+# It holds all n-grams up to three symbols, and the 4-grams that follow this many of the most frequent contexts.
+MAX_CONTEXTS = 2**14
+# Each order leaves this share to the one below, so that a word the corpus lacks is unlikely but not impossible.
+BACK_OFF = 0.15
 CACHE_ENTRIES, CACHED_CHARS = 100_000, 64
 
 
 def _disguise_pattern() -> re.Pattern:
     letter, sign = r"[^\W\d_]", f"[{re.escape(''.join(LEET))}{INVISIBLE}]"
     either = f"(?:{letter}|{sign})"
-    spaced = f"{either}(?:[{re.escape(SPACERS)}]{{1,3}}{either}(?!{letter}|\\d)){{2,}}"
+    single = r"(?:[^\W_]|[@$])"
+    spaced = rf"{single}(?:[{re.escape(SPACERS)}]{{1,3}}{single}(?![^\W_])){{2,}}"
     # Exclamation marks, and three signs or more, at the end of a word are decoration.
     signed = f"{sign}++{letter}|{letter}++(?:{sign}++{letter}|(?!!){sign}(?!{sign}{{2}}))"
     stretched = f"{letter}*?({letter})\\1\\1"
@@ -70,9 +76,10 @@ DISGUISE = _disguise_pattern()
 
 @dataclass(frozen=True)
 class Deobfuscator:
-    """A character trigram model of fixed size, as the cost of each symbol after each two."""
+    """A character model of bounded size: for each three symbols, the row of ``costs`` for the one that follows."""
 
     symbols: np.ndarray
+    rows: np.ndarray
     costs: np.ndarray
     _decoded: dict[str, str] = field(default_factory=dict)
 
@@ -94,7 +101,7 @@ class Deobfuscator:
         """The cheapest reading of a span between two boundaries. A span without a letter stays as it is."""
         if not any(map(str.isalpha, span)):
             return span
-        # For each state, which is the last two symbols: the cost of the best path, and its readings as a chain.
+        # For each state, which is the last three symbols of a word: the best path's cost and chain of readings.
         paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
         for readings in (*lattice(span), [(" ", 0.0)]):
             extended: dict[int, tuple[float, tuple | None]] = {}
@@ -116,8 +123,8 @@ class Deobfuscator:
         for char in reading:
             symbol, previous = self.symbols.item(ord(char)), state % N_SYMBOLS
             if symbol != BOUNDARY or previous != BOUNDARY:
-                cost += self.costs.item(state, symbol)
-                state = 0 if symbol == BOUNDARY else previous * N_SYMBOLS + symbol
+                cost += self.costs.item(self.rows.item(state), symbol)
+                state = 0 if symbol == BOUNDARY else (state * N_SYMBOLS + symbol) % N_SYMBOLS**3
         return state, cost
 
 
@@ -143,28 +150,49 @@ def _shortenings(n: int) -> list[tuple[int, float]]:
 
 
 def fit_deobfuscator(documents: DataFrame) -> Deobfuscator:
-    """Count the character trigrams within the words of every whole ``text``. No label is used."""
+    """Count the character 4-grams within the words of every whole ``text``. No label is used."""
     letters = symbol_table()
     numbered = np.where(letters < 128, letters - ord("a") + 1, 27 + letters % (N_SYMBOLS - 27))
     symbols = np.where(letters == BOUNDARY, BOUNDARY, numbered).astype(np.uint8)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(N_SYMBOLS**3, np.int64)
+        counts = np.zeros(N_SYMBOLS**4, np.int64)
         for batch in text_slices(batches):
-            read = np.concatenate([np.zeros(2, np.int32), read_letters(batch["text"], symbols)[0]])
-            states = read[:-2] * (read[1:-1] != BOUNDARY) * N_SYMBOLS + read[1:-1]
-            counts += np.bincount(states * N_SYMBOLS + read[2:], minlength=len(counts))
-        yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["trigram", "n"])
-
-    found = documents.select(whole_text()).mapInArrow(count, "trigram long, n long").groupBy("trigram").sum("n")
-    trigrams, totals = (column.to_numpy() for column in found.toArrow().columns)
-    counts = np.bincount(trigrams, totals, N_SYMBOLS**3).reshape((N_SYMBOLS,) * 3)
-    return Deobfuscator(symbols, -np.log(_interpolate(counts)).reshape(-1, N_SYMBOLS).astype(np.float32))
-
-
-def _interpolate(trigrams: np.ndarray) -> np.ndarray:
-    """Mix the orders. A context that was never seen takes the estimate of the order below."""
-    estimates = [np.full(N_SYMBOLS, 1 / N_SYMBOLS)]
-    for counts in (trigrams.sum(axis=(0, 1)), trigrams.sum(axis=0), trigrams):
-        estimates.insert(0, (counts + estimates[0]) / (counts.sum(axis=-1, keepdims=True) + 1))
-    return sum(share * estimate for share, estimate in zip(INTERPOLATION, estimates, strict=True))
+            read = read_letters(batch["text"], symbols)[0]
+            grams, in_word = read.astype(np.int32), np.ones(len(read), bool)
+            for back in (1, 2, 3):
+                in_word[back:] &= read[:-back] != BOUNDARY
+                grams[back:] += read[:-back] * in_word[back:] * np.int32(N_SYMBOLS**back)
+            found = pc.value_counts(grams)
+            counts[found.field("values").to_numpy()] += found.field("counts").to_numpy()
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch([*np.divmod(seen, N_SYMBOLS), counts[seen]], ["context", "symbol", "n"])
+
+    partial = documents.select(whole_text()).mapInArrow(count, "context long, symbol long, n long")
+    counts = staged(partial.groupBy("context", "symbol").agg(F.sum("n").alias("n")), "character-ngrams").table
+    shorter = counts.groupBy(F.col("context") % N_SYMBOLS**2, "symbol").sum("n")
+    frequent = counts.groupBy("context").sum("n").orderBy(F.desc("sum(n)"), "context").limit(MAX_CONTEXTS)
+    longer = counts.join(F.broadcast(frequent), "context", "left_semi")
+    return Deobfuscator(symbols, *_estimate(shorter.toArrow(), longer.toArrow()))
+
+
+def _estimate(trigrams: pa.Table, four_grams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ``rows`` and ``costs`` of a model, from tables of context, symbol and count."""
+
+    def interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        return (1 - BACK_OFF) * (counts + lower) / (counts.sum(axis=-1, keepdims=True) + 1) + BACK_OFF * lower
+
+    context, symbol, n = (column.to_numpy() for column in trigrams.columns)
+    counts = np.bincount(context * N_SYMBOLS + symbol, n, N_SYMBOLS**3).reshape((N_SYMBOLS,) * 3)
+    after_two = np.full(N_SYMBOLS, 1 / N_SYMBOLS)
+    for of_order in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
+        after_two = interpolate(of_order, after_two)
+    after_two = after_two.reshape(-1, N_SYMBOLS)
+
+    context, symbol, n = (column.to_numpy() for column in four_grams.columns)
+    contexts, row = np.unique(context, return_inverse=True)
+    counts = np.bincount(row * N_SYMBOLS + symbol, n, len(contexts) * N_SYMBOLS).reshape(-1, N_SYMBOLS)
+    rows = np.arange(N_SYMBOLS**3) % N_SYMBOLS**2
+    after_three = interpolate(counts, after_two[rows[contexts]])
+    rows[contexts] = len(after_two) + np.arange(len(contexts))
+    return rows.astype(np.uint16), -np.log(np.concatenate([after_two, after_three]), dtype=np.float32)

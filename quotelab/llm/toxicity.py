@@ -76,7 +76,8 @@ class Lexicon:
         n_words = np.bincount(found.texts, found.counts, len(texts))
         density = np.bincount(owners, weights * found.counts[hits], len(texts)) / (n_words + PADDING_WORDS)
         variety = np.bincount(owners, weights, len(texts))
-        return np.column_stack([10 * np.sqrt(density), np.log1p(variety), np.log1p(n_words / PADDING_WORDS)])
+        # Variety and length level off, so that a text far longer than any example is judged like the longest.
+        return np.column_stack([10 * np.sqrt(density), variety / (variety + 2), n_words / (n_words + 4 * PADDING_WORDS)])
 
 
 @dataclass(frozen=True)
