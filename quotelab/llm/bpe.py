@@ -1,91 +1,99 @@
-"""Byte-pair encoding by dynamic programming over prefixes, and decoding, for ``tokenizers`` JSON files.
+"""Byte-pair encoding and decoding of whole texts, with the ids and texts that the ``tokenizers`` library gives.
 
-A sequence of tokens is the BPE encoding of its text exactly if every token is the encoding of its own text and no
-merge would cross the border between two neighbours. So the encoding of a prefix ends in the only token that matches
-its end and is compatible with the last token of what precedes it. A suffix-matching automaton lists the matches, one
-last token is stored per prefix, and the ids are read off backwards. Time is linear in the length of a word.
-
-The file's own normaliser and pre-tokeniser cut the text into words, so that they agree with the ``tokenizers``
-library on every Unicode character. Its BPE model is never run.
+Texts are cut into words as their tokenizer file says, and each distinct word of a slice is encoded once by
+:mod:`quotelab.llm.bpe_words`. The library's own BPE model is never run.
 """
 
+import functools
+import itertools
 import json
-import math
-import re
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotelab.llm.arrays import offsets_of, utf8_buffer
 from quotelab.llm.batches import SLICE_BYTES, slice_bounds, whole_text, with_text_columns
+from quotelab.llm.bpe_words import HIDDEN_BYTES, MergeTable, PrefixEncoder
 
-# A task remembers this many encoded chunks, words and pair tests each, and starts afresh when it has more.
-CACHE_ENTRIES = 250_000
-CACHED_CHARS = 64
-# In a vocabulary with word ends, the last character of a word is moved this far up, to be a symbol of its own.
-WORD_END_SHIFT = 0x200
-# The bytes that stand for themselves in a byte-level vocabulary. The others are numbered from U+0100.
-VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-
-
-class MergeTable:
-    """The tokens that merging can produce, each with its symbols and the merge that makes it."""
-
-    def __init__(self, vocabulary: dict[str, int], merges: list[list[str]], word_end: str) -> None:
-        self.symbols = {number: token for token, number in vocabulary.items() if len(token) == 1}
-        if word_end:
-            last = {token + word_end: _as_word_end(token) for token in self.symbols.values()}
-            self.symbols |= {vocabulary[token]: symbol for token, symbol in last.items() if token in vocabulary}
-        self._ranks: dict[tuple[int, int], int] = {}
-        self._origins = {number: (-1, number, number) for number in self.symbols}
-        for rank, (first, second) in enumerate(merges):
-            left, right, merged = vocabulary[first], vocabulary[second], vocabulary[first + second]
-            # A merge whose parts earlier merges would cut differently never takes place.
-            if left in self.symbols and right in self.symbols and self.compatible(left, right):
-                self.symbols[merged] = self.symbols[left] + self.symbols[right]
-                self._ranks[left, right] = rank
-                self._origins[merged] = (rank, left, right)
-
-    def compatible(self, left: int, right: int) -> bool:
-        """Whether the text of two tokens encodes as these two.
-
-        The merges next to their border are undone, latest first. None of the pairs that meet at the border on the
-        way may merge before the merge that was just undone; among equal merges the leftmost goes first.
-        """
-        undone = math.inf
-        while self._ranks.get((left, right), math.inf) >= undone:
-            left_rank, _, left_tail = self._origins[left]
-            right_rank, right_head, _ = self._origins[right]
-            if left_rank > right_rank:
-                undone, left = left_rank, left_tail
-            elif right_rank >= 0:
-                undone, right = right_rank + 1, right_head
-            else:
-                return True
-        return False
+# The words of a byte-level pre-tokeniser that splits by itself.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Anything but white space, Latin, Cyrillic, common punctuation, kana and Han, on which all versions of Unicode agree.
+UNSETTLED = r"[^\t-\r -~\x{A0}-\x{24F}\x{400}-\x{481}\x{2010}-\x{2027}\x{3001}-\x{3096}\x{30A1}-\x{30FF}\x{4E00}-\x{9FA5}]"
+# The larger a slice of texts, the fewer of its words are new. Only its pieces become Python objects, a few at a time.
+ENCODED_AT_ONCE = 4 * SLICE_BYTES
+PIECES_AT_ONCE = 2048
 
 
-def _as_word_end(word: str) -> str:
-    return word[:-1] + chr(ord(word[-1]) + WORD_END_SHIFT)
+class WordSplitter:
+    """Normalises a text and cuts it into words.
+
+    Python does this ten times faster than the library. But the two follow different versions of Unicode, so a
+    piece of text with rarer characters is handed to the library's normaliser and pre-tokeniser.
+    """
+
+    def __init__(self, settings: dict[str, Any]) -> None:
+        self._normalizers = [_normalizer(step) for step in _steps(settings["normalizer"], "normalizers")]
+        self._words = regex.compile(_word_pattern(_steps(settings["pre_tokenizer"], "pretokenizers")))
+        without_model = settings | {"added_tokens": [], "model": settings["model"] | {"vocab": {}, "merges": []}}
+        self._library = Tokenizer.from_str(json.dumps(without_model))
+
+    def split(self, pieces: pa.Array) -> pa.ListArray:
+        """The words of each piece of text."""
+        normal = pieces.to_numpy(False).tolist()
+        for normalize in self._normalizers:
+            normal = map(normalize, normal)
+        words = list(map(self._words.findall, normal))
+        normalizer, pre_tokenizer = self._library.normalizer, self._library.pre_tokenizer
+        for at in pc.indices_nonzero(pc.match_substring_regex(pieces, UNSETTLED)).to_pylist():
+            text = normalizer.normalize_str(pieces[at].as_py()) if normalizer else pieces[at].as_py()
+            words[at] = [text[start:stop] for _, (start, stop) in pre_tokenizer.pre_tokenize_str(text)]
+        return pa.array(words, pa.list_(pa.string()))
+
+
+def _steps(part: dict[str, Any] | None, plural: str) -> list[dict[str, Any]]:
+    return part.get(plural, [part]) if part else []
+
+
+def _normalizer(step: dict[str, Any]) -> Callable[[str], str]:
+    match step:
+        case {"type": "NFC" | "NFD" | "NFKC" | "NFKD" as form}:
+            return functools.partial(unicodedata.normalize, form)
+        case {"type": "Lowercase"}:
+            return str.lower
+        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
+            return functools.partial(regex.compile(r"\s{2,}|[^\S ]").sub, " ")
+    raise ValueError(f"This normaliser is not supported: {step}")
+
+
+def _word_pattern(steps: list[dict[str, Any]]) -> str:
+    match steps:
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
+            return BYTE_LEVEL_WORDS
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ]:
+            return pattern
+    raise ValueError(f"This pre-tokeniser is not supported: {steps}")
 
 
 @dataclass(frozen=True)
 class BpeTokenizer:
-    """A byte-level BPE vocabulary, with or without word ends. Its size is that of its file."""
+    """A byte-level BPE vocabulary, with or without word ends. Its size follows that of its file."""
 
-    merges: MergeTable
-    marks_word_ends: bool
+    splitter: WordSplitter
+    encoder: PrefixEncoder
     added_tokens: dict[str, int]
-    splitter_json: str
     spellings: pa.Array
     joiner: bytes
 
@@ -98,37 +106,60 @@ class BpeTokenizer:
         settings = json.loads(Path(path).read_text("utf-8"))
         _require_supported(settings)
         model = settings["model"]
-        word_end = model.get("end_of_word_suffix") or ""
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        splitter = settings | {"added_tokens": [], "post_processor": None, "model": model | {"vocab": {}, "merges": []}}
-
-        hidden = (byte for byte in range(256) if byte not in VISIBLE_BYTES)
-        to_bytes = dict(enumerate(hidden, 0x100))
         spellings: list[bytes | None] = [None] * (max((model["vocab"] | added).values()) + 1)
         for token, number in (model["vocab"] | added).items():
             as_bytes = settings["decoder"] and token not in added
-            spellings[number] = token.translate(to_bytes).encode("latin-1") if as_bytes else token.encode()
+            spellings[number] = token.translate(HIDDEN_BYTES).encode("latin-1") if as_bytes else token.encode()
         return BpeTokenizer(
-            MergeTable(model["vocab"], merges, word_end),
-            bool(word_end),
+            WordSplitter(settings),
+            PrefixEncoder(MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")),
             added,
-            json.dumps(splitter),
             pa.array(spellings, pa.binary()),
             b"" if settings["decoder"] else b" ",
         )
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Each distinct piece is split once, and each distinct word encoded once."""
+        data, bounds = utf8_buffer(texts)
+        cuts = self._cut(data, bounds)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        pieces = pieces.dictionary_encode()
+        portions = range(0, len(pieces.dictionary) + 1, PIECES_AT_ONCE)
+        split = pa.concat_arrays([self.splitter.split(pieces.dictionary.slice(at, PIECES_AT_ONCE)) for at in portions])
+        words = split.values.dictionary_encode()
+        of_pieces = _concatenate(self.encoder.encode(words.dictionary).take(words.indices), split.offsets)
+
+        added = pc.index_in(pieces.dictionary, pa.array(self.added_tokens, pa.large_string()))
+        of_added = pa.array([[number] for number in self.added_tokens.values()], of_pieces.type)
+        of_pieces = pc.coalesce(of_added.take(added), of_pieces) if added.null_count < len(added) else of_pieces
+        return _concatenate(of_pieces.take(pieces.indices), np.searchsorted(cuts, bounds))
+
+    def _cut(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where pieces begin: with each text, before a space that ends a word, and around added tokens."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+        is_cut[bounds] = True
+        raw = data.tobytes()
+        present = [token.encode() for token in self.added_tokens if token.encode() in raw]
+        if present:
+            added = regex.compile(b"|".join(map(regex.escape, sorted(present, key=len, reverse=True))))
+            for start, stop in itertools.pairwise(bounds.tolist()):
+                is_cut[[edge for match in added.finditer(raw, start, stop) for edge in match.span()]] = True
+        return np.flatnonzero(is_cut)
+
+
+def _concatenate(lists: pa.ListArray, bounds: np.ndarray | pa.Array) -> pa.ListArray:
+    """One list for all those between each two bounds."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
+
 
 def _require_supported(settings: dict[str, Any]) -> None:
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    steps = splitter.get("pretokenizers", [splitter])
-    flags = ("single_word", "lstrip", "rstrip", "normalized")
+    model, flags = settings["model"], ("single_word", "lstrip", "rstrip", "normalized")
     needs = {
         "a BPE model": model["type"] == "BPE",
         "plain merging": not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
-        "a byte-level pre-tokeniser that adds no space": any(
-            step.get("type") == "ByteLevel" and not step["add_prefix_space"] for step in steps
-        ),
         "a byte-level decoder or none": not settings["decoder"] or settings["decoder"]["type"] == "ByteLevel",
         "added tokens without spaces that match literally": not any(
             " " in token["content"] or any(map(token.get, flags)) for token in settings["added_tokens"]
@@ -138,99 +169,15 @@ def _require_supported(settings: dict[str, Any]) -> None:
         raise ValueError(f"The tokenizer file must have {' and '.join(missing)}")
 
 
-class PrefixEncoder:
-    """Encodes the texts of one task. Ids are kept as packed 32-bit integers, and repeated work is remembered."""
-
-    def __init__(self, tokenizer: BpeTokenizer) -> None:
-        self._tokenizer = tokenizer
-        splitter = Tokenizer.from_str(tokenizer.splitter_json)
-        self._normalizer, self._pre_tokenizer = splitter.normalizer, splitter.pre_tokenizer
-        longest_first = sorted(tokenizer.added_tokens, key=len, reverse=True)
-        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._lengths = [0] * len(tokenizer.spellings)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, symbols in tokenizer.merges.symbols.items():
-            self._lengths[number] = len(symbols)
-            self._automaton.add_word(symbols, number)
-        self._automaton.make_automaton()
-        self._chunks: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
-        self._pairs: dict[int, bool] = {}
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Texts are cut into chunks before spaces, and each distinct chunk is encoded once."""
-        data, bounds = utf8_buffer(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        chunks = chunks.dictionary_encode()
-
-        known = self._chunks.get
-        packed = [known(chunk) or self._encode_chunk(chunk) for chunk in chunks.dictionary.to_numpy(False).tolist()]
-        n_ids = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        ids = pa.ListArray.from_arrays(offsets_of(n_ids), np.frombuffer(b"".join(packed), np.int32))
-        ids = ids.take(chunks.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        parts = []
-        for n, text in enumerate(self._added.split(chunk)):
-            if n % 2:
-                parts.append(np.int32(self._tokenizer.added_tokens[text]).tobytes())
-                continue
-            normal = self._normalizer.normalize_str(text) if self._normalizer else text
-            for word, _ in self._pre_tokenizer.pre_tokenize_str(normal):
-                parts.append(self._words.get(word) or _remember(self._words, word, self._encode_word(word)))
-        return _remember(self._chunks, chunk, b"".join(parts))
-
-    def _encode_word(self, word: str) -> bytes:
-        lengths, pairs = self._lengths, self._pairs
-        last_tokens = [-1] * (len(word) + 1)
-        for at, token in self._automaton.iter(_as_word_end(word) if self._tokenizer.marks_word_ends else word):
-            if last_tokens[at + 1] < 0:
-                before = last_tokens[at + 1 - lengths[token]]
-                fits = before < 0 or pairs.get(before << 32 | token)
-                if fits or (fits is None and self._test_pair(before, token)):
-                    last_tokens[at + 1] = token
-        ids, end = [], len(word)
-        while end:
-            if last_tokens[end] < 0:
-                raise ValueError(f"The vocabulary has no token for a byte of {word!r}")
-            ids.append(last_tokens[end])
-            end -= lengths[ids[-1]]
-        return np.array(ids[::-1], np.int32).tobytes()
-
-    def _test_pair(self, left: int, right: int) -> bool:
-        if len(self._pairs) >= CACHE_ENTRIES:
-            self._pairs.clear()
-        fits = self._pairs[left << 32 | right] = self._tokenizer.merges.compatible(left, right)
-        return fits
-
-
-def _remember(cache: dict[str, bytes], text: str, ids: bytes) -> bytes:
-    if len(cache) >= CACHE_ENTRIES:
-        cache.clear()
-    if len(text) <= CACHED_CHARS:
-        cache[text] = ids
-    return ids
-
-
 def encode(documents: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """Add ``token_ids``, the ids of each whole ``text``; none for a null or empty one. Nothing is shuffled.
 
     No special token is added, but one that is spelled out in a text gets its id. Repeated rows get the same ids,
     and an existing column of that name is replaced.
     """
-    encoder = None
-
-    def compute(texts: pa.Array) -> tuple[pa.Array]:
-        nonlocal encoder
-        encoder = encoder or PrefixEncoder(tokenizer)
-        return (encoder.encode(texts),)
-
-    return with_text_columns(documents, whole_text(), "token_ids array<int>", compute, 2 * SLICE_BYTES)
+    return with_text_columns(
+        documents, whole_text(), "token_ids array<int>", lambda texts: [tokenizer.encode(texts)], ENCODED_AT_ONCE
+    )
 
 
 def decode(documents: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
