@@ -3,12 +3,15 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from quotelab import schema
+from quotelab.operators.archive import extract_quotes
 from quotelab.operators.cleaning import null_non_finite
+from quotelab.operators.failures import explain_failures
 from quotelab.operators.text_reports import rejected_report_lines
 from quotelab.plans.analysis import analyse_overall, analyse_years
 from quotelab.plans.consolidation import consolidate
@@ -16,8 +19,10 @@ from quotelab.plans.history import QuoteHistory
 from quotelab.plans.incremental import IncrementalConsolidation
 from quotelab.plans.loose_merge import merge_loose
 from quotelab.plans.reports import JobResult, Reports
+from quotelab.plans.restatement import restate
 from quotelab.queries.catalog import all_queries
 from quotelab.session import build_session
+from quotelab.sources.conventions import ENCODINGS, Conventions
 from quotelab.sources.csv_exports import read_consolidated_csv
 from quotelab.sources.file_sets import FolderFiles
 from quotelab.sources.revisable import PERIODS
@@ -59,22 +64,41 @@ def _announce(result: JobResult) -> Reports:
     return {name: report.orderBy(*report.columns) for name, report in result.reports.items()}
 
 
+def _conventions(options: argparse.Namespace) -> Conventions:
+    return Conventions(options.encoding, options.pivot, options.decimal_comma)
+
+
+def _files(spark: SparkSession, options: argparse.Namespace) -> FolderFiles:
+    return FolderFiles(spark, options.input, _conventions(options))
+
+
 def _consolidate(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Consolidate a folder tree of reports and CSV files into one sorted table, and report on its quality."""
-    files = FolderFiles(spark, options.input)
-    return _announce(consolidate(files, options.output, options.validate, options.decimal_comma, profile=True))
+    return _announce(consolidate(_files(spark, options), options.output, options.validate, profile=True))
+
+
+def _restate(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Consolidate a folder tree with the given settings, and log how that differs from the default ones."""
+    return _announce(restate(_files(spark, options), options.output))
+
+
+def _explain_failures(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Store the files of a folder tree that give no quote, each with its reason."""
+    files = _files(spark, options)
+    failed = publish_table(explain_failures(files, extract_quotes(files)), options.output)
+    return {"failed files": failed.orderBy("path")}
 
 
 def _consolidate_new(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Add the files of a folder tree that earlier runs have not taken in."""
     table = IncrementalConsolidation(spark, options.output)
-    print(f"{table.take_in(FolderFiles(spark, options.input))} new files")
+    print(f"{table.take_in(_files(spark, options), options.retry_failed)} new files")
     return {"ledger": table.ledger().orderBy("run", "path", ascending=[False, True])}
 
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Store the lines of a folder tree's text reports that give no quote, each with its reason."""
-    lines = publish_table(rejected_report_lines(FolderFiles(spark, options.input)), options.output)
+    lines = publish_table(rejected_report_lines(_files(spark, options)), options.output)
     return {"rejected lines": lines.groupBy("layout", "reason").count().orderBy("layout", "reason")}
 
 
@@ -98,7 +122,7 @@ def _analyse_overall(spark: SparkSession, options: argparse.Namespace) -> Report
 
 def _merge_loose(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Merge a folder tree of delimited files, keeping every column."""
-    return _announce(merge_loose(FolderFiles(spark, options.input), options.output))
+    return _announce(merge_loose(_files(spark, options), options.output))
 
 
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> Reports:
@@ -112,7 +136,8 @@ def _upsert(spark: SparkSession, options: argparse.Namespace) -> Reports:
 
 def _watch_files(spark: SparkSession, options: argparse.Namespace) -> Reports:
     """Store the quotes of the files that arrive in a folder tree."""
-    job = ingest_folder(spark, options.input, Target(options.output, options.interval), options.files_per_batch)
+    target = Target(options.output, options.interval)
+    job = ingest_folder(spark, options.input, target, options.files_per_batch, _conventions(options))
     return {"quotes": job.finish()}
 
 
@@ -137,30 +162,40 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to show of each result")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    switched_on = {"action": argparse.BooleanOptionalAction, "default": True}
 
     def command(name: str, run: Command, paths: Sequence[str] = ("input", "output")) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, **asdict(Conventions()))
         for path in paths:
             added.add_argument(path)
         return added
 
-    job = command("consolidate", _consolidate)
-    job.add_argument("--validate", **switched_on, help="drop incomplete and repeated quotes, and trim identifiers")
-    job.add_argument("--decimal-comma", action="store_true", help="read 7,9 in CSV files as 7.9, not as missing")
-    command("consolidate-new", _consolidate_new)
-    command("quarantine", _quarantine)
+    def ingestion(name: str, run: Command, reads_measures: bool = True) -> argparse.ArgumentParser:
+        added = command(name, run)
+        added.add_argument("--pivot", type=int, help="the last two-digit year that means 20xx; %(default)s by default")
+        if reads_measures:
+            added.add_argument("--encoding", choices=ENCODINGS, help="of text reports that are not valid UTF-8")
+            added.add_argument("--decimal-comma", action="store_true", help="read 7,9 in CSV files as 7.9")
+        return added
+
+    on_or_off = {"action": argparse.BooleanOptionalAction}
+    job = ingestion("consolidate", _consolidate)
+    job.add_argument("--validate", **on_or_off, default=True, help="drop incomplete and repeated quotes, and trim")
+    job = ingestion("consolidate-new", _consolidate_new)
+    job.add_argument("--retry-failed", action="store_true", help="also read again the files that gave no quote")
+    ingestion("restate", _restate)
+    ingestion("explain-failures", _explain_failures)
+    ingestion("quarantine", _quarantine)
     command("store-by-year", _store_by_year)
     for job in (command("analyse-years", _analyse_years), command("analyse-overall", _analyse_overall)):
-        job.add_argument("--line-breaks", **switched_on, help="cells may hold line breaks; files are then not split")
-    command("merge-loose", _merge_loose)
+        job.add_argument("--line-breaks", **on_or_off, help="whether cells hold line breaks; saves searching for them")
+    ingestion("merge-loose", _merge_loose, reads_measures=False)
 
     job = command("upsert", _upsert)
     job.add_argument("--start-from", metavar="QUOTES", help="first replace the history by this Parquet table")
     job.add_argument("--period", choices=PERIODS, default="year", help="the unit in which the history is rewritten")
 
-    files, feed = command("watch-files", _watch_files), command("watch-feed", _watch_feed)
+    files, feed = ingestion("watch-files", _watch_files), command("watch-feed", _watch_feed)
     for job in (files, feed):
         job.add_argument("--interval", help="keep running, with a batch every '1 minute' or so")
         job.add_argument("--files-per-batch", type=int, metavar="FILES")

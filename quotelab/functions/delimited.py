@@ -67,6 +67,11 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.rlike(rf'\A(?:[^"]++|{_QUOTED}|{_INNER_QUOTE})*+"')
 
 
+def closes_quotes(text: Column) -> Column:
+    """Whether text that starts in the middle of a quoted cell holds the end of that cell."""
+    return text.rlike(rf'\A{_INSIDE_QUOTES}"')
+
+
 def find_separator(header: Column) -> Column:
     """The preferred separator among those that stand outside quotes in the header, or null."""
     unquoted = F.regexp_replace(header, _QUOTED, "")

@@ -25,7 +25,7 @@ MONTH_NAMES = (
 # Words that may stand around a date and say nothing about it: weekdays, articles and ordinal endings.
 FILLER_WORDS = (
     *"lundi mardi mercredi jeudi vendredi samedi dimanche lun mer jeu ven sam dim".split(),
-    *"monday tuesday wednesday thursday friday saturday sunday mon tue wed thu fri sat sun".split(),
+    *"monday tuesday wednesday thursday friday saturday sunday mon tue tues wed weds thu thur thurs fri sat sun".split(),
     *"le du the of er st nd rd th".split(),
 )
 
@@ -45,6 +45,11 @@ def date_words(text: Column) -> Column:
     return F.filter(words, lambda word: ~word.isin(*FILLER_WORDS))
 
 
+def without_tuesday(words: Column) -> Column:
+    """Drop a leading ``mar`` if a whole date follows: it is then short for mardi, and not for March."""
+    return F.when((F.size(words) == 4) & (F.get(words, 0) == "mar"), F.slice(words, 2, 3)).otherwise(words)
+
+
 def guess_date(words: Column) -> Column:
     """A struct of ``date`` and the ``reading`` that gave it, or null.
 

@@ -55,6 +55,16 @@ def as_measure(name: str, number: Column) -> Column:
     return finite(number)
 
 
+def subtotal(counts: str) -> Column:
+    """The aggregate sum of counts or of their subtotals, in a type that cannot overflow."""
+    return F.sum(F.col(counts).cast("decimal(38,0)"))
+
+
+def total(counts: str) -> Column:
+    """The aggregate sum of counts or of their subtotals: 0 for none, and null if junk pushes it beyond 64 bits."""
+    return F.zeroifnull(subtotal(counts)).try_cast("long")
+
+
 def round_half_even(number: Column, decimals: int = 2) -> Column:
     """Round to even near a halfway point, so that the order of summation cannot change a reported figure."""
     scale = 10.0**decimals

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelab.functions.dates import expand_year
+from quotelab.functions.dates import CENTURY_PIVOT, expand_year
 from quotelab.functions.text import non_empty
 
 TXT, CSV = "txt", "csv"
@@ -30,18 +30,18 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def path_year(path: Column) -> Column:
+def path_year(path: Column, pivot: int = CENTURY_PIVOT) -> Column:
     """The latest ``20xx`` in the path, else the first lone pair of digits in the file name, else null."""
     full = F.array_max(F.regexp_extract_all(path, F.lit(r"20\d\d"), 0))
     short = non_empty(F.regexp_extract(file_name(path), r"(?<!\d)\d\d(?!\d)", 0))
-    return F.coalesce(full.cast("int"), expand_year(short.cast("int")))
+    return F.coalesce(full.cast("int"), expand_year(short.cast("int"), pivot))
 
 
-def file_format(path: Column) -> Column:
+def file_format(path: Column, pivot: int = CENTURY_PIVOT) -> Column:
     """``delimited`` for CSV files; for text reports ``revised`` or ``legacy``, by the year of the path."""
     return (
         F.when(has_ending(path, [CSV]), DELIMITED)
-        .when(path_year(path).between(*REVISED_YEARS), REVISED)
+        .when(path_year(path, pivot).between(*REVISED_YEARS), REVISED)
         .otherwise(LEGACY)
     )
 

@@ -69,6 +69,13 @@ def decode_dropping_invalid(content: Column) -> Column:
     )
 
 
+def decode_report(content: Column, file_is_utf8: Column, encoding: str) -> Column:
+    """Decode all or part of a text report. ``encoding`` matters only for a file that is not wholly valid UTF-8."""
+    if encoding == UTF8:
+        return decode_dropping_invalid(content)
+    return F.when(file_is_utf8, content.cast("string")).otherwise(F.decode(content, encoding))
+
+
 def trimmed_lines(text: Column) -> Column:
     """The lines that are not blank, each trimmed. Lines end at LF, CRLF or CR."""
     return F.regexp_extract_all(text, F.lit(rf"{NON_SPACE}(?:[^\r\n]*{NON_SPACE})?"), 0)

@@ -5,6 +5,8 @@ wide as the narrowest tier, so expectation-maximisation over them matches that o
 over the table for every step. Each factor of ten between prices takes about 2,300 cells, whatever the rows.
 """
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,9 +18,10 @@ TIERS = 3
 LEAST_STD = 0.01
 CELL_WIDTH = LEAST_STD / 10
 
-# Fitting stops at the first step after MIN_STEPS that gains less than this in mean log-likelihood.
+# Fitting stops at the first step after MIN_STEPS that gains less than this in mean log-likelihood. That step
+# must come, since LEAST_STD bounds the likelihood.
 LEAST_GAIN = 1e-7
-MIN_STEPS, MAX_STEPS = 20, 500
+MIN_STEPS = 20
 
 _SCHEMA = "tier int, weight double, mean_log double, std_log double, n_closes bigint"
 
@@ -52,7 +55,7 @@ def _maximise_likelihood(
     # The share of all closes that each tier (row) takes from each cell (column).
     taken = np.diff(np.clip(cumulative, bounds[:-1], bounds[1:]))
     likelihood = -np.inf
-    for step in range(MAX_STEPS):
+    for step in count():
         weight = np.maximum(taken.sum(axis=1, keepdims=True), np.finfo(float).tiny)
         mean = (taken * means).sum(axis=1, keepdims=True) / weight
         squares = (means - mean) ** 2 + variances

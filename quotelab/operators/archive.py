@@ -11,6 +11,7 @@ from quotelab.operators.text_reports import report_quotes
 from quotelab.scaling.cumulative import cumulate
 from quotelab.scaling.workspace import materialize
 from quotelab.schema import QUOTE_COLUMNS
+from quotelab.sources.conventions import Conventions
 from quotelab.sources.file_sets import FileSet
 
 NO_DATA = "No data extracted"
@@ -24,28 +25,28 @@ OUTCOME_TYPES = {
 }
 
 
-def route_files(listing: DataFrame) -> DataFrame:
+def route_files(listing: DataFrame, conventions: Conventions = Conventions()) -> DataFrame:
     """Tag every ``path`` with its file name, its year and the format in which it is read."""
     path = F.col("path")
     return listing.select(
         "path",
         file_name(path).alias("file_name"),
-        path_year(path).alias("path_year"),
-        file_format(path).alias("file_format"),
+        path_year(path, conventions.pivot).alias("path_year"),
+        file_format(path, conventions.pivot).alias("file_format"),
     )
 
 
-def extract_records(files: FileSet, decimal_comma: bool = False) -> DataFrame:
+def extract_records(files: FileSet) -> DataFrame:
     """The quotes of all files with their ``path``, and also the CSV records that have no readable date."""
-    return report_quotes(files).unionByName(type_records(files, decimal_comma).drop("row_no"))
+    return report_quotes(files).unionByName(type_records(files).drop("row_no"))
 
 
-def extract_quotes(files: FileSet, decimal_comma: bool = False) -> DataFrame:
+def extract_quotes(files: FileSet) -> DataFrame:
     """The quotes of all files with their ``path``, stacked but not cleaned."""
-    return drop_undated(extract_records(files, decimal_comma))
+    return drop_undated(extract_records(files))
 
 
-def file_outcomes(listing: DataFrame, quotes: DataFrame) -> DataFrame:
+def file_outcomes(listing: DataFrame, quotes: DataFrame, conventions: Conventions) -> DataFrame:
     """Per listed file: its format label, the number of quotes it gave, and a ``failure`` if it gave none."""
     year = F.coalesce(F.col("path_year").cast("string"), F.lit("Unknown"))
     label = (
@@ -54,7 +55,7 @@ def file_outcomes(listing: DataFrame, quotes: DataFrame) -> DataFrame:
         .otherwise(F.format_string("TXT_OLD (Year: %s)", year))
     )
     return (
-        route_files(listing)
+        route_files(listing, conventions)
         .join(quotes.groupBy("path").count(), "path", "left")
         .select(
             "path",
@@ -66,9 +67,9 @@ def file_outcomes(listing: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def ingest_manifest(listing: DataFrame, quotes: DataFrame) -> DataFrame:
+def ingest_manifest(files: FileSet, quotes: DataFrame) -> DataFrame:
     """The outcome of every file, with the running total of quotes in path order."""
-    outcomes = materialize(file_outcomes(listing, quotes))
+    outcomes = materialize(file_outcomes(files.listing(), quotes, files.conventions))
     return cumulate(outcomes, [], ["path"], rows=F.col("n_rows")).drop("total_rows")
 
 

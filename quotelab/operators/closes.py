@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quotelab.functions.dates import parse_strict_date
-from quotelab.functions.numbers import finite, is_price
+from quotelab.functions.numbers import finite, is_price, subtotal
 from quotelab.functions.text import non_empty
 from quotelab.operators.cleaning import drop_undated, trim_identifiers
 from quotelab.scaling.workspace import compute_once
@@ -34,17 +34,26 @@ def fill_close(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("cloture", F.zeroifnull(finite(F.col("cloture"))))
 
 
-def overall_closes(quotes: DataFrame) -> DataFrame:
-    """Every row, with a missing close as zero. A session given as text must be ``D/M/YYYY`` or becomes null."""
-    closes = fill_close(select_closes(quotes))
+def fill_all(closes: DataFrame) -> DataFrame:
+    """Fill every missing value with zero, in text columns too."""
+    return fill_close(closes).fillna(FILLED_TEXT)
+
+
+def with_session_dates(closes: DataFrame) -> DataFrame:
+    """Read sessions that are given as text. They must be ``D/M/YYYY``, or become null."""
     if closes.schema["seance"].dataType == StringType():
         return compute_once(closes.withColumn("seance", parse_strict_date(F.col("seance"))), "seance")
     return closes
 
 
+def overall_closes(quotes: DataFrame) -> DataFrame:
+    """Every row with its session as a date, and a missing close as zero."""
+    return with_session_dates(fill_close(select_closes(quotes)))
+
+
 def yearly_closes(quotes: DataFrame) -> DataFrame:
     """The dated rows with their year ``annee``, and every missing value filled with zero."""
-    return with_year(overall_closes(quotes)).fillna(FILLED_TEXT, ["code", "valeur"])
+    return with_year(with_session_dates(fill_all(select_closes(quotes))))
 
 
 def with_year(rows: DataFrame) -> DataFrame:
@@ -63,12 +72,12 @@ def priced_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def daily_closes(quotes: DataFrame) -> DataFrame:
-    """One row per security and priced session: the mean of its closes and the sum of its volumes.
+    """One row per security and priced session: the mean of its closes and the subtotal of its volumes.
 
     However many rows a security has, its series here is no longer than the calendar, so it fits a window.
     """
     return (
         drop_undated(priced_quotes(identified_quotes(quotes)))
         .groupBy("code", "seance")
-        .agg(F.avg("cloture").alias("cloture"), F.sum("quantite_negociee").alias("volume"))
+        .agg(F.avg("cloture").alias("cloture"), subtotal("quantite_negociee").alias("volume"))
     )

@@ -28,8 +28,10 @@ def sniff_dialects(files: FileSet) -> DataFrame:
     return files.listing().where(has_ending(F.col("path"), [CSV])).join(dialects, "path", "left")
 
 
-def split_records(files: FileSet, endings: Sequence[str] = (CSV,), **per_file: Column) -> DataFrame:
-    """The data records as ``path``, ``row_no`` and the array of their ``cells``.
+def split_records(
+    files: FileSet, endings: Sequence[str] = (CSV,), with_header: bool = False, **per_file: Column
+) -> DataFrame:
+    """The data records as ``path``, ``row_no`` and the array of their ``cells``; ``with_header`` also row 0.
 
     ``per_file`` names expressions over the file's ``headers``, or over earlier such names. They are computed
     once per piece of a file, not per record, and added to each of its records.
@@ -38,9 +40,10 @@ def split_records(files: FileSet, endings: Sequence[str] = (CSV,), **per_file: C
     for name, expression in per_file.items():
         pieces = pieces.withColumn(name, expression)
     pieces = pieces.select("path", "separator", *per_file, "n_before", "records")
-    records = unpack_pieces(pieces, "records", "row_no", "record", first_no=0, spread=files.uneven)
+    records = unpack_pieces(pieces, "records", "row_no", "record", first_no=0)
     cells = split_cells(F.col("record"), F.col("separator"))
-    return records.where(F.col("row_no") > 0).select("path", "row_no", *per_file, cells.alias("cells"))
+    wanted = records if with_header else records.where(F.col("row_no") > 0)
+    return wanted.select("path", "row_no", *per_file, cells.alias("cells"))
 
 
 def cell_values(width: Column) -> Column:
@@ -78,7 +81,7 @@ def map_headers(files: FileSet) -> DataFrame:
     )
 
 
-def type_records(files: FileSet, decimal_comma: bool = False) -> DataFrame:
+def type_records(files: FileSet) -> DataFrame:
     """All CSV records under the eleven quote columns, including those whose date is unreadable and so null.
 
     Unmapped columns are dropped. A column that a file lacks is null, or 0 if it is a count.
@@ -87,8 +90,9 @@ def type_records(files: FileSet, decimal_comma: bool = False) -> DataFrame:
     records = split_records(files, targets=F.transform("headers", header_target), indexes=indexes)
     cells = (F.get("cells", F.get("indexes", place)).alias(name) for place, name in enumerate(QUOTE_COLUMNS))
     texts = {name: cell_value(F.col(name)) for name in IDENTIFIERS}
-    dated = records.select("path", "row_no", *cells).withColumns(texts | {"seance": parse_date(F.col("seance"))})
-    return coerce_csv_numbers(compute_once(dated, "seance"), decimal_comma)
+    session = parse_date(F.col("seance"), pivot=files.conventions.pivot)
+    dated = records.select("path", "row_no", *cells).withColumns(texts | {"seance": session})
+    return coerce_csv_numbers(compute_once(dated, "seance"), files.conventions.decimal_comma)
 
 
 def date_losses(typed_records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelab.functions.numbers import TOLERANCE
 from quotelab.operators.frequencies import Frequencies
-from quotelab.scaling.joins import attach, join_lookup
+from quotelab.scaling.joins import join_lookup
 
 BINS = 30
 CURVE_POINTS = 200
@@ -31,12 +31,10 @@ def histogram(values: Frequencies, bins: int = BINS) -> DataFrame:
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
     ranges = values.table.groupBy(*values.by).agg(
-        (F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high")
+        (F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high"), F.count("*").alias("n_rows")
     )
     widths = F.try_divide(value - low, (high - low) / bins)
-    binned = attach(values.table, ranges, values.by).withColumn(
-        "slot", F.least(F.floor(widths + TOLERANCE), F.lit(bins - 1))
-    )
+    binned = values.with_figures(ranges).withColumn("slot", F.least(F.floor(widths + TOLERANCE), F.lit(bins - 1)))
     slot = F.col("slot")
     return _sum_per_slot(binned, [*values.by, "low", "high"], F.col("weight"), bins).select(
         *values.by,
@@ -53,7 +51,7 @@ def density_curve(values: Frequencies, points: int = CURVE_POINTS, bins: int = B
     ``scaled_count`` is the curve as drawn over a histogram of ``bins`` bins. A constant group has no curve.
     """
     figures = _curve_figures(values.summary, values.by)
-    curve = _kernel_sums(attach(values.table, figures, values.by), values.by, points)
+    curve = _kernel_sums(values.with_figures(figures), values.by, points)
     scaled = F.col("density") * F.col("n_rows") * (F.col("high") - F.col("low")) / bins
     return curve.select(*values.by, "point_no", "x", "density", scaled.alias("scaled_count"))
 

@@ -7,13 +7,13 @@ Spark's ``percentile`` would hold all distinct values of a group in the memory o
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.scaling.cumulative import cumulate
+from quotelab.scaling.joins import join_lookup
 from quotelab.scaling.workspace import Materialized, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -25,18 +25,30 @@ class Frequencies:
 
     counts: Materialized
     by: tuple[str, ...]
+    stored_summary: Materialized | None = None
 
     @property
     def table(self) -> DataFrame:
         """One row per group and value."""
         return self.counts.table
 
-    @cached_property
+    def summarised(self) -> "Frequencies":
+        """The same counts with their summary computed once, for when several reports need it."""
+        return replace(self, stored_summary=materialize(self.summary))
+
+    def with_figures(self, figures: DataFrame) -> DataFrame:
+        """The table, with each group's numeric figures, of which one is ``n_rows``. No group is sent to one task."""
+        groups = self.stored_summary or self.counts
+        return join_lookup(self.table, figures, self.by, max_bytes=groups.n_bytes + 8 * len(figures.columns) * groups.n_rows)
+
+    @property
     def summary(self) -> DataFrame:
         """Per group ``n_rows``, ``mean``, sample ``std``, ``min``, ``q1``, ``median``, ``q3`` and ``max``.
 
         Without groups there is always one row, even for an empty table.
         """
+        if self.stored_summary:
+            return self.stored_summary.table
         value, weight = F.col("value"), F.col("weight")
         ranked = cumulate(self.counts, self.by, ["value"], weight=weight, mass=weight * value)
         mean = F.col("total_mass") / F.col("total_weight")

@@ -1,8 +1,12 @@
-"""The loose merge: delimited files of any structure, with every column kept and nothing typed but the date."""
+"""The loose merge: delimited files of any structure, with every column kept and nothing typed but the date.
+
+A record carries only the cells that it fills, so its size does not depend on how many headers the archive has. Only
+the very last projection, for the CSV, has a column for each.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,38 +16,53 @@ from quotelab.functions.headers import LOOSE_DATE_WORDS, LOOSE_NAME_WORDS, leftm
 from quotelab.functions.paths import CSV, TXT
 from quotelab.operators.delimited_files import file_headers, split_records
 from quotelab.operators.session_dates import fill_dates
+from quotelab.scaling.workspace import stage
 from quotelab.sources.file_sets import FileSet
 
 ENDINGS = (CSV, TXT)
 USABLE = "ok"
 
-# A little under the most columns that Spark's CSV reader accepts by default.
-MAX_COLUMNS = 20_000
-
 
-@dataclass(frozen=True)
-class OtherColumn:
-    """A column besides date and name: an ``occurrence`` of a ``header`` in a file, kept in ``field``."""
+class OtherColumn(NamedTuple):
+    """A column besides date and name: an ``occurrence`` of a ``header`` in a file."""
 
     header: str
     occurrence: int
-    field: str
 
 
-def detect_key_columns(files: FileSet) -> DataFrame:
-    """Per file: its ``headers``, those taken for date and name, and whether it can be merged."""
+def detect_key_columns(files: FileSet, parsed: DataFrame | None = None) -> DataFrame:
+    """Per file: its ``headers``, those taken for date and name, and whether it can be merged.
+
+    The files are not read again if they are already ``parsed``.
+    """
+    headers = file_headers(files, ENDINGS) if parsed is None else parsed.where(F.col("row_no") == 0)
+    keyed = headers.select("path", _upper_headers().alias("headers")).withColumn("keys", _key_indexes())
     status = F.when(F.col("headers").isNull(), "unreadable").when(_is_usable(), USABLE).otherwise("missing_columns")
     date_header, name_header = _at_keys("headers")
     return (
         files.listing()
-        .join(_keyed_files(files), "path", "left")
+        .join(keyed, "path", "left")
         .withColumns({"date_header": date_header, "name_header": name_header, "status": status})
         .select("path", "date_header", "name_header", "status", "headers")
     )
 
 
+def parse_files(files: FileSet) -> DataFrame:
+    """All that the merge needs of the files, from one reading.
+
+    Row 0 of every delimited file has its ``headers``. The later rows of the usable files have the text of ``seance``
+    and ``valeur``, and the other ``filled`` cells as a map from their :class:`OtherColumn`.
+    """
+    is_header = F.col("row_no") == 0
+    entries = F.zip_with("numbered", "cells", lambda key, cell: F.struct(key.alias("key"), cell_value(cell).alias("value")))
+    filled = F.map_from_entries(F.filter(entries, lambda entry: entry["key"].isNotNull() & entry["value"].isNotNull()))
+    return _keyed_records(files, numbered=_numbered_headers()).select(
+        "path", "row_no", F.when(is_header, F.col("headers")).alias("headers"), "seance", "valeur", filled.alias("filled")
+    )
+
+
 def other_columns(detected: DataFrame) -> list[OtherColumn]:
-    """The columns that the usable files have besides date and name, in the order of their headers."""
+    """The columns that the usable files have besides date and name, in order: the header line of the wide table."""
     found = (
         detected.where(F.col("status") == USABLE)
         .select("headers")
@@ -51,21 +70,13 @@ def other_columns(detected: DataFrame) -> list[OtherColumn]:
         .withColumn("keys", _key_indexes())
         .select(F.inline(F.array_compact(_numbered_headers())))
         .distinct()
-        .take(MAX_COLUMNS + 1)
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The files have more than {MAX_COLUMNS} distinct headers, too many for one table")
-    return [OtherColumn(*column, field=f"other_{number}") for number, column in enumerate(sorted(found))]
+    return sorted(OtherColumn(*column) for column in found.collect())
 
 
-def merge_records(files: FileSet, columns: Sequence[OtherColumn]) -> DataFrame:
-    """Every record of the usable files, with its filled date and a field for each column, null where absent."""
-    wanted = (_numbered(F.lit(column.header), F.lit(column.occurrence)) for column in columns)
-    indexes = F.array(*(F.array_position("numbered", column) - 1 for column in wanted)).cast("array<int>")
-    records = _keyed_records(files, numbered=_numbered_headers(), indexes=indexes)
-    records = records.withColumn("values", F.transform("cells", cell_value))
-    others = (F.get("values", F.get("indexes", place)).alias(column.field) for place, column in enumerate(columns))
-    return fill_dates(records.select("path", "row_no", "seance", "valeur", *others)).drop("origin")
+def merge_records(parsed: DataFrame, pivot: int) -> DataFrame:
+    """Every record of the usable files, with its date read and filled."""
+    return fill_dates(parsed.where(F.col("row_no") > 0).drop("headers"), pivot).drop("origin")
 
 
 def as_wide_table(merged: DataFrame, columns: Sequence[OtherColumn]) -> DataFrame:
@@ -73,22 +84,23 @@ def as_wide_table(merged: DataFrame, columns: Sequence[OtherColumn]) -> DataFram
 
     A header that a file repeats, or whose name the merge needs for itself, gets a number: ``VALEUR_2``.
     """
-    taken, named = {"SEANCE", "VALEUR", "SEANCE_ORIG", "ANNEE"}, []
+    taken, named, filled = {"SEANCE", "VALEUR", "SEANCE_ORIG", "ANNEE"}, [], F.col("filled")
     for column in columns:
         stem = column.header or "UNNAMED"
         candidates = (stem if number == 1 else f"{stem}_{number}" for number in count(1))
         name = next(candidate for candidate in candidates if candidate not in taken)
         taken.add(name)
-        named.append(F.col(column.field).alias(name))
-    ordered = merged.orderBy(F.asc_nulls_last("seance"), "path", "row_no")
+        named.append(filled[f"{column.occurrence} {column.header}"].alias(name))
+    by_text = F.transform_keys(filled, lambda key, _: F.concat_ws(" ", key["occurrence"], key["header"]))
+    ordered = merged.withColumn("filled", by_text).orderBy(F.asc_nulls_last("seance"), "path", "row_no")
     return ordered.select("seance", "valeur", *named, "seance_orig", "annee")
 
 
-def as_narrow_table(merged: DataFrame, columns: Sequence[OtherColumn]) -> DataFrame:
+def as_narrow_table(merged: DataFrame) -> DataFrame:
     """The merged records with a fixed schema: ``others`` lists the further filled cells as ``HEADER=cell``."""
-    entries = F.array(*(F.concat(F.lit(f"{column.header}="), column.field) for column in columns))
-    others = F.sort_array(F.array_compact(entries.cast("array<string>")))
-    return merged.select("path", "row_no", "seance", "seance_orig", "valeur", "annee", others.alias("others"))
+    entries = F.transform(F.map_entries("filled"), lambda entry: F.concat_ws("=", entry["key"]["header"], entry["value"]))
+    others = F.sort_array(entries).alias("others")
+    return merged.select("path", "row_no", "seance", "seance_orig", "valeur", "annee", others)
 
 
 def column_coverage(files: FileSet) -> DataFrame:
@@ -97,12 +109,13 @@ def column_coverage(files: FileSet) -> DataFrame:
     Records are first counted by their pattern of filled cells, so only patterns are expanded into headers.
     """
     header = F.explode(F.array_distinct("headers")).alias("header")
-    usable = _keyed_files(files).where(_is_usable())
-    presence = usable.select(header).groupBy("header").agg(F.count("*").alias("n_files"))
     pattern = F.transform("cells", lambda cell: cell_value(cell).isNotNull()).alias("pattern")
+    records = _keyed_records(files).where(_is_usable()).select("path", "row_no", "seance", "headers", pattern)
+    records = stage(records, "patterns")
+    presence = records.where(F.col("row_no") == 0).select(header).groupBy("header").agg(F.count("*").alias("n_files"))
     filled = F.get("pattern", F.array_position("headers", F.col("header")).cast("int") - 1)
     coverage = (
-        fill_dates(_keyed_records(files).select("path", "row_no", "seance", "headers", pattern))
+        fill_dates(records.where(F.col("row_no") > 0), files.conventions.pivot)
         .groupBy("headers", "pattern", "annee")
         .count()
         .select("*", header)
@@ -117,15 +130,12 @@ def column_coverage(files: FileSet) -> DataFrame:
     return presence.join(coverage, "header", "left").fillna(0, ["n_records", "n_filled"])
 
 
-def _keyed_files(files: FileSet) -> DataFrame:
-    return file_headers(files, ENDINGS).withColumn("headers", _upper_headers()).withColumn("keys", _key_indexes())
-
-
 def _keyed_records(files: FileSet, **per_file: Column) -> DataFrame:
-    """The records of the usable files, with the text of their ``seance`` and ``valeur``."""
-    records = split_records(files, ENDINGS, headers=_upper_headers(), keys=_key_indexes(), **per_file)
+    """The header rows of all files and the records of the usable ones, with their ``seance`` and ``valeur``."""
+    keyed = {"headers": _upper_headers(), "keys": _key_indexes(), **per_file}
+    records = split_records(files, ENDINGS, with_header=True, **keyed)
     date, name = map(cell_value, _at_keys("cells"))
-    return records.where(_is_usable()).withColumns({"seance": date, "valeur": name})
+    return records.where((F.col("row_no") == 0) | _is_usable()).withColumns({"seance": date, "valeur": name})
 
 
 def _upper_headers() -> Column:

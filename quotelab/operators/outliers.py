@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelab.functions.numbers import TOLERANCE
 from quotelab.operators.frequencies import QUARTILES, Frequencies, count_values
-from quotelab.scaling.joins import attach, join_lookup
+from quotelab.scaling.joins import join_lookup
 
 # The distance of a fence from its quartile, in interquartile ranges.
 FENCE_DISTANCE = 1.5
@@ -35,7 +35,7 @@ def box_stats(values: Frequencies) -> DataFrame:
     """Per group the quartiles, the whisker ends and the number of outliers. No whisker ends inside the box."""
     value, within = F.col("value"), outlier_side(F.col("value")).isNull()
     return (
-        attach(values.table, fences(values), values.by)
+        values.with_figures(fences(values))
         .groupBy(*values.by, "n_rows", *QUARTILES)
         .agg(
             F.least(F.min(F.when(within, value)), "q1").alias("whisker_low"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.functions.dates import parse_strict_date
-from quotelab.functions.numbers import finite
+from quotelab.functions.numbers import finite, total
 from quotelab.operators.cleaning import has_key, null_non_finite, trim_identifiers
 from quotelab.operators.closes import with_year
 from quotelab.operators.rankings import first_places
@@ -21,7 +21,7 @@ def dataset_overview(quotes: DataFrame) -> DataFrame:
 
 def overview_figures() -> list[Column]:
     """The aggregates of :func:`dataset_overview`. A total that junk counts push beyond 64 bits is null."""
-    volume, trades = (F.when(F.count(name) > 0, F.try_sum(name)).otherwise(0) for name in COUNTS)
+    volume, trades = map(total, COUNTS)
     return [
         F.count("*").alias("n_rows"),
         F.min("seance").alias("first_seance"),
@@ -74,7 +74,7 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 
 def fill_report(unfilled: DataFrame, filled: DataFrame) -> DataFrame:
-    """The :func:`null_profile` of the closes at each ``step``: ``before`` and ``after`` they are prepared."""
+    """The :func:`null_profile` of the same rows and columns at each ``step``: ``before`` and ``after`` filling."""
     before = null_profile(unfilled).select(F.lit("before").alias("step"), "*")
     return before.union(null_profile(filled).select(F.lit("after"), "*"))
 

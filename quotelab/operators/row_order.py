@@ -11,24 +11,25 @@ def run_of(position: str) -> Column:
     return F.expr(f"{position} div {RUN_ROWS}")
 
 
-def unpack_pieces(pieces: DataFrame, items: str, position: str, item: str, first_no: int, spread: bool) -> DataFrame:
+def unpack_pieces(pieces: DataFrame, items: str, position: str, item: str, first_no: int) -> DataFrame:
     """One row per ``item`` of the pieces' ``items``, with its ``position`` in the file from ``first_no``.
 
-    With ``spread`` the rows are dealt out to all cores run by run, so that a large file is parsed by many.
+    The rows of a long piece are dealt out to all cores run by run, so that many tasks parse it. All others stay
+    where they were read.
     """
     # A plain explode would make Spark infer a filter on the array, and so compute the array a second time.
     exploded = pieces.select("*", F.posexplode_outer(items).alias("index", item)).where(F.isnotnull("index"))
-    carried = [name for name in pieces.columns if name not in (items, "n_before")]
-    rows = exploded.select(*carried, (F.col("n_before") + F.col("index") + first_no).alias(position), item)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, "path", run_of(position)) if spread else rows
+    carried = [name for name in pieces.columns if name not in (items, "n_before", "is_long")]
+    columns = (*carried, (F.col("n_before") + F.col("index") + first_no).alias(position), item)
+    short, long = (exploded.where(kind).select(*columns) for kind in (~F.col("is_long"), F.col("is_long")))
+    return short.union(long.repartition(pieces.sparkSession.sparkContext.defaultParallelism, "path", run_of(position)))
 
 
 def nearest_values(rows: DataFrame, column: str) -> DataFrame:
     """Add the ``latest`` non-null value of a column up to each row, and the ``first`` one of the file.
 
     ``path`` and ``row_no`` identify a row. Each run is filled alone; what a run inherits from earlier ones
-    comes from a summary with one row per run.
+    comes from a summary with one row per run. The rows are read twice, so stage them first if they are costly.
     """
     runs = rows.withColumn("run", run_of("row_no"))
     known_at = F.when(F.col(column).isNotNull(), F.col("row_no"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelab.functions.numbers import total
 from quotelab.functions.text import non_empty, trim
 from quotelab.operators.cleaning import drop_undated
 from quotelab.operators.closes import identified_quotes, priced_quotes, with_year
@@ -22,7 +23,7 @@ def security_profiles(quotes: DataFrame) -> DataFrame:
         F.count_distinct("seance").alias("trading_days"),
         F.min("seance").alias("first_seance"),
         F.max("seance").alias("last_seance"),
-        F.sum("quantite_negociee").alias("total_volume"),
+        total("quantite_negociee").alias("total_volume"),
     )
     names = (
         rows.where(F.col("valeur") != "")

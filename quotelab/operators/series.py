@@ -6,6 +6,7 @@ Windows here run over one row per security and session, so the calendar bounds t
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotelab.functions.numbers import subtotal, total
 from quotelab.operators.cleaning import clean_quotes, drop_undated
 from quotelab.operators.closes import daily_closes, identified_quotes
 
@@ -75,14 +76,14 @@ def monthly_security_bars(quotes: DataFrame) -> DataFrame:
             F.min("cloture").alias("min_close"),
             F.max("cloture").alias("max_close"),
             F.avg("cloture").alias("mean_close"),
-            F.sum("volume").alias("total_volume"),
+            total("volume").alias("total_volume"),
         )
     )
 
 
 def daily_market_summary(quotes: DataFrame) -> DataFrame:
     """Clean the quotes and total each session's activity per quotation group."""
-    totals = {"total_volume": "quantite_negociee", "total_trades": "nb_transaction", "total_turnover": "capitaux"}
+    counts = {"total_volume": "quantite_negociee", "total_trades": "nb_transaction"}
     per_code = (
         clean_quotes(drop_undated(quotes))
         .fillna("", ["groupe"])
@@ -90,14 +91,16 @@ def daily_market_summary(quotes: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_rows"),
             F.bool_or(F.col("quantite_negociee") > 0).alias("traded"),
-            *(F.sum(measure).alias(total) for total, measure in totals.items()),
+            *(subtotal(count).alias(name) for name, count in counts.items()),
+            F.sum("capitaux").alias("turnover"),
         )
     )
     return per_code.groupBy("seance", "groupe").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_codes"),
         F.count_if("traded").alias("n_traded"),
-        *(F.zeroifnull(F.sum(total)).alias(total) for total in totals),
+        *(total(name).alias(name) for name in counts),
+        F.zeroifnull(F.sum("turnover")).alias("total_turnover"),
     )
 
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.functions.dates import CENTURY_PIVOT, parse_date, parse_date_time
-from quotelab.functions.free_dates import date_words, guess_date
+from quotelab.functions.free_dates import date_words, guess_date, without_tuesday
 from quotelab.operators.row_order import nearest_values
+from quotelab.scaling.joins import join_lookup
+from quotelab.scaling.workspace import compute_once
 
 
 def normalize_dates(rows: DataFrame, pivot: int = CENTURY_PIVOT) -> DataFrame:
@@ -25,6 +27,7 @@ def guess_dates(rows: DataFrame) -> DataFrame:
     return (
         normalize_dates(rows)
         .withColumn("words", F.when(~listed, date_words(text)))
+        .withColumn("words", without_tuesday(F.col("words")))
         .withColumn("guess", guess_date(F.col("words")))
         .withColumn("reading", F.when(listed, "listed").when(text.isNull(), "absent").otherwise(guessed))
         .withColumn("seance", F.coalesce("seance", "guess.date"))
@@ -32,13 +35,33 @@ def guess_dates(rows: DataFrame) -> DataFrame:
     )
 
 
-def fill_dates(rows: DataFrame) -> DataFrame:
+def repair_month_first_dates(rows: DataFrame, pivot: int = CENTURY_PIVOT) -> DataFrame:
+    """The rows that are read into the wrong month because their file writes the month first.
+
+    A file does so if more of its dates with slashes exist only month first than only day first. Its rows with two
+    different readings are returned, with the right one as ``seance`` and the usual one as ``day_first_seance``.
+    """
+    text, month_first, day_first = F.col("seance"), F.col("seance"), F.col("day_first_seance")
+    readings = rows.select(
+        "path",
+        "row_no",
+        text.alias("seance_orig"),
+        parse_date(text, ["M/D/YYYY", "M/D/YY"], pivot).alias("seance"),
+        parse_date(text, ["D/M/YYYY", "D/M/YY"], pivot).alias("day_first_seance"),
+    )
+    # Dates that exist both ways count on both sides, so the difference is that of the telling ones.
+    files = readings.groupBy("path").agg(F.count(month_first).alias("n_rows"), F.count(day_first).alias("n_day_first"))
+    ambiguous = compute_once(readings, "seance", "day_first_seance").where(month_first != day_first)
+    return join_lookup(ambiguous, files.where(F.col("n_rows") > F.col("n_day_first")), ["path"]).select(*readings.columns)
+
+
+def fill_dates(rows: DataFrame, pivot: int = CENTURY_PIVOT) -> DataFrame:
     """Read dates with their time of day, and fill unreadable ones forward, then backward, within each file.
 
     Adds the year ``annee`` and the ``origin`` of the date: ``own``, ``forward``, ``backward`` or ``none``.
     """
     text = F.col("seance")
-    parsed = rows.withColumns({"seance_orig": text, "seance": parse_date_time(text)})
+    parsed = rows.withColumns({"seance_orig": text, "seance": parse_date_time(text, pivot)})
     origin = (
         F.when(F.col("seance").isNotNull(), "own")
         .when(F.col("latest").isNotNull(), "forward")

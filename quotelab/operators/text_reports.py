@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.functions.cases import first_case
-from quotelab.functions.dates import parse_date
+from quotelab.functions.dates import CENTURY_PIVOT, parse_date
 from quotelab.functions.layouts import FIELDS, LAYOUTS, REPORT_DATE_FORMS, Layout
 from quotelab.functions.numbers import finite, to_double
 from quotelab.functions.paths import LEGACY, REVISED, file_format
@@ -21,12 +21,12 @@ from quotelab.sources.file_sets import FileSet
 
 def scan_lines(files: FileSet) -> DataFrame:
     """The trimmed, non-empty lines of all text reports, numbered from 1 in each file."""
-    return _unpack_lines(files, files.report_pieces(numbered=True))
+    return _unpack_lines(files.report_pieces())
 
 
 def report_quotes(files: FileSet) -> DataFrame:
     """The quotes of all text reports with their ``path``, which alone chooses the layout."""
-    return ingest_lines(_lines_with_layout(files, numbered=False)).drop("line_no")
+    return ingest_lines(_lines_with_layout(files), files.conventions.pivot).drop("line_no")
 
 
 def with_layout(lines: DataFrame, layout: str) -> DataFrame:
@@ -36,25 +36,25 @@ def with_layout(lines: DataFrame, layout: str) -> DataFrame:
     return lines.withColumn("layout", F.lit(layout))
 
 
-def ingest_lines(lines: DataFrame) -> DataFrame:
+def ingest_lines(lines: DataFrame, pivot: int = CENTURY_PIVOT) -> DataFrame:
     """One typed quote for every line that its ``layout`` accepts."""
-    accepted = _read_lines(lines).where(_rejection().isNull())
+    accepted = _read_lines(lines, pivot).where(_rejection().isNull())
     return _unpack_fields(accepted).select("path", "line_no", *QUOTE_COLUMNS)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, pivot: int = CENTURY_PIVOT) -> DataFrame:
     """The lines that are not blank and give no quote, each with the first ``reason`` that applies."""
-    read = _read_lines(lines.where(F.col("line").rlike(NON_SPACE)))
+    read = _read_lines(lines.where(F.col("line").rlike(NON_SPACE)), pivot)
     rejected = read.select("layout", "path", "line_no", "line", _rejection().alias("reason"))
     return rejected.where(F.col("reason").isNotNull())
 
 
 def rejected_report_lines(files: FileSet) -> DataFrame:
     """The :func:`rejected_lines` of all text reports."""
-    return rejected_lines(_lines_with_layout(files, numbered=True))
+    return rejected_lines(_lines_with_layout(files), files.conventions.pivot)
 
 
-def repair_shifted_measures(lines: DataFrame) -> DataFrame:
+def repair_shifted_measures(lines: DataFrame, pivot: int = CENTURY_PIVOT) -> DataFrame:
     """Read again the legacy lines whose name ends in a number, such as ``FONDS 21``.
 
     The usual reading takes that number for the open and shifts every measure by one place. The close it
@@ -64,24 +64,25 @@ def repair_shifted_measures(lines: DataFrame) -> DataFrame:
     # Few lines can be repaired, so they are picked out first and only they are read the usual way too.
     repairable = compute_once(reread, "repaired").where(_field("code", "repaired") != "")
     shifted = (
-        _read_lines(with_layout(repairable, LEGACY))
+        _read_lines(with_layout(repairable, LEGACY), pivot)
         .where(_rejection().isNull())
         .withColumns({"shifted_cloture": finite(to_double(_field("cloture"))), "fields": F.col("repaired")})
     )
     return _unpack_fields(shifted).select("path", "line_no", *QUOTE_COLUMNS, "shifted_cloture")
 
 
-def _lines_with_layout(files: FileSet, numbered: bool) -> DataFrame:
-    return _unpack_lines(files, files.report_pieces(numbered).withColumn("layout", file_format(F.col("path"))))
+def _lines_with_layout(files: FileSet) -> DataFrame:
+    layout = file_format(F.col("path"), files.conventions.pivot)
+    return _unpack_lines(files.report_pieces().withColumn("layout", layout))
 
 
-def _unpack_lines(files: FileSet, pieces: DataFrame) -> DataFrame:
-    return unpack_pieces(pieces, "lines", "line_no", "line", first_no=1, spread=files.uneven)
+def _unpack_lines(pieces: DataFrame) -> DataFrame:
+    return unpack_pieces(pieces, "lines", "line_no", "line", first_no=1)
 
 
-def _read_lines(lines: DataFrame) -> DataFrame:
+def _read_lines(lines: DataFrame, pivot: int) -> DataFrame:
     split = lines.withColumn("fields", _by_layout(lambda layout: layout.split(F.col("line"))))
-    dated = split.withColumn("seance", parse_date(_field("seance"), REPORT_DATE_FORMS))
+    dated = split.withColumn("seance", parse_date(_field("seance"), REPORT_DATE_FORMS, pivot))
     return compute_once(dated, "fields", "seance")
 
 

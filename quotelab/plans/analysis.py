@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.operators import distributions, outliers, rankings, statistics
-from quotelab.operators.closes import overall_closes, select_closes, with_year, yearly_closes
+from quotelab.operators.closes import (
+    fill_all,
+    fill_close,
+    overall_closes,
+    select_closes,
+    with_session_dates,
+    with_year,
+    yearly_closes,
+)
 from quotelab.operators.frequencies import Frequencies, count_values
 from quotelab.operators.quality import fill_report, years_present
 from quotelab.plans.reports import JobResult, ReportBuilders, write_reports
-from quotelab.scaling.workspace import cached, stage
+from quotelab.scaling.workspace import scratch_table
 from quotelab.sources.csv_exports import read_csv, write_csv
 from quotelab.sources.editions import Editions
 
@@ -23,33 +31,39 @@ FREQUENT_CODES = 20
 
 def analyse_years(rows: DataFrame, output: str) -> JobResult:
     """Export the dated, zero-filled closes and write the reports that compare the years."""
-    return _analyse(rows, output, yearly_closes, _yearly_reports)
+    return _analyse(rows, output, fill_all, yearly_closes, _yearly_reports)
 
 
 def analyse_overall(rows: DataFrame, output: str) -> JobResult:
     """Export the zero-filled closes, undated ones included, and write the reports on all of them."""
-    return _analyse(rows, output, overall_closes, _overall_reports)
+    return _analyse(rows, output, fill_close, overall_closes, _overall_reports)
 
 
 def _analyse(
     rows: DataFrame,
     output: str,
+    fill: Callable[[DataFrame], DataFrame],
     prepare: Callable[[DataFrame], DataFrame],
     reports_on: Callable[[DataFrame], ReportBuilders],
 ) -> JobResult:
+    """Missing values are counted just before and after ``fill``. Sessions that are no dates are counted apart."""
     spark = rows.sparkSession
-    unfilled = stage(select_closes(rows), "closes")
-    shape = unfilled.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns"))
-    with Editions(spark, output).draft() as folder, cached(prepare(unfilled)) as closes:
+    parsed = with_session_dates(select_closes(rows).withColumn("written", F.col("seance")))
+    with scratch_table(spark, "closes", parsed.schema) as scratch, Editions(spark, output).draft() as folder:
+        stored = scratch.append(parsed).read()
+        closes, unfilled = prepare(stored), select_closes(stored.withColumn("seance", F.col("written")))
         csv_path = f"{folder}/closes_csv"
-        builders = reports_on(closes)
-        builders |= {"shape": lambda: shape, "missing_values": lambda: fill_report(unfilled, closes)}
+        builders = reports_on(closes) | {
+            "shape": lambda: stored.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns")),
+            "missing_values": lambda: fill_report(unfilled, fill(unfilled)),
+            "unreadable_dates": lambda: stored.agg((F.count("written") - F.count("seance")).alias("n_rows")),
+        }
         reports = write_reports(spark, folder, builders, export=lambda: write_csv(closes, csv_path))
     return JobResult(folder, read_csv(spark, csv_path, closes.schema), reports)
 
 
 def _yearly_reports(closes: DataFrame) -> ReportBuilders:
-    prices = count_values(closes, "cloture", ["annee"])
+    prices = count_values(closes, "cloture", ["annee"]).summarised()
     return _distribution_reports(closes, prices) | {
         "description": lambda: statistics.describe_columns(closes, "cloture", "annee", "seance"),
         "yearly_stats": lambda: statistics.yearly_close_stats(closes, prices),
@@ -62,7 +76,7 @@ def _yearly_reports(closes: DataFrame) -> ReportBuilders:
 
 
 def _overall_reports(closes: DataFrame) -> ReportBuilders:
-    prices = count_values(closes, "cloture")
+    prices = count_values(closes, "cloture").summarised()
     return _distribution_reports(closes, prices) | {
         "description": lambda: statistics.describe(prices),
         "top_codes": lambda: rankings.top_by_close(closes, "code"),

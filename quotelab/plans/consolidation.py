@@ -1,15 +1,16 @@
 """From an archive of raw files to one clean table of quotes."""
 
-from dataclasses import dataclass
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
 from quotelab.operators import archive, cleaning, quality
 from quotelab.operators.delimited_files import date_losses, type_records
+from quotelab.operators.failures import explain_failures
 from quotelab.operators.rankings import top_by_rows
 from quotelab.plans.reports import JobResult, ReportBuilders, write_reports
 from quotelab.scaling.joins import attach
-from quotelab.scaling.workspace import stage
+from quotelab.scaling.workspace import scratch_table, stage
 from quotelab.schema import CLOSE_COLUMNS
 from quotelab.sources.csv_exports import write_consolidated_csv
 from quotelab.sources.editions import Editions
@@ -17,48 +18,48 @@ from quotelab.sources.file_sets import FileSet
 from quotelab.sources.tables import write_parquet
 
 
-@dataclass(frozen=True)
-class Consolidation(JobResult):
-    """The final quotes as ``rows``, and also the quotes as they were ``extracted``, with their path."""
-
-    extracted: DataFrame
-
-
-def consolidate(
-    files: FileSet, output: str, validate: bool = True, decimal_comma: bool = False, profile: bool = False
-) -> Consolidation:
+def consolidate(files: FileSet, output: str, validate: bool = True, profile: bool = False) -> JobResult:
     """Extract the quotes of all files, clean them unless ``validate`` is off, and replace earlier output.
 
-    Writes ``quotes`` as Parquet, ``quotes_csv`` sorted by session and name, and the reports ``manifest``,
-    ``date_losses`` and ``cleaning_audit``; with ``profile`` also a summary and the data quality reports.
-    Files are parsed once. One that gives nothing is reported and passed over; if all do, the job fails.
+    Writes ``quotes_csv`` sorted by session and name, cleaned ``quotes`` also as Parquet, and the reports ``manifest``,
+    ``date_losses`` and ``cleaning_audit``; with ``profile`` also ``failed_files``, a summary and the data quality
+    reports. Uncleaned quotes are returned with the ``path`` they came from. Files are parsed once. One that gives
+    nothing is reported and passed over; if all do, the job fails.
     """
-    records = stage(archive.extract_records(files, decimal_comma), "records")
-    spark, extracted = records.sparkSession, cleaning.drop_undated(records)
-    if extracted.isEmpty():
-        files.require_files()
-        raise ValueError("No quote could be extracted from any file")
+    parsed = archive.extract_records(files)
+    spark = parsed.sparkSession
+    with ExitStack() as until_done:
+        # Cleaning makes a new table, after which the extracted one can go. Without it, that one is the result.
+        if validate:
+            records = until_done.enter_context(scratch_table(spark, "records", parsed.schema)).append(parsed).read()
+        else:
+            records = stage(parsed, "records")
+        extracted = cleaning.drop_undated(records)
+        if extracted.isEmpty():
+            files.require_files()
+            raise ValueError("No quote could be extracted from any file")
 
-    with Editions(spark, output).draft() as folder:
-        final = cleaning.clean_quotes(extracted) if validate else extracted.drop("path")
-        quotes = write_parquet(final, f"{folder}/quotes")
+        folder = until_done.enter_context(Editions(spark, output).draft())
+        quotes = write_parquet(cleaning.clean_quotes(extracted), f"{folder}/quotes") if validate else extracted
         builders = {
-            "manifest": lambda: archive.ingest_manifest(files.listing(), extracted),
+            "manifest": lambda: archive.ingest_manifest(files, extracted),
             "date_losses": lambda: date_losses(records),
             "cleaning_audit": lambda: cleaning.audit_of_cleaned(extracted, quotes, validate),
         }
+        if profile:
+            builders["failed_files"] = lambda: explain_failures(files, extracted)
         reports = write_reports(spark, folder, builders, export=lambda: write_consolidated_csv(quotes, folder))
         if profile:
             reports |= write_reports(spark, folder, _quality_reports(quotes, reports["manifest"]))
-    return Consolidation(folder, quotes, reports, extracted)
+    return JobResult(folder, quotes, reports)
 
 
-def ingest_delimited(files: FileSet, output: str, decimal_comma: bool = False) -> JobResult:
+def ingest_delimited(files: FileSet, output: str) -> JobResult:
     """Store the typed ``records`` of the CSV files alone, and return the dated ones with their position.
 
     The report ``date_losses`` counts the others.
     """
-    typed = type_records(files, decimal_comma)
+    typed = type_records(files)
     with Editions(typed.sparkSession, output).draft() as folder:
         records = write_parquet(typed, f"{folder}/records")
         reports = write_reports(typed.sparkSession, folder, {"date_losses": lambda: date_losses(records)})
@@ -68,7 +69,7 @@ def ingest_delimited(files: FileSet, output: str, decimal_comma: bool = False) -
 def _quality_reports(quotes: DataFrame, manifest: DataFrame) -> ReportBuilders:
     figures = quotes.agg(*quality.overview_figures(), *quality.close_counts()).withColumnRenamed("n_rows", "final_rows")
     return {
-        "summary": lambda: attach(archive.ingest_totals(manifest), figures, by=[]),
+        "summary": lambda: attach(archive.ingest_totals(manifest), figures),
         "year_distribution": lambda: quality.year_distribution(quotes),
         "missing_values": lambda: quality.null_profile(quotes.select(*CLOSE_COLUMNS)),
         "top_names": lambda: top_by_rows(quotes, "valeur"),

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StringType
 
 from quotelab.operators.archive import OUTCOME_TYPES, extract_quotes, file_outcomes
 from quotelab.operators.cleaning import distinct_complete_quotes, trim_identifiers
-from quotelab.scaling.workspace import materialize
+from quotelab.scaling.workspace import scratch_table
 from quotelab.schema import QUOTE_COLUMNS, QUOTE_TYPES, schema_of
 from quotelab.sources.file_sets import FileSet
 from quotelab.sources.revisable import RevisableTable, by_number
@@ -21,6 +21,7 @@ class IncrementalConsolidation:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
         quote_schema = schema_of(**QUOTE_TYPES, first_run=IntegerType())
         ledger_schema = schema_of(**OUTCOME_TYPES, run=IntegerType())
         self._quotes = RevisableTable(spark, f"{folder}/quotes", quote_schema, by_number("first_run"))
@@ -34,26 +35,37 @@ class IncrementalConsolidation:
         """The clean quotes, each with the ``first_run`` that gave it."""
         return trim_identifiers(self._quotes.read(self._ledger.parts()))
 
-    def take_in(self, files: FileSet) -> int:
-        """Add the quotes of the files that are not in the ledger, and return the number of those files."""
-        runs = self._ledger.parts()
-        new_files = files.without(self.ledger()) if runs else files
-        listing = materialize(new_files.listing())
-        if not listing.n_rows:
-            return 0
-
-        day = F.unix_date("seance")
-        extracted = materialize(extract_quotes(new_files), first_day=F.min(day), last_day=F.max(day))
-        fresh = distinct_complete_quotes(extracted.table)
-        if runs and extracted.n_rows:
-            # Only stored quotes of the same sessions can be repeats. The range lets Parquet skip files, and
-            # the sessions, which the calendar bounds, keep the rest of the history out of the shuffle.
-            first, last = (F.date_from_unix_date(F.lit(day)) for day in extracted.figures.values())
-            sessions = F.broadcast(extracted.table.select("seance").distinct())
-            stored = self._quotes.read(runs).where(F.col("seance").between(first, last))
-            fresh = fresh.subtract(stored.join(sessions, "seance", "left_semi").select(*QUOTE_COLUMNS))
-
-        run = max(runs, default=0) + 1
-        self._quotes.replace_part(run, fresh.withColumn("first_run", F.lit(run)))
-        self._ledger.replace_part(run, file_outcomes(listing.table, extracted.table).withColumn("run", F.lit(run)))
-        return listing.n_rows
+    def take_in(self, files: FileSet, retry_failed: bool = False) -> int:
+        """Add the quotes of the files that are not in the ledger, and return the number of those files.
+
+        With ``retry_failed`` the files that have never given a quote are read again too, in case they were only
+        out of reach. They then get a further row in the ledger.
+        """
+        runs, ledger = self._ledger.parts(), self.ledger()
+        known = ledger.where(F.col("failure").isNull()) if retry_failed else ledger
+        with (
+            scratch_table(self._spark, "new-files", schema_of(path=StringType())) as listing,
+            scratch_table(self._spark, "new-quotes", schema_of(path=StringType(), **QUOTE_TYPES)) as extracted,
+        ):
+            for portion in files.without(known) if runs else [files]:
+                listing.append(portion.listing())
+                extracted.append(extract_quotes(portion))
+            n_files, run = listing.read().count(), max(runs, default=0) + 1
+            if n_files:
+                fresh = self._not_yet_stored(extracted.read(), runs)
+                self._quotes.replace_part(run, fresh.withColumn("first_run", F.lit(run)))
+                outcomes = file_outcomes(listing.read(), extracted.read(), files.conventions)
+                self._ledger.replace_part(run, outcomes.withColumn("run", F.lit(run)))
+        return n_files
+
+    def _not_yet_stored(self, extracted: DataFrame, runs: list[int]) -> DataFrame:
+        quotes = distinct_complete_quotes(extracted)
+        if not runs:
+            return quotes
+        # Only stored quotes of the same sessions can be repeats. The range lets Parquet skip files, and
+        # the sessions, which the calendar bounds, keep the rest of the history out of the shuffle.
+        days = extracted.agg(F.min(F.unix_date("seance")), F.max(F.unix_date("seance"))).first()
+        first, last = (F.date_from_unix_date(F.lit(day)) for day in days)
+        sessions = F.broadcast(extracted.select("seance").distinct())
+        stored = self._quotes.read(runs).where(F.col("seance").between(first, last))
+        return quotes.subtract(stored.join(sessions, "seance", "left_semi").select(*QUOTE_COLUMNS))

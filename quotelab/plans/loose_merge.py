@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from quotelab.operators import loose_files
 from quotelab.plans.reports import JobResult, write_reports
-from quotelab.scaling.workspace import stage
+from quotelab.scaling.workspace import scratch_table, stage
 from quotelab.sources.csv_exports import write_csv
 from quotelab.sources.editions import Editions
 from quotelab.sources.file_sets import FileSet
@@ -14,16 +14,20 @@ def merge_loose(files: FileSet, output: str) -> JobResult:
     """Write ``merged_csv`` in date order, with dates filled within each file and a column for every header.
 
     The report ``files`` tells which files were skipped and why, and ``summary`` gives the rows and years.
+    The files are read and parsed once.
     """
-    detected = stage(loose_files.detect_key_columns(files), "headers")
-    if detected.where(F.col("status") == loose_files.USABLE).isEmpty():
-        raise ValueError("No file has both a date and a name column")
+    records = loose_files.parse_files(files)
+    spark = records.sparkSession
+    with scratch_table(spark, "parsed", records.schema) as scratch:
+        parsed = scratch.append(records).read()
+        detected = stage(loose_files.detect_key_columns(files, parsed), "headers")
+        if detected.where(F.col("status") == loose_files.USABLE).isEmpty():
+            raise ValueError("No file has both a date and a name column")
+        merged = stage(loose_files.merge_records(parsed, files.conventions.pivot), "records")
 
-    columns = loose_files.other_columns(detected)
-    merged = stage(loose_files.merge_records(files, columns), "records")
-    spark, wide = merged.sparkSession, loose_files.as_wide_table(merged, columns)
+    wide = loose_files.as_wide_table(merged, loose_files.other_columns(detected))
     summary = merged.agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_set("annee")).alias("years"))
     with Editions(spark, output).draft() as folder:
         builders = {"files": lambda: detected.drop("headers"), "summary": lambda: summary}
         reports = write_reports(spark, folder, builders, export=lambda: write_csv(wide, f"{folder}/merged_csv"))
-    return JobResult(folder, loose_files.as_narrow_table(merged, columns), reports)
+    return JobResult(folder, loose_files.as_narrow_table(merged), reports)

@@ -46,7 +46,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of the analysed columns before and after the yearly analysis fills them."""
     unfilled = closes.select_closes(read_table(spark, data_dir, "combined_rows"))
-    return quality.fill_report(unfilled, closes.yearly_closes(unfilled))
+    return quality.fill_report(unfilled, closes.fill_all(unfilled))
 
 
 def close_quality(spark: SparkSession, data_dir: str) -> DataFrame:

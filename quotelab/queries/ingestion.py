@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelab.functions.paths import LEGACY, REVISED
-from quotelab.operators import archive, delimited_files, loose_files, measures, session_dates, text_reports
+from quotelab.operators import archive, delimited_files, failures, loose_files, measures, session_dates, text_reports
 from quotelab.plans import consolidation
 from quotelab.queries import inputs
 from quotelab.scaling.workspace import work_folder
@@ -74,7 +74,13 @@ def delimited_date_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every file with its format label, extracted rows, failure and the running total of rows."""
     files = inputs.archive(spark, data_dir)
-    return archive.ingest_manifest(files.listing(), archive.extract_quotes(files))
+    return archive.ingest_manifest(files, archive.extract_quotes(files))
+
+
+def explain_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell why each failed file gave no quote: a read error, no bytes, or nothing usable in it."""
+    files = inputs.archive(spark, data_dir)
+    return failures.explain_failures(files, archive.extract_quotes(files))
 
 
 def file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +108,11 @@ def guess_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_dates.guess_dates(read_table(spark, data_dir, "export_rows")).select(*_DATE_COLUMNS, "reading")
 
 
+def repair_month_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that write the month first, and recover the sessions that were read into another month."""
+    return session_dates.repair_month_first_dates(read_table(spark, data_dir, "export_rows"))
+
+
 def fill_session_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each file's dates and fill unreadable ones forward, then backward, in row order."""
     filled = session_dates.fill_dates(read_table(spark, data_dir, "export_rows"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelab.functions.text import LATIN1
 from quotelab.operators import statistics
 from quotelab.operators.cleaning import null_non_finite
 from quotelab.operators.closes import yearly_closes
@@ -10,13 +11,16 @@ from quotelab.plans.consolidation import consolidate
 from quotelab.plans.history import QuoteHistory
 from quotelab.plans.incremental import IncrementalConsolidation
 from quotelab.plans.loose_merge import merge_loose
+from quotelab.plans.restatement import restate
 from quotelab.queries import inputs
 from quotelab.scaling.workspace import work_folder
+from quotelab.sources.conventions import Conventions
 from quotelab.sources.csv_exports import export_quotes, read_consolidated_csv
 from quotelab.sources.file_sets import PackedFiles
 from quotelab.sources.tables import read_by_year, read_table, write_by_year
 
 FIRST_RUN_UNTIL = "2020-01-01T00:00:00Z"
+RESTATED = Conventions(encoding=LATIN1, pivot=49, decimal_comma=True)
 
 
 def consolidate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +31,7 @@ def consolidate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def stack_archive_unvalidated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate without validation, keeping every extracted quote and the file it came from."""
     output = work_folder(spark, "consolidation")
-    return consolidate(inputs.archive(spark, data_dir), output, validate=False).extracted
+    return consolidate(inputs.archive(spark, data_dir), output, validate=False).rows
 
 
 def consolidation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +57,11 @@ def consolidate_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.quotes()
 
 
+def restate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate again with accents, years to 2049 and decimal commas, and count each quote before and after."""
+    return restate(inputs.archive(spark, data_dir).read_by(RESTATED), work_folder(spark, "restatement")).rows
+
+
 def yearly_close_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the year-by-year reports, and return the dated, zero-filled closes as exported."""
     return analyse_years(read_table(spark, data_dir, "combined_rows"), work_folder(spark, "analysis")).rows

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelab.operators import securities, series, sketches
+from quotelab.operators import returns, securities, series, sketches
 from quotelab.queries import inputs
 
 
@@ -46,6 +46,16 @@ def rolling_close_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.rolling_close_trend(inputs.quotes(spark, data_dir))
 
 
+def yearly_security_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each security's yearly volatility, deepest fall and sensitivity to the whole market."""
+    return returns.yearly_security_risk(inputs.quotes(spark, data_dir))
+
+
+def correlated_securities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every security the five others whose closes move most closely with its own."""
+    return returns.correlated_securities(inputs.quotes(spark, data_dir))
+
+
 def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the quotes and total each session's activity per quotation group."""
     return series.daily_market_summary(inputs.quotes(spark, data_dir))

@@ -1,15 +1,14 @@
-WITH counts AS (
-    SELECT count(*) AS n_rows, count(nullif(seance, '')) AS seance, count(nullif(code, '')) AS code,
-           count(nullif(valeur, '')) AS valeur, count(*) FILTER (isfinite(cloture)) AS cloture
+WITH unfilled AS (
+    SELECT nullif(seance, '') AS seance, nullif(code, '') AS code, nullif(valeur, '') AS valeur,
+           if(isfinite(cloture), cloture, NULL) AS cloture
     FROM combined_rows
-), dated AS (
-    SELECT count(try_strptime(seance, '%d/%m/%Y')) AS n_rows
-    FROM combined_rows
-    WHERE regexp_full_match(seance, '\d\d?/\d\d?/\d{4}') AND seance NOT LIKE '%0000'
+), filled AS (
+    SELECT coalesce(COLUMNS(*), '0.0') FROM unfilled
+), counts AS (
+    SELECT 'before' AS step, count(*) AS n_rows, count(COLUMNS(*)) FROM unfilled
+    UNION ALL
+    SELECT 'after', count(*), count(COLUMNS(*)) FROM filled
 )
-SELECT 'before' AS step, column_name, n_rows - n_filled AS n_missing,
+SELECT step, column_name, n_rows - n_filled AS n_missing,
        100e0 * (n_rows - n_filled) / nullif(n_rows, 0) AS missing_pct
 FROM (UNPIVOT counts ON seance, code, valeur, cloture INTO NAME column_name VALUE n_filled)
-UNION ALL
-SELECT 'after', unnest(['seance', 'code', 'valeur', 'cloture', 'annee']), 0, if(n_rows > 0, 0e0, NULL)
-FROM dated

@@ -16,10 +16,8 @@ def broadcast_if_small(rows: Materialized) -> DataFrame:
     return F.broadcast(rows.table) if rows.n_bytes <= BROADCAST_BYTES else rows.table
 
 
-def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add each group's figures to pre-aggregated rows. Without ``by``, the one row is a scalar subquery."""
-    if by:
-        return rows.join(figures, list(by))
+def attach(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add the one row of ``figures`` to all rows, as a scalar subquery."""
     packed = figures.select(F.struct(*figures.columns)).scalar()
     return rows.withColumn("figures", packed).select(*rows.columns, "figures.*")
 
@@ -35,7 +33,7 @@ def join_lookup(
     keys then holds less than one row in ``HOT_KEYS``.
     """
     if not on:
-        return attach(rows, lookup, on)
+        return attach(rows, lookup)
     keys, how = list(on), "left_anti" if anti else "inner"
     if max_bytes is None or max_bytes > BROADCAST_BYTES:
         measured = materialize(lookup)

@@ -10,6 +10,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quotelab.sources.filesystem import Folder, literal_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -59,11 +62,37 @@ def materialize(rows: DataFrame, **figures: Column) -> Materialized:
     return Materialized(table, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
 
 
+class GrowingTable:
+    """A new Parquet table that one job writes in any number of portions."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self._spark, self._path, self._schema = spark, path, schema
+        self.is_written = False
+
+    def append(self, rows: DataFrame) -> "GrowingTable":
+        """Add the table's columns of these rows."""
+        rows.select(*self._schema.names).write.parquet(self._path, mode="append")
+        self.is_written = True
+        return self
+
+    def read(self) -> DataFrame:
+        """The rows so far."""
+        folders = [literal_glob(self._path)] if self.is_written else []
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a wide table to the shared folder as Parquet, so that later steps read only their columns."""
     path = work_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
+
+
+@contextmanager
+def scratch_table(spark: SparkSession, purpose: str, schema: StructType) -> Iterator[GrowingTable]:
+    """A table in the shared folder that lasts for one block. Nothing that the block returns may still read it."""
+    with Folder(spark, shared_folder(spark)).temporary_child(purpose) as path:
+        yield GrowingTable(spark, path, schema)
 
 
 @contextmanager

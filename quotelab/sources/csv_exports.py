@@ -1,11 +1,11 @@
 """The CSV tables that jobs hand to each other and to other tools."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from quotelab.functions.numbers import as_measure, finite
-from quotelab.schema import AMOUNTS, COUNTS, MEASURES, QUOTE_COLUMNS, SORT_COLUMNS
+from quotelab.schema import AMOUNTS, COUNTS, QUOTE_COLUMNS, SORT_COLUMNS
 from quotelab.sources.editions import Editions
 from quotelab.sources.filesystem import literal_glob
 
@@ -61,21 +61,33 @@ def export_quotes(quotes: DataFrame, output: str) -> None:
         write_consolidated_csv(quotes, edition)
 
 
-def read_consolidated_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
+def read_consolidated_csv(spark: SparkSession, path: str, quoted_line_breaks: bool | None = None) -> DataFrame:
     """Read a consolidated CSV, with lower-case column names and ``seance`` left as text.
 
     ``path`` is a CSV file, a folder of files with one header, or the output of a consolidation or an export.
     Columns are found by header, so some may be absent or in another order. Cells with line breaks tie each file
-    to one task: switch them off to read a single very large file in splits.
+    to one task. A job's output has many files anyway; other files are first searched for such cells, in splits,
+    unless ``quoted_line_breaks`` says whether there are any.
     """
     if edition := Editions(spark, path).current():
         path = f"{edition}/{CONSOLIDATED_CSV}"
+    if quoted_line_breaks is None:
+        quoted_line_breaks = bool(edition) or _has_open_quotes(spark, path)
     options = {**_DIALECT, "multiLine": quoted_line_breaks}
     headers = spark.read.options(**options).csv(literal_glob(path)).columns
     if headers and headers[-1].endswith("\r"):
         del options["lineSep"]
     names = [header.strip().lower() for header in headers]
-    # Counts are read as doubles first, because other tools write them as 12.0.
-    fields = [StructField(name, DoubleType() if name in MEASURES else StringType()) for name in names]
+    fields = [StructField(name, DoubleType() if name in AMOUNTS else StringType()) for name in names]
     rows = spark.read.options(**options).schema(StructType(fields)).csv(literal_glob(path))
-    return rows.withColumns({name: as_measure(name, F.col(name)) for name in COUNTS if name in names})
+    return rows.withColumns({name: _exact_count(name) for name in COUNTS if name in names})
+
+
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(literal_glob(path)).where(n_quotes % 2 == 1).isEmpty()
+
+
+def _exact_count(name: str) -> Column:
+    """A whole number keeps all its 64 bits. Only forms that other tools write, such as 12.0, go through a double."""
+    return F.coalesce(F.col(name).try_cast("long"), as_measure(name, F.col(name).try_cast("double")))

@@ -3,17 +3,22 @@
 Every run writes a new numbered folder below the output path, and marks it complete as its last step. The
 complete folder with the highest number is the output. A run that fails halfway therefore leaves the earlier
 output in force, readers are never disturbed, and a mistyped path cannot destroy data.
+
+A pointer file names the newest edition, so that finding it costs the same however many there are. It is only a
+shortcut: where it is missing or names no complete edition, the folders are listed.
 """
 
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import SparkSession
 
 from quotelab.sources.filesystem import Folder
 
 MARKER = "_COMPLETE"
+POINTER = "_NEWEST"
 
 
 class Editions:
@@ -33,21 +38,29 @@ class Editions:
         return sorted((int(match[1]) for match in matches if match), reverse=True)
 
     def next_number(self) -> int:
-        """A number that no edition has yet."""
-        return max(self.numbers(), default=0) + 1
+        """A number above the current edition's that no edition has yet."""
+        after_current = count((self.current_number() or 0) + 1)
+        return next(number for number in after_current if not Folder(self._spark, self.folder(number)).exists())
+
+    def current_number(self) -> int | None:
+        """The number of the newest complete edition, if there is one."""
+        pointer = re.fullmatch(rb"(\d+)\n", Folder(self._spark, self._path).read_opening(POINTER, 32) or b"")
+        if pointer and self._is_complete(int(pointer[1])):
+            return int(pointer[1])
+        return next(filter(self._is_complete, self.numbers()), None)
 
     def current(self) -> str | None:
         """The folder of the newest complete edition, if there is one."""
-        folders = map(self.folder, self.numbers())
-        return next((folder for folder in folders if Folder(self._spark, folder).has(MARKER)), None)
+        number = self.current_number()
+        return None if number is None else self.folder(number)
 
-    def current_note(self) -> str | None:
-        """The note with which the current edition was published."""
-        folder = self.current()
-        return folder and Folder(self._spark, folder).read_text(MARKER)
+    def note(self, number: int) -> str:
+        """The note with which an edition was published."""
+        return Folder(self._spark, self.folder(number)).read_text(MARKER)
 
     def publish(self, number: int, note: str = "") -> None:
-        """Mark an edition complete."""
+        """Mark an edition complete. The pointer moves first, so that no complete edition is ever beyond it."""
+        Folder(self._spark, self._path).write_text(POINTER, f"{number}\n")
         Folder(self._spark, self.folder(number)).publish_text(MARKER, note)
 
     @contextmanager
@@ -56,3 +69,6 @@ class Editions:
         number = self.next_number()
         yield self.folder(number)
         self.publish(number)
+
+    def _is_complete(self, number: int) -> bool:
+        return Folder(self._spark, self.folder(number)).has(MARKER)

@@ -1,66 +1,77 @@
 """Collections of raw quotation files: a folder tree, or a table with one row per file.
 
-Both hand their files on in *pieces*: rows that hold a run of whole lines or records, and the number of those
-that come before it in the file. Most files are one piece. Operators never see the difference.
+Both hand their files on in *pieces*: rows that hold a run of whole lines or records, the number of those that come
+before it in the file, and whether it ``is_long`` enough to be worth spreading over tasks. Most files are one piece.
+Operators never see the difference.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from copy import copy
+from functools import cached_property, reduce
+from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelab.functions import delimited
 from quotelab.functions.paths import CSV, TXT, has_ending, is_quotation_file, path_below
-from quotelab.functions.text import decode_dropping_invalid, is_utf8, trimmed_lines
+from quotelab.functions.text import decode_report, is_utf8, trimmed_lines
 from quotelab.scaling.joins import broadcast_if_small
 from quotelab.scaling.workspace import materialize
-from quotelab.sources import large_files
-from quotelab.sources.filesystem import Folder, literal_glob
-from quotelab.sources.tables import arrival_options
+from quotelab.sources.conventions import Conventions
+from quotelab.sources.filesystem import WITHOUT_CHECKSUMS, Folder, indexed_files, raw_reader
+from quotelab.sources.large_files import LargeFiles
 
-# Files up to this size are read whole. Larger ones are read in splits by many tasks.
+# Files up to this size are read whole. Larger ones are read in splits by many tasks, with the same result.
 WHOLE_FILE_BYTES = 32 * 2**20
 
-# With at least this many scan tasks per core, one long task no longer holds up a stage.
-EVEN_TASKS_PER_CORE = 4
+# The lines of a whole file beyond this size are dealt out to many tasks before they are parsed.
+LONG_FILE_BYTES = 128 * 2**10
 
-_TREE_OPTIONS = {
-    "recursiveFileLookup": "true",
-    "pathGlobFilter": f"*.{{{TXT},{CSV}}}",
-    "ignoreCorruptFiles": "true",
-    "ignoreMissingFiles": "true",
-}
+# Spark's readers take the names of chosen files as arguments, so this many are collected at a time.
+FILES_PER_PORTION = 10_000
+
+TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{{{TXT},{CSV}}}"}
 
 
 class FileSet(ABC):
-    """The visible ``.txt`` and ``.csv`` files of an archive, named by their path below its root."""
+    """The visible ``.txt`` and ``.csv`` files of an archive, named by their path below its root.
 
-    @property
-    @abstractmethod
-    def uneven(self) -> bool:
-        """Whether lines and records should be spread over more tasks before they are parsed."""
+    A file that cannot be read to its end gives no piece at all.
+    """
+
+    conventions: Conventions
 
     @abstractmethod
     def listing(self) -> DataFrame:
         """The ``path`` of every file, empty and unreadable ones included."""
 
     @abstractmethod
-    def report_pieces(self, numbered: bool) -> DataFrame:
-        """The text reports as ``path``, ``n_before`` and an array of trimmed, non-empty ``lines``.
+    def readable(self) -> DataFrame:
+        """The ``path`` of every file that can be read, and whether it ``is_empty``."""
 
-        If the lines need not be ``numbered``, ``n_before`` is null wherever counting would cost a shuffle.
-        """
+    @abstractmethod
+    def report_pieces(self) -> DataFrame:
+        """The text reports as ``path``, ``n_before``, ``is_long`` and an array of trimmed, non-empty ``lines``."""
 
     @abstractmethod
     def delimited_pieces(self, endings: Sequence[str]) -> DataFrame:
-        """Files as ``path``, ``encoding``, ``header``, ``n_before`` and ``records``, header included."""
+        """Files as ``path``, ``encoding``, ``header``, ``n_before``, ``is_long`` and ``records``, header included."""
 
     @abstractmethod
-    def without(self, known: DataFrame) -> "FileSet":
-        """The files whose ``path`` is not in ``known``."""
+    def among(self, paths: DataFrame) -> Iterator["FileSet"]:
+        """The files with these distinct values of ``path``, in as many portions as it takes; none for no paths."""
+
+    def without(self, known: DataFrame) -> Iterator["FileSet"]:
+        """The portions of the files whose ``path`` is not in ``known``. They are found from their paths alone."""
+        return self.among(self.listing().join(known, "path", "left_anti"))
+
+    def read_by(self, conventions: Conventions) -> "FileSet":
+        """The same files under other conventions."""
+        files = copy(self)
+        files.conventions = conventions
+        return files
 
     def require_files(self) -> None:
         """Fail if there is not a single quotation file."""
@@ -69,136 +80,128 @@ class FileSet(ABC):
 
 
 class PackedFiles(FileSet):
-    """Files held in a table as ``path`` and ``content``, or ``only`` those with the paths of another table.
+    """Files held in a table as ``path`` and ``content``. Null content stands for an unreadable file.
 
-    Null content stands for an unreadable file.
+    If the table tells the ``size`` of a file without its content, long and short files are each read only once.
     """
 
-    def __init__(self, table: DataFrame, only: DataFrame | None = None) -> None:
+    def __init__(self, table: DataFrame, conventions: Conventions = Conventions(), size: Column | None = None) -> None:
+        self.conventions = conventions
         self._table = table
-        self._only = only
-
-    @cached_property
-    def uneven(self) -> bool:
-        cores = self._table.sparkSession.sparkContext.defaultParallelism
-        return self._table.rdd.getNumPartitions() < EVEN_TASKS_PER_CORE * cores
+        self._size = F.octet_length("content") if size is None else size
 
     def listing(self) -> DataFrame:
         return self._files([TXT, CSV]).select("path")
 
-    def report_pieces(self, numbered: bool) -> DataFrame:
-        lines = trimmed_lines(decode_dropping_invalid(F.col("content")))
-        return self._files([TXT]).select("path", F.lit(0).cast("long").alias("n_before"), lines.alias("lines"))
+    def readable(self) -> DataFrame:
+        read = self._files([TXT, CSV]).where(F.col("content").isNotNull())
+        return read.select("path", (F.octet_length("content") == 0).alias("is_empty"))
 
-    def delimited_pieces(self, endings: Sequence[str]) -> DataFrame:
+    def report_pieces(self) -> DataFrame:
         content = F.col("content")
+        lines = trimmed_lines(decode_report(content, is_utf8(content), self.conventions.encoding))
+        return self._files([TXT]).select("path", *self._as_one_piece(), lines.alias("lines"))
+
+    def delimited_pieces(self, endings: Sequence[str]) -> DataFrame:
+        bare = F.col("bare")
         return (
             self._files(endings)
-            .withColumn("content", delimited.without_byte_order_mark(content))
-            .withColumn("encoding", delimited.encoding_of(is_utf8(content)))
-            .withColumn("text", delimited.decode(content, F.col("encoding")))
+            .withColumn("bare", delimited.without_byte_order_mark(F.col("content")))
+            .withColumn("encoding", delimited.encoding_of(is_utf8(bare)))
+            .withColumn("text", delimited.decode(bare, F.col("encoding")))
             .select(
                 "path",
                 "encoding",
                 delimited.first_record(F.col("text")).alias("header"),
-                F.lit(0).cast("long").alias("n_before"),
+                *self._as_one_piece(),
                 delimited.split_records(F.col("text")).alias("records"),
             )
         )
 
-    def without(self, known: DataFrame) -> FileSet:
-        # The new files are found from their paths alone, so that no content is shuffled against the ledger.
-        new_files = materialize(self.listing().join(known, "path", "left_anti"))
-        return PackedFiles(self._table, only=broadcast_if_small(new_files))
+    def among(self, paths: DataFrame) -> Iterator[FileSet]:
+        chosen = materialize(paths.select("path"), first=F.min("path"), last=F.max("path"))
+        if chosen.n_rows:
+            # The range lets Parquet skip the content of row groups that hold none of the files.
+            in_range = self._table.where(F.col("path").between(chosen.figures["first"], chosen.figures["last"]))
+            files = in_range.join(broadcast_if_small(chosen), "path", "left_semi")
+            yield PackedFiles(files, self.conventions, self._size)
 
     def _files(self, endings: Sequence[str]) -> DataFrame:
-        files = self._table.where(is_quotation_file(F.col("path"), endings))
-        return files if self._only is None else files.join(self._only, "path", "left_semi")
-
-
-class FolderFiles(FileSet):
-    """The files of a folder tree of any depth, or ``only`` those with the paths of a table."""
+        return self._table.where(is_quotation_file(F.col("path"), endings))
 
-    def __init__(self, spark: SparkSession, root: str, only: DataFrame | None = None) -> None:
-        self._spark = spark
-        self._root = root
-        self._root_path = _existing_path(spark, root)
-        # Only names are collected, and no more of them than Spark's index of the files holds anyway.
-        sources = [root] if only is None else [f"{root}/{file.path}" for file in only.collect()]
-        self._sources = [literal_glob(source) for source in sources]
-        self._scan = spark.read.format("binaryFile").options(**_TREE_OPTIONS).load(self._sources)
+    def _as_one_piece(self) -> tuple[Column, Column]:
+        return F.lit(0).cast("long").alias("n_before"), (self._size > LONG_FILE_BYTES).alias("is_long")
 
-    @property
-    def uneven(self) -> bool:
-        return False
 
-    def listing(self) -> DataFrame:
+class FolderFiles(FileSet):
+    """The files of a folder tree of any depth, or ``only`` those with the given paths. They are listed once."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, conventions: Conventions = Conventions(), only: Sequence[str] | None = None
+    ) -> None:
+        self.conventions = conventions
+        self._spark, self._root, self._folder = spark, root, Folder.existing(spark, root)
+        self._sources = [root] if only is None else [f"{root}/{path}" for path in only]
+        self._scan = self._new_scan({})
         # A scan gives no row for an empty file, so the names come from Spark's own index of the folder.
-        uris = self._spark.createDataFrame(pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())}))
-        paths = uris.select(path_below(F.col("uri"), self._root_path).alias("path"))
-        return paths.where(is_quotation_file(F.col("path")))
-
-    def report_pieces(self, numbered: bool) -> DataFrame:
-        pieces = self._small_files([TXT]).report_pieces(numbered)
-        return self._add_large_files(pieces, [TXT], None, lambda lines: large_files.report_pieces(lines, numbered))
-
-    def delimited_pieces(self, endings: Sequence[str]) -> DataFrame:
-        pieces = self._small_files(endings).delimited_pieces(endings)
-        # Cutting at LF alone leaves every CR in place, since it may belong to a quoted cell.
-        return self._add_large_files(pieces, endings, "\n", large_files.delimited_pieces)
-
-    def without(self, known: DataFrame) -> FileSet:
-        return FolderFiles(self._spark, self._root, only=self.listing().join(known, "path", "left_anti"))
-
-    def _small_files(self, endings: Sequence[str]) -> PackedFiles:
-        files = self._scan.where(_is_named(endings) & ~_is_large())
-        return PackedFiles(files.select(_scanned_path(self._root_path), "content"))
-
-    def _add_large_files(
-        self, pieces: DataFrame, endings: Sequence[str], line_end: str | None, cut: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        wanted = _is_named(endings) & _is_large()
-        if self._scan.where(wanted).isEmpty():
-            return pieces
-        lines = (
-            # An error in the middle of a file must fail the task. Passing over it would keep a part of the file.
-            self._spark.read.options(**_TREE_OPTIONS | {"ignoreCorruptFiles": "false"})
-            .text(self._sources, lineSep=line_end)
-            .where(wanted)
-            .select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
-            .toDF("path", "split", "content")
-        )
-        large = cut(lines).withColumn("path", path_below(F.col("path"), self._root_path))
-        return pieces.unionByName(large.where(is_quotation_file(F.col("path"))))
+        names = indexed_files(self._scan).select(self._path_of(F.col("uri"))).where(is_quotation_file(F.col("path")))
+        listing = names.join(self._with_paths(self._scan).select("path", "size"), "path", "left").fillna(0, ["size"])
+        self._listing = materialize(listing, largest=F.max("size"), any_colon=F.bool_or(F.col("path").contains(":")))
 
+    def listing(self) -> DataFrame:
+        return self._listing.table.select("path")
 
-def stream_paths(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ``path`` of each file that arrives in a folder tree, once. Spark does not announce empty files."""
-    root_path = _existing_path(spark, root)
-    return (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(**_TREE_OPTIONS, **arrival_options(spark, files_per_batch))
-        .load(literal_glob(root))
-        .select(_scanned_path(root_path))
-    )
-
-
-def _existing_path(spark: SparkSession, root: str) -> str:
-    folder = Folder(spark, root)
-    if not folder.exists():
-        raise FileNotFoundError(f"The folder {root} does not exist")
-    return folder.absolute_path()
-
+    def readable(self) -> DataFrame:
+        empty = self._listing.table.where(F.col("size") == 0).select("path", F.lit(True).alias("is_empty"))
+        found = empty.union(self._whole_files([TXT, CSV]).readable())
+        return found.union(self._large_files.readable().select("path", F.lit(False))) if self._large_files else found
 
-def _scanned_path(root_path: str) -> Column:
-    return path_below(F.col("_metadata.file_path"), root_path).alias("path")
+    def report_pieces(self) -> DataFrame:
+        pieces = self._whole_files([TXT]).report_pieces()
+        if self._large_files:
+            return pieces.unionByName(self._large_files.report_pieces(self.conventions.encoding))
+        return pieces
 
+    def delimited_pieces(self, endings: Sequence[str]) -> DataFrame:
+        pieces = self._whole_files(endings).delimited_pieces(endings)
+        return pieces.unionByName(self._large_files.delimited_pieces(endings)) if self._large_files else pieces
 
-def _is_named(endings: Sequence[str]) -> Column:
-    """A condition on file metadata, which Spark applies before it opens any file."""
-    return has_ending(F.col("_metadata.file_name"), endings)
+    def among(self, paths: DataFrame) -> Iterator[FileSet]:
+        return folder_portions(self._root, paths, self.conventions)
 
+    @cached_property
+    def _large_files(self) -> LargeFiles | None:
+        if (self._listing.figures["largest"] or 0) <= WHOLE_FILE_BYTES:
+            return None
+        return LargeFiles(self._root, self._listing.table.where(F.col("size") > WHOLE_FILE_BYTES))
 
-def _is_large() -> Column:
-    return F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    @cached_property
+    def _scans(self) -> list[DataFrame]:
+        if not (self._listing.figures["any_colon"] and self._folder.is_local()):
+            return [self._scan]
+        has_colon = F.col("_metadata.file_name").contains(":")
+        return [self._scan.where(~has_colon), self._new_scan(WITHOUT_CHECKSUMS).where(has_colon)]
+
+    def _new_scan(self, options: dict[str, str]) -> DataFrame:
+        return raw_reader(self._spark).options(**TREE_OPTIONS, **options).load(self._sources, "binaryFile")
+
+    def _whole_files(self, endings: Sequence[str]) -> PackedFiles:
+        # Spark applies conditions on file metadata before it opens any file.
+        wanted = has_ending(F.col("_metadata.file_name"), endings) & (F.col("_metadata.file_size") <= WHOLE_FILE_BYTES)
+        files = reduce(DataFrame.union, (self._with_paths(scan.where(wanted)) for scan in self._scans))
+        return PackedFiles(files, self.conventions, F.col("size"))
+
+    def _with_paths(self, scan: DataFrame) -> DataFrame:
+        return scan.select(self._path_of(F.col("_metadata.file_path")), F.col("_metadata.file_size").alias("size"), "content")
+
+    def _path_of(self, uri: Column) -> Column:
+        return path_below(uri, self._folder.absolute_path()).alias("path")
+
+
+def folder_portions(root: str, paths: DataFrame, conventions: Conventions) -> Iterator[FileSet]:
+    """The files with these values of ``path`` below a root, ``FILES_PER_PORTION`` at a time. No other is listed."""
+    chosen = materialize(paths.select("path"))
+    in_small_partitions = chosen.table.repartition(chosen.n_rows // FILES_PER_PORTION + 1, "path")
+    names = (file.path for file in in_small_partitions.toLocalIterator())
+    while portion := list(islice(names, FILES_PER_PORTION)):
+        yield FolderFiles(paths.sparkSession, root, conventions, only=portion)

@@ -2,8 +2,14 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+# Hadoop's local file system cannot name the checksum file of a file with a colon, and so fails to open it.
+WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def literal_glob(path: str) -> str:
@@ -11,6 +17,23 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def raw_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that takes paths literally and stops quietly where a file fails. Callers must notice what is missing.
+
+    It looks into folders of any depth, and does not take one such as ``year=2020`` for a partition of a table.
+    """
+    lenient = spark.read.options(ignoreCorruptFiles="true", ignoreMissingFiles="true")
+    return lenient.options(recursiveFileLookup="true", __globPaths__="false")
+
+
+def indexed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan. The names do not leave the JVM."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("uri")
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
@@ -19,6 +42,18 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "Folder":
+        """The folder, which must exist."""
+        folder = cls(spark, path)
+        if not folder.exists():
+            raise FileNotFoundError(f"The folder {path} does not exist")
+        return folder
+
+    def is_local(self) -> bool:
+        """Whether the folder is on a local or mounted disk."""
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         """Whether there is a folder at the path."""
         return self._files.isDirectory(self._path)
@@ -44,13 +79,39 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Make a new small file appear whole or not at all."""
-        draft = self._hadoop_path(self._path, f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+    def read_opening(self, path: str, n_bytes: int) -> bytes | None:
+        """The first bytes of a file below the folder; None if it cannot be read."""
+        files = self._files.getRawFileSystem() if self.is_local() and ":" in path else self._files
+        try:
+            stream = files.open(self._hadoop_path(f"{self._path.toString()}/{path}"))
+            try:
+                return bytes(stream.readNBytes(n_bytes))
+            finally:
+                stream.close()
+        except Py4JJavaError:
+            return None
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file in place. A reader may meet it half written."""
+        stream = self._files.create(self._hadoop_path(self._path, name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._hadoop_path(self._path, name)):
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new small file appear whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        if self.has(name) or not self._files.rename(*(self._hadoop_path(self._path, file) for file in (draft, name))):
             raise FileExistsError(f"{self._path.toString()}/{name} was written by another job")
+
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator[str]:
+        """The path of a new folder inside this one, which is removed with its content after the block."""
+        child = self._hadoop_path(self._path, f"{purpose}-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)

@@ -1,78 +1,147 @@
 """Pieces of files that are too large for one task.
 
-Spark reads such a file in splits, which gives a row of ``path``, ``split`` and ``content`` per line. Lines
-are grouped into blocks of bounded length, and whatever a block must know about the rest of its file
-(encoding, header, open quotes, lines before it) is worked out from one short summary row per block.
+Spark reads such a file in splits, a row per line. Lines are grouped into blocks of bounded length, and whatever a
+block must know about the rest of its file (encoding, header, open quotes, lines before it, whether all of it could be
+read) is worked out from one short summary row per block. The pieces hold exactly what the file read whole would give.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotelab.functions import delimited
-from quotelab.functions.text import LATIN1, decode_dropping_invalid, is_utf8, trimmed_lines
+from quotelab.functions.paths import TXT, has_ending, path_below
+from quotelab.functions.text import LATIN1, decode_report, is_utf8, trimmed_lines
 from quotelab.scaling.joins import broadcast_if_small
-from quotelab.scaling.workspace import Materialized, materialize
+from quotelab.scaling.workspace import materialize
+from quotelab.sources.filesystem import WITHOUT_CHECKSUMS, Folder, raw_reader
 
 BLOCK_LINES = 16_384
+# So many bytes of each file are looked at beforehand, of so many files at a time.
+OPENING_BYTES = 16 * 2**10
+CONCURRENT_OPENINGS = 16
 
 _BLOCK = ["path", "block"]
+_LINES = "path string, split long, mark string, text string, position long"
 
 
-def report_pieces(lines: DataFrame, numbered: bool) -> DataFrame:
-    """The pieces of large text reports. Unless they are to be ``numbered``, lines need no blocks or shuffle."""
-    readable = trimmed_lines(decode_dropping_invalid(F.col("content"))).alias("lines")
-    if not numbered:
-        return lines.select("path", F.lit(None).cast("long").alias("n_before"), readable)
-    blocks = _blocks(lines, is_unfinished=F.lit(False)).table
-    blocks = blocks.withColumn("content", _bytes("text")).select(*_BLOCK, readable)
-    counts = blocks.select(*_BLOCK, F.size("lines").alias("n_lines"))
-    offsets = counts.select(*_BLOCK, F.zeroifnull(F.sum("n_lines").over(_earlier_blocks())).alias("n_before"))
-    return blocks.join(broadcast_if_small(materialize(offsets)), _BLOCK).select("path", "n_before", "lines")
-
-
-def delimited_pieces(lines: DataFrame) -> DataFrame:
-    """The pieces of large delimited files, each with the encoding and the header of its file."""
-    text, encoding = F.col("text"), F.col("encoding")
-    cut = _blocks(lines, is_unfinished=text.contains('"') & delimited.ends_inside_quotes(text))
-    blocks = _align_with_records(cut.table) if cut.figures["any_unfinished"] else cut.table
-    summaries = blocks.select(
-        *_BLOCK,
-        is_utf8(_bytes("text")).alias("is_utf8"),
-        delimited.first_record(text).alias("header"),
-        F.size(delimited.split_records(text)).alias("n_records"),
-    ).where(F.col("header") != "")
-    facts = summaries.select(
-        *_BLOCK,
-        delimited.encoding_of(F.bool_and("is_utf8").over(Window.partitionBy("path"))).alias("encoding"),
-        F.first("header").over(_file_order()).alias("header"),
-        F.zeroifnull(F.sum("n_records").over(_earlier_blocks())).alias("n_before"),
-    )
-    return blocks.join(broadcast_if_small(materialize(facts)), _BLOCK).select(
-        "path",
-        "encoding",
-        delimited.decode(_bytes("header"), encoding).alias("header"),
-        "n_before",
-        delimited.split_records(delimited.decode(_bytes("text"), encoding)).alias("records"),
-    )
+class LargeFiles:
+    """The files below a root that a table lists with ``path`` and ``size``. Each is read once."""
+
+    def __init__(self, root: str, listing: DataFrame) -> None:
+        text = F.col("text")
+        blocks = (
+            _read_lines(listing.sparkSession, root, [file.path for file in listing.select("path").collect()])
+            .groupBy("path", "mark", F.struct("split", F.expr(f"position div {BLOCK_LINES}").alias("run")).alias("block"))
+            .agg(
+                _joined_in_order("position").alias("text"),
+                F.bool_or(text.contains('"') & delimited.ends_inside_quotes(text)).alias("leaves_quote_open"),
+            )
+        )
+        stored = materialize(blocks, any_open_quote=F.bool_or("leaves_quote_open"))
+        self._any_open_quote = stored.figures["any_open_quote"]
+        # A read error ends a split early, so it shows as missing bytes. The whole file is then left out.
+        self._complete = materialize(
+            stored.table.groupBy("path", "mark")
+            .agg(F.sum(F.length(text)).alias("n_read"), F.min("block").alias("first_block"))
+            .join(listing, "path")
+            .where(F.col("n_read") + F.length("mark") >= F.col("size"))
+            .select("path", "first_block")
+        )
+        self._blocks = stored.table.join(broadcast_if_small(self._complete), "path")
+
+    def readable(self) -> DataFrame:
+        """The ``path`` of the files that were read to their end."""
+        return self._complete.table.select("path")
+
+    def report_pieces(self, encoding: str) -> DataFrame:
+        """The pieces of the text reports. Unlike a delimited file, a report keeps its byte-order mark."""
+        mark = F.when(F.col("block") == F.col("first_block"), F.col("mark")).otherwise("")
+        blocks = self._blocks.where(has_ending(F.col("path"), [TXT]))
+        blocks = blocks.select(*_BLOCK, F.encode(F.concat(mark, "text"), LATIN1).alias("content"))
+
+        def lines(file_is_utf8: Column) -> Column:
+            return trimmed_lines(decode_report(F.col("content"), file_is_utf8, encoding))
+
+        # Which lines are blank depends on the encoding, and that on all blocks, so they are counted both ways.
+        summaries = blocks.select(
+            *_BLOCK,
+            is_utf8(F.col("content")).alias("is_utf8"),
+            F.size(lines(F.lit(True))).alias("n_if_utf8"),
+            F.size(lines(F.lit(False))).alias("n_otherwise"),
+        ).withColumn("is_utf8", F.bool_and("is_utf8").over(_whole_file()))
+        n_lines = F.when(F.col("is_utf8"), F.col("n_if_utf8")).otherwise(F.col("n_otherwise"))
+        facts = summaries.select(*_BLOCK, "is_utf8", _sum_before(n_lines))
+        placed = blocks.join(broadcast_if_small(materialize(facts)), _BLOCK)
+        return placed.select("path", "n_before", F.lit(False).alias("is_long"), lines(F.col("is_utf8")).alias("lines"))
+
+    def delimited_pieces(self, endings: Sequence[str]) -> DataFrame:
+        """The pieces of the delimited files, each with the encoding and the header of its file."""
+        text, encoding = F.col("text"), F.col("encoding")
+        blocks = self._blocks.where(has_ending(F.col("path"), endings)).select(*_BLOCK, text)
+        blocks = _align_with_records(blocks) if self._any_open_quote else blocks
+        summaries = blocks.select(
+            *_BLOCK,
+            is_utf8(_bytes("text")).alias("is_utf8"),
+            delimited.first_record(text).alias("header"),
+            F.size(delimited.split_records(text)).alias("n_records"),
+        ).where(F.col("header") != "")
+        facts = summaries.select(
+            *_BLOCK,
+            delimited.encoding_of(F.bool_and("is_utf8").over(_whole_file())).alias("encoding"),
+            F.first("header").over(_file_order()).alias("header"),
+            _sum_before(F.col("n_records")),
+        )
+        return blocks.join(broadcast_if_small(materialize(facts)), _BLOCK).select(
+            "path",
+            "encoding",
+            delimited.decode(_bytes("header"), encoding).alias("header"),
+            "n_before",
+            F.lit(False).alias("is_long"),
+            delimited.split_records(delimited.decode(_bytes("text"), encoding)).alias("records"),
+        )
 
 
-def _blocks(lines: DataFrame, is_unfinished: Column) -> Materialized:
-    """The ``text`` of each block, and whether ``any_unfinished`` line leaves its record to the next one.
+def _read_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """Every line with its ending, as Latin-1 ``text``: one character per byte, since the encoding is not yet known.
 
-    Text is Latin-1, one character per byte, since the encoding is not yet known. A task reads a split in file
-    order, so its row counter orders the split's lines, also when it is retried.
+    A file is cut at one byte only, LF or else CR, which leaves the other in place: it may belong to a quoted cell.
+    Its opening tells which, and whether it has the byte-order ``mark`` that Spark's reader drops. A task reads a
+    split in file order, so its row counter orders the split's lines, also when it is retried.
     """
-    blocks = (
-        lines.withColumn("position", F.monotonically_increasing_id())
-        .withColumn("text", F.concat(F.decode("content", LATIN1), F.lit("\n")))
-        .groupBy("path", F.struct("split", F.expr(f"position div {BLOCK_LINES}").alias("run")).alias("block"))
-        .agg(
-            _joined_in_order("position").alias("text"),
-            (F.count("*") == BLOCK_LINES).alias("is_full"),
-            F.bool_or(is_unfinished).alias("any_unfinished"),
+    folder = Folder(spark, root)
+
+    def way_to_read(path: str) -> tuple[str, str, bool] | None:
+        unchecked = folder.is_local() and ":" in path.rpartition("/")[2]
+        if not (opening := folder.read_opening(path, OPENING_BYTES)):
+            return None
+        line_end = "\r" if opening.count(b"\r") > opening.count(b"\n") + 1 else "\n"
+        mark = delimited.BYTE_ORDER_MARK if opening.startswith(delimited.BYTE_ORDER_MARK) else b""
+        return line_end, mark.decode(LATIN1), unchecked
+
+    alike = defaultdict(list)
+    with ThreadPoolExecutor(CONCURRENT_OPENINGS) as pool:
+        for path, way in zip(paths, pool.map(way_to_read, paths), strict=True):
+            if way:
+                alike[way].append(f"{root}/{path}")
+    scans = (
+        raw_reader(spark)
+        .options(**(WITHOUT_CHECKSUMS if unchecked else {}))
+        .text(sources, lineSep=line_end)
+        .select(
+            path_below(F.col("_metadata.file_path"), folder.absolute_path()),
+            "_metadata.file_block_start",
+            F.lit(mark),
+            F.concat(F.decode(F.col("value").cast("binary"), LATIN1), F.lit(line_end)),
+            F.monotonically_increasing_id(),
         )
+        for (line_end, mark, unchecked), sources in alike.items()
     )
-    return materialize(blocks, any_unfinished=F.bool_or("any_unfinished"))
+    return reduce(DataFrame.union, scans, spark.createDataFrame([], _LINES).limit(0))
 
 
 def _align_with_records(blocks: DataFrame) -> DataFrame:
@@ -97,15 +166,15 @@ def _blocks_starting_in_quotes(blocks: DataFrame) -> DataFrame:
 
     Each block is read twice, as if it started outside and inside quotes. If both readings end alike, the
     block settles the state whatever came before. Otherwise it either keeps or flips the state it was given.
-    A quote left open over a whole block is a stray one, and closes there.
+    A quote is a stray one only if nothing later in the file closes it.
     """
     text = F.col("text")
     continued = F.concat(F.lit('"'), text)
-    is_stray = F.col("is_full") & ~text.contains('"')
     readings = blocks.select(
         *_BLOCK,
         delimited.ends_inside_quotes(text).cast("int").alias("from_outside"),
-        (delimited.ends_inside_quotes(continued) & ~is_stray).cast("int").alias("from_inside"),
+        delimited.ends_inside_quotes(continued).cast("int").alias("from_inside"),
+        delimited.closes_quotes(text).alias("closes"),
         (F.length(delimited.first_complete_record(continued)) - 1).alias("record_end"),
         F.length(text).alias("length"),
     )
@@ -113,11 +182,12 @@ def _blocks_starting_in_quotes(blocks: DataFrame) -> DataFrame:
     flips = F.count_if(from_outside > from_inside)
     settled_at = F.when(from_outside == from_inside, from_outside + F.col("flips"))
     last_settled = F.zeroifnull(F.last(settled_at, ignorenulls=True).over(_earlier_blocks()))
+    will_close = F.count_if("closes").over(_whole_file()) > F.count_if("closes").over(_earlier_blocks())
     has_end = F.col("record_end") > 0
     begins_record = ~F.col("starts_inside") | has_end
     return (
         readings.withColumn("flips", flips.over(_earlier_blocks()))
-        .withColumn("starts_inside", (last_settled + F.col("flips")) % 2 == 1)
+        .withColumn("starts_inside", ((last_settled + F.col("flips")) % 2 == 1) & will_close)
         .withColumn("began_in", F.max(F.when(begins_record, F.col("block"))).over(_earlier_blocks()))
         .where("starts_inside")
         .select(*_BLOCK, "began_in", F.when(has_end, F.col("record_end")).otherwise(F.col("length")).alias("n_moved"))
@@ -132,8 +202,16 @@ def _bytes(column: str) -> Column:
     return F.encode(column, LATIN1)
 
 
+def _sum_before(count: Column) -> Column:
+    return F.zeroifnull(F.sum(count).over(_earlier_blocks())).alias("n_before")
+
+
+def _whole_file() -> WindowSpec:
+    return Window.partitionBy("path")
+
+
 def _file_order() -> WindowSpec:
-    return Window.partitionBy("path").orderBy("block")
+    return _whole_file().orderBy("block")
 
 
 def _earlier_blocks() -> WindowSpec:

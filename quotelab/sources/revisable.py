@@ -1,19 +1,23 @@
 """A Parquet table of which jobs replace some parts at a time, without ever exposing a half-written state."""
 
 import json
-from collections.abc import Callable, Collection
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotelab.scaling.workspace import GrowingTable
 from quotelab.sources.editions import Editions
 from quotelab.sources.filesystem import Folder, literal_glob
 
 # For each period, what a date written as the number YYYYMMDD is divided by.
 PERIODS = {"year": 10_000, "month": 100, "day": 1}
 
+UNSPLIT = "nothing"
+
 
 class Split(NamedTuple):
     """How a table is cut into parts: a ``label`` that is stored with it, and the ``part`` number of a row."""
@@ -40,14 +44,15 @@ def by_hash(column: str, buckets: int) -> Split:
 
 def unsplit() -> Split:
     """A single part, for a table that stays small."""
-    return Split("nothing", F.lit(0))
+    return Split(UNSPLIT, F.lit(0))
 
 
 class RevisableTable:
     """A table in parts, each of which is replaced as a whole.
 
     A revision is an edition that holds only the parts it changes, and is published with an index of the
-    edition in which each part lies. A job that stops before that changes nothing for readers.
+    edition in which each part lies. A job that stops before that changes nothing for readers. The index of a
+    revision of one part only extends the one before, so a stream that adds a part per batch never slows down.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, split: Split) -> None:
@@ -64,8 +69,9 @@ class RevisableTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "RevisableTable":
         """A table that some job maintains, for reading only."""
-        note = Editions(spark, path).current_note()
-        if not note:
+        editions = Editions(spark, path)
+        number = editions.current_number()
+        if number is None or not (note := editions.note(number)):
             raise FileNotFoundError(f"There is no table at {path}")
         index = json.loads(note)
         split = Split(index["split"], F.raise_error("The table was opened for reading").cast("long"))
@@ -77,49 +83,69 @@ class RevisableTable:
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given parts, or of all. Later revisions do not change the result."""
-        index = self._index()
-        wanted = index.keys() if parts is None else index.keys() & set(parts)
-        folders = [literal_glob(f"{self._editions.folder(index[part])}/part={part}") for part in sorted(wanted)]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._read(self._index(), parts)
 
     def replace(self, rows: DataFrame, emptied: Collection[int] = ()) -> None:
         """Make ``rows`` the whole content of their parts, and empty the other parts named in ``emptied``."""
-        number = self._editions.next_number()
-        folder = self._editions.folder(number)
-        parted = rows.select(*self._schema.names, self._split.part.alias("part"))
-        parted.hint("rebalance", "part").write.parquet(folder, partitionBy="part")
-        names = [name for name in Folder(self._spark, folder).names() if name.startswith("part=")]
-        self._publish(number, [int(name.removeprefix("part=")) for name in names], emptied)
+        self._replace(self._index(), rows, emptied)
 
     def replace_part(self, part: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the one part that they all belong to. This needs no shuffle."""
+        with self.new_part(part) as content:
+            content.append(rows)
+
+    @contextmanager
+    def new_part(self, part: int) -> Iterator[GrowingTable]:
+        """An empty table, which becomes the whole content of a part if the block ends without an error."""
+        extended, _ = next(self._notes(), (None, None))
         number = self._editions.next_number()
-        rows.select(*self._schema.names).write.parquet(f"{self._editions.folder(number)}/part={part}")
-        self._publish(number, [part])
+        content = GrowingTable(self._spark, f"{self._editions.folder(number)}/part={part}", self._schema)
+        yield content
+        if not content.is_written:
+            content.append(content.read())
+        self._publish(number, {part: number}, None if self._split.label == UNSPLIT else extended)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
         """Rewrite the parts that ``changes`` touch as ``combine(stored, changes)``, and return those parts."""
         parts = [row[0] for row in changes.select(self._split.part).distinct().collect()]
         if parts:
-            self.replace(combine(self.read(parts), changes), emptied=parts)
+            index = self._index()
+            self._replace(index, combine(self._read(index, parts), changes), emptied=parts)
         return parts
 
     def unused_folders(self) -> list[str]:
         """The editions that the current revision does not need, for a retention policy to clear while idle."""
-        unindexed = set(self._editions.numbers()) - set(self._index().values())
-        return sorted(set(map(self._editions.folder, unindexed)) - {self._editions.current()})
+        needed = {*self._index().values(), *(number for number, _ in self._notes())}
+        return sorted(map(self._editions.folder, set(self._editions.numbers()) - needed))
+
+    def _read(self, index: dict[int, int], parts: Collection[int] | None) -> DataFrame:
+        wanted = index.keys() if parts is None else index.keys() & set(parts)
+        folders = [literal_glob(f"{self._editions.folder(index[part])}/part={part}") for part in sorted(wanted)]
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _replace(self, index: dict[int, int], rows: DataFrame, emptied: Collection[int]) -> None:
+        number = self._editions.next_number()
+        folder = self._editions.folder(number)
+        parted = rows.select(*self._schema.names, self._split.part.alias("part"))
+        parted.hint("rebalance", "part").write.parquet(folder, partitionBy="part")
+        names = [name for name in Folder(self._spark, folder).names() if name.startswith("part=")]
+        kept = {part: index[part] for part in index.keys() - set(emptied)}
+        self._publish(number, kept | {int(name.removeprefix("part=")): number for name in names})
+
+    def _notes(self) -> Iterator[tuple[int, dict[str, Any]]]:
+        """The number and note of the current edition, then of those whose index it extends."""
+        number = self._editions.current_number()
+        while number is not None and (text := self._editions.note(number)):
+            note = json.loads(text)
+            if note["split"] != self._split.label:
+                raise ValueError(f"The table is split by {note['split']}, not by {self._split.label}")
+            yield number, note
+            number = note.get("extends")
 
     def _index(self) -> dict[int, int]:
-        note = self._editions.current_note()
-        if not note:
-            return {}
-        index = json.loads(note)
-        if index["split"] != self._split.label:
-            raise ValueError(f"The table is split by {index['split']}, not by {self._split.label}")
-        return {int(part): number for part, number in index["parts"].items()}
-
-    def _publish(self, number: int, written: Collection[int], emptied: Collection[int] = ()) -> None:
-        index = self._index()
-        parts = {part: index[part] for part in index.keys() - set(emptied)} | dict.fromkeys(written, number)
-        note = {"split": self._split.label, "schema": self._schema.jsonValue(), "parts": parts}
+        oldest_first = reversed(list(self._notes()))
+        return {int(part): number for _, note in oldest_first for part, number in note["parts"].items()}
+
+    def _publish(self, number: int, parts: dict[int, int], extends: int | None = None) -> None:
+        note = {"split": self._split.label, "schema": self._schema.jsonValue(), "parts": parts, "extends": extends}
         self._editions.publish(number, json.dumps(note, sort_keys=True))

@@ -1,30 +1,45 @@
 """Taking in quotation files as they arrive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType
 
 from quotelab.operators.archive import OUTCOME_TYPES, extract_quotes, file_outcomes
+from quotelab.scaling.workspace import scratch_table
 from quotelab.schema import QUOTE_TYPES, schema_of
-from quotelab.sources.file_sets import FileSet, FolderFiles, PackedFiles, stream_paths
+from quotelab.sources.arrivals import paths_of_batch, stream_arrivals
+from quotelab.sources.conventions import Conventions
+from quotelab.sources.file_sets import FileSet, PackedFiles, folder_portions
 from quotelab.sources.revisable import RevisableTable, by_number
 from quotelab.streaming.runner import StreamJob, Target
 
+QUOTES = "extracted_quotes"
 
-def ingest_folder(spark: SparkSession, root: str, target: Target, files_per_batch: int | None = None) -> StreamJob:
+
+def ingest_folder(
+    spark: SparkSession,
+    root: str,
+    target: Target,
+    files_per_batch: int | None = None,
+    conventions: Conventions = Conventions(),
+) -> StreamJob:
     """Store the uncleaned quotes of the files that arrive in a folder tree, and the outcome of each file.
 
     The stream carries only names, so a very large file is still read in splits.
     """
-    paths = stream_paths(spark, root, files_per_batch)
-    return _ingest(paths, target, lambda batch: FolderFiles(spark, root, only=batch))
 
+    def open_files(_: DataFrame, number: int) -> Iterable[FileSet]:
+        return folder_portions(root, paths_of_batch(spark, root, target.progress(QUOTES), number), conventions)
+
+    return _ingest(stream_arrivals(spark, root, files_per_batch), target, open_files, conventions)
 
-def ingest_packed_files(arrivals: DataFrame, target: Target) -> StreamJob:
+
+def ingest_packed_files(arrivals: DataFrame, target: Target, conventions: Conventions = Conventions()) -> StreamJob:
     """Store the uncleaned quotes of a stream of ``path`` and ``content``, and the outcome of each file."""
-    return _ingest(arrivals.select("path", "content"), target, PackedFiles)
+    files = arrivals.select("path", "content")
+    return _ingest(files, target, lambda batch, _: [PackedFiles(batch, conventions)], conventions)
 
 
 def arrived_files(spark: SparkSession, target: Target) -> DataFrame:
@@ -32,17 +47,27 @@ def arrived_files(spark: SparkSession, target: Target) -> DataFrame:
     return _by_batch(spark, target, "files", OUTCOME_TYPES).read()
 
 
-def _ingest(arrivals: DataFrame, target: Target, open_files: Callable[[DataFrame], FileSet]) -> StreamJob:
+def _ingest(
+    arrivals: DataFrame,
+    target: Target,
+    open_files: Callable[[DataFrame, int], Iterable[FileSet]],
+    conventions: Conventions,
+) -> StreamJob:
     """Each batch owns one part of both tables, so repeating a batch replaces its rows instead of adding them."""
-    quotes = _by_batch(arrivals.sparkSession, target, "extracted_quotes", {"path": StringType(), **QUOTE_TYPES})
-    outcomes = _by_batch(arrivals.sparkSession, target, "files", OUTCOME_TYPES)
+    spark = arrivals.sparkSession
+    quotes = _by_batch(spark, target, QUOTES, {"path": StringType(), **QUOTE_TYPES})
+    outcomes = _by_batch(spark, target, "files", OUTCOME_TYPES)
 
     def take_in(batch: DataFrame, number: int) -> None:
-        files, stamp = open_files(batch), {"batch": F.lit(number).cast("long")}
-        quotes.replace_part(number, extract_quotes(files).withColumns(stamp))
-        outcomes.replace_part(number, file_outcomes(files.listing(), quotes.read([number])).withColumns(stamp))
-
-    return target.revise(arrivals, "extracted_quotes", take_in, lambda: quotes.read().drop("batch"))
+        stamp = {"batch": F.lit(number).cast("long")}
+        with scratch_table(spark, "arrivals", schema_of(path=StringType())) as listing:
+            with quotes.new_part(number) as part:
+                for files in open_files(batch, number):
+                    listing.append(files.listing())
+                    part.append(extract_quotes(files).withColumns(stamp))
+            outcomes.replace_part(number, file_outcomes(listing.read(), part.read(), conventions).withColumns(stamp))
+
+    return target.revise(arrivals, QUOTES, take_in, lambda: quotes.read().drop("batch"))
 
 
 def _by_batch(spark: SparkSession, target: Target, name: str, types: dict[str, DataType]) -> RevisableTable:

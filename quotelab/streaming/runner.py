@@ -46,6 +46,10 @@ class Target:
         """The path of one of the job's tables."""
         return f"{self.folder}/{name}"
 
+    def progress(self, name: str) -> str:
+        """The path where Spark records how far the stream into one of the tables has come."""
+        return f"{self.folder}/progress/{name}"
+
     def append(self, rows: DataFrame, name: str) -> StreamJob:
         """Append a stream to a Parquet table, whose log hides the files of unfinished batches."""
         spark, path = rows.sparkSession, self.table(name)
@@ -67,7 +71,7 @@ class Target:
     def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with _state_defaults(spark):
-            return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress/{name}").start()
+            return writer.trigger(**trigger).option("checkpointLocation", self.progress(name)).start()
 
 
 @contextmanager

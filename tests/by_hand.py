@@ -11,6 +11,7 @@ from itertools import takewhile
 from quotelab.schema import COUNTS, MEASURES, QUOTE_COLUMNS
 
 MISSING = {"", "NA", "N/A", "NULL", "null", "NaN", "nan", "None"}
+PIVOT = "25"
 
 # The words by which headers are recognised, in order of precedence. The code has a rule of its own.
 KEYWORDS = {
@@ -40,7 +41,7 @@ FORMS = [
 
 
 def full_year(digits: str) -> int:
-    return int(digits if len(digits) == 4 else ("20" if digits <= "25" else "19") + digits)
+    return int(digits if len(digits) == 4 else ("20" if digits <= PIVOT else "19") + digits)
 
 
 def moment(text: str | None) -> datetime.datetime | None:

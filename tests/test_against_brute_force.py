@@ -1,6 +1,7 @@
 """The queries on raw files return what applying the rules by hand returns."""
 
 import datetime
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -209,3 +210,41 @@ def test_loose_column_coverage(spark, data_dir, loose_files):
         span = min(years, default=None), max(years, default=None)
         expected.append((header, n_files[header], n_records[header], len(sessions), *span))
     assert_same_rows(ingestion.loose_column_coverage(spark, data_dir), expected)
+
+
+def test_explain_failed_files(spark, data_dir, files):
+    def explain(path, content):
+        if not content:
+            return ("unreadable", None) if content is None else ("empty", 0)
+        if path.endswith(".txt"):
+            n_lost = sum(bool(re.match(r"\d\d?/\d\d?/\d\d", line, re.ASCII)) for line in by_hand.report_lines(content))
+            return "all_lines_rejected" if n_lost else "no_data_lines", n_lost
+        if not (parsed := by_hand.read_delimited(content)):
+            return "no_dialect", 0
+        headers, records = parsed[2:]
+        undated = "no_readable_date" if "seance" in map(by_hand.target, headers) else "no_date_column"
+        return undated if records else "no_records", len(records)
+
+    failed = by_hand.visible(files).keys() - {row[0] for row in by_hand.stack(files)}
+    contents = {file["path"]: file["content"] for file in files}
+    expected = [(path, by_hand.route(path)[2], *explain(path, contents[path]), contents[path] is None) for path in failed]
+    found = tuples(ingestion.explain_failed_files(spark, data_dir))
+    assert_same_rows([(*row[:-1], bool(row[-1])) for row in found], expected)
+
+
+def test_restate_archive(spark, data_dir, files, monkeypatch):
+    def as_utf8(file):
+        content = file["content"] or b""
+        is_latin = file["path"].endswith(".txt") and content.decode(errors="ignore").encode() != content
+        return file | {"content": content.decode("latin-1").encode() if is_latin else content}
+
+    def with_commas(cells, in_report, measures=by_hand.measures):
+        return measures(cells if in_report else [cell and cell.replace(",", ".") for cell in cells], in_report)
+
+    before = Counter(by_hand.consolidated(files))
+    monkeypatch.setattr(by_hand, "PIVOT", "49")
+    monkeypatch.setattr(by_hand, "measures", with_commas)
+    after = Counter(by_hand.consolidated(list(map(as_utf8, files))))
+    assert before != after
+    expected = [(*quote, before[quote], after[quote]) for quote in before | after]
+    assert_same_rows(jobs.restate_archive(spark, data_dir), expected)

@@ -5,13 +5,17 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelab import schema
 from quotelab.operators.archive import extract_quotes, route_files
 from quotelab.operators.delimited_files import read_records, sniff_dialects
+from quotelab.operators.failures import READ_FAILED, READ_FAILED_ONCE, explain_failures
 from quotelab.operators.text_reports import report_quotes, scan_lines
 from quotelab.sources import file_sets, large_files
+from quotelab.sources.conventions import Conventions
 from quotelab.sources.file_sets import FolderFiles, PackedFiles
+from quotelab.sources.filesystem import Folder
 from tests import by_hand
 from tests.helpers import assert_same_rows, frame, load, settings, tuples, write_tree
 
@@ -36,6 +40,12 @@ def split_everything(spark, monkeypatch):
         yield
 
 
+@pytest.fixture(params=["whole", "in splits"])
+def either_reader(request):
+    if request.param == "in splits":
+        request.getfixturevalue("split_everything")
+
+
 def test_listing_has_literal_paths_and_empty_files(spark, root, files):
     expected = [(path, *by_hand.route(path)) for path in by_hand.visible(files)]
     assert_same_rows(route_files(FolderFiles(spark, root).listing()), expected)
@@ -66,10 +76,7 @@ def test_records_with_line_breaks_survive_any_split(spark, tmp_path, split_every
     assert_same_rows(read_records(FolderFiles(spark, root)), expected)
 
 
-@pytest.mark.parametrize("in_splits", [False, True])
-def test_stray_quotes_swallow_no_records(spark, tmp_path, request, in_splits):
-    if in_splits:
-        request.getfixturevalue("split_everything")
+def test_stray_quotes_swallow_no_records(spark, tmp_path, either_reader):
     # The broken quoting is made up for the test.
     names = ['DISK 5"', *["PLAIN"] * 40, '"NEVER CLOSED', *["PLAIN"] * 200]
     root = write_tree(tmp_path, {"a.csv": "".join(f"1;{name}\n" for name in ["name", *names]).encode()})
@@ -77,6 +84,51 @@ def test_stray_quotes_swallow_no_records(spark, tmp_path, request, in_splits):
     assert_same_rows(read_records(FolderFiles(spark, root)), expected)
 
 
+def test_a_quoted_cell_may_span_many_blocks_and_lines_may_end_in_cr(spark, tmp_path, either_reader):
+    essay = "one;two\n" * 300 + 'said ""so""\r' + "more\n" * 300
+    contents = {"long.csv": f'a;b\n1;"{essay}"\n2;x\n', "cr.csv": "a;b\r" + '1;"x\ny\rz"\r' * 200 + "2;end"}
+    root = write_tree(tmp_path, {path: text.encode() for path, text in contents.items()})
+    expected = [("long.csv", 1, ["1", essay.replace('""', '"')]), ("long.csv", 2, ["2", "x"])]
+    expected += [("cr.csv", *row) for row in enumerate([["1", "x\ny\rz"]] * 200 + [["2", "end"]], 1)]
+    assert_same_rows(read_records(FolderFiles(spark, root)), expected)
+
+
+def test_a_large_file_with_cr_endings_is_read_in_many_pieces(spark, tmp_path, split_everything):
+    root = write_tree(tmp_path, {"cr.csv": b"a;b\r" + b"1;2\r" * 1000})
+    pieces = FolderFiles(spark, root).delimited_pieces(["csv"])
+    assert pieces.agg(F.max(F.size("records"))).first()[0] <= large_files.BLOCK_LINES
+
+
+def test_reports_keep_their_byte_order_mark_and_on_request_their_accents(spark, tmp_path, either_reader):
+    filler = b"\n" * 2000
+    contents = {"mark.txt": b"\xef\xbb\xbfone" + filler + b"two", "at 10:30.txt": b"\xc3\xa9\n\xe9" + filler + b"\xc9T\xc9"}
+    files = FolderFiles(spark, write_tree(tmp_path, contents))
+    marked = [("mark.txt", 1, "\N{ZERO WIDTH NO-BREAK SPACE}one"), ("mark.txt", 2, "two")]
+    for conventions, lines in ((Conventions(), ["é", "T"]), (Conventions("ISO-8859-1"), ["Ã©", "é", "ÉTÉ"])):
+        expected = marked + [("at 10:30.txt", *line) for line in enumerate(lines, 1)]
+        assert_same_rows(scan_lines(files.read_by(conventions)), expected)
+
+
+def test_a_file_that_fails_halfway_gives_no_rows_and_is_reported(spark, tmp_path, either_reader):
+    line = "05/01/2010 11 001 ALPHA 7,8 7,9 7,7 8,0 120 4 948,0\n"
+    root = write_tree(tmp_path, {"good.txt": line.encode() * 3, "title.txt": b"only a title\n" * 20, "empty.csv": b""})
+    # The two files are corrupted on purpose, after Hadoop has written their checksums.
+    for name, text in {"bad.txt": line * 1000, "bad.csv": "date;code\n" + "1/1/2020;001\n" * 4000}.items():
+        Folder(spark, root).write_text(name, text)
+        (tmp_path / name).write_text(text[:-5] + "9999\n")
+    files = FolderFiles(spark, root)
+    quotes = extract_quotes(files).select("path").checkpoint()
+    assert tuples(quotes) == [("good.txt",)] * 3
+    expected = [
+        ("bad.txt", "legacy", "unreadable", None, READ_FAILED),
+        ("bad.csv", "delimited", "unreadable", None, READ_FAILED),
+        ("empty.csv", "delimited", "empty", 0, None),
+        ("title.txt", "legacy", "no_data_lines", 0, None),
+        ("good.txt", "legacy", "unreadable", None, READ_FAILED_ONCE),
+    ]
+    assert_same_rows(explain_failures(files, quotes.limit(0)), expected)
+
+
 def test_padding_after_a_closing_quote_stays_with_the_cell(spark, tmp_path):
     root = write_tree(tmp_path, {"a.csv": b'a;b\n"X; ""Y"""  ;2\n'})
     assert tuples(read_records(FolderFiles(spark, root))) == [("a.csv", 1, ['X; "Y"  ', "2"])]
@@ -92,12 +144,21 @@ def test_a_file_that_vanishes_after_listing_is_passed_over(spark, tmp_path):
 
 def test_known_files_are_not_opened(spark, tmp_path):
     root = write_tree(tmp_path, {"old.txt": b"old", "x/new [1].txt": b"new"})
-    new_files = FolderFiles(spark, root).without(frame(spark, [{"path": "old.txt"}], schema.PACKED_FILES))
+    [new_files] = FolderFiles(spark, root).without(frame(spark, [{"path": "old.txt"}], schema.PACKED_FILES))
     lines = scan_lines(new_files)
     assert tuples(lines) == [("x/new [1].txt", 1, "new")]
     assert len(lines.inputFiles()) == 1
 
 
+def test_new_files_are_named_to_spark_in_bounded_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_sets, "FILES_PER_PORTION", 2)
+    names = [f"[{number}] 1:2.txt" for number in range(5)]
+    files = FolderFiles(spark, write_tree(tmp_path, dict.fromkeys(names, b"x")))
+    portions = [tuples(scan_lines(portion)) for portion in files.without(frame(spark, [], schema.PACKED_FILES))]
+    assert list(map(len, portions)) == [2, 2, 1]
+    assert_same_rows(sum(portions, []), [(name, 1, "x") for name in names])
+
+
 def test_missing_folder_and_folder_without_quotation_files_fail(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="does not exist"):
         FolderFiles(spark, str(tmp_path / "absent"))

@@ -6,14 +6,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quotelab import schema
 from quotelab.cli import main
+from quotelab.operators.loose_files import parse_files
 from quotelab.plans.analysis import analyse_overall, analyse_years
 from quotelab.plans.history import QuoteHistory
 from quotelab.plans.incremental import IncrementalConsolidation
+from quotelab.plans.loose_merge import merge_loose
 from quotelab.sources.csv_exports import export_quotes, read_consolidated_csv
-from quotelab.sources.file_sets import FolderFiles
+from quotelab.sources.file_sets import FolderFiles, PackedFiles
 from quotelab.sources.revisable import RevisableTable
 from quotelab.sources.tables import read_by_year, read_table, write_by_year
 from tests.helpers import assert_same_rows, frame, quote, settings, stop_at_publication, tuples, write_tree
@@ -68,6 +71,7 @@ def test_consolidation_writes_csv_and_reports_and_a_rerun_replaces_them(spark, t
     ]
     assert report(output, "cleaning_audit") == [(5, 1, 1, 2, 3)]
     assert report(output, "date_losses") == [("2022.csv", 1)]
+    assert report(output, "failed_files") == [("empty.txt", "legacy", "empty", 0, None)]
     assert ("cloture", 1, pytest.approx(100 / 3)) in report(output, "missing_values")
     assert [len(report(output, name)) for name in ("year_distribution", "top_names", "preview")] == [3, 3, 3]
 
@@ -143,7 +147,23 @@ def test_any_text_survives_the_export(spark, tmp_path):
     assert_same_rows(read_consolidated_csv(spark, path).select("valeur"), [(name,) for name in names])
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
+def test_counts_of_any_size_survive_the_export(spark, tmp_path):
+    counts = [(2**53 + 1,), (2**63 - 1,), (-(2**63),)]
+    export_quotes(frame(spark, [quote(quantite_negociee=count) for (count,) in counts]), str(tmp_path))
+    assert_same_rows(read_consolidated_csv(spark, str(tmp_path)).select("quantite_negociee"), counts)
+
+
+def test_a_foreign_csv_is_split_unless_a_cell_has_a_line_break(spark, tmp_path):
+    plain = b"CODE,VALEUR\n" + b'1,"A, ""B"""\n' * 500
+    write_tree(tmp_path, {"plain.csv": plain, "broken.csv": plain + b'2,"X\nY"\n'})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        split, whole = (read_consolidated_csv(spark, str(tmp_path / name)) for name in ("plain.csv", "broken.csv"))
+        assert split.rdd.getNumPartitions() > 1
+        assert_same_rows(split, [("1", 'A, "B"')] * 500)
+        assert_same_rows(whole, [("1", 'A, "B"')] * 500 + [("2", "X\nY")])
+
+
+@pytest.mark.parametrize("quoted_line_breaks", [True, False, None])
 def test_a_foreign_csv_is_read_by_its_headers(spark, tmp_path, quoted_line_breaks):
     content = b"\xef\xbb\xbfCLOTURE,NB_TRANSACTION,SEANCE,CODE\r\n1.5,12.0,5/3/2020,007\r\njunk,,x,008\r\n"
     rows = read_consolidated_csv(spark, write_tree(tmp_path, {"a.csv": content}), quoted_line_breaks)
@@ -183,6 +203,76 @@ def test_overall_analysis_reports_on_undated_rows_too(consolidated_rows, tmp_pat
     assert sum(row[-1] for row in report(tmp_path, "yearly_means")) == 7
 
 
+@pytest.mark.parametrize(("analyse", "still_missing"), [(analyse_years, 0), (analyse_overall, 1)])
+def test_missing_values_are_counted_on_the_same_rows_around_the_fill(spark, tmp_path, analyse, still_missing):
+    rows = [quote(cloture=1.0) | {"seance": session} for session in ("1/1/2020", "junk", None)]
+    rows.append(quote(code=None) | {"seance": "2/1/2020"})
+    analyse(frame(spark, rows, schema.CONSOLIDATED_ROWS), str(tmp_path))
+    before = {"seance": 1, "code": 1, "valeur": 0, "cloture": 1}
+    after = {"seance": still_missing, "code": still_missing, "valeur": 0, "cloture": 0}
+    steps = {"before": before, "after": after}
+    expected = [(step, name, n, 25.0 * n) for step, counts in steps.items() for name, n in counts.items()]
+    assert_same_rows(report(tmp_path, "missing_values"), expected)
+    assert report(tmp_path, "unreadable_dates") == [(1,)]
+
+
+def test_all_ingestion_jobs_follow_the_same_conventions(spark, tmp_path):
+    contents = {
+        "cot.txt": "5/3/26 11 001 SOCIÉTÉ 7,8 7,9 7,7 8,0 120 4 948,0\n".encode("latin-1"),
+        "cot.csv": "Date;Code;Valeur;Close\n5/3/26;002;SOCIÉTÉ;7,9\n".encode(),
+    }
+    root, chosen = write_tree(tmp_path / "in", contents), ["--encoding", "ISO-8859-1", "--pivot", "49", "--decimal-comma"]
+    readers = {
+        "restate": lambda output: spark.read.parquet(str(current(output) / "quotes")),
+        "consolidate-new": lambda output: IncrementalConsolidation(spark, str(output)).quotes(),
+        "watch-files": lambda output: RevisableTable.open(spark, str(output / "extracted_quotes")).read(),
+    }
+    expected = [(datetime.date(2026, 3, 5), "SOCIÉTÉ", 7.9)] * 2
+    for command, read in readers.items():
+        assert main([command, root, str(tmp_path / command), *chosen]) == 0
+        assert_same_rows(read(tmp_path / command).select("seance", "valeur", "cloture"), expected)
+    assert [row[0] for row in csv_rows(tmp_path / "restate", "quotes_csv")] == ["SEANCE", "05/03/2026", "05/03/2026"]
+    changes = [(row[0].year, row[3], *row[-2:]) for row in report(tmp_path / "restate", "changes")]
+    assert sorted(changes) == [(1926, "SOCIT", 1, 0), (1926, "SOCIÉTÉ", 1, 0), *[(2026, "SOCIÉTÉ", 0, 1)] * 2]
+    assert main(["merge-loose", root, str(tmp_path / "loose"), "--pivot", "49"]) == 0
+    assert report(tmp_path / "loose", "summary") == [(1, [2026])]
+    assert main(["consolidate", root, str(tmp_path / "refused"), "--pivot", "100"]) == 1
+
+
+def test_failed_files_are_read_again_only_on_request(spark, tmp_path):
+    root = write_tree(tmp_path / "in", {"new_19.txt": b""})
+    table = IncrementalConsolidation(spark, str(tmp_path / "store"))
+    assert table.take_in(FolderFiles(spark, root)) == 1
+    write_tree(tmp_path / "in", {"new_19.txt": ARCHIVE["new_19.txt"]})
+    files = FolderFiles(spark, root)
+    assert [table.take_in(files, retry_failed) for retry_failed in (False, True, True)] == [0, 1, 0]
+    assert tuples(table.quotes().select("code", "first_run")) == [("002", 2)]
+
+
+def test_a_thousand_headers_widen_only_the_csv_and_files_are_read_once(spark, tmp_path):
+    def content(number: int) -> bytes:
+        return "\n".join([f"DATE;VALEUR;A{number:03};B{number:03}", *[f"1/1/2020;{number};a;b"] * 4]).encode()
+
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    table = frame(spark, [{"path": f"{n}.csv", "content": content(n)} for n in range(500)], schema.PACKED_FILES)
+    files = PackedFiles(table.mapInArrow(count_reads, table.schema), size=F.lit(0))
+    files.listing = PackedFiles(table).listing
+    assert len(parse_files(files).columns) == 6
+    merge_loose(files, str(tmp_path))
+    assert reads.value == 500
+    header, *rows = csv_rows(tmp_path, "merged_csv")
+    assert (len(header), len(rows)) == (1004, 2000)
+    for row in rows:
+        filled = {name: cell for name, cell in zip(header[2:-2], row[2:-2]) if cell}
+        assert filled == {f"A{int(row[1]):03}": "a", f"B{int(row[1]):03}": "b"}
+
+
 def test_loose_merge_aligns_every_column_by_name(spark, tmp_path):
     contents = {
         "a.csv": b"date;valeur;a.b;note;NOTE\n;X;1;p;q\n2022-01-03 10:30:00;X;2;;\nbad;X;3;;r\n",

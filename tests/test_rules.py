@@ -131,6 +131,12 @@ def test_guesses_tell_how_they_were_read_and_invent_nothing(spark):
     assert guesses(spark, expected) == expected
 
 
+def test_short_weekdays_are_not_taken_for_months(spark):
+    expected = dict.fromkeys(["mar. 5 avril 2022", "Tues 5 April 2022"], (datetime.date(2022, 4, 5), "day_first"))
+    expected |= dict.fromkeys(["Thurs Mar 3 2022", "Mar 3 2022"], (datetime.date(2022, 3, 3), "month_first"))
+    assert guesses(spark, expected) == expected
+
+
 def test_guessing_keeps_every_listed_date_and_rescues_more(spark, sample_dir):
     listed = set(tuples(ingestion.normalize_dates(spark, sample_dir)))
     guessed = set(tuples(ingestion.guess_free_form_dates(spark, sample_dir).drop("reading")))

@@ -3,18 +3,25 @@
 import re
 from itertools import accumulate
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
+from py4j.java_gateway import JavaMember
 from pyspark.sql import functions as F
 
+from quotelab import schema
 from quotelab.operators.archive import extract_quotes
+from quotelab.operators.quality import dataset_overview
 from quotelab.operators.rankings import first_places
+from quotelab.operators.securities import security_profiles
+from quotelab.operators.series import daily_market_summary, monthly_security_bars
 from quotelab.queries import audits, ingestion, inputs, prices
 from quotelab.scaling.cumulative import cumulate, number_rows
 from quotelab.scaling.joins import join_lookup
 from quotelab.scaling.workspace import materialize, shared_folder, work_folder
+from quotelab.sources.file_sets import PackedFiles
 from quotelab.sources.revisable import RevisableTable, Split
-from tests.helpers import assert_same_rows, settings, tuples
+from tests.helpers import assert_same_rows, frame, quote, settings, tuples
 
 NO_HELP_FROM_SPARK = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -117,6 +124,51 @@ def test_scans_read_only_the_columns_they_need(spark, sample_dir, plan_of, query
     assert scans and all(set(re.findall(r"(\w+):", scan)) == columns for scan in scans)
 
 
+@pytest.mark.parametrize("query", [prices.yearly_close_histogram, prices.yearly_close_density, prices.yearly_box_stats])
+def test_value_counts_are_never_shuffled_by_year_for_a_join(spark, sample_dir, plan_of, query):
+    with settings(spark, NO_HELP_FROM_SPARK):
+        assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(query(spark, sample_dir)))
+
+
+def test_only_a_long_file_is_spread_however_many_partitions_there_are(spark):
+    line = b"05/01/2010 11 001 ALPHA 7,8 7,9 7,7 8,0 120 4 948,0\n"
+    contents = {f"{number}.txt": line for number in range(40)} | {"long.txt": line * 40_000}
+    table = frame(spark, [{"path": path, "content": content} for path, content in contents.items()], schema.PACKED_FILES)
+    parsed = extract_quotes(PackedFiles(table.repartition(20).checkpoint())).select("path", F.spark_partition_id())
+    tasks = set(tuples(parsed))
+    assert len({task for path, task in tasks if path == "long.txt"}) > 2
+    assert all(task < 20 for path, task in tasks if path != "long.txt")
+
+
+@pytest.mark.parametrize("adds_parts", [False, True])
+def test_a_revision_costs_as_many_calls_after_10_000_editions_as_after_10(spark, tmp_path, adds_parts):
+    def calls_for_a_revision(n_editions: int) -> int:
+        path = tmp_path / str(n_editions)
+        for number in range(1, n_editions):
+            (path / f"edition-{number:06d}").mkdir(parents=True)
+        (path / f"edition-{n_editions - 1:06d}" / "_COMPLETE").write_text('{"split": "id", "parts": {}}')
+        rows = spark.range(1, numPartitions=1)
+        table = RevisableTable.like(rows, str(path), Split("id", F.col("id")))
+        table.replace(rows)
+        for part in range(1, len(str(n_editions)) * adds_parts):
+            table.replace_part(part, rows)
+        with mock.patch.object(JavaMember, "__call__", autospec=True, side_effect=JavaMember.__call__) as call:
+            if adds_parts:
+                table.replace_part(99, rows)
+            else:
+                table.merge(rows, lambda stored, changes: stored.union(changes))
+        return call.call_count
+
+    assert calls_for_a_revision(10) >= calls_for_a_revision(10_000)
+
+
+def test_totals_beyond_64_bits_are_null_in_every_query(spark):
+    volumes = [2**63 - 1, 2**63 - 2, 5]
+    quotes = frame(spark, [quote(cloture=1.0, quantite_negociee=volume, nb_transaction=1) for volume in volumes])
+    for summarise in (dataset_overview, security_profiles, monthly_security_bars, daily_market_summary):
+        assert tuples(summarise(quotes).select("total_volume")) == [(None,)]
+
+
 def test_yearly_leaders_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(prices.top_codes_per_year(spark, sample_dir)))
 

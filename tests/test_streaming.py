@@ -17,7 +17,7 @@ from quotelab.streaming import figures, quotes
 from quotelab.streaming.archive import arrived_files, ingest_folder
 from quotelab.streaming.runner import STATE_DEFAULTS, Target
 from tests import by_hand
-from tests.helpers import arrow_table, assert_same_rows, load, run_sql, stop_at_publication, write_tree
+from tests.helpers import arrow_table, assert_same_rows, load, run_sql, settings, stop_at_publication, write_tree
 
 JOBS = {
     "stream_clean_quotes": quotes.append_clean_quotes,
@@ -107,7 +107,7 @@ def test_packed_files_stream_to_their_quotes(spark, data_dir):
 
 
 def test_arriving_files_are_taken_in_once_across_a_stop(spark, awkward_dir, tmp_path):
-    files = [file for file in load(awkward_dir, "archive_files") if file["content"]]
+    files = load(awkward_dir, "archive_files")
     root, target = tmp_path / "inbox", Target(str(tmp_path / "job"))
     write_tree(root, {file["path"]: file["content"] for file in files[::2]})
     with stop_at_publication(2), pytest.raises(StreamingQueryException):
@@ -118,3 +118,12 @@ def test_arriving_files_are_taken_in_once_across_a_stop(spark, awkward_dir, tmp_
     assert_same_rows(ingest_folder(spark, str(root), target).finish(), stacked)
     expected = [(path, sum(row[0] == path for row in stacked)) for path in by_hand.visible(files)]
     assert_same_rows(arrived_files(spark, target).select("path", "n_rows"), expected)
+
+
+def test_every_batch_records_its_own_files_and_empty_ones_too(spark, tmp_path):
+    contents = {"a.txt": b"", "b 1:2.csv": b"date;close\n1/1/2020;1", "c.txt": b"", "_hidden/d.txt": b"x"}
+    target = Target(str(tmp_path / "job"))
+    with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        ingest_folder(spark, write_tree(tmp_path / "in", contents), target, files_per_batch=1).finish()
+    expected = [("a.txt", 0), ("b 1:2.csv", 1), ("c.txt", 0)]
+    assert_same_rows(arrived_files(spark, target).select("path", "n_rows"), expected)
