@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.llm.batches import text_slices, whole_text
-from quotelab.llm.letters import BOUNDARY, read_letters, symbol_table
+from quotelab.llm.letters import BOUNDARY, code_points, read_letters, symbol_table
 from quotelab.llm.staging import staged
 
 # The letters that a digit or sign may stand for.
@@ -40,7 +40,7 @@ LEET = {
     "€": "e",
 }
 # What may stand between the letters of a spaced word, and the characters that take up no room.
-SPACERS = " .,-_*/"
+SPACERS, MAX_SPACERS = " .,-_*/", 3
 INVISIBLE = "­​‌‍⁠﻿"
 
 # How unlikely each step of the channel is, in nats.
@@ -64,7 +64,7 @@ def _disguise_pattern() -> re.Pattern:
     letter, sign = r"[^\W\d_]", f"[{re.escape(''.join(LEET))}{INVISIBLE}]"
     either = f"(?:{letter}|{sign})"
     single = r"(?:[^\W_]|[@$])"
-    spaced = rf"{single}(?:[{re.escape(SPACERS)}]{{1,3}}{single}(?![^\W_])){{2,}}"
+    spaced = rf"{single}(?:[{re.escape(SPACERS)}]{{1,{MAX_SPACERS}}}{single}(?![^\W_])){{2,}}"
     # Exclamation marks, and three signs or more, at the end of a word are decoration.
     signed = f"{sign}++{letter}|{letter}++(?:{sign}++{letter}|(?!!){sign}(?!{sign}{{2}}))"
     stretched = f"{letter}*?({letter})\\1\\1"
@@ -83,9 +83,26 @@ class Deobfuscator:
     costs: np.ndarray
     _decoded: dict[str, str] = field(default_factory=dict)
 
-    def restore(self, text: str) -> str:
-        """The whole text in lower case, with its disguised words in their most likely reading."""
-        return DISGUISE.sub(self._restore_span, text.lower())
+    def restore(self, texts: pa.Array) -> pa.Array:
+        """The whole texts in lower case, with their disguised words in their most likely reading."""
+        split = pc.split_pattern(pc.utf8_lower(texts.cast(pa.string())), "\n")
+        is_suspect = self._may_hold_disguise(split.values)
+        restored = [DISGUISE.sub(self._restore_span, line) for line in split.values.filter(is_suspect).to_pylist()]
+        lines = pc.replace_with_mask(split.values, is_suspect, pa.array(restored, pa.string()))
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, lines), "\n")
+
+    def _may_hold_disguise(self, lines: pa.Array) -> np.ndarray:
+        """Which lines have a sign beside a letter, a letter three times, or three lone characters close together."""
+        points, offsets = code_points(lines)
+        is_letter = self.symbols[points] != BOUNDARY
+        is_sign = np.isin(points, [*map(ord, (*LEET, *INVISIBLE))], kind="table")
+        signed = np.flatnonzero(is_sign[1:] & is_letter[:-1] | is_sign[:-1] & is_letter[1:])
+        stretched = np.flatnonzero((points[2:] == points[1:-1]) & (points[2:] == points[:-2]) & is_letter[2:])
+        lone = np.flatnonzero((is_letter | is_sign) & ~np.roll(is_letter, 1) & ~np.roll(is_letter, -1))
+        spaced = lone[:-2][lone[2:] - lone[:-2] <= 2 * (MAX_SPACERS + 1)]
+        is_suspect = np.zeros(len(lines), bool)
+        is_suspect[np.searchsorted(offsets, np.concatenate([signed, stretched, spaced]), side="right") - 1] = True
+        return is_suspect
 
     def _restore_span(self, match: re.Match) -> str:
         span = match[0]

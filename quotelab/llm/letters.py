@@ -23,11 +23,18 @@ def symbol_table() -> np.ndarray:
     return table.astype(np.uint16)
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the texts laid end to end, with a space after each text, and the offsets of the texts."""
+    closed = each_ending_in_space(texts)
+    points = np.frombuffer(utf8_buffer(closed)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
+    return points, offsets_of(pc.utf8_length(closed).to_numpy())
+
+
 def read_letters(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of the texts laid end to end, and the offsets of the texts. Every word ends with a boundary."""
-    closed = each_ending_in_space(texts)
-    read = symbols[np.frombuffer(utf8_buffer(closed)[0].tobytes().decode().encode("utf-32-le"), np.uint32)]
+    points, offsets = code_points(texts)
+    read = symbols[points]
     is_kept = read != BOUNDARY
     is_kept[1:] |= read[:-1] != BOUNDARY
     kept = np.flatnonzero(is_kept)
-    return read[kept], np.searchsorted(kept, offsets_of(pc.utf8_length(closed).to_numpy()))
+    return read[kept], np.searchsorted(kept, offsets)

@@ -105,7 +105,7 @@ def fit_toxicity_model(
     """Learn from at most ``max_examples`` documents for which ``labels`` has a ``label``, where 0 means clean."""
 
     def prepare(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        restored = _restore(texts, deobfuscator)
+        restored = deobfuscator.restore(texts)
         return restored, _minhashes(restored)
 
     binary = labels.select("doc_id", (F.col(label).cast("double") != 0).alias("label"))
@@ -134,16 +134,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        restored = _restore(texts, model.deobfuscator)
+        restored = model.deobfuscator.restore(texts)
         return restored, model.scores(restored)
 
     return with_text_columns(documents, whole_text(), "restored string, score double", score)
 
 
-def _restore(texts: pa.Array, deobfuscator: Deobfuscator) -> pa.Array:
-    return pa.array([deobfuscator.restore(text) for text in texts.to_pylist()], pa.string())
-
-
 def _minhashes(texts: pa.Array) -> pa.Array:
     shingles, sizes = shingle_sets(texts, 3)
     least = np.zeros((len(texts), N_MINHASHES), np.uint64)
