@@ -28,7 +28,9 @@ from quotelab.llm.bpe_words import HIDDEN_BYTES, MergeTable, PrefixEncoder
 # The words of a byte-level pre-tokeniser that splits by itself.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Anything but white space, Latin, Cyrillic, common punctuation, kana and Han, on which all versions of Unicode agree.
-UNSETTLED = r"[^\t-\r -~\x{A0}-\x{24F}\x{400}-\x{481}\x{2010}-\x{2027}\x{3001}-\x{3096}\x{30A1}-\x{30FF}\x{4E00}-\x{9FA5}]"
+UNSETTLED = (
+    r"[^\t-\r -~\x{A0}-\x{24F}\x{400}-\x{481}\x{2010}-\x{2027}\x{3001}-\x{3096}\x{30A1}-\x{30FF}\x{4E00}-\x{9FA5}]"
+)
 # The larger a slice of texts, the fewer of its words are new. Only its pieces become Python objects, a few at a time.
 ENCODED_AT_ONCE = 4 * SLICE_BYTES
 PIECES_AT_ONCE = 2048

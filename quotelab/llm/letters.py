@@ -18,8 +18,10 @@ def symbol_table() -> np.ndarray:
     """The 16-bit symbol of every code point: its lower case for a letter or combining mark, else the boundary."""
     points = np.arange(0x110000, dtype=np.uint32)
     table = np.where(np.strings.isalpha(points.view("U1")), FIRST_SURROGATE + points % N_SURROGATES, BOUNDARY)
-    plane = map(chr, range(BASIC_PLANE))
-    table[:BASIC_PLANE] = [ord(char.lower()[0]) if unicodedata.category(char)[0] in "LM" else BOUNDARY for char in plane]
+    table[:BASIC_PLANE] = [
+        ord(char.lower()[0]) if unicodedata.category(char)[0] in "LM" else BOUNDARY
+        for char in map(chr, range(BASIC_PLANE))
+    ]
     return table.astype(np.uint16)
 
 

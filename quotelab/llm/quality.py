@@ -82,7 +82,8 @@ def fit_quality_model(
     def pack(texts: pa.Array) -> list[pa.Array]:
         features = text_features(texts)
         offsets = np.searchsorted(features.rows, np.arange(len(texts) + 1))
-        return [pa.ListArray.from_arrays(offsets, part) for part in (features.columns.astype(np.int32), features.values)]
+        parts = (features.columns.astype(np.int32), features.values)
+        return [pa.ListArray.from_arrays(offsets, part) for part in parts]
 
     sample = labelled_sample(documents, ratings, rating, max_examples)
     examples = with_text_columns(sample, F.col("text"), "columns array<int>, values array<float>", pack).drop("text")

@@ -77,7 +77,8 @@ class Lexicon:
         density = np.bincount(owners, weights * found.counts[hits], len(texts)) / (n_words + PADDING_WORDS)
         variety = np.bincount(owners, weights, len(texts))
         # Variety and length level off, so that a text far longer than any example is judged like the longest.
-        return np.column_stack([10 * np.sqrt(density), variety / (variety + 2), n_words / (n_words + 4 * PADDING_WORDS)])
+        length = n_words / (n_words + 4 * PADDING_WORDS)
+        return np.column_stack([10 * np.sqrt(density), variety / (variety + 2), length])
 
 
 @dataclass(frozen=True)
