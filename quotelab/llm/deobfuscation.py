@@ -41,7 +41,10 @@ LEET = {
 }
 # What may stand between the letters of a spaced word, and the characters that take up no room.
 SPACERS, MAX_SPACERS = " .,-_*/", 3
-INVISIBLE = "­​‌‍⁠﻿"
+INVISIBLE = (
+    "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}\N{WORD JOINER}"
+    "\N{ZERO WIDTH NO-BREAK SPACE}"
+)
 
 # How unlikely each step of the channel is, in nats.
 SUBSTITUTION_COST = 1.5

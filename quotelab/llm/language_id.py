@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotelab.llm.arrays import SortedHashes, mix, run_starts
 from quotelab.llm.batches import text_slices, whole_text, with_text_columns
 from quotelab.llm.letters import read_letters, symbol_table
-from quotelab.llm.staging import staged
+from quotelab.llm.staging import scratch_space, staged
 from quotelab.scaling.joins import broadcast_if_small
 
 UNDETERMINED = "und"
@@ -144,9 +144,11 @@ def fit_language_models(
         (F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0).alias("held_out"),
         whole_text(),
     )
-    counts = _most_frequent(staged(_count_ngrams(labelled, symbols), "language-ngrams").table, max_ngrams).toArrow()
-    trial = LanguageModels(symbols, _estimate(counts, "n_seen"), {})
-    usual_entropies, max_surprise = _calibrate(labelled.where("held_out"), trial, rejection_rate)
+    with scratch_space(documents.sparkSession):
+        all_counts = staged(_count_ngrams(labelled, symbols), "language-ngrams").table
+        counts = _most_frequent(all_counts, max_ngrams).toArrow()
+        trial = LanguageModels(symbols, _estimate(counts, "n_seen"), {})
+        usual_entropies, max_surprise = _calibrate(labelled.where("held_out"), trial, rejection_rate)
     return replace(trial, models=_estimate(counts, "n_all"), usual_entropies=usual_entropies, max_surprise=max_surprise)
 
 

@@ -1,23 +1,43 @@
 """Intermediate tables of corpus-sized jobs: compact, in the shared folder, and without shuffle files left behind."""
 
-from pyspark.sql import Column, DataFrame, Observation
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from quotelab.scaling.workspace import Materialized, work_folder
+from quotelab.scaling.workspace import Materialized, shared_folder
+from quotelab.sources.filesystem import Folder
 from quotelab.sources.tables import read_parquet
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block all tables that were staged in it, except the ``lasting`` ones."""
+    with Folder(spark, shared_folder(spark)).temporary_child("scratch") as folder:
+        before = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(before)
+
 
-def staged(rows: DataFrame, purpose: str, **figures: Column) -> Materialized:
+def staged(rows: DataFrame, purpose: str, lasting: bool = False, **figures: Column) -> Materialized:
     """Write a table to the shared folder and return it as stored, with its size and any further figures.
 
     The table outlives any executor, so the shuffles that led to it are released at once. A job then needs the
     local disk of its largest step, not that of all steps together.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, purpose)
+    scratch = None if lasting else _scratch_folder.get()
+    path = f"{scratch or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     row_bytes = sum(_n_bytes(F.col(field.name), field.dataType) for field in rows.schema)
     measures = {"n_rows": F.count("*"), "n_bytes": F.zeroifnull(F.sum(row_bytes)), **figures}
     observation = Observation()
