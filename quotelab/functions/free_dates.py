@@ -25,7 +25,8 @@ MONTH_NAMES = (
 # Words that may stand around a date and say nothing about it: weekdays, articles and ordinal endings.
 FILLER_WORDS = (
     *"lundi mardi mercredi jeudi vendredi samedi dimanche lun mer jeu ven sam dim".split(),
-    *"monday tuesday wednesday thursday friday saturday sunday mon tue tues wed weds thu thur thurs fri sat sun".split(),
+    *"monday tuesday wednesday thursday friday saturday sunday".split(),
+    *"mon tue tues wed weds thu thur thurs fri sat sun".split(),
     *"le du the of er st nd rd th".split(),
 )
 

@@ -39,7 +39,8 @@ class Frequencies:
     def with_figures(self, figures: DataFrame) -> DataFrame:
         """The table, with each group's numeric figures, of which one is ``n_rows``. No group is sent to one task."""
         groups = self.stored_summary or self.counts
-        return join_lookup(self.table, figures, self.by, max_bytes=groups.n_bytes + 8 * len(figures.columns) * groups.n_rows)
+        at_most = groups.n_bytes + 8 * len(figures.columns) * groups.n_rows
+        return join_lookup(self.table, figures, self.by, max_bytes=at_most)
 
     @property
     def summary(self) -> DataFrame:

@@ -53,11 +53,11 @@ def parse_files(files: FileSet) -> DataFrame:
     Row 0 of every delimited file has its ``headers``. The later rows of the usable files have the text of ``seance``
     and ``valeur``, and the other ``filled`` cells as a map from their :class:`OtherColumn`.
     """
-    is_header = F.col("row_no") == 0
-    entries = F.zip_with("numbered", "cells", lambda key, cell: F.struct(key.alias("key"), cell_value(cell).alias("value")))
-    filled = F.map_from_entries(F.filter(entries, lambda entry: entry["key"].isNotNull() & entry["value"].isNotNull()))
+    entries = F.arrays_zip("numbered", F.transform("cells", cell_value).alias("cell"))
+    filled = F.filter(entries, lambda entry: entry["numbered"].isNotNull() & entry["cell"].isNotNull())
+    headers = F.when(F.col("row_no") == 0, F.col("headers"))
     return _keyed_records(files, numbered=_numbered_headers()).select(
-        "path", "row_no", F.when(is_header, F.col("headers")).alias("headers"), "seance", "valeur", filled.alias("filled")
+        "path", "row_no", headers.alias("headers"), "seance", "valeur", F.map_from_entries(filled).alias("filled")
     )
 
 
@@ -98,7 +98,7 @@ def as_wide_table(merged: DataFrame, columns: Sequence[OtherColumn]) -> DataFram
 
 def as_narrow_table(merged: DataFrame) -> DataFrame:
     """The merged records with a fixed schema: ``others`` lists the further filled cells as ``HEADER=cell``."""
-    entries = F.transform(F.map_entries("filled"), lambda entry: F.concat_ws("=", entry["key"]["header"], entry["value"]))
+    entries = F.transform(F.map_entries("filled"), lambda cell: F.concat_ws("=", cell["key"]["header"], cell["value"]))
     others = F.sort_array(entries).alias("others")
     return merged.select("path", "row_no", "seance", "seance_orig", "valeur", "annee", others)
 

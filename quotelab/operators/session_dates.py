@@ -52,7 +52,8 @@ def repair_month_first_dates(rows: DataFrame, pivot: int = CENTURY_PIVOT) -> Dat
     # Dates that exist both ways count on both sides, so the difference is that of the telling ones.
     files = readings.groupBy("path").agg(F.count(month_first).alias("n_rows"), F.count(day_first).alias("n_day_first"))
     ambiguous = compute_once(readings, "seance", "day_first_seance").where(month_first != day_first)
-    return join_lookup(ambiguous, files.where(F.col("n_rows") > F.col("n_day_first")), ["path"]).select(*readings.columns)
+    month_first_files = files.where(F.col("n_rows") > F.col("n_day_first"))
+    return join_lookup(ambiguous, month_first_files, ["path"]).select(*readings.columns)
 
 
 def fill_dates(rows: DataFrame, pivot: int = CENTURY_PIVOT) -> DataFrame:

@@ -137,11 +137,11 @@ class FolderFiles(FileSet):
     """The files of a folder tree of any depth, or ``only`` those with the given paths. They are listed once."""
 
     def __init__(
-        self, spark: SparkSession, root: str, conventions: Conventions = Conventions(), only: Sequence[str] | None = None
+        self, spark: SparkSession, root: str, conventions: Conventions = Conventions(), only: Sequence[str] = ()
     ) -> None:
         self.conventions = conventions
         self._spark, self._root, self._folder = spark, root, Folder.existing(spark, root)
-        self._sources = [root] if only is None else [f"{root}/{path}" for path in only]
+        self._sources = [f"{root}/{path}" for path in only] or [root]
         self._scan = self._new_scan({})
         # A scan gives no row for an empty file, so the names come from Spark's own index of the folder.
         names = indexed_files(self._scan).select(self._path_of(F.col("uri"))).where(is_quotation_file(F.col("path")))
@@ -192,7 +192,8 @@ class FolderFiles(FileSet):
         return PackedFiles(files, self.conventions, F.col("size"))
 
     def _with_paths(self, scan: DataFrame) -> DataFrame:
-        return scan.select(self._path_of(F.col("_metadata.file_path")), F.col("_metadata.file_size").alias("size"), "content")
+        path = self._path_of(F.col("_metadata.file_path"))
+        return scan.select(path, F.col("_metadata.file_size").alias("size"), "content")
 
     def _path_of(self, uri: Column) -> Column:
         return path_below(uri, self._folder.absolute_path()).alias("path")

@@ -33,10 +33,10 @@ class LargeFiles:
     """The files below a root that a table lists with ``path`` and ``size``. Each is read once."""
 
     def __init__(self, root: str, listing: DataFrame) -> None:
-        text = F.col("text")
+        text, block = F.col("text"), F.struct("split", F.expr(f"position div {BLOCK_LINES}").alias("run"))
         blocks = (
             _read_lines(listing.sparkSession, root, [file.path for file in listing.select("path").collect()])
-            .groupBy("path", "mark", F.struct("split", F.expr(f"position div {BLOCK_LINES}").alias("run")).alias("block"))
+            .groupBy("path", "mark", block.alias("block"))
             .agg(
                 _joined_in_order("position").alias("text"),
                 F.bool_or(text.contains('"') & delimited.ends_inside_quotes(text)).alias("leaves_quote_open"),

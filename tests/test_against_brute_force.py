@@ -226,8 +226,8 @@ def test_explain_failed_files(spark, data_dir, files):
         return undated if records else "no_records", len(records)
 
     failed = by_hand.visible(files).keys() - {row[0] for row in by_hand.stack(files)}
-    contents = {file["path"]: file["content"] for file in files}
-    expected = [(path, by_hand.route(path)[2], *explain(path, contents[path]), contents[path] is None) for path in failed]
+    contents = [(file["path"], file["content"]) for file in files if file["path"] in failed]
+    expected = [(path, by_hand.route(path)[2], *explain(path, content), content is None) for path, content in contents]
     found = tuples(ingestion.explain_failed_files(spark, data_dir))
     assert_same_rows([(*row[:-1], bool(row[-1])) for row in found], expected)
 

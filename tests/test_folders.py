@@ -101,7 +101,8 @@ def test_a_large_file_with_cr_endings_is_read_in_many_pieces(spark, tmp_path, sp
 
 def test_reports_keep_their_byte_order_mark_and_on_request_their_accents(spark, tmp_path, either_reader):
     filler = b"\n" * 2000
-    contents = {"mark.txt": b"\xef\xbb\xbfone" + filler + b"two", "at 10:30.txt": b"\xc3\xa9\n\xe9" + filler + b"\xc9T\xc9"}
+    contents = {"mark.txt": b"\xef\xbb\xbfone" + filler + b"two"}
+    contents |= {"at 10:30.txt": b"\xc3\xa9\n\xe9" + filler + b"\xc9T\xc9"}
     files = FolderFiles(spark, write_tree(tmp_path, contents))
     marked = [("mark.txt", 1, "\N{ZERO WIDTH NO-BREAK SPACE}one"), ("mark.txt", 2, "two")]
     for conventions, lines in ((Conventions(), ["é", "T"]), (Conventions("ISO-8859-1"), ["Ã©", "é", "ÉTÉ"])):

@@ -221,7 +221,8 @@ def test_all_ingestion_jobs_follow_the_same_conventions(spark, tmp_path):
         "cot.txt": "5/3/26 11 001 SOCIÉTÉ 7,8 7,9 7,7 8,0 120 4 948,0\n".encode("latin-1"),
         "cot.csv": "Date;Code;Valeur;Close\n5/3/26;002;SOCIÉTÉ;7,9\n".encode(),
     }
-    root, chosen = write_tree(tmp_path / "in", contents), ["--encoding", "ISO-8859-1", "--pivot", "49", "--decimal-comma"]
+    root = write_tree(tmp_path / "in", contents)
+    chosen = ["--encoding", "ISO-8859-1", "--pivot", "49", "--decimal-comma"]
     readers = {
         "restate": lambda output: spark.read.parquet(str(current(output) / "quotes")),
         "consolidate-new": lambda output: IncrementalConsolidation(spark, str(output)).quotes(),

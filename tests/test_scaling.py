@@ -133,7 +133,7 @@ def test_value_counts_are_never_shuffled_by_year_for_a_join(spark, sample_dir, p
 def test_only_a_long_file_is_spread_however_many_partitions_there_are(spark):
     line = b"05/01/2010 11 001 ALPHA 7,8 7,9 7,7 8,0 120 4 948,0\n"
     contents = {f"{number}.txt": line for number in range(40)} | {"long.txt": line * 40_000}
-    table = frame(spark, [{"path": path, "content": content} for path, content in contents.items()], schema.PACKED_FILES)
+    table = frame(spark, [{"path": path, "content": contents[path]} for path in contents], schema.PACKED_FILES)
     parsed = extract_quotes(PackedFiles(table.repartition(20).checkpoint())).select("path", F.spark_partition_id())
     tasks = set(tuples(parsed))
     assert len({task for path, task in tasks if path == "long.txt"}) > 2
