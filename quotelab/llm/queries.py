@@ -1,6 +1,7 @@
 """Ready-made queries over the text tables of a data folder. Each takes a session and the folder."""
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,11 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_glob(f"{data_dir}/{name}.parquet"))
 
 
+def sql_statement(query: str) -> str:
+    """The DuckDB statement that says what a query returns, where plain SQL can."""
+    return resources.files(__package__).joinpath(f"sql/{query}.sql").read_text("utf-8")
+
+
 def word_tokenizer(folder: str | None = None) -> bpe.BpeTokenizer:
     """The vocabulary with word ends, from ``folder`` or else the folder that ``TOKENIZER_DIR`` names."""
     return bpe.BpeTokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
