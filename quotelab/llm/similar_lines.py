@@ -8,10 +8,11 @@ Words are ordered by their rarity in the corpus, so similar lines share a word i
 length, a positional and a bitmap filter before their Jaccard similarity is verified on the words themselves (Xiao et
 al., "Efficient Similarity Joins for Near Duplicate Detection", 2008; Sandes et al., "Bitmap Filter", 2017).
 
-One match is enough to remove a line, which keeps groups of copies cheap: equal sets are joined once, and a set is
+One match is enough to remove a line, which keeps groups of copies cheap: equal lines are joined once, and a set is
 first tried against one early set that looks closest. Only those that remain are paired with all their candidates.
 """
 
+import math
 import operator
 from functools import reduce
 
@@ -21,14 +22,15 @@ from pyspark.sql import functions as F
 from quotelab.llm.batches import unused_name
 from quotelab.llm.set_similarity import Jaccard, document_key
 from quotelab.llm.skew import join_in_tiles, join_measured, join_salted
-from quotelab.llm.staging import staged
+from quotelab.llm.staging import scratch_space, staged
 from quotelab.scaling.workspace import Materialized, compute_once
 
-# Words are counted in this many hash slots, and every task gets one byte per slot. Any order gives the same result;
+# Words are counted in this many hash slots, and every task gets one number per slot. Any order gives the same result;
 # words that share a slot only look more frequent than they are.
 RARITY_SLOTS = 2**20
-# A token is a word's hash under its frequency class, so that tokens sort rarest first.
-CLASS_SHIFT = 56
+# A token is 26 bits of a word's hash under one of 32 frequency classes, so that tokens sort rarest first. Words that
+# share a token only add candidates.
+CLASS_SHIFT, TOP_CLASS = 26, 31
 # A word is frequent if it occurs this often and has this share of all words. Its postings are never put in one task.
 FREQUENT_COUNT, FREQUENT_SHARE = 256, 1 / 20_000
 POSTING = ("set_id", "size", "position", "low_bits", "high_bits")
@@ -41,8 +43,10 @@ def remove_similar_lines(documents: DataFrame, threshold: float = 0.8) -> DataFr
     and has no lines. Rows equal in ``doc_id`` and text are one document and get the same result.
     """
     key, lines = unused_name(documents, "document"), unused_name(documents, "lines")
-    removed = _later_matches(documents, Jaccard.at_least(threshold)).groupBy(F.col("document").alias(key))
-    removed = staged(removed.agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")), "removed-lines")
+    with scratch_space(documents.sparkSession):
+        later = _later_matches(documents, Jaccard.at_least(threshold)).groupBy(F.col("document").alias(key))
+        numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
+        removed = staged(later.agg(numbers), "removed-lines", lasting=True)
     keyed = documents.drop("removed_lines").withColumn(key, document_key())
     marked = join_measured(keyed, removed, key, "left").withColumn(lines, F.split("text", "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed_lines")
@@ -59,89 +63,96 @@ def _later_matches(documents: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The ``document`` and ``line_no`` of every line that an earlier line matches."""
     texts = documents.select(document_key().alias("document"), "text")
     counts = _count_words(texts)
-    lines = staged(_describe_lines(texts, counts.table, jaccard), "line-prefixes").table
-    sets = staged(
-        lines.groupBy("fingerprint", "prefix")
-        .agg(F.min("place").alias("first"), F.count("*").alias("n_rows"))
-        .orderBy("first")
-        .withColumn("set_id", F.monotonically_increasing_id()),
-        "line-sets",
-    ).table
-    frequent = max(FREQUENT_COUNT, FREQUENT_SHARE * counts.figures["n_words"])
-    postings = staged(_promising_postings(sets, frequent, jaccard), "line-postings").table
-    words = _fetch_words(texts, sets.join(postings.select("set_id").distinct(), "set_id"))
-
+    n_words = counts.figures["n_words"]
+    lines = staged(_describe_lines(texts, _class_table(counts.table, n_words), jaccard), "line-prefixes").table
+    sets = lines.groupBy("fingerprint", "prefix").agg(F.min("place").alias("first"), F.count("*").alias("n_rows"))
+    sets = staged(sets.withColumn("set_id", F.monotonically_increasing_id()), "line-sets").table
+    promising = staged(_promising_positions(sets, n_words, jaccard), "promising-positions")
+    suspects = staged(join_measured(sets, promising, "set_id"), "suspect-sets").table
+
+    postings = suspects.select("first", "set_id", "fingerprint.*", "prefix", F.explode("positions").alias("position"))
+    postings = postings.select(F.get("prefix", "position").alias("token"), "first", *POSTING)
+    words = _fetch_words(texts, suspects)
     matched = jaccard.verify(_closest_early_pairs(postings, jaccard), words)
     remaining = jaccard.verify(_all_pairs_of_unmatched(postings, matched, jaccard), words)
-    is_matched = matched.table.union(remaining.table).groupBy("set_id").agg(F.lit(True).alias("is_matched"))
-    affected = sets.join(is_matched, "set_id", "left").where(F.col("is_matched") | (F.col("n_rows") > 1))
-    affected = staged(affected.select("fingerprint", "first", "is_matched", "n_rows"), "affected-sets")
-    judged = join_salted(lines.select("fingerprint", "place"), affected, "fingerprint")
-    return judged.where(F.col("is_matched") | (F.col("place") != F.col("first"))).select("place.*")
+
+    # Of a set without a match the first line stays, and of a matched one none.
+    gone = suspects.join(matched.table.union(remaining.table), "set_id", "left_semi").select("fingerprint", "n_rows")
+    affected = (
+        gone.unionByName(sets.where("n_rows > 1").select("fingerprint", "n_rows", "first"), allowMissingColumns=True)
+        .groupBy(F.col("fingerprint.digest").alias("digest"), "n_rows")
+        .agg(F.when(F.every(F.isnotnull("first")), F.min("first")).alias("staying"))
+    )
+    judged = join_salted(lines.select("fingerprint.digest", "place"), staged(affected, "affected-sets"), "digest")
+    return judged.where(~F.col("place").eqNullSafe(F.col("staying"))).select("place.*")
 
 
-def _plain_text() -> Column:
-    """The text in lower case, with spaces for all white space but line feeds. Splitting then needs no pattern."""
-    return reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\v\f\r", F.lower("text"))
+def _plain(line: Column) -> Column:
+    """The line in lower case, with single spaces between its words. Splitting it then needs no pattern."""
+    is_irregular = reduce(operator.or_, (line.contains(space) for space in ("  ", *"\t\v\f\r")))
+    return F.lower(F.trim(F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
 
 
-def _words(line: Column | str) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+def _words(plain: Column) -> Column:
+    return F.array_distinct(F.split(plain, " "))
 
 
 def _slot(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(RARITY_SLOTS - 1).cast("int")
+    return word_hash.bitwiseAND(RARITY_SLOTS - 1)
 
 
-def _frequency_class(count: Column) -> Column:
-    return F.floor(2 * F.log2(count))
+def _class_bits(count: Column, n_words: int) -> Column:
+    """The frequency class of a count, on a logarithmic scale, in its place in a token."""
+    return F.shiftleft(F.floor(TOP_CLASS * F.log(count) / math.log(n_words + FREQUENT_COUNT)).cast("int"), CLASS_SHIFT)
 
 
 def _count_words(texts: DataFrame) -> Materialized:
-    lines = texts.select(F.explode(F.split(_plain_text(), "\n")).alias("line"))
-    words = lines.select(F.explode(F.split("line", " ")).alias("word")).where(F.col("word") != "")
-    counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
+    words = texts.select(F.explode(F.split(F.lower(F.replace("text", F.lit("\n"), F.lit(" "))), " ")).alias("word"))
+    counts = words.groupBy(_slot(F.hash("word")).alias("slot")).count()
     return staged(counts, "word-counts", n_words=F.zeroifnull(F.sum("count")))
 
 
-def _class_table(counts: DataFrame) -> Column:
-    """The frequency class of every slot, as one array that a task holds once."""
+def _class_table(counts: DataFrame, n_words: int) -> Column:
+    """The class bits of every slot, as one array that a task holds once. It is put together from pages."""
     slots = counts.sparkSession.range(RARITY_SLOTS).toDF("slot").join(counts, "slot", "left")
-    entries = F.sort_array(F.collect_list(F.col("slot") * 128 + F.zeroifnull(_frequency_class(F.col("count")))))
-    return slots.agg(F.transform(entries, lambda entry: (entry % 128).cast("byte"))).scalar()
+    entry = F.struct("slot", F.zeroifnull(_class_bits(F.col("count"), n_words)).alias("bits"))
+    pages = slots.groupBy(F.shiftright("slot", 14).alias("page"))
+    pages = pages.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    in_order = F.sort_array(F.collect_list(F.struct("page", F.col("entries.bits").alias("bits"))))
+    return pages.agg(F.flatten(in_order["bits"])).scalar()
 
 
-def _describe_lines(texts: DataFrame, counts: DataFrame, jaccard: Jaccard) -> DataFrame:
+def _describe_lines(texts: DataFrame, class_table: Column, jaccard: Jaccard) -> DataFrame:
     """The ``place``, ``prefix`` and ``fingerprint`` of each line with words. Lines are sorted without a shuffle.
 
-    The fingerprint has the set's hash, its size, and 128 bits of which every word flips one.
+    The fingerprint has a 128-bit digest of the line, the size of its set, and 128 bits of which each word flips one.
     """
 
     def token(word_hash: Column) -> Column:
-        frequency_class = F.get("classes", _slot(word_hash)).cast("long")
-        return F.shiftleft(frequency_class, CLASS_SHIFT).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - CLASS_SHIFT))
+        class_bits = F.coalesce(F.get("classes", _slot(word_hash)), F.lit(0))
+        return class_bits.bitwiseOR(F.shiftrightunsigned(word_hash, 32 - CLASS_SHIFT))
 
-    def flipped(half: int) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            is_here = F.shiftright(word, 6).bitwiseXOR(half).bitwiseAND(1)
-            return bits.bitwiseXOR(F.call_function("shiftleft", is_here, word.bitwiseAND(63).cast("int")))
+    def flip(bits: Column, word: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word))
 
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    def flip_if_high(bits: Column, word: Column) -> Column:
+        return F.call_function("if", word.bitwiseAND(64) == 0, bits, flip(bits, word))
 
-    lines = texts.select("document", F.posexplode(F.split(_plain_text(), "\n")).alias("line_no", "line"))
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = compute_once(lines.withColumn("line", _plain(F.col("line"))), "line").where(F.col("line") != "")
     # The table is used in one place only, so Spark reads it there and does not copy it into the rows.
-    tokens = (
-        lines.where(F.trim("line") != "")
-        .withColumn("classes", _class_table(counts))
-        .select(F.struct("document", "line_no").alias("place"), F.sort_array(F.transform(hashes, token)).alias("tokens"))
+    tokens = lines.withColumn("classes", class_table).select(
+        F.struct("document", "line_no").alias("place"),
+        F.struct(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")).alias("digest"),
+        F.sort_array(F.transform(F.transform(_words(F.col("line")), lambda word: F.hash(word)), token)).alias("tokens"),
     )
-    size = F.size("tokens")
-    fingerprint = F.struct(
-        F.xxhash64("tokens").alias("hash"), size.alias("size"), flipped(0).alias("low_bits"), flipped(1).alias("high_bits")
+    all_bits, high_bits = (F.aggregate("tokens", F.lit(0).cast("long"), step) for step in (flip, flip_if_high))
+    size, low_bits = F.size("tokens"), all_bits.bitwiseXOR(F.col("high_bits")).alias("low_bits")
+    return tokens.withColumn("high_bits", high_bits).select(
+        "place",
+        F.struct("digest", size.alias("size"), low_bits, "high_bits").alias("fingerprint"),
+        F.slice("tokens", 1, (jaccard.most_missing(size) + 1).cast("int")).alias("prefix"),
     )
-    prefix = F.slice("tokens", 1, (jaccard.most_missing(size) + 1).cast("int"))
-    return tokens.select("place", fingerprint.alias("fingerprint"), prefix.alias("prefix"))
 
 
 def _bits_apart() -> Column:
@@ -158,40 +169,41 @@ def _may_match(jaccard: Jaccard) -> Column:
     return reduce(operator.and_, (jaccard.is_met(most, x_size, y_size) for most in (by_length, by_position, by_bitmap)))
 
 
-def _promising_postings(sets: DataFrame, frequent: float, jaccard: Jaccard) -> DataFrame:
-    """The prefix words under which a set passes the filters with some other set, and all frequent prefix words."""
+def _promising_positions(sets: DataFrame, n_words: int, jaccard: Jaccard) -> DataFrame:
+    """The ``positions`` in a set's prefix where it passes the filters with some other set, or has a frequent word."""
     postings = sets.select("set_id", "fingerprint.*", F.posexplode("prefix").alias("position", "token"))
-    postings = postings.select("token", *POSTING)
-    is_frequent = F.shiftright("token", CLASS_SHIFT) >= _frequency_class(F.lit(frequent))
+    # Columns that cannot be null get no inferred filters, so both sides of the join can share one shuffle.
+    postings = postings.select("token", *POSTING).fillna(0, ["token", "set_id", "size", "low_bits", "high_bits"])
+    is_frequent = F.col("token") >= _class_bits(F.lit(max(FREQUENT_COUNT, FREQUENT_SHARE * n_words)), n_words)
     rare = postings.where(~is_frequent)
     together = (F.col("x.token") == F.col("y.token")) & (F.col("x.set_id") != F.col("y.set_id"))
-    paired = rare.alias("x").join(rare.alias("y").hint("merge"), together & _may_match(jaccard), "left_semi")
-    return paired.union(postings.where(is_frequent))
+    paired = rare.alias("x").join(rare.alias("y").hint("merge"), _may_match(jaccard) & together, "left_semi")
+    promising = paired.union(postings.where(is_frequent))
+    return promising.groupBy("set_id").agg(F.collect_list("position").alias("positions"))
 
 
 def _fetch_words(texts: DataFrame, sets: DataFrame) -> Materialized:
     """The ``members`` of these sets, read again from the lines where they first occur."""
-    wanted = sets.groupBy(F.col("first.document").alias("document")).agg(
-        F.collect_list(F.struct("first.line_no", "set_id")).alias("wanted")
-    )
-    found = join_measured(texts, staged(wanted.select("document", "wanted.line_no", "wanted.set_id"), "wanted"), "document")
-    found = compute_once(found.select("line_no", "set_id", F.split(_plain_text(), "\n").alias("lines")), "lines")
+    by_document = sets.groupBy(F.col("first.document").alias("document"))
+    places = F.collect_list(F.struct("first.line_no", "set_id"))
+    wanted = staged(by_document.agg(places.alias("wanted")), "wanted-lines")
+    found = join_measured(texts, wanted, "document").select("wanted", F.split("text", "\n").alias("lines"))
 
-    def with_words(line_no: Column, set_id: Column) -> Column:
-        return F.struct(set_id.alias("set_id"), F.array_distinct(_words(F.get("lines", line_no))).alias("members"))
+    def pick(line: Column) -> Column:
+        return F.struct(line["set_id"].alias("set_id"), F.get("lines", line["line_no"]).alias("line"))
 
-    members = found.select(F.inline(F.zip_with("line_no", "set_id", with_words)))
-    return staged(members.distinct(), "line-words")
+    lines = compute_once(found, "lines").select(F.inline(F.transform("wanted", pick))).distinct()
+    return staged(lines.select("set_id", _words(_plain(F.col("line"))).alias("members")), "line-words")
 
 
 def _closest_early_pairs(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
     """At most one pair per set: with the closest of the first sets of its own size under each of its words."""
-    grouped = postings.select(F.xxhash64("token", "size").alias("group"), F.struct(*POSTING).alias("x"))
+    grouped = postings.select(F.xxhash64("token", "size").alias("group"), F.struct("first", *POSTING).alias("x"))
     firsts = grouped.groupBy("group").agg(F.min("x").alias("y"), F.count("*").alias("n_rows")).where("n_rows > 1")
     closest = F.min(F.struct(_bits_apart(), F.col("y.set_id")))["set_id"]
     return (
         join_salted(grouped, staged(firsts, "first-postings"), "group")
-        .where((F.col("y.set_id") < F.col("x.set_id")) & _may_match(jaccard))
+        .where((F.col("y.first") < F.col("x.first")) & _may_match(jaccard))
         .groupBy(F.col("x.set_id").alias("set_id"))
         .agg(closest.alias("other_id"))
     )
@@ -200,14 +212,10 @@ def _closest_early_pairs(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
 def _all_pairs_of_unmatched(postings: DataFrame, matched: Materialized, jaccard: Jaccard) -> DataFrame:
     """Every set without a match so far, paired with every earlier set that passes the filters."""
     marked = join_measured(postings, matched, "set_id", "left")
-    marked = marked.select("token", *POSTING, F.isnull("other_id").alias("is_open"))
-    tokens = marked.groupBy("token").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if("is_open").alias("n_probes"),
-        (F.max(F.when(F.col("is_open"), F.col("set_id"))) > F.min("set_id")).alias("has_pairs"),
-    )
-    tokens = staged(tokens.where("has_pairs").drop("has_pairs"), "open-words")
+    marked = marked.select("token", "first", *POSTING, F.isnull("other_id").alias("is_open"))
+    tokens = marked.groupBy("token").agg(F.count("*").alias("n_rows"), F.count_if("is_open").alias("n_probes"))
+    tokens = staged(tokens.where("n_rows > 1 AND n_probes > 0"), "open-words")
     indexed = staged(join_salted(marked, tokens, "token"), "open-postings").table
-    is_earlier = F.col("y.set_id") < F.col("x.set_id")
-    pairs = join_in_tiles(indexed.where("is_open"), indexed, "token", is_earlier & _may_match(jaccard))
+    is_earlier = F.col("y.first") < F.col("x.first")
+    pairs = join_in_tiles(indexed.where("is_open"), indexed, "token", _may_match(jaccard) & is_earlier)
     return pairs.select("x.set_id", F.col("y.set_id").alias("other_id")).distinct()
