@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quotelab.llm.staging import staged
 from quotelab.scaling.joins import join_lookup
+from quotelab.scaling.workspace import compute_once
 
 IGNORED_CHARACTERS = " \t\n\v\f\r"
 
@@ -93,16 +94,12 @@ def group_exact_copies(documents: DataFrame, max_filter_blocks: int = MAX_FILTER
 def drop_exact_copies(documents: DataFrame, max_filter_blocks: int = MAX_FILTER_BLOCKS) -> DataFrame:
     """The rows that stay, with all their columns. A task sends on at most one row of each repeated text."""
     hashed = documents.select(F.struct("*").alias("row"), _rank(F.xxhash64("text")).alias("rank"), _text_sha256())
-    unique, suspects = build_repeat_filter(hashed, documents.count(), max_filter_blocks).split(_hashed_once(hashed))
+    repeats = build_repeat_filter(hashed, documents.count(), max_filter_blocks)
+    unique, suspects = repeats.split(compute_once(hashed, "text_sha256"))
     winners = suspects.groupBy("text_sha256").agg(F.min_by("row", "rank").alias("row"))
     return unique.select("row.*").union(winners.select("row.*"))
 
 
-def _hashed_once(hashed: DataFrame) -> DataFrame:
-    """Spark would copy the hashing into every term of a join condition, but it moves no join below its generator."""
-    return hashed.select("row", "rank", F.explode(F.array("text_sha256")).alias("text_sha256"))
-
-
 def _text_sha256() -> Column:
     # Plain replacements work on the UTF-8 bytes, and together take half the time of one regular expression.
     bare = reduce(lambda text, space: F.replace(text, F.lit(space)), IGNORED_CHARACTERS, F.coalesce("text", F.lit("")))
