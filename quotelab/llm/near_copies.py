@@ -11,11 +11,12 @@ Three things keep the work near linear, and none of them loses a link:
 - A document whose prefix lies wholly in shingles that only it has needs no signature.
 - Equal sets are joined once.
 - A set is first verified against the most central holders of its signatures, which connects a group of near copies
-  as a star. After that, only pairs that are still in different components are formed.
+  as a star. After that only candidates in different components matter. They are found and verified by cells of a
+  few hundred sets, so that no step has a row for each pair of a large group.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,11 @@ from pyspark.sql.types import ArrayType, LongType
 
 from quotelab.llm.arrays import offsets_of
 from quotelab.llm.batches import text_slices, unused_name, whole_text
+from quotelab.llm.block_verification import CELL_SETS, verify_cells
 from quotelab.llm.set_similarity import Jaccard, document_key
 from quotelab.llm.shingles import count_private_shingles, shingle_sets
 from quotelab.llm.skew import join_in_tiles, join_measured, join_salted
-from quotelab.llm.staging import staged
+from quotelab.llm.staging import scratch_space, staged
 from quotelab.scaling.components import smallest_connected
 from quotelab.scaling.workspace import Materialized
 
@@ -36,7 +38,7 @@ from quotelab.scaling.workspace import Materialized
 CLASS_BANDS = (5, 10)
 # Mismatches are counted in sixths, so that halves and thirds are whole.
 MISMATCH = 6
-POSTING = ("set_id", "size", "n_private", "spent", "worth")
+POSTING = ("set_id", "size", "largest_partner")
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,6 @@ class NearCopies:
     """The outcome of a join. A document is a ``doc_id`` with a text; rows equal in both share their fate."""
 
     _profiles: DataFrame
-    _sets: DataFrame
     _links: DataFrame
     _leaders: Materialized
 
@@ -62,7 +63,7 @@ class NearCopies:
 
         Documents with equal sets are represented by the first of them.
         """
-        own = self._sets.select("set_id", F.col("document.id").alias("doc_id"))
+        own = self._leaders.table.select("set_id", F.col("document.id").alias("doc_id"))
         others = staged(own.toDF("other_id", "other_doc_id"), "set-names")
         frequencies = self._links.groupBy("other_id").agg(F.count("*").alias("n_rows"))
         named = join_salted(self._links.join(own, "set_id"), others, "other_id", frequencies)
@@ -76,7 +77,8 @@ class NearCopies:
         return join_measured(keyed, staged(later, "later-copies"), key, "left_anti").drop(key)
 
     def _led(self) -> DataFrame:
-        return join_salted(self._profiles.where(F.col("fingerprint").isNotNull()), self._leaders, "fingerprint")
+        leaders = replace(self._leaders, table=self._leaders.table.drop("set_id", "document"))
+        return join_salted(self._profiles.where(F.col("fingerprint").isNotNull()), leaders, "fingerprint")
 
 
 def join_near_copies(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> NearCopies:
@@ -84,8 +86,12 @@ def join_near_copies(documents: DataFrame, threshold: float = 0.75, width: int =
 
     Only ``doc_id`` and the whole ``text`` are read; a null text is empty. Shingles are compared by 64-bit hashes.
     """
-    jaccard = Jaccard.at_least(threshold)
-    profiles = staged(_profile(documents, jaccard, width), "shingle-sets").table
+    with scratch_space(documents.sparkSession):
+        return _join(documents, Jaccard.at_least(threshold), width)
+
+
+def _join(documents: DataFrame, jaccard: Jaccard, width: int) -> NearCopies:
+    profiles = staged(_profile(documents, jaccard, width), "shingle-sets", lasting=True).table
     sets = staged(
         profiles.where(F.col("fingerprint").isNotNull())
         .groupBy("fingerprint")
@@ -95,18 +101,22 @@ def join_near_copies(documents: DataFrame, threshold: float = 0.75, width: int =
     )
     postings = staged(_index_prefixes(sets.table, jaccard), "prefix-signatures").table
 
-    links = jaccard.verify(_pairs_with_centres(postings, jaccard), sets).table
+    links = jaccard.verify(_pairs_with_centres(postings), sets).table
     components = _connect(links)
-    bridges = jaccard.verify(_pairs_across(components, postings, jaccard), sets)
-    if bridges.n_rows:
-        links = links.union(bridges.table)
-        components = _connect(links)
+    cells = _cut_into_cells(sets.table, components)
+    visits = staged(_cells_to_compare(join_measured(postings, cells, "set_id")), "cell-pairs")
+    if visits.n_rows:
+        bridges = verify_cells(visits.table, replace(sets, table=join_measured(sets.table, cells, "set_id")), jaccard)
+        if bridges.n_rows:
+            links = links.union(bridges.table)
+            components = _connect(components.table.toDF("set_id", "other_id").unionByName(bridges.table, True))
 
     placed = _with_component(sets.table.drop("members"), components)
     leaders = placed.groupBy("component").agg(F.min("document").alias("leader"), F.count("*").alias("n_rows"))
     led = join_salted(placed.withColumnRenamed("n_rows", "n_copies"), staged(leaders, "leaders"), "component")
-    by_set = staged(led.select("fingerprint", "leader", F.col("n_copies").alias("n_rows")), "set-leaders")
-    return NearCopies(profiles.drop("members"), sets.table, links, by_set)
+    by_set = led.select("fingerprint", "set_id", "document", "leader", F.col("n_copies").alias("n_rows"))
+    links = staged(links, "links", lasting=True).table
+    return NearCopies(profiles.drop("members"), links, staged(by_set, "set-leaders", lasting=True))
 
 
 def _profile(documents: DataFrame, jaccard: Jaccard, width: int) -> DataFrame:
@@ -132,7 +142,7 @@ def _profile(documents: DataFrame, jaccard: Jaccard, width: int) -> DataFrame:
 
 
 def _index_prefixes(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """One posting per signature of a prefix, with what it is ``worth`` and what was ``spent`` before it."""
+    """One posting per signature of a prefix, with the ``largest_partner`` that could share no earlier one."""
     held = sets.select("set_id", F.size("members").alias("size"), F.explode("members").alias("shingle"))
     shared = staged(held.groupBy("shingle").agg(F.count("*").alias("n_rows")).where("n_rows > 1"), "shared-shingles")
     # All signatures of a set must together be worth more than the mismatches allowed, which limits their length.
@@ -144,42 +154,48 @@ def _index_prefixes(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     # Within a band the order is that of the hashes, so that a combination draws on different passages.
     in_order = Window.partitionBy("set_id").orderBy("band", "shingle")
     whole_set = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     followers = [F.when(k > n, F.lead("shingle", n).over(in_order)) for n in range(1, len(bands) + 1)]
     n_private = F.col("size") - F.count("*").over(whole_set)
-    postings = join_salted(held, shared, "shingle").withColumn("band", F.floor(F.log2("n_rows"))).select(
+    banded = join_salted(held, shared, "shingle").withColumn("band", F.floor(F.log2("n_rows")))
+    signatures = banded.select(
         F.xxhash64("shingle", *followers).alias("signature"),
         "set_id",
         "size",
-        n_private.alias("n_private"),
-        (MISMATCH * n_private + F.sum(worth).over(so_far) - worth).alias("spent"),
+        (n_private + F.count_if(k == 1).over(before)).alias("n_singles"),
+        (MISMATCH * n_private + F.zeroifnull(F.sum(worth).over(before))).alias("spent"),
         worth.alias("worth"),
         # Among sets of about one size, this grows with the sum of a set's cosine similarities to all others.
         (F.sum("n_rows").over(whole_set) / F.sqrt("size")).cast("float").alias("centrality"),
     )
-    return postings.where(F.col("spent") <= jaccard.most_missing(MISMATCH * F.col("size")))
 
+    def largest_partner(spent: Column, insertion: Column) -> Column:
+        """Solve ``spent <= MISMATCH * lacked + insertion * inserted`` for the size of a set that is just similar."""
+        own, other = jaccard.denominator, jaccard.numerator
+        room = F.col("size").cast("long") * (MISMATCH * own - insertion * other) - spent * (own + other)
+        return F.floor(room / (MISMATCH * other - insertion * own))
 
-def _may_link(jaccard: Jaccard) -> Column:
-    """The length and position filter of postings ``x`` and ``y``, if theirs is the first signature that they share."""
-    needed = jaccard.least_shared(F.col("x.size"), F.col("y.size"))
+    # Earlier single shingles must be lacked by the other set. Combinations may also be split by shingles of its own.
+    by_singles = largest_partner(MISMATCH * F.col("n_singles"), F.lit(0))
+    by_all = largest_partner(F.col("spent"), MISMATCH - F.col("worth"))
+    prefixes = signatures.where(F.col("spent") <= jaccard.most_missing(MISMATCH * F.col("size")))
+    postings = prefixes.withColumn("largest_partner", F.least(by_singles, by_all))
+    return postings.select("signature", *POSTING, "centrality")
 
-    def explains(own: str, other: str) -> Column:
-        # Earlier signatures were spoiled by shingles of their own set, or by the other's coming in between.
-        lacked, inserted = F.col(f"{own}.size") - needed, F.col(f"{other}.size") - needed
-        spoiled = MISMATCH * lacked + (MISMATCH - F.col(f"{own}.worth")) * inserted
-        return (F.col(f"{own}.n_private") <= lacked) & (F.col(f"{own}.spent") <= spoiled)
 
-    return explains("x", "y") & explains("y", "x")
+def _may_link() -> Column:
+    """The length and position filter of postings ``x`` and ``y``, if theirs is the first signature that they share."""
+    return (F.col("x.size") <= F.col("y.largest_partner")) & (F.col("y.size") <= F.col("x.largest_partner"))
 
 
-def _pairs_with_centres(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
+def _pairs_with_centres(postings: DataFrame) -> DataFrame:
     """At most two pairs per set: with the most central of its signatures' centres, and with the most frequent."""
     centre = F.max(F.struct("centrality", *POSTING)).alias("y")
-    centres = staged(postings.groupBy("signature").agg(centre, F.count("*").alias("n_rows")).where("n_rows > 1"), "hubs")
+    centres = postings.groupBy("signature").agg(centre, F.count("*").alias("n_rows"))
+    centres = staged(centres.where("n_rows > 1"), "centres")
     votes = (
         join_salted(postings.select("signature", F.struct(*POSTING).alias("x")), centres, "signature")
-        .where((F.col("x.set_id") != F.col("y.set_id")) & _may_link(jaccard))
+        .where((F.col("x.set_id") != F.col("y.set_id")) & _may_link())
         .groupBy(F.col("x.set_id").alias("set_id"), F.col("y.set_id").alias("other_id"))
         .agg(F.max("y.centrality").alias("centrality"), F.count("*").alias("n_votes"))
     )
@@ -188,27 +204,34 @@ def _pairs_with_centres(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
     return chosen.select("set_id", F.explode("others").alias("other_id"))
 
 
-def _pairs_across(components: Materialized, postings: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """All candidate pairs whose sets are in different components.
+def _cut_into_cells(sets: DataFrame, components: Materialized) -> Materialized:
+    """The ``cell`` of each ``set_id``, and its component as a ``group`` that sorts by size."""
+    placed = _with_component(sets.select("set_id"), components)
+    sizes = staged(placed.groupBy("component").agg(F.count("*").alias("n_rows")), "component-sizes")
+    cell = F.xxhash64("component", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n_rows") / CELL_SETS))).alias("cell")
+    group = F.struct(F.col("n_rows").alias("n_sets"), "component").alias("group")
+    return staged(join_salted(placed, sizes, "component").select("set_id", cell, group), "cells")
 
-    Under each signature only the sets outside its largest component probe, so that one is never paired with itself.
+
+def _cells_to_compare(postings: DataFrame) -> DataFrame:
+    """The cells of different components that hold a candidate pair. That of the smaller component is the ``guest``.
+
+    Under each signature the largest component does not probe, so it is never paired with itself.
     """
-    placed = _with_component(postings.select("signature", *POSTING), components)
-    parts = placed.groupBy("signature", "component").agg(F.count("*").alias("n_rows"), F.min("size").alias("size"))
-    largest = F.max(F.struct("n_rows", "component"))
-    signatures = parts.groupBy("signature").agg(
-        F.sum("n_rows").alias("n_rows"),
-        (F.sum("n_rows") - largest["n_rows"]).alias("n_probes"),
-        largest["component"].alias("largest"),
-        F.min("size").alias("least_size"),
+    cells = postings.groupBy("signature", "group", "cell").agg(
+        F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner")
+    )
+    largest = F.max(F.struct("group", "count"))
+    signatures = cells.groupBy("signature", "group").count().groupBy("signature")
+    signatures = signatures.agg(
+        F.sum("count").alias("n_rows"), (F.sum("count") - largest["count"]).alias("n_probes"), largest.alias("largest")
     )
-    contested = join_salted(placed, staged(signatures.where("n_probes > 0"), "contested-signatures"), "signature")
-    could_link = jaccard.is_met(F.col("size") - F.col("n_private"), F.col("size"), F.col("least_size"))
-    contested = staged(contested.where(could_link), "contested-postings").table
-    once = (F.col("y.component") == F.col("x.largest")) | (F.col("y.component") < F.col("x.component"))
-    probes = contested.where(F.col("component") != F.col("largest"))
-    pairs = join_in_tiles(probes, contested, "signature", once & _may_link(jaccard))
-    return pairs.select("x.set_id", F.col("y.set_id").alias("other_id")).distinct()
+    contested = join_salted(cells, staged(signatures.where("n_probes > 0"), "contested-signatures"), "signature")
+    contested = staged(contested, "contested-postings").table
+    probes = contested.where(F.col("group") != F.col("largest.group"))
+    pairs = join_in_tiles(probes, contested, "signature", _may_link() & (F.col("x.group") < F.col("y.group")))
+    n_guests = F.least("x.group.n_sets", F.lit(CELL_SETS)).alias("n_guests")
+    return pairs.select(F.col("x.cell").alias("guest"), F.col("y.cell").alias("host"), n_guests).distinct()
 
 
 def _connect(links: DataFrame) -> Materialized:

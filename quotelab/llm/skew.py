@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from quotelab.scaling.workspace import Materialized
 
+# A broadcast that saves shuffling whole documents is worth more memory than one that only saves shuffling keys.
 BROADCAST_BYTES = 16 * 2**20
+UNSALTED_BYTES = 2**19
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 256
 MAX_SALTS = 2**16
@@ -18,13 +20,13 @@ def join_measured(rows: DataFrame, lookup: Materialized, key: str, how: str = "i
 
 
 def join_salted(rows: DataFrame, lookup: Materialized, key: str, frequencies: DataFrame | None = None) -> DataFrame:
-    """Inner join with one row per key, however wide, that spreads the rows of a frequent key over many tasks.
+    """Inner join with a few rows per key, however wide, that spreads the rows of a frequent key over many tasks.
 
     ``frequencies``, or else the lookup itself, has the frequency of each key in ``n_rows``. Of a large lookup only
     the names of the ``HOT_KEYS`` most frequent keys are broadcast; any other key has less than one row in that many.
     """
-    if lookup.n_bytes <= BROADCAST_BYTES:
-        return join_measured(rows, lookup, key)
+    if lookup.n_bytes <= UNSALTED_BYTES:
+        return rows.join(F.broadcast(lookup.table), key)
     hot = F.broadcast(
         (lookup.table if frequencies is None else frequencies)
         .where(F.col("n_rows") > ROWS_PER_SALT)

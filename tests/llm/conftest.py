@@ -9,6 +9,7 @@ from quotelab.llm import skew
 def nothing_is_small(monkeypatch):
     """Send small tables through the salted and tiled joins that are meant for very large ones."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "UNSALTED_BYTES", -1)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 4)
     monkeypatch.setattr(skew, "HOT_KEYS", 20)
     monkeypatch.setattr(skew, "TILE_ROWS", 8)
