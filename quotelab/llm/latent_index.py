@@ -25,6 +25,7 @@ STOP_WORD_RATIO, MIN_TERMS = 8, 8
 MAX_COLUMNS = 2**15
 QUERIES_PER_PRODUCT = 512
 PASSAGES_PER_PRODUCT = 4096
+ENTRIES_PER_PRODUCT = 1024
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ class LatentIndex:
         query_lengths = np.maximum(np.linalg.norm(self.queries, axis=1), np.float32(1e-9))
         directions = self.queries / query_lengths[:, None]
         for rows, columns, weights in self.tf_idf.blocks(passages):
-            numbers, latent = _sum_rows(rows, weights[:, None] * self.basis[columns])
+            numbers, latent = _multiply(rows, columns, weights, self.basis)
             lengths = np.linalg.norm(latent, axis=1)
             for first in range(0, len(directions), QUERIES_PER_PRODUCT):
                 block = slice(first, first + QUERIES_PER_PRODUCT)
@@ -138,7 +139,7 @@ def build_latent_index(
 
     basis = np.ascontiguousarray(basis[:, :rank], np.float32)
     singular_values = np.sqrt(np.maximum(roots[:rank] ** 2 - shift, 0))
-    return LatentIndex(tf_idf, basis, singular_values, _sum_rows(rows, weights[:, None] * basis[columns])[1])
+    return LatentIndex(tf_idf, basis, singular_values, _multiply(rows, columns, weights, basis)[1])
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: SortedHashes) -> np.ndarray:
@@ -196,14 +197,30 @@ def _sketch_corpus(
 def _add_to_sketch(
     sketch: np.ndarray, random: np.ndarray, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray
 ) -> None:
-    _, projected = _sum_rows(rows, weights[:, None] * random[columns])
+    _, projected = _multiply(rows, columns, weights, random)
     order = np.argsort(columns.astype(np.uint16), kind="stable")
     nth_row = np.cumsum(run_starts(rows)) - 1
-    used, sums = _sum_rows(columns[order], weights[order, None] * projected[nth_row[order]])
+    used, sums = _multiply(columns[order], nth_row[order], weights[order], projected)
     sketch[used] += sums
 
 
-def _sum_rows(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ones of sorted keys, and the sum of the rows of each."""
-    starts = np.flatnonzero(run_starts(keys))
-    return keys[starts], np.add.reduceat(rows, starts)
+def _multiply(
+    rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, dense: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A sparse matrix, in order of rows, times a dense one: the rows that have entries, and their products.
+
+    Rows of about equal length are padded to one length, and multiplied in batches that fit a processor's cache.
+    """
+    starts = np.flatnonzero(run_starts(rows))
+    lengths = np.diff(starts, append=len(rows))
+    products = np.empty((len(starts), dense.shape[1]), np.float32)
+    classes = np.floor(2 * np.log2(lengths))
+    for alike in (np.flatnonzero(classes == length_class) for length_class in np.unique(classes)):
+        steps = np.arange(lengths[alike].max())
+        is_entry = steps < lengths[alike, None]
+        at = starts[alike, None] + steps * is_entry
+        padded_weights, padded_columns = (weights[at] * is_entry)[:, None], columns[at]
+        n_rows = max(1, ENTRIES_PER_PRODUCT // len(steps))
+        for batch in (slice(first, first + n_rows) for first in range(0, len(alike), n_rows)):
+            products[alike[batch]] = (padded_weights[batch] @ dense.take(padded_columns[batch], axis=0))[:, 0]
+    return rows[starts], products
