@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotelab.llm.arrays import GOLDEN, Words, mix, offsets_of, run_starts
 from quotelab.llm.batches import SLICE_BYTES, text_slices
 
 # Shingles are counted in this many hash buckets per input partition, so a bucket is smaller than a partition.
 BUCKETS_PER_PARTITION = 4
+PACKED = "bucket long, owners binary, values binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +40,9 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def count_private_shingles(texts: DataFrame, width: int) -> DataFrame:
     """For each ``owner`` of a ``text``, in ``n_private``, at least how many of its shingles no other row has.
 
-    Shingles travel in packed arrays, as a bucket number and 32 more bits. The few that collide only lower the count.
+    Shingles travel in packed arrays, as a bucket number and 32 more bits, and the counts go on to their owners in the
+    same way. The few shingles that collide only lower a count.
+
     An owner that is left out, such as one with several rows, has none that is known to be private.
     """
     n_buckets = BUCKETS_PER_PARTITION * max(texts.rdd.getNumPartitions(), 1)
@@ -54,36 +56,41 @@ def count_private_shingles(texts: DataFrame, width: int) -> DataFrame:
             is_sent = np.ones(len(shingles), bool)
             is_sent[order[2:][in_order[2:] == in_order[:-2]]] = False
             shingles, owners = shingles[is_sent], np.repeat(batch["owner"].to_numpy(), counts)[is_sent]
-
-            buckets = ((shingles >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(buckets, kind="stable")
-            used, sizes = np.unique(buckets, return_counts=True)
-            packed = [_pack(values[order], sizes) for values in (shingles.astype(np.uint32), owners)]
-            yield pa.record_batch([used.astype(np.int64), *packed], ["bucket", "shingles", "owners"])
+            yield _pack(shingles, owners, shingles, n_buckets)
 
     def count(bucket: pa.Table) -> pa.Table:
-        shingles, owners = _unpack(bucket["shingles"], np.uint32), _unpack(bucket["owners"], np.int64)
+        owners, shingles = _unpack(bucket)
         # Sorting each shingle with its position attached is several times faster than an indirect sort.
         entries = np.sort(shingles.astype(np.uint64) << np.uint64(32) | np.arange(len(shingles), dtype=np.uint64))
         is_first = run_starts(entries >> np.uint64(32))
         private = entries[is_first & np.append(is_first[1:], True)].astype(np.uint32)
-        return pa.table(list(np.unique(owners[private], return_counts=True)), ["owner", "n_private"])
+        owners, counts = np.unique(owners[private], return_counts=True)
+        return pa.table(_pack(mix(owners.view(np.uint64)), owners, counts, n_buckets))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        counts = pa.table(list(_unpack(bucket)), ["owner", "n"])
+        totals = counts.group_by("owner", use_threads=False).aggregate([("n", "sum")])
+        return pa.table({"owner": totals["owner"], "n_private": totals["n_sum"].cast(pa.int64())})
+
+    by_owner = texts.mapInArrow(deal, PACKED).groupBy("bucket").applyInArrow(count, PACKED)
+    private = by_owner.groupBy("bucket").applyInArrow(add_up, "owner long, n_private long")
+    return private.join(texts.groupBy("owner").count().where("count > 1"), "owner", "left_anti")
+
 
-    buckets = texts.mapInArrow(deal, "bucket long, shingles binary, owners binary")
-    partial = buckets.groupBy("bucket").applyInArrow(count, "owner long, n_private long")
-    return (
-        partial.unionByName(texts.select("owner"), allowMissingColumns=True)
-        .groupBy("owner")
-        .agg(F.sum("n_private").alias("n_private"), F.count_if(F.isnull("n_private")).alias("n_rows"))
-        .where((F.col("n_rows") == 1) & F.col("n_private").isNotNull())
-        .drop("n_rows")
-    )
+def _pack(hashes: np.ndarray, owners: np.ndarray, values: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """One row for each bucket that the hashes fall in, with its owners and the low 32 bits of its values."""
+    buckets = ((hashes >> np.uint64(32)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    starts = np.flatnonzero(run_starts(buckets[order]))
 
+    def as_bytes(numbers: np.ndarray) -> pa.Array:
+        offsets = (np.append(starts, len(numbers)) * numbers.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
 
-def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets = (offsets_of(sizes) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    packed = [as_bytes(numbers[order]) for numbers in (owners, values.astype(np.uint32))]
+    return pa.record_batch([buckets[order[starts]].astype(np.int64), *packed], ["bucket", "owners", "values"])
 
 
-def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_numpy()), kind)
+def _unpack(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    owners, values = (b"".join(bucket[name].to_numpy()) for name in ("owners", "values"))
+    return np.frombuffer(owners, np.int64), np.frombuffer(values, np.uint32)
