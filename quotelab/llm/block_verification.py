@@ -42,7 +42,7 @@ def verify_cells(visits: DataFrame, sets: Materialized, jaccard: Jaccard) -> Mat
     frequencies = visits.select(either_cell).groupBy("cell").agg(F.count("*").alias("n_rows"))
     seated = join_salted(seats, sets, "cell", frequencies).select("host", "sitting", "cell", "set_id", "members")
     columns = "set_id long, other_id long, n_shared long, n_either long"
-    return staged(seated.groupBy("host", "sitting").applyInArrow(verify, columns), "similar-pairs")
+    return staged(seated.groupBy("host", "sitting").applyInArrow(verify, columns), "similar-pairs", lasting=True)
 
 
 def _intersection_sizes(own: pa.ListArray, others: pa.ListArray) -> np.ndarray:

@@ -101,21 +101,21 @@ def _join(documents: DataFrame, jaccard: Jaccard, width: int) -> NearCopies:
     )
     postings = staged(_index_prefixes(sets.table, jaccard), "prefix-signatures").table
 
-    links = jaccard.verify(_pairs_with_centres(postings), sets).table
-    components = _connect(links)
+    stars = jaccard.verify(_pairs_with_centres(postings), sets, lasting=True)
+    links, components = stars.table, _connect(stars.table, stars.n_rows)
     cells = _cut_into_cells(sets.table, components)
     visits = staged(_cells_to_compare(join_measured(postings, cells, "set_id")), "cell-pairs")
     if visits.n_rows:
         bridges = verify_cells(visits.table, replace(sets, table=join_measured(sets.table, cells, "set_id")), jaccard)
         if bridges.n_rows:
             links = links.union(bridges.table)
-            components = _connect(components.table.toDF("set_id", "other_id").unionByName(bridges.table, True))
+            joined = components.table.union(bridges.table.select("set_id", "other_id")).toDF("set_id", "other_id")
+            components = _connect(joined, stars.n_rows + bridges.n_rows)
 
     placed = _with_component(sets.table.drop("members"), components)
     leaders = placed.groupBy("component").agg(F.min("document").alias("leader"), F.count("*").alias("n_rows"))
     led = join_salted(placed.withColumnRenamed("n_rows", "n_copies"), staged(leaders, "leaders"), "component")
     by_set = led.select("fingerprint", "set_id", "document", "leader", F.col("n_copies").alias("n_rows"))
-    links = staged(links, "links", lasting=True).table
     return NearCopies(profiles.drop("members"), links, staged(by_set, "set-leaders", lasting=True))
 
 
@@ -234,9 +234,10 @@ def _cells_to_compare(postings: DataFrame) -> DataFrame:
     return pairs.select(F.col("x.cell").alias("guest"), F.col("y.cell").alias("host"), n_guests).distinct()
 
 
-def _connect(links: DataFrame) -> Materialized:
+def _connect(links: DataFrame, n_links: int) -> Materialized:
+    """The ``component`` of each ``set_id`` that is not the least of its own. There are no more than links."""
     edges = links.select(F.greatest("set_id", "other_id").alias("node"), F.least("set_id", "other_id").alias("peer"))
-    return staged(smallest_connected(edges).toDF("set_id", "component"), "components")
+    return Materialized(smallest_connected(edges).toDF("set_id", "component"), n_links, 16 * n_links, {})
 
 
 def _with_component(rows: DataFrame, components: Materialized) -> DataFrame:

@@ -35,15 +35,15 @@ class Jaccard:
         """Whether sets of these sizes are similar if they share this many members."""
         return n_shared.cast("long") * self.denominator >= (size + other_size - n_shared).cast("long") * self.numerator
 
-    def least_shared(self, size: Column, other_size: Column) -> Column:
-        """How many members similar sets of these sizes share at least."""
-        return F.ceil((size + other_size).cast("long") * self.numerator / (self.numerator + self.denominator))
+    def largest_partner(self, n_shared: Column, size: Column) -> Column:
+        """The size of the largest set that is similar to one of this size if they share this many members."""
+        return F.floor(n_shared.cast("long") * (self.numerator + self.denominator) / self.numerator) - size
 
     def most_missing(self, size: Column) -> Column:
         """How many of a set's members any similar set lacks at most."""
         return F.floor(size.cast("long") * (self.denominator - self.numerator) / self.denominator)
 
-    def verify(self, candidates: DataFrame, sets: Materialized) -> Materialized:
+    def verify(self, candidates: DataFrame, sets: Materialized, lasting: bool = False) -> Materialized:
         """The similar ones among distinct pairs of ``set_id`` and ``other_id``, with ``n_shared`` and ``n_either``.
 
         ``sets`` has the ``members`` of each ``set_id``. One set may be in very many pairs, on either side.
@@ -60,4 +60,4 @@ class Jaccard:
         counted = joined.select("set_id", "other_id", *sizes, n_shared)
         similar = counted.where(self.is_met(F.col("n_shared"), F.col("size"), F.col("other_size")))
         n_either = (F.col("size") + F.col("other_size") - F.col("n_shared")).alias("n_either")
-        return staged(similar.select("set_id", "other_id", "n_shared", n_either), "similar-pairs")
+        return staged(similar.select("set_id", "other_id", "n_shared", n_either), "similar-pairs", lasting)
