@@ -33,7 +33,7 @@ RARITY_SLOTS = 2**20
 CLASS_SHIFT, TOP_CLASS = 26, 31
 # A word is frequent if it occurs this often and has this share of all words. Its postings are never put in one task.
 FREQUENT_COUNT, FREQUENT_SHARE = 256, 1 / 20_000
-POSTING = ("set_id", "size", "position", "low_bits", "high_bits")
+POSTING = ("set_id", "size", "largest_partner", "low_bits", "high_bits")
 
 
 def remove_similar_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -65,13 +65,15 @@ def _later_matches(documents: DataFrame, jaccard: Jaccard) -> DataFrame:
     counts = _count_words(texts)
     n_words = counts.figures["n_words"]
     lines = staged(_describe_lines(texts, _class_table(counts.table, n_words), jaccard), "line-prefixes").table
-    sets = lines.groupBy("fingerprint", "prefix").agg(F.min("place").alias("first"), F.count("*").alias("n_rows"))
+    # A plain number as the first key lets Spark sort the lines without comparing their prefixes.
+    sets = lines.groupBy("fingerprint.digest.high", "fingerprint", "prefix")
+    sets = sets.agg(F.min("place").alias("first"), F.count("*").alias("n_rows")).drop("high")
     sets = staged(sets.withColumn("set_id", F.monotonically_increasing_id()), "line-sets").table
-    promising = staged(_promising_positions(sets, n_words, jaccard), "promising-positions")
-    suspects = staged(join_measured(sets, promising, "set_id"), "suspect-sets").table
+    promising = staged(_promising_postings(sets, n_words, jaccard), "promising-postings")
+    suspects = staged(join_measured(sets.drop("prefix"), promising, "set_id"), "suspect-sets").table
 
-    postings = suspects.select("first", "set_id", "fingerprint.*", "prefix", F.explode("positions").alias("position"))
-    postings = postings.select(F.get("prefix", "position").alias("token"), "first", *POSTING)
+    entries = F.inline(F.arrays_zip("token", "largest_partner"))
+    postings = suspects.select("first", F.col("n_rows").alias("n_copies"), "set_id", "fingerprint.*", entries)
     words = _fetch_words(texts, suspects)
     matched = jaccard.verify(_closest_early_pairs(postings, jaccard), words)
     remaining = jaccard.verify(_all_pairs_of_unmatched(postings, matched, jaccard), words)
@@ -114,11 +116,11 @@ def _count_words(texts: DataFrame) -> Materialized:
 
 def _class_table(counts: DataFrame, n_words: int) -> Column:
     """The class bits of every slot, as one array that a task holds once. It is put together from pages."""
-    slots = counts.sparkSession.range(RARITY_SLOTS).toDF("slot").join(counts, "slot", "left")
-    entry = F.struct("slot", F.zeroifnull(_class_bits(F.col("count"), n_words)).alias("bits"))
-    pages = slots.groupBy(F.shiftright("slot", 14).alias("page"))
-    pages = pages.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    in_order = F.sort_array(F.collect_list(F.struct("page", F.col("entries.bits").alias("bits"))))
+    slots = counts.sparkSession.range(RARITY_SLOTS).toDF("slot").join(counts.hint("shuffle_hash"), "slot", "left")
+    entries = F.sort_array(F.collect_list(F.shiftleft("slot", 31) + F.zeroifnull(_class_bits(F.col("count"), n_words))))
+    bits = F.transform(entries, lambda entry: (entry % 2**31).cast("int"))
+    pages = slots.groupBy(F.shiftright("slot", 14).alias("page")).agg(bits.alias("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("page", "bits")))
     return pages.agg(F.flatten(in_order["bits"])).scalar()
 
 
@@ -161,25 +163,29 @@ def _bits_apart() -> Column:
 
 
 def _may_match(jaccard: Jaccard) -> Column:
-    """The three filters. Each bounds what ``x`` and ``y`` can share, if theirs is the first word that they share."""
+    """The length, positional and bitmap filters of postings ``x`` and ``y``, if theirs is their first common word."""
     x_size, y_size = F.col("x.size"), F.col("y.size")
-    by_length = F.least(x_size, y_size)
-    by_position = F.least(x_size - F.col("x.position"), y_size - F.col("y.position"))
-    by_bitmap = F.shiftright(x_size + y_size - _bits_apart(), 1)
-    return reduce(operator.and_, (jaccard.is_met(most, x_size, y_size) for most in (by_length, by_position, by_bitmap)))
+    fit_in_size = (x_size <= F.col("y.largest_partner")) & (y_size <= F.col("x.largest_partner"))
+    return fit_in_size & jaccard.is_met(F.shiftright(x_size + y_size - _bits_apart(), 1), x_size, y_size)
 
 
-def _promising_positions(sets: DataFrame, n_words: int, jaccard: Jaccard) -> DataFrame:
-    """The ``positions`` in a set's prefix where it passes the filters with some other set, or has a frequent word."""
+def _promising_postings(sets: DataFrame, n_words: int, jaccard: Jaccard) -> DataFrame:
+    """Per set, as arrays, each ``token`` of its prefix that is frequent or passes the filters with some other set.
+
+    The words from a token on are all that can still be shared, which gives the ``largest_partner``. At the first
+    position that is the length filter, and further on the positional filter.
+    """
     postings = sets.select("set_id", "fingerprint.*", F.posexplode("prefix").alias("position", "token"))
+    largest_partner = jaccard.largest_partner(F.col("size") - F.col("position"), F.col("size"))
     # Columns that cannot be null get no inferred filters, so both sides of the join can share one shuffle.
-    postings = postings.select("token", *POSTING).fillna(0, ["token", "set_id", "size", "low_bits", "high_bits"])
+    postings = postings.withColumn("largest_partner", largest_partner).select("token", *POSTING).fillna(0)
     is_frequent = F.col("token") >= _class_bits(F.lit(max(FREQUENT_COUNT, FREQUENT_SHARE * n_words)), n_words)
     rare = postings.where(~is_frequent)
     together = (F.col("x.token") == F.col("y.token")) & (F.col("x.set_id") != F.col("y.set_id"))
     paired = rare.alias("x").join(rare.alias("y").hint("merge"), _may_match(jaccard) & together, "left_semi")
-    promising = paired.union(postings.where(is_frequent))
-    return promising.groupBy("set_id").agg(F.collect_list("position").alias("positions"))
+    promising = paired.union(postings.where(is_frequent)).groupBy("set_id")
+    entries = promising.agg(F.collect_list(F.struct("token", "largest_partner")).alias("entries"))
+    return entries.select("set_id", "entries.token", "entries.largest_partner")
 
 
 def _fetch_words(texts: DataFrame, sets: DataFrame) -> Materialized:
@@ -197,12 +203,16 @@ def _fetch_words(texts: DataFrame, sets: DataFrame) -> Materialized:
 
 
 def _closest_early_pairs(postings: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """At most one pair per set: with the closest of the first sets of its own size under each of its words."""
-    grouped = postings.select(F.xxhash64("token", "size").alias("group"), F.struct("first", *POSTING).alias("x"))
-    firsts = grouped.groupBy("group").agg(F.min("x").alias("y"), F.count("*").alias("n_rows")).where("n_rows > 1")
+    """At most one pair per set: with the closest of the first and the most copied sets under each of its words."""
+    posting = F.struct("first", *POSTING)
+    most_copied = F.min(F.struct(-F.col("n_copies"), F.col("size") / F.col("largest_partner"), posting.alias("y")))["y"]
+    leaders = postings.groupBy("token").agg(
+        F.min(posting).alias("earliest"), most_copied.alias("most_copied"), F.count("*").alias("n_rows")
+    )
     closest = F.min(F.struct(_bits_apart(), F.col("y.set_id")))["set_id"]
     return (
-        join_salted(grouped, staged(firsts, "first-postings"), "group")
+        join_salted(postings.select("token", posting.alias("x")), staged(leaders, "leading-postings"), "token")
+        .select("x", F.explode(F.array("earliest", "most_copied")).alias("y"))
         .where((F.col("y.first") < F.col("x.first")) & _may_match(jaccard))
         .groupBy(F.col("x.set_id").alias("set_id"))
         .agg(closest.alias("other_id"))

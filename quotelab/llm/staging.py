@@ -45,7 +45,8 @@ def staged(rows: DataFrame, purpose: str, lasting: bool = False, **figures: Colu
     before = spark.conf.get(RELEASE_SHUFFLES)
     spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
-        observed.write.parquet(path, compression="zstd")
+        # These tables are mostly hashes, for which building a dictionary is wasted work.
+        observed.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
     finally:
         spark.conf.set(RELEASE_SHUFFLES, before)
     measured = dict(observation.get)

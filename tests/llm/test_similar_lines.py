@@ -71,7 +71,7 @@ def test_the_postings_are_shuffled_once_for_their_self_join(spark):
     columns = "set_id long, fingerprint struct<size: int, low_bits: long, high_bits: long>, prefix array<int>"
     sets = stage(table(spark, [(0, (1, 1, 1), [1])], columns), "sets")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert "ReusedExchange" in plan(similar_lines._promising_positions(sets, 1, Jaccard.at_least(0.8)))
+        assert "ReusedExchange" in plan(similar_lines._promising_postings(sets, 1, Jaccard.at_least(0.8)))
 
 
 def test_an_empty_table_stays_empty(spark):
