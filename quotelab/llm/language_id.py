@@ -3,27 +3,31 @@
 A text gets the language whose model gives it the lowest cross-entropy per character. How high that may be before the
 answer is rejected is calibrated on labelled texts that the model has not seen. Texts are read as lower-cased letters,
 with one boundary for each run of anything else.
+
+No n-gram is left out. Models that fit in memory are sent to the tasks; larger ones stay in tables and are joined.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+import functools
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelab.llm.arrays import SortedHashes, mix, run_starts
-from quotelab.llm.batches import text_slices, whole_text, with_text_columns
+from quotelab.llm.batches import text_slices, unused_name, whole_text, with_struct_fields, with_text_columns
 from quotelab.llm.letters import read_letters, symbol_table
+from quotelab.llm.skew import join_salted
 from quotelab.llm.staging import scratch_space, staged
+from quotelab.llm.stored_ngrams import ORDER, SYMBOL_BITS, StoredKneserNey
 from quotelab.scaling.joins import broadcast_if_small
 
 UNDETERMINED = "und"
-# An n-gram is packed into 64 bits, 16 per symbol, with its last symbol lowest. Symbol 0 is the boundary.
-ORDER = 4
-SYMBOL_BITS = 16
+VERDICT = ("lang_pred string", "score double", "rejected boolean", "cross_entropy double", "evidence double")
 
 MAX_NGRAMS = 1_000_000
 CALIBRATION_FOLDS = 10
@@ -97,36 +101,129 @@ class KneserNey:
         return probabilities
 
 
-@dataclass(frozen=True)
-class LanguageModels:
-    """The models by language in alphabetical order, and what held-out texts showed about their fit."""
+@dataclass(frozen=True, kw_only=True)
+class LanguageModels(ABC):
+    """The models of some languages, in alphabetical order, and what held-out texts showed about their fit."""
 
     symbols: np.ndarray
-    models: dict[str, KneserNey]
-    usual_entropies: dict[str, float]
+    languages: list[str]
+    usual_entropies: dict[str, float] = field(default_factory=dict)
     max_surprise: float = np.inf
 
-    def judge(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """Language, score, rejection, cross-entropy and amount of evidence for each text."""
+    @abstractmethod
+    def judge(self, documents: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add these leading columns of ``VERDICT`` for each whole ``text``."""
+
+    def _decider(self) -> Callable[..., tuple[np.ndarray, ...]]:
+        usual = np.array([*(self.usual_entropies.get(lang, np.inf) for lang in self.languages), np.inf])
+        return functools.partial(_decide, self.languages, usual, self.max_surprise)
+
+
+@dataclass(frozen=True, kw_only=True)
+class _ModelsInMemory(LanguageModels):
+    """Models that every task holds whole."""
+
+    models: list[KneserNey]
+
+    def judge(self, documents: DataFrame, columns: Sequence[str]) -> DataFrame:
+        schema = ", ".join(columns)
+        return with_text_columns(documents, whole_text(), schema, lambda texts: self._verdicts(texts)[: len(columns)])
+
+    def _verdicts(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         grams, bounds = ngrams(texts, self.symbols)
-        lengths = np.maximum(np.diff(bounds), 1)
         distinct = pa.array(grams).dictionary_encode()
         keys = KneserNey.keys(distinct.dictionary.to_numpy())
         # One more position, which costs nothing, gives texts without symbols at the end something to start at.
         positions = np.append(distinct.indices.to_numpy(), len(distinct.dictionary))
-        entropies = np.zeros((max(len(self.models), 1), len(texts)))
-        for row, model in zip(entropies, self.models.values(), strict=False):
+        sums = np.zeros((max(len(self.models), 1), len(texts)))
+        for row, model in zip(sums, self.models, strict=False):
             bits = np.append(-np.log2(model.probabilities(keys)), 0.0)
-            row[:] = np.add.reduceat(bits[positions], bounds[:-1]) / lengths
-
-        best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
-        evidence = np.sqrt(1 / (1 / lengths + 1 / EVIDENCE_CHARS))
-        usual = np.array([*(self.usual_entropies.get(lang, np.inf) for lang in self.models), np.inf])
-        is_strange = (lowest - usual[best]) * evidence > self.max_surprise
-        share = 1 / np.exp2((lowest - entropies) * evidence).sum(axis=0)
-        is_known = pc.match_substring_regex(texts, r"\pL").to_numpy(False) & bool(self.models)
-        names = np.array([*self.models, UNDETERMINED], object)[np.where(is_known, best, -1)]
-        return names, share * is_known, is_strange | ~is_known, np.ma.array(lowest, mask=~is_known), evidence
+            row[:] = np.add.reduceat(bits[positions], bounds[:-1])
+        return self._decider()(sums, np.diff(bounds), _has_letter(texts))
+
+
+@dataclass(frozen=True, kw_only=True)
+class _ModelsInTables(LanguageModels):
+    """Stored models. Tasks hold the bits of the ``frequent`` n-grams, which spares those the join."""
+
+    models: StoredKneserNey
+    frequent: SortedHashes
+    frequent_bits: np.ndarray
+
+    def judge(self, documents: DataFrame, columns: Sequence[str]) -> DataFrame:
+        decide, n_languages = self._decider(), len(self.languages)
+        names = [column.split()[0] for column in columns]
+
+        def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bits = batch["bits"].flatten().to_numpy().reshape(-1, n_languages).T
+                verdict = decide(bits, batch["length"].to_numpy(), batch["has_letter"].to_numpy(False))
+                packed = pa.StructArray.from_arrays([pa.array(values) for values in verdict[: len(names)]], names)
+                yield pa.record_batch([batch["digest"], batch["n_rows"], packed], ["digest", "n_rows", "verdict"])
+
+        digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+        schema = f"digest binary, n_rows long, verdict struct<{', '.join(columns)}>"
+        with scratch_space(documents.sparkSession):
+            sums = self._sum_bits(documents.select(digest, whole_text()))
+            verdicts = staged(sums.mapInArrow(conclude, schema), "language-verdicts", lasting=True)
+        # Spark cannot hash a map, which a document may hold, but it can hash the row as text.
+        rows = documents.select(digest, F.struct("*").alias("row"))
+        judged = join_salted(rows, verdicts, "digest", spread_by=[F.col("row").cast("string")])
+        verdict = unused_name(documents, "verdict")
+        judged = judged.select("row.*", F.col("verdict").alias(verdict))
+        return with_struct_fields(judged, F.col(verdict), names).drop(verdict)
+
+    def _sum_bits(self, texts: DataFrame) -> DataFrame:
+        """For each ``digest``: its ``n_rows``, and its text's ``length``, ``has_letter`` and ``bits`` by language."""
+        symbols, frequent, frequent_bits = self.symbols, self.frequent, self.frequent_bits
+
+        def split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
+            grams, bounds = ngrams(texts, symbols)
+            distinct = pa.array(grams).dictionary_encode()
+            at = frequent.find(mix(distinct.dictionary.to_numpy()))[distinct.indices.to_numpy()]
+            owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+            sums = np.array([np.bincount(owners, bits[at], len(texts)) for bits in frequent_bits], float)
+            known = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(sums), sums.T.ravel())
+            missing = np.flatnonzero(at == len(frequent))
+            rare = pa.ListArray.from_arrays(np.searchsorted(missing, bounds), grams[missing].view(np.int64))
+            return np.diff(bounds), _has_letter(texts), known, rare
+
+        columns = "length long, has_letter boolean, bits array<double>, rare array<long>"
+        parts = with_text_columns(texts, F.col("text"), columns, split).groupBy("digest")
+        once = [F.any_value(name).alias(name) for name in ("length", "has_letter", "bits", "rare")]
+        parts = parts.agg(F.count("*").alias("n_rows"), *once).withColumn("text_id", F.monotonically_increasing_id())
+        parts = staged(parts, "language-texts").table
+
+        rare = parts.select("text_id", F.explode("rare").alias("gram"))
+        wanted = staged(rare.groupBy("gram").agg(F.count("*").alias("n_rows")), "rare-ngrams").table
+        joined = join_salted(rare, staged(self.models.with_bits(wanted), "rare-bits"), "gram")
+        total = F.array(*(F.sum(F.col("bits")[nth]) for nth in range(len(self.languages)))).alias("bits")
+        sums = joined.select("text_id", "bits").union(parts.select("text_id", "bits")).groupBy("text_id").agg(total)
+        return parts.drop("bits", "rare").join(sums, "text_id")
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(False)
+
+
+def _decide(
+    languages: list[str],
+    usual: np.ndarray,
+    max_surprise: float,
+    bits: np.ndarray,
+    lengths: np.ndarray,
+    has_letter: np.ndarray,
+) -> tuple[np.ndarray, ...]:
+    """The columns of ``VERDICT``, from the bits of each text in a row per language."""
+    lengths = np.maximum(lengths, 1)
+    entropies = bits / lengths
+    best, lowest = entropies.argmin(axis=0), entropies.min(axis=0)
+    evidence = np.sqrt(1 / (1 / lengths + 1 / EVIDENCE_CHARS))
+    is_strange = (lowest - usual[best]) * evidence > max_surprise
+    share = 1 / np.exp2((lowest - entropies) * evidence).sum(axis=0)
+    is_known = has_letter & bool(languages)
+    names = np.array([*languages, UNDETERMINED], object)[np.where(is_known, best, -1)]
+    return names, share * is_known, is_strange | ~is_known, np.ma.array(lowest, mask=~is_known), evidence
 
 
 def fit_language_models(
@@ -134,9 +231,9 @@ def fit_language_models(
 ) -> LanguageModels:
     """Learn from the whole ``text`` of all documents that have a ``lang``. Repeated rows count each time.
 
-    The models keep at most ``max_ngrams`` 4-grams, in equal shares per language, by leaving out the rarest. That
-    bounds what is collected and sent to tasks. ``rejection_rate`` is the share of unseen texts in the known languages
-    that may be rejected; it is calibrated on a tenth of the texts, with models of the other nine tenths.
+    The models keep every 4-gram. ``max_ngrams`` only bounds how many are collected and sent to tasks: larger models
+    stay in the shared folder, and give the same results. ``rejection_rate`` is the share of unseen texts in the known
+    languages that may be rejected; it is calibrated on a tenth of the texts, with models of the other nine tenths.
     """
     symbols = symbol_table()
     labelled = documents.where(F.col("lang").isNotNull()).select(
@@ -145,23 +242,29 @@ def fit_language_models(
         whole_text(),
     )
     with scratch_space(documents.sparkSession):
-        all_counts = staged(_count_ngrams(labelled, symbols), "language-ngrams").table
-        counts = _most_frequent(all_counts, max_ngrams).toArrow()
-        trial = LanguageModels(symbols, _estimate(counts, "n_seen"), {})
+        counts = staged(_count_ngrams(labelled, symbols), "language-ngrams")
+        if counts.n_rows <= max_ngrams:
+            collected = counts.table.toArrow()
+            trial, final = (_estimate(collected, column, symbols) for column in ("n_seen", "n_all"))
+        else:
+            trial = _estimate_in_tables(counts.table, "n_seen", symbols, max_ngrams, lasting=False)
+            final = _estimate_in_tables(counts.table, "n_all", symbols, max_ngrams, lasting=True)
         usual_entropies, max_surprise = _calibrate(labelled.where("held_out"), trial, rejection_rate)
-    return replace(trial, models=_estimate(counts, "n_all"), usual_entropies=usual_entropies, max_surprise=max_surprise)
+    return replace(final, usual_entropies=usual_entropies, max_surprise=max_surprise)
 
 
 def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
-    """Add ``lang_pred``, ``score``, ``rejected`` and ``cross_entropy`` for each whole ``text``. Nothing is shuffled.
+    """Add ``lang_pred``, ``score``, ``rejected`` and ``cross_entropy`` for each whole ``text``.
 
     ``score`` is the best language's share among the known ones, from 0 to 1; ties go to the first in the alphabet.
     ``rejected`` says that even the best language fits worse than its own texts do, so the text is probably in
     another. A text that is null or has no letter, or any text if nothing was learned, is ``und``, with score 0,
     rejected, and without cross-entropy. Columns with these four names are replaced.
+
+    Models in memory shuffle nothing. Larger ones join the rare n-grams of the texts at once, and the result then joins
+    the verdicts to a second reading of the documents.
     """
-    columns = "lang_pred string, score double, rejected boolean, cross_entropy double"
-    return with_text_columns(documents, whole_text(), columns, lambda texts: models.judge(texts)[:4])
+    return models.judge(documents, VERDICT[:4])
 
 
 def _count_ngrams(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
@@ -190,29 +293,43 @@ def _count_ngrams(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
     return partial.groupBy("lang", "gram").agg(F.sum("n_sum").alias("n_all"), F.sum(seen).alias("n_seen"))
 
 
-def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """Apply the lowest count cut-off per language that keeps it within its share of the n-grams."""
-    band = F.floor(4 * F.log2("n_all"))
-    bands = counts.groupBy("lang", band.alias("band")).count()
-    n_kept = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band")))
-    n_languages = bands.select(F.count_distinct("lang")).scalar()
-    fitting = bands.withColumn("n_kept", n_kept).where(F.col("n_kept") * n_languages <= max_ngrams)
-    cut_offs = staged(fitting.groupBy("lang").agg(F.min("band").alias("cut_off")), "language-cut-offs")
-    return counts.join(broadcast_if_small(cut_offs), "lang").where(band >= F.col("cut_off")).drop("cut_off")
+def _estimate(counts: pa.Table, column: str, symbols: np.ndarray) -> LanguageModels:
+    counts = counts.filter(pc.field(column) > 0)
+    languages = sorted(counts["lang"].unique().to_pylist())
+    own = (counts.filter(pc.field("lang") == lang) for lang in languages)
+    models = [KneserNey(rows["gram"].to_numpy().view(np.uint64), rows[column].to_numpy()) for rows in own]
+    return _ModelsInMemory(symbols=symbols, languages=languages, models=models)
 
 
-def _estimate(counts: pa.Table, column: str) -> dict[str, KneserNey]:
-    counts = counts.filter(pc.field(column) > 0)
-    own = {lang: counts.filter(pc.field("lang") == lang) for lang in sorted(counts["lang"].unique().to_pylist())}
-    return {
-        lang: KneserNey(rows["gram"].to_numpy().view(np.uint64), rows[column].to_numpy()) for lang, rows in own.items()
-    }
+def _estimate_in_tables(
+    counts: DataFrame, column: str, symbols: np.ndarray, max_ngrams: int, lasting: bool
+) -> LanguageModels:
+    counts = counts.select("lang", "gram", F.col(column).alias("n")).where("n > 0")
+    models = StoredKneserNey.of(counts, lasting)
+    languages = models.languages
+    if not languages:
+        return _ModelsInMemory(symbols=symbols, languages=[], models=[])
+    frequent = models.with_bits(_most_frequent(counts, max_ngrams // len(languages))).toArrow()
+    hashes = mix(frequent["gram"].to_numpy().view(np.uint64))
+    order = np.argsort(hashes)
+    bits = np.zeros((len(languages), len(order) + 1))
+    bits[:, :-1] = pc.list_flatten(frequent["bits"]).to_numpy().reshape(-1, len(languages))[order].T
+    return _ModelsInTables(
+        symbols=symbols, languages=languages, models=models, frequent=SortedHashes(hashes[order]), frequent_bits=bits
+    )
+
+
+def _most_frequent(counts: DataFrame, n_grams: int) -> DataFrame:
+    """Each ``gram`` above the lowest count cut-off that leaves at most this many."""
+    banded = counts.groupBy("gram").agg(F.floor(4 * F.log2(F.sum("n"))).alias("band"))
+    sizes = dict(banded.groupBy("band").count().collect())
+    fitting = [band for band in sizes if sum(n for other, n in sizes.items() if other >= band) <= n_grams]
+    return staged(banded.where(F.col("band").isin(fitting)).select("gram"), "frequent-ngrams").table
 
 
 def _calibrate(held_out: DataFrame, models: LanguageModels, rejection_rate: float) -> tuple[dict[str, float], float]:
     """The median cross-entropy of each language's own texts, and the excess over it that few of them reach."""
-    columns = "lang_pred string, score double, rejected boolean, entropy double, evidence double"
-    judged = with_text_columns(held_out, F.col("text"), columns, models.judge)
+    judged = models.judge(held_out, VERDICT).withColumnRenamed("cross_entropy", "entropy")
     right = judged.where((F.col("lang_pred") == F.col("lang")) & F.col("entropy").isNotNull())
     fits = staged(right.select("lang", "entropy", "evidence"), "language-fits")
     if not fits.n_rows:

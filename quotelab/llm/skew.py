@@ -1,5 +1,7 @@
 """Joins that stay even when one shingle, word, line or document takes part in much of the corpus."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,18 @@ def join_measured(rows: DataFrame, lookup: Materialized, key: str, how: str = "i
     return rows.join(F.broadcast(lookup.table) if lookup.n_bytes <= BROADCAST_BYTES else lookup.table, key, how)
 
 
-def join_salted(rows: DataFrame, lookup: Materialized, key: str, frequencies: DataFrame | None = None) -> DataFrame:
+def join_salted(
+    rows: DataFrame,
+    lookup: Materialized,
+    key: str,
+    frequencies: DataFrame | None = None,
+    spread_by: Sequence[Column] = (),
+) -> DataFrame:
     """Inner join with a few rows per key, however wide, that spreads the rows of a frequent key over many tasks.
 
     ``frequencies``, or else the lookup itself, has the frequency of each key in ``n_rows``. Of a large lookup only
     the names of the ``HOT_KEYS`` most frequent keys are broadcast; any other key has less than one row in that many.
+    Rows are spread by a hash of ``spread_by``, or else of all their columns.
     """
     if lookup.n_bytes <= UNSALTED_BYTES:
         return rows.join(F.broadcast(lookup.table), key)
@@ -35,7 +44,7 @@ def join_salted(rows: DataFrame, lookup: Materialized, key: str, frequencies: Da
         .limit(HOT_KEYS)
     )
     n_salts = F.coalesce("n_salts", F.lit(1))
-    salted = rows.join(hot, key, "left").withColumn("salt", _one_of(rows, n_salts)).drop("n_salts")
+    salted = rows.join(hot, key, "left").withColumn("salt", _one_of(rows, n_salts, spread_by)).drop("n_salts")
     repeated = lookup.table.join(hot, key, "left").withColumn("salt", _each_of(n_salts)).drop("n_salts")
     return salted.join(repeated, [key, "salt"]).drop("salt")
 
@@ -53,9 +62,9 @@ def join_in_tiles(probes: DataFrame, indexed: DataFrame, key: str, condition: Co
     return left.alias("x").join(right.alias("y"), [*same_tile, condition])
 
 
-def _one_of(rows: DataFrame, count: Column) -> Column:
+def _one_of(rows: DataFrame, count: Column, by: Sequence[Column] = ()) -> Column:
     """A number below ``count`` that depends on the row alone, so that a retried task picks the same."""
-    return F.pmod(F.xxhash64(*rows.columns), count)
+    return F.pmod(F.xxhash64(*(by or rows.columns)), count)
 
 
 def _each_of(count: Column) -> Column:

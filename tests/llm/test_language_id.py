@@ -66,6 +66,25 @@ def test_known_languages_are_told_apart_and_others_rejected(spark, max_ngrams):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_a_large_language_beyond_the_memory_bound_keeps_its_texts_from_a_small_relative(spark):
+    # Both languages are made up for the test. Their letters are high enough to set the sign bit of an n-gram.
+    letters = [chr(0x8000 + n) for n in range(60)]
+    large, small = Writer(13, letters), Writer(14, letters, n_words=100)
+    training = [(n, large.text(60), "large") for n in range(300)] + [(n, small.text(12), "small") for n in range(30)]
+    training = table(spark, training, LABELLED)
+    texts = [" ".join(large.random.sample(large.vocabulary, 20)) for _ in range(50)]
+    texts += [small.text(20) for _ in range(20)] + [texts[0], "other letters", None, "", "12"]
+    documents = numbered(spark, texts).withColumns({"verdict": F.create_map(F.lit(1), F.lit(2)), "score": F.lit("old")})
+    joined, in_memory = (
+        by_id(identify_languages(documents, fit_language_models(training, max_ngrams=n))) for n in (4000, 1_000_000)
+    )
+    assert [joined[n].lang_pred for n in range(70)] == ["large"] * 50 + ["small"] * 20
+    assert joined.keys() == in_memory.keys()
+    for n, row in in_memory.items():
+        figures = {name: row[name] and pytest.approx(row[name], rel=1e-5) for name in ("score", "cross_entropy")}
+        assert joined[n].asDict() == row.asDict() | figures
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     models = fit_language_models(table(spark, [(1, "same words", "b"), (2, "same words", "a")], LABELLED))
     found = identify_languages(table(spark, [(1, "same")] * 2), models)
