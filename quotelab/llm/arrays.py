@@ -127,6 +127,22 @@ class Words:
         return (overlapping[starts] ^ EIGHT_SPACES) & BYTE_MASKS[np.minimum(lengths, 8)]
 
 
+class SpanHashes:
+    """Polynomial hashes of spans of a sequence, each in constant time. Equal spans hash alike wherever they lie."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self._powers = np.cumprod(np.full(len(values) + 1, GOLDEN))
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum((values.astype(np.uint64) + np.uint64(1)) * self._powers[:-1], out=self._sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The 64-bit hash of the values from each start up to its end."""
+        return mix((self._sums[ends] - self._sums[starts]) * self._inverse_powers(starts))
+
+    def _inverse_powers(self, exponents: np.ndarray) -> np.ndarray:
+        return self._powers[::-1][exponents] * np.uint64(pow(int(self._powers[-1]), -1, 2**64))
+
+
 class SortedHashes:
     """Distinct, evenly spread 64-bit hashes in ascending order, with a directory on their leading bits."""
 

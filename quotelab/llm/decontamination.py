@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, word for word or paraphrased.
 
-Items are cut into passages of at most 48 words. Latent semantic retrieval proposes where in a document each might be.
-A proposal is a leak if the longest common subsequence of the words is most of the passage, or if it is half of it and
-the item's answer follows. Case and punctuation are ignored.
+Items are cut into half-overlapping passages of at most 48 words. Latent semantic retrieval proposes where in a document
+each might be. A proposal is a leak if the longest common subsequence of the words is most of the passage, or if it is
+half of it and the item's answer follows. A long run of an item's words is a leak too, wherever in the item it lies;
+those are looked up by hash, without retrieval. Case and punctuation are ignored.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quotelab.llm.arrays import SortedHashes, Words
+from quotelab.llm.arrays import SortedHashes, SpanHashes, Words, offsets_of, ranges
 from quotelab.llm.batches import unused_name, whole_text, with_text_columns
 from quotelab.llm.latent_index import PASSAGE_WORDS, RANK, LatentIndex, Passages, build_latent_index
 from quotelab.scaling.workspace import stage
@@ -31,22 +32,30 @@ BLOCK_CHARS = 2**20
 
 @dataclass(frozen=True)
 class LeakRule:
-    """What makes a candidate in the latent space, and what share of a passage's words in order makes a leak."""
+    """What makes a candidate in the latent space, and what share of a passage's words in order makes a leak.
+
+    ``min_quoted_words`` consecutive words of an item are a leak whatever their share.
+    """
 
     min_cosine: float = 0.35
     min_share: float = 0.25
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
+    min_quoted_words: int = 20
 
 
 @dataclass(frozen=True)
 class _Query:
-    """A passage of an item, with how many of the item's words are left from its start."""
+    """A passage of an item, with how many of the item's words are left from its start.
+
+    ``quoted`` holds the quotes that begin in this passage and before the next.
+    """
 
     item_id: int | None
     words: np.ndarray
     n_words_left: int
     answer: np.ndarray
+    quoted: np.ndarray
 
 
 def find_leaks(
@@ -63,15 +72,16 @@ def find_leaks(
     and indexed in blocks of ``block_chars`` characters, each of which costs three passes over the documents.
 
     A null or empty document has no leak. Items of fewer than five words, null ones too, are ignored; a repeated item
-    counts once, and one without id is reported with a null id. An existing ``leaks`` column is replaced.
+    counts once, and one without id is reported with a null id. An existing ``leaks`` column is replaced. A match that
+    was found as a quote, not by retrieval, has a null ``cosine``.
     """
     found = documents.withColumn("leaks", F.array().cast(LEAKS))
     more = unused_name(found, "more_leaks")
     for n, items in enumerate(_blocks(benchmark, answer, block_chars)):
-        vocabulary, queries = _cut_items(items)
+        vocabulary, queries = _cut_items(items, rule.min_quoted_words)
         if queries:
             index = build_latent_index(documents, vocabulary, [query.words for query in queries], rank)
-            screen = _Screen(vocabulary, queries, index, rule)
+            screen = _Screen(vocabulary, queries, index, _Quotes(queries, rule.min_quoted_words), rule)
             # Writing out the findings so far leaves a task with only one index at a time.
             found = with_text_columns(stage(found, "leaks") if n else found, whole_text(), f"{more} {LEAKS}", screen)
             found = found.withColumn("leaks", F.concat("leaks", more)).drop(more)
@@ -92,20 +102,48 @@ def _blocks(benchmark: DataFrame, answer: str | None, block_chars: int) -> Itera
     yield block
 
 
-def _cut_items(items: Sequence[Row]) -> tuple[SortedHashes, list[_Query]]:
+def _cut_items(items: Sequence[Row], min_quoted_words: int) -> tuple[SortedHashes, list[_Query]]:
     words = Words.folded(pa.array([text for item in items for text in (item.text, item.answer)], pa.string()))
     hashes, numbers = np.unique(words.hashes(), return_inverse=True)
     parts = np.split(numbers, words.offsets[1:])[:-1]
     queries = []
     for item, text, answer in zip(items, parts[::2], parts[1::2], strict=True):
         if len(text) >= MIN_ITEM_WORDS:
-            n_left = len(text)
-            for passage in np.array_split(text, -(-len(text) // PASSAGE_WORDS)):
-                queries.append(_Query(item.item_id, passage, n_left, answer if len(answer) else text[-CLOSING_WORDS:]))
-                n_left -= len(passage)
+            cuts = offsets_of([len(part) for part in np.array_split(text, -(-len(text) // PASSAGE_WORDS))])
+            halves = np.sort(np.concatenate([cuts, (cuts[:-1] + cuts[1:]) // 2])).tolist()
+            closing = answer if len(answer) else text[-CLOSING_WORDS:]
+            for start, middle, end in zip(halves, halves[1:], halves[2:], strict=False):
+                quoted = text[start : end if end == len(text) else middle + min_quoted_words - 1]
+                queries.append(_Query(item.item_id, text[start:end], len(text) - start, closing, quoted))
     return SortedHashes(hashes), queries
 
 
+class _Quotes:
+    """Every run of ``n_words`` words of the items, with the queries that it belongs to."""
+
+    def __init__(self, queries: Sequence[_Query], n_words: int) -> None:
+        lengths = np.array([len(query.quoted) for query in queries])
+        n_runs = np.maximum(lengths - n_words + 1, 0)
+        starts = ranges(offsets_of(lengths)[:-1], n_runs)
+        hashes = SpanHashes(np.concatenate([query.quoted for query in queries])).of(starts, starts + n_words)
+        distinct, counts = np.unique(hashes, return_counts=True)
+        self._n_words, self._hashes = n_words, SortedHashes(distinct)
+        self._offsets, self._counts = offsets_of(counts), np.append(counts, 0)
+        self._queries = np.repeat(np.arange(len(queries)), n_runs)[np.argsort(hashes, kind="stable")]
+
+    def search(self, passages: Passages) -> Iterator[tuple[int, int, int]]:
+        """Text, first word and query of the first quote of each query in each text."""
+        n_runs = np.maximum(np.diff(passages.word_offsets) - self._n_words + 1, 0)
+        starts = ranges(passages.word_offsets[:-1], n_runs)
+        at = self._hashes.find(SpanHashes(passages.words).of(starts, starts + self._n_words))
+        queries = self._queries[ranges(self._offsets[at], self._counts[at])]
+        starts = np.repeat(starts, self._counts[at])
+        texts = np.searchsorted(passages.word_offsets, starts, side="right") - 1
+        first = np.unique(texts << 32 | queries, return_index=True)[1]
+        found = (texts, starts - passages.word_offsets[texts], queries)
+        return zip(*(values[first].tolist() for values in found), strict=True)
+
+
 @dataclass(frozen=True)
 class _Screen:
     """Retrieval and verification for a slice of texts."""
@@ -113,29 +151,33 @@ class _Screen:
     vocabulary: SortedHashes
     queries: list[_Query]
     index: LatentIndex
+    quotes: _Quotes
     rule: LeakRule
 
     def __call__(self, texts: pa.Array) -> tuple[list[list[dict[str, Any]]]]:
         passages = Passages.of(texts, self.vocabulary)
         best: list[dict[int | None, dict[str, Any]]] = [{} for _ in texts]
         candidates = self.index.search(passages, self.rule.min_cosine, self.rule.min_share)
-        for text, start, query, cosine in sorted(candidates, key=lambda found: (found[2], -found[3], found[1])):
+        candidates = sorted(candidates, key=lambda found: (found[2], -found[3], found[1]))
+        candidates += [(*quote, None) for quote in self.quotes.search(passages)]
+        for text, start, query, cosine in candidates:
             words = passages.words[passages.word_offsets[text] : passages.word_offsets[text + 1]]
-            leak = self._verify(self.queries[query], words, start)
+            leak = self._verify(self.queries[query], words, start, is_quoted=cosine is None)
             if leak and leak["overlap"] > best[text].get(leak["item_id"], {"overlap": 0})["overlap"]:
                 best[text][leak["item_id"]] = leak | {"cosine": cosine, "near_word": start}
         return ([list(leaks.values()) for leaks in best],)
 
-    def _verify(self, query: _Query, words: np.ndarray, start: int) -> dict[str, Any] | None:
+    def _verify(self, query: _Query, words: np.ndarray, start: int, is_quoted: bool) -> dict[str, Any] | None:
         n = len(query.words)
         first = max(0, start - n)
         around = words[first : start + PASSAGE_WORDS + n].tolist()
-        overlap = closest_overlap(query.words.tolist(), around, self.rule.min_overlap_with_answer)
-        if overlap < self.rule.min_overlap_with_answer:
+        floor = 0.0 if is_quoted else self.rule.min_overlap_with_answer
+        overlap = closest_overlap(query.words.tolist(), around, floor)
+        if overlap < floor:
             return None
         reach = start + PASSAGE_WORDS + query.n_words_left + ANSWER_REACH + len(query.answer)
         has_answer = _contains(words[first:reach], query.answer)
-        if overlap < self.rule.min_overlap and not has_answer:
+        if overlap < self.rule.min_overlap and not has_answer and not is_quoted:
             return None
         return {"item_id": query.item_id, "overlap": overlap, "has_answer": has_answer}
 

@@ -84,6 +84,20 @@ def test_a_loose_paraphrase_is_a_leak_only_with_its_answer(spark):
     assert [[leak.has_answer for leak in found[n].leaks] for n in range(4)] == [[True], [], [], [False]]
 
 
+def test_part_of_an_item_is_a_leak_wherever_it_lies(spark):
+    writer = Writer(22)
+    items = [[f"w{length}x{n}" for n in range(length)] for length in (59, 96)]
+    parts = [(item_id, item[at : at + 20]) for item_id, item in enumerate(items) for at in range(len(item) - 19)]
+    # The middle of an item with every sixth word replaced has no long run.
+    parts.append((1, [word if n % 6 else "other" for n, word in enumerate(items[1][24:72])]))
+    too_short = [items[1][at : at + 19] for at in range(70)]
+    quotes = [words for _, words in parts] + too_short
+    texts = [f"{writer.text(n % 50)} {' '.join(words)} {writer.text(n % 7)}" for n, words in enumerate(quotes)]
+    benchmark = table(spark, [(item_id, " ".join(item)) for item_id, item in enumerate(items)], ITEMS)
+    found = leaked_items(find_leaks(numbered(spark, texts), benchmark))
+    assert found == {(n, item_id) for n, (item_id, _) in enumerate(parts)}
+
+
 def test_odd_documents_and_items(spark):
     writer = Writer(21)
     item, nameless, long_item = writer.text(20), writer.text(20), writer.text(500)
