@@ -26,23 +26,58 @@ def verify_cells(visits: DataFrame, sets: Materialized, jaccard: Jaccard) -> Mat
     def verify(seated: pa.Table) -> pa.Table:
         is_host = seated["cell"].to_numpy() == seated["host"].to_numpy()
         guests, hosts = seated.filter(~is_host), seated.filter(is_host).sort_by("set_id")
-        own, others = guests["members"].combine_chunks(), hosts["members"].combine_chunks()
-        shared = _intersection_sizes(own, others)
-        either = own.value_lengths().to_numpy()[:, None] + others.value_lengths().to_numpy() - shared
+        shared, either = _compare(guests, hosts)
         best = np.arange(len(guests)), np.argmax(shared / either, axis=1)
         links = [guests["set_id"], hosts["set_id"].take(best[1]), shared[best], either[best]]
         links = pa.table(links, ["set_id", "other_id", "n_shared", "n_either"])
         return links.filter(shared[best] * denominator >= either[best] * numerator)
 
+    columns = "set_id long, other_id long, n_shared long, n_either long"
+    seated = _seat(visits, sets).select("host", "sitting", "cell", "set_id", "members")
+    return staged(seated.groupBy("host", "sitting").applyInArrow(verify, columns), "similar-pairs", lasting=True)
+
+
+def count_in_cells(visits: DataFrame, sets: Materialized, jaccard: Jaccard) -> DataFrame:
+    """For each ``set_id`` with a similar set, ``n_similar``: the sum of the ``n_rows`` of all other similar sets.
+
+    The tables are those of :func:`verify_cells`. Two cells meet at most once, and a cell may be its own guest.
+    """
+    numerator, denominator = jaccard.numerator, jaccard.denominator
+
+    def count(seated: pa.Table) -> pa.Table:
+        is_host = seated["cell"].to_numpy() == seated["host"].to_numpy()
+        at_home = seated["at_home"].to_numpy()
+        guests, hosts = seated.filter(~is_host | at_home), seated.filter(is_host)
+        shared, either = _compare(guests, hosts)
+        own, others = guests["set_id"].to_numpy(), hosts["set_id"].to_numpy()
+        is_link = (shared * denominator >= either * numerator) & (own[:, None] != others)
+        # Within one cell a pair is there in both directions already.
+        from_outside = guests["n_rows"].to_numpy() * ~guests["at_home"].to_numpy()
+        counts = np.concatenate([is_link @ hosts["n_rows"].to_numpy(), from_outside @ is_link])
+        return pa.table([np.concatenate([own, others]), counts], ["set_id", "n"]).filter(counts > 0)
+
+    seated = _seat(visits, sets).select("host", "sitting", "cell", "at_home", "set_id", "members", "n_rows")
+    counts = seated.groupBy("host", "sitting").applyInArrow(count, "set_id long, n long")
+    return counts.groupBy("set_id").agg(F.sum("n").alias("n_similar"))
+
+
+def _seat(visits: DataFrame, sets: Materialized) -> DataFrame:
+    """The sets of each ``host`` and ``sitting``. Those of a host that is its own guest there are ``at_home``."""
     # A host with many guests receives them in several sittings, each a task's worth.
     hosts = staged(visits.groupBy("host").agg(F.sum("n_guests").alias("n_rows")), "hosts")
     sitting = F.pmod(F.xxhash64("guest"), F.ceil(F.col("n_rows") / CELL_SETS)).alias("sitting")
     either_cell = F.explode(F.array("guest", "host")).alias("cell")
-    seats = join_salted(visits, hosts, "host").select("host", sitting, either_cell).distinct()
+    seats = join_salted(visits, hosts, "host").select("guest", "host", sitting, either_cell)
+    seats = seats.groupBy("host", "sitting", "cell").agg(F.bool_or(F.col("guest") == F.col("host")).alias("at_home"))
     frequencies = visits.select(either_cell).groupBy("cell").agg(F.count("*").alias("n_rows"))
-    seated = join_salted(seats, sets, "cell", frequencies).select("host", "sitting", "cell", "set_id", "members")
-    columns = "set_id long, other_id long, n_shared long, n_either long"
-    return staged(seated.groupBy("host", "sitting").applyInArrow(verify, columns), "similar-pairs", lasting=True)
+    return join_salted(seats, sets, "cell", frequencies)
+
+
+def _compare(guests: pa.Table, hosts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of the intersection and of the union of each guest's set with each host's."""
+    own, others = guests["members"].combine_chunks(), hosts["members"].combine_chunks()
+    shared = _intersection_sizes(own, others)
+    return shared, own.value_lengths().to_numpy()[:, None] + others.value_lengths().to_numpy() - shared
 
 
 def _intersection_sizes(own: pa.ListArray, others: pa.ListArray) -> np.ndarray:

@@ -6,13 +6,16 @@ and the other lacks spoils at most k signatures of k shingles, so such a signatu
 prefix is extended until it is worth more mismatches than the threshold allows. Similar sets therefore share a
 signature of their prefixes. Candidates pass a length and position filter, and are verified on their whole sets.
 
-Three things keep the work near linear, and none of them loses a link:
+Three things keep the work near linear, and none of them changes a component:
 
 - A document whose prefix lies wholly in shingles that only it has needs no signature.
 - Equal sets are joined once.
 - A set is first verified against the most central holders of its signatures, which connects a group of near copies
   as a star. After that only candidates in different components matter. They are found and verified by cells of a
   few hundred sets, so that no step has a row for each pair of a large group.
+
+:func:`join_near_copies` therefore gives exact components, but only enough links to span them. :func:`count_links`
+counts every link, for which it also compares the cells within each component.
 """
 
 from collections.abc import Iterator
@@ -26,7 +29,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from quotelab.llm.arrays import offsets_of
 from quotelab.llm.batches import text_slices, unused_name, whole_text
-from quotelab.llm.block_verification import CELL_SETS, verify_cells
+from quotelab.llm.block_verification import CELL_SETS, count_in_cells, verify_cells
 from quotelab.llm.set_similarity import Jaccard, document_key
 from quotelab.llm.shingles import count_private_shingles, shingle_sets
 from quotelab.llm.skew import join_in_tiles, join_measured, join_salted
@@ -61,7 +64,8 @@ class NearCopies:
     def links(self) -> DataFrame:
         """Verified links that span every component: ``doc_id``, ``other_doc_id``, ``n_shared`` and ``n_either``.
 
-        Documents with equal sets are represented by the first of them.
+        Documents with equal sets are represented by the first of them. Many similar pairs within a component are not
+        listed; :func:`count_links` counts them all.
         """
         own = self._leaders.table.select("set_id", F.col("document.id").alias("doc_id"))
         others = staged(own.toDF("other_id", "other_doc_id"), "set-names")
@@ -90,15 +94,44 @@ def join_near_copies(documents: DataFrame, threshold: float = 0.75, width: int =
         return _join(documents, Jaccard.at_least(threshold), width)
 
 
-def _join(documents: DataFrame, jaccard: Jaccard, width: int) -> NearCopies:
-    profiles = staged(_profile(documents, jaccard, width), "shingle-sets", lasting=True).table
-    sets = staged(
+def count_links(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_shingles`` and ``n_links``, the exact number of other rows similar to it.
+
+    Similarity is that of :func:`join_near_copies`. Copies and repeated rows count each; a text without words has no
+    link. The arithmetic grows with the square of a group of different near copies, but no step has a row per pair.
+    """
+    jaccard = Jaccard.at_least(threshold)
+    with scratch_space(documents.sparkSession):
+        profiles = staged(_profile(documents, jaccard, width), "shingle-sets").table
+        sets = _distinct_sets(profiles)
+        postings = staged(_index_prefixes(sets.table, jaccard), "prefix-signatures").table
+        stars = jaccard.verify(_pairs_with_centres(postings), sets)
+        cells = _cut_into_cells(sets.table, _connect(stars.table, stars.n_rows))
+        between = _cells_to_compare(join_measured(postings, cells, "set_id"))
+        visits = staged(between.union(_cells_of_one_component(cells.table)), "cell-pairs").table
+        similar = count_in_cells(visits, replace(sets, table=join_measured(sets.table, cells, "set_id")), jaccard)
+
+        n_links = (F.col("n_rows") - 1 + F.zeroifnull("n_similar")).alias("n_links")
+        by_set = staged(sets.table.join(similar, "set_id", "left").select("fingerprint", "n_rows", n_links), "degrees")
+        alone = profiles.where(F.isnull("fingerprint")).withColumn("n_links", F.lit(0))
+        linked = join_salted(profiles.drop("members").where(F.col("fingerprint").isNotNull()), by_set, "fingerprint")
+        columns = (F.col("document.id").alias("doc_id"), "n_shingles", "n_links")
+        return staged(alone.select(*columns).union(linked.select(*columns)), "link-counts", lasting=True).table
+
+
+def _distinct_sets(profiles: DataFrame) -> Materialized:
+    return staged(
         profiles.where(F.col("fingerprint").isNotNull())
         .groupBy("fingerprint")
         .agg(F.min("document").alias("document"), F.any_value("members").alias("members"), F.count("*").alias("n_rows"))
         .withColumn("set_id", F.monotonically_increasing_id()),
         "distinct-sets",
     )
+
+
+def _join(documents: DataFrame, jaccard: Jaccard, width: int) -> NearCopies:
+    profiles = staged(_profile(documents, jaccard, width), "shingle-sets", lasting=True).table
+    sets = _distinct_sets(profiles)
     postings = staged(_index_prefixes(sets.table, jaccard), "prefix-signatures").table
 
     stars = jaccard.verify(_pairs_with_centres(postings), sets, lasting=True)
@@ -234,6 +267,15 @@ def _cells_to_compare(postings: DataFrame) -> DataFrame:
     return pairs.select(F.col("x.cell").alias("guest"), F.col("y.cell").alias("host"), n_guests).distinct()
 
 
+def _cells_of_one_component(cells: DataFrame) -> DataFrame:
+    """Every cell as the ``guest`` of itself and of each later cell of its component."""
+    n_cells = F.ceil(F.col("n_sets") / CELL_SETS)
+    distinct = cells.select("cell", "group.*").distinct().withColumns({"n_probes": n_cells, "n_rows": n_cells})
+    pairs = join_in_tiles(distinct, distinct, "component", F.col("x.cell") <= F.col("y.cell"))
+    n_guests = F.least("x.n_sets", F.lit(CELL_SETS)).alias("n_guests")
+    return pairs.select(F.col("x.cell").alias("guest"), F.col("y.cell").alias("host"), n_guests)
+
+
 def _connect(links: DataFrame, n_links: int) -> Materialized:
     """The ``component`` of each ``set_id`` that is not the least of its own. There are no more than links."""
     edges = links.select(F.greatest("set_id", "other_id").alias("node"), F.least("set_id", "other_id").alias("peer"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelab.llm import block_verification, near_copies
-from quotelab.llm.near_copies import join_near_copies
+from quotelab.llm.near_copies import count_links, join_near_copies
 from quotelab.llm.queries import near_copy_components, read_text_table
 from tests.llm.corpus import Writer, ascii_words, numbered, table
 
@@ -91,6 +91,19 @@ def test_a_large_group_is_connected_by_few_links(spark):
     assert joined.links().count() <= 2 * 1500
 
 
+def test_link_counts_match_all_pairs(spark, monkeypatch):
+    for module in (near_copies, block_verification):
+        monkeypatch.setattr(module, "CELL_SETS", 8)
+    rows = awkward_rows()
+    sets = [shingles(text) for _, text in rows]
+    n_links = Counter()
+    for (n, own), (m, other) in itertools.combinations(enumerate(sets), 2):
+        if own and 7 * len(own & other) >= 3 * (len(own) + len(other)):
+            n_links.update((n, m))
+    expected = Counter((doc_id, len(sets[n]), n_links[n]) for n, (doc_id, _) in enumerate(rows))
+    assert Counter(map(tuple, count_links(table(spark, rows)).collect())) == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert join_near_copies(table(spark, [])).components().count() == 0
 
