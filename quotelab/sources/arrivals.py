@@ -1,41 +1,38 @@
 """The files that arrive in a folder tree, as a stream of names."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelab.functions.paths import is_quotation_file, path_below
 from quotelab.sources.file_sets import TREE_OPTIONS
-from quotelab.sources.filesystem import Folder, literal_glob
+from quotelab.sources.filesystem import Folder, indexed_files, literal_glob, raw_reader
 from quotelab.sources.tables import arrival_options
 
 
 def stream_arrivals(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream that puts each arriving file in one batch. It opens no file."""
+    """A stream that puts the ``uri`` of each arriving file in one batch. It opens no file."""
     Folder.existing(spark, root)
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .options(**TREE_OPTIONS, **arrival_options(spark, files_per_batch), ignoreMissingFiles="true")
         .load(literal_glob(root))
-        .select("path")
+        .select(F.col("_metadata.file_path").alias("uri"))
     )
 
 
-def paths_of_batch(spark: SparkSession, root: str, progress: str, number: int) -> DataFrame:
-    """The ``path`` of every quotation file in one batch of :func:`stream_arrivals`.
+def paths_of_batch(batch: DataFrame, root: str) -> DataFrame:
+    """The ``path`` of every quotation file in one batch of :func:`stream_arrivals`. An empty file has no row there."""
+    return _quotation_paths(batch, root)
+
 
-    The batch itself has no row for an empty file, so the names are taken from the stream's ``progress`` folder, where
-    Spark logs every file it hands out. Some entries of that log are compacted with all earlier ones.
-    """
-    offsets, log = Folder(spark, f"{progress}/offsets"), f"{progress}/sources/0"
+def empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path`` of every quotation file of a folder tree that is listed but gives no row. It opens no file."""
+    scan = raw_reader(spark).options(**TREE_OPTIONS).load([root], "binaryFile")
+    filled = _quotation_paths(scan.select("_metadata.file_path"), root)
+    return _quotation_paths(indexed_files(scan), root).join(filled, "path", "left_anti")
 
-    def last_entry(batch: int) -> int:
-        return json.loads(offsets.read_text(str(batch)).splitlines()[-1])["logOffset"] if batch >= 0 else -1
 
-    entries = range(last_entry(number - 1) + 1, last_entry(number) + 1)
-    names = [f"{entry}" if Folder(spark, log).has(f"{entry}") else f"{entry}.compact" for entry in entries]
-    files = spark.read.schema("path string, batchId long").json([literal_glob(f"{log}/{name}") for name in names])
-    path = path_below(F.col("path"), Folder(spark, root).absolute_path()).alias("path")
-    return files.where(F.col("batchId") >= entries.start).select(path).where(is_quotation_file(F.col("path")))
+def _quotation_paths(uris: DataFrame, root: str) -> DataFrame:
+    path = path_below(F.col("uri"), Folder(uris.sparkSession, root).absolute_path()).alias("path")
+    return uris.toDF("uri").select(path).where(is_quotation_file(F.col("path")))

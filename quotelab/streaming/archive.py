@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType
 
 from quotelab.operators.archive import OUTCOME_TYPES, extract_quotes, file_outcomes
-from quotelab.scaling.workspace import scratch_table
+from quotelab.scaling.workspace import materialize, scratch_table
 from quotelab.schema import QUOTE_TYPES, schema_of
-from quotelab.sources.arrivals import paths_of_batch, stream_arrivals
+from quotelab.sources.arrivals import empty_files, paths_of_batch, stream_arrivals
 from quotelab.sources.conventions import Conventions
 from quotelab.sources.file_sets import FileSet, PackedFiles, folder_portions
 from quotelab.sources.revisable import RevisableTable, by_number
@@ -27,19 +27,21 @@ def ingest_folder(
 ) -> StreamJob:
     """Store the uncleaned quotes of the files that arrive in a folder tree, and the outcome of each file.
 
-    The stream carries only names, so a very large file is still read in splits.
+    The stream carries only names, so a very large file is still read in splits. It has no row for an empty file, so
+    each batch also lists the tree and records the empty files that have no outcome yet.
     """
 
-    def open_files(_: DataFrame, number: int) -> Iterable[FileSet]:
-        return folder_portions(root, paths_of_batch(spark, root, target.progress(QUOTES), number), conventions)
+    def open_files(batch: DataFrame) -> Iterable[FileSet]:
+        return folder_portions(root, paths_of_batch(batch, root), conventions)
 
-    return _ingest(stream_arrivals(spark, root, files_per_batch), target, open_files, conventions)
+    arrivals = stream_arrivals(spark, root, files_per_batch)
+    return _ingest(arrivals, target, open_files, conventions, lambda: empty_files(spark, root))
 
 
 def ingest_packed_files(arrivals: DataFrame, target: Target, conventions: Conventions = Conventions()) -> StreamJob:
     """Store the uncleaned quotes of a stream of ``path`` and ``content``, and the outcome of each file."""
     files = arrivals.select("path", "content")
-    return _ingest(files, target, lambda batch, _: [PackedFiles(batch, conventions)], conventions)
+    return _ingest(files, target, lambda batch: [PackedFiles(batch, conventions)], conventions)
 
 
 def arrived_files(spark: SparkSession, target: Target) -> DataFrame:
@@ -50,8 +52,9 @@ def arrived_files(spark: SparkSession, target: Target) -> DataFrame:
 def _ingest(
     arrivals: DataFrame,
     target: Target,
-    open_files: Callable[[DataFrame, int], Iterable[FileSet]],
+    open_files: Callable[[DataFrame], Iterable[FileSet]],
     conventions: Conventions,
+    list_empty: Callable[[], DataFrame] | None = None,
 ) -> StreamJob:
     """Each batch owns one part of both tables, so repeating a batch replaces its rows instead of adding them."""
     spark = arrivals.sparkSession
@@ -62,9 +65,12 @@ def _ingest(
         stamp = {"batch": F.lit(number).cast("long")}
         with scratch_table(spark, "arrivals", schema_of(path=StringType())) as listing:
             with quotes.new_part(number) as part:
-                for files in open_files(batch, number):
+                for files in open_files(batch):
                     listing.append(files.listing())
                     part.append(extract_quotes(files).withColumns(stamp))
+            if list_empty and (empty := materialize(list_empty())).n_rows:
+                earlier = outcomes.read().where(F.col("batch") != number).select("path")
+                listing.append(empty.table.join(earlier.union(listing.read()), "path", "left_anti"))
             outcomes.replace_part(number, file_outcomes(listing.read(), part.read(), conventions).withColumns(stamp))
 
     return target.revise(arrivals, QUOTES, take_in, lambda: quotes.read().drop("batch"))

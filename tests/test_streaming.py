@@ -12,6 +12,7 @@ from quotelab import schema
 from quotelab.cli import main
 from quotelab.queries import streams
 from quotelab.queries.catalog import sql_statements
+from quotelab.sources.filesystem import Folder
 from quotelab.sources.tables import read_table, stream_parquet
 from quotelab.streaming import figures, quotes
 from quotelab.streaming.archive import arrived_files, ingest_folder
@@ -127,3 +128,22 @@ def test_every_batch_records_its_own_files_and_empty_ones_too(spark, tmp_path):
         ingest_folder(spark, write_tree(tmp_path / "in", contents), target, files_per_batch=1).finish()
     expected = [("a.txt", 0), ("b 1:2.csv", 1), ("c.txt", 0)]
     assert_same_rows(arrived_files(spark, target).select("path", "n_rows"), expected)
+
+
+def test_a_folder_is_ingested_without_reading_the_progress_of_its_stream(spark, tmp_path, monkeypatch):
+    read_text = Folder.read_text
+
+    def read_outside_progress(folder, name):
+        assert "/progress/" not in folder.absolute_path()
+        return read_text(folder, name)
+
+    monkeypatch.setattr(Folder, "read_text", read_outside_progress)
+    target = Target(str(tmp_path / "job"))
+    root = write_tree(tmp_path / "in", {"a%20+.txt": b"", "b%20 +é.csv": b"date;close\n1/1/2020;1"})
+    ingest_folder(spark, root, target).finish()
+    write_tree(tmp_path / "in", {"c.txt": b""})
+    ingest_folder(spark, root, target).finish()
+    forget_batch(target, 1)
+    ingest_folder(spark, root, target).finish()
+    expected = [("a%20+.txt", 0, 0), ("b%20 +é.csv", 1, 0), ("c.txt", 0, 1)]
+    assert_same_rows(arrived_files(spark, target).select("path", "n_rows", "batch"), expected)
