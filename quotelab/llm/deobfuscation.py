@@ -2,7 +2,11 @@
 
 A disguised word such as ``1d10t``, ``i.d.i.o.t`` or ``idiiiot`` is a lattice: each run of one character has several
 readings, each with the cost of the disguise that it supposes. Viterbi search finds the path with the lowest sum of
-those costs and of the costs under a character 4-gram model of the corpus. Elsewhere a text has only one reading.
+those costs and of the costs under a character 4-gram model of the corpus.
+
+Ordinary text has doubled letters and spacers too, so there the corpus's word counts decide. Chunks such as ``id iot``
+are joined if one of them is rare and the whole word is far more frequent. A rare word with a doubled letter, such as
+``iddiot``, is decoded like any other disguise. Elsewhere a text has only one reading.
 """
 
 import itertools
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from quotelab.llm.batches import text_slices, whole_text
 from quotelab.llm.letters import BOUNDARY, code_points, read_letters, symbol_table
 from quotelab.llm.staging import staged
+from quotelab.llm.word_counts import LetterRuns, WordCounts, count_words
 
 # The letters that a digit or sign may stand for.
 LEET = {
@@ -84,15 +89,56 @@ class Deobfuscator:
     symbols: np.ndarray
     rows: np.ndarray
     costs: np.ndarray
+    word_counts: WordCounts
     _decoded: dict[str, str] = field(default_factory=dict)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The whole texts in lower case, with their disguised words in their most likely reading."""
         split = pc.split_pattern(pc.utf8_lower(texts.cast(pa.string())), "\n")
         is_suspect = self._may_hold_disguise(split.values)
-        restored = [DISGUISE.sub(self._restore_span, line) for line in split.values.filter(is_suspect).to_pylist()]
+        suspects = split.values.filter(is_suspect).to_pylist()
+        restored = [DISGUISE.sub(lambda match: self._restore_span(match[0]), line) for line in suspects]
         lines = pc.replace_with_mask(split.values, is_suspect, pa.array(restored, pa.string()))
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, lines), "\n")
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, self._restore_rare_words(lines)), "\n")
+
+    def _restore_rare_words(self, lines: pa.Array) -> pa.Array:
+        """Join chunks and shorten doubled letters. A line that changed is read again, for words with both disguises."""
+        is_open = np.ones(len(lines), bool)
+        while is_open.any():
+            words = LetterRuns.of(lines.filter(is_open), self.symbols)
+            points, is_kept = words.points.copy(), np.ones(len(words.points), bool)
+            for start, end, reading in self._rare_readings(words):
+                points[start : start + len(reading)] = [*map(ord, reading)]
+                is_kept[start + len(reading) : end] = False
+            is_changed = ~np.logical_and.reduceat(is_kept, words.offsets[:-1])
+            spans = map(slice, words.offsets[:-1][is_changed], words.offsets[1:][is_changed] - 1)
+            changed = [points[span][is_kept[span]].tobytes().decode("utf-32-le") for span in spans]
+            is_open[np.flatnonzero(is_open)] = is_changed
+            lines = pc.replace_with_mask(lines, is_open, pa.array(changed, pa.string()))
+        return lines
+
+    def _rare_readings(self, words: LetterRuns) -> Iterator[tuple[int, int, str]]:
+        """Start, end and shorter reading of spans that do not overlap."""
+        counts = self.word_counts[words.hashes()]
+        twice = np.flatnonzero(words.points[1:] == words.points[:-1])
+        twice = twice[self.symbols[words.points[twice]] != BOUNDARY]
+        singled, runs_on, is_free = words.without(twice), _runs_on(words), np.ones(len(counts), bool)
+        n_repeats = np.diff(words.n_letters_before - singled.n_letters_before)
+        # Chunks are read as written, and then, around a rare one with a doubled letter, with single letters.
+        for chunks, rarity in ((words, counts), (singled, np.where(n_repeats > 0, counts, np.inf))):
+            for first, n_chunks in self.word_counts.chunked_words(chunks, rarity, runs_on):
+                if is_free[first : first + n_chunks].all():
+                    is_free[first : first + n_chunks] = False
+                    yield words.starts[first], words.ends[first + n_chunks - 1], chunks.spelling(first, n_chunks)
+
+        doubled = np.flatnonzero((n_repeats > 0) & is_free & (counts <= self.word_counts.rare_count))
+        # A rare word that is spelt rightly has no shorter form that the corpus knows better. With one repeat there is
+        # only one such form, which can be ruled out before decoding.
+        doubled = doubled[(n_repeats[doubled] > 1) | (self.word_counts[singled.hashes(doubled)] > counts[doubled])]
+        readings = [self._restore_span(words.spelling(word)) for word in doubled]
+        known = self.word_counts[LetterRuns.of(pa.array(readings, pa.string()), self.symbols).hashes()]
+        for nth in np.flatnonzero(known > counts[doubled]):
+            yield words.starts[doubled[nth]], words.ends[doubled[nth]], readings[nth]
 
     def _may_hold_disguise(self, lines: pa.Array) -> np.ndarray:
         """Which lines have a sign beside a letter, a letter three times, or three lone characters close together."""
@@ -107,8 +153,7 @@ class Deobfuscator:
         is_suspect[np.searchsorted(offsets, np.concatenate([signed, stretched, spaced]), side="right") - 1] = True
         return is_suspect
 
-    def _restore_span(self, match: re.Match) -> str:
-        span = match[0]
+    def _restore_span(self, span: str) -> str:
         if len(span) > CACHED_CHARS:
             return self.decode(span)
         if span not in self._decoded:
@@ -148,6 +193,15 @@ class Deobfuscator:
         return state, cost
 
 
+def _runs_on(words: LetterRuns) -> np.ndarray:
+    """Which words have only a few spacers between them and the next word of their line."""
+    is_spacer = np.isin(words.points, [*map(ord, SPACERS)], kind="table")
+    is_spacer[words.offsets[1:] - 1] = False
+    gaps = np.append(words.starts, len(words.points))[1:] - words.ends
+    spaced = [is_spacer[words.ends + np.minimum(nth, gaps - 1)] for nth in range(MAX_SPACERS)]
+    return np.logical_and.reduce([gaps <= MAX_SPACERS, *spaced])
+
+
 def lattice(span: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of one character, what it may stand for and at what cost."""
     for char, run in itertools.groupby(span):
@@ -170,7 +224,7 @@ def _shortenings(n: int) -> list[tuple[int, float]]:
 
 
 def fit_deobfuscator(documents: DataFrame) -> Deobfuscator:
-    """Count the character 4-grams within the words of every whole ``text``. No label is used."""
+    """Count the words of every whole ``text``, and the character 4-grams within them. No label is used."""
     letters = symbol_table()
     numbered = np.where(letters < 128, letters - ord("a") + 1, 27 + letters % (N_SYMBOLS - 27))
     symbols = np.where(letters == BOUNDARY, BOUNDARY, numbered).astype(np.uint8)
@@ -193,7 +247,7 @@ def fit_deobfuscator(documents: DataFrame) -> Deobfuscator:
     shorter = counts.groupBy(F.col("context") % N_SYMBOLS**2, "symbol").sum("n")
     frequent = counts.groupBy("context").sum("n").orderBy(F.desc("sum(n)"), "context").limit(MAX_CONTEXTS)
     longer = counts.join(F.broadcast(frequent), "context", "left_semi")
-    return Deobfuscator(symbols, *_estimate(shorter.toArrow(), longer.toArrow()))
+    return Deobfuscator(symbols, *_estimate(shorter.toArrow(), longer.toArrow()), count_words(documents, symbols))
 
 
 def _estimate(trigrams: pa.Table, four_grams: pa.Table) -> tuple[np.ndarray, np.ndarray]:

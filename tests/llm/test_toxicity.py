@@ -50,6 +50,22 @@ def test_disguised_words_are_restored_and_others_left_alone(model):
     assert model.deobfuscator.restore(pa.array(list(expected))).to_pylist() == list(expected.values())
 
 
+def test_doubled_letters_and_chunks_are_restored_and_score_high(spark, model):
+    # These disguises are made up for the test.
+    mild = {
+        "idiot": ["iddiot", "idioot", "id iot", "idi.ot", "id-io-t", "1d iot", "idd iot"],
+        "loser": ["losser", "lloserr", "lo ser", "los_er"],
+        "fool": ["ffool", "fo ol", "foo.l"],
+    }
+    expected = {f"ne\nbace, {disguise}! dilo": f"ne\nbace, {word}! dilo" for word in mild for disguise in mild[word]}
+    expected |= {text: text for text in ("fool", "bookkeeper", "loser,idiot", "id\niot", "id; iot", "id", "iot", "")}
+    assert model.deobfuscator.restore(pa.array(list(expected))).to_pylist() == list(expected.values())
+
+    writer = Writer(15)
+    texts = [with_words(writer, 100, [writer.random.choice(mild[word]) for word in mild]) for _ in range(20)]
+    assert score_toxicity(numbered(spark, texts), model).agg(F.min("score")).first()[0] >= 0.7
+
+
 @pytest.mark.parametrize("span", ["1d10t", "b 4 c 3 l o", "k1111l|0", "s.o-t u", "6uuu$$"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, span):
     def cost(path):
