@@ -61,8 +61,8 @@ LITERAL_COST = 8.0
 
 # The model tells the boundary and a to z apart. All other letters share the remaining symbols.
 N_SYMBOLS = 64
-# It holds all n-grams up to three symbols, and the 4-grams that follow this many of the most frequent contexts.
-MAX_CONTEXTS = 2**14
+# It holds every 4-gram, which this alphabet bounds by 64 MB. Contexts are estimated this many at a time.
+CONTEXTS_PER_STEP = 2**12
 # Each order leaves this share to the one below, so that a word the corpus lacks is unlikely but not impossible.
 BACK_OFF = 0.15
 CACHE_ENTRIES, CACHED_CHARS = 100_000, 64
@@ -245,13 +245,13 @@ def fit_deobfuscator(documents: DataFrame) -> Deobfuscator:
     partial = documents.select(whole_text()).mapInArrow(count, "context long, symbol long, n long")
     counts = staged(partial.groupBy("context", "symbol").agg(F.sum("n").alias("n")), "character-ngrams").table
     shorter = counts.groupBy(F.col("context") % N_SYMBOLS**2, "symbol").sum("n")
-    frequent = counts.groupBy("context").sum("n").orderBy(F.desc("sum(n)"), "context").limit(MAX_CONTEXTS)
-    longer = counts.join(F.broadcast(frequent), "context", "left_semi")
+    follower = F.struct(F.col("symbol").cast("byte").alias("symbol"), F.col("n").cast("float").alias("n"))
+    longer = counts.groupBy("context").agg(F.collect_list(follower).alias("followers"))
     return Deobfuscator(symbols, *_estimate(shorter.toArrow(), longer.toArrow()), count_words(documents, symbols))
 
 
 def _estimate(trigrams: pa.Table, four_grams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ``rows`` and ``costs`` of a model, from tables of context, symbol and count."""
+    """The ``rows`` and ``costs`` of a model, from counts by context and symbol; 4-grams have a row per context."""
 
     def interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
         return (1 - BACK_OFF) * (counts + lower) / (counts.sum(axis=-1, keepdims=True) + 1) + BACK_OFF * lower
@@ -263,10 +263,14 @@ def _estimate(trigrams: pa.Table, four_grams: pa.Table) -> tuple[np.ndarray, np.
         after_two = interpolate(of_order, after_two)
     after_two = after_two.reshape(-1, N_SYMBOLS)
 
-    context, symbol, n = (column.to_numpy() for column in four_grams.columns)
-    contexts, row = np.unique(context, return_inverse=True)
-    counts = np.bincount(row * N_SYMBOLS + symbol, n, len(contexts) * N_SYMBOLS).reshape(-1, N_SYMBOLS)
-    rows = np.arange(N_SYMBOLS**3) % N_SYMBOLS**2
-    after_three = interpolate(counts, after_two[rows[contexts]])
-    rows[contexts] = len(after_two) + np.arange(len(contexts))
-    return rows.astype(np.uint16), -np.log(np.concatenate([after_two, after_three]), dtype=np.float32)
+    rows = np.arange(N_SYMBOLS**3, dtype=np.uint32) % N_SYMBOLS**2
+    costs = np.empty((len(after_two) + len(four_grams), N_SYMBOLS), np.float32)
+    costs[: len(after_two)] = -np.log(after_two)
+    rows[four_grams["context"].to_numpy()] = np.arange(len(after_two), len(costs))
+    for batch in four_grams.to_batches(CONTEXTS_PER_STEP):
+        contexts, followers = batch["context"].to_numpy(), batch["followers"]
+        symbol, n = (column.to_numpy() for column in followers.flatten().flatten())
+        counts = np.zeros((len(contexts), N_SYMBOLS))
+        counts[np.repeat(np.arange(len(contexts)), followers.value_lengths().to_numpy()), symbol] = n
+        costs[rows[contexts]] = -np.log(interpolate(counts, after_two[contexts % N_SYMBOLS**2]))
+    return rows, costs

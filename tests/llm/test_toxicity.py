@@ -66,6 +66,17 @@ def test_doubled_letters_and_chunks_are_restored_and_score_high(spark, model):
     assert score_toxicity(numbered(spark, texts), model).agg(F.min("score")).first()[0] >= 0.7
 
 
+def test_every_context_of_a_corpus_in_many_scripts_predicts_its_own_follower(spark):
+    # The words are made up for the test: any three letters, and then the first again.
+    letters = [*"abcdefghijklmnopqrstuvwxyz", *map(chr, range(0x430, 0x440))]
+    words = ["".join((*start, start[0])) for start in itertools.product(letters, repeat=3)]
+    deobfuscator = fit_deobfuscator(numbered(spark, [" ".join(words)] * 3))
+    costs = [deobfuscator.advance(deobfuscator.advance(0, word[:3])[0], word[3])[1] for word in words]
+    assert len(words) > 2**16
+    # Each context also ends a word three times, so its letter gets 0.85 * 3 / 7. Trigrams alone give about 1 / 60.
+    assert sum(cost < -np.log(0.85 * 3 / 7) for cost in costs) == len(words)
+
+
 @pytest.mark.parametrize("span", ["1d10t", "b 4 c 3 l o", "k1111l|0", "s.o-t u", "6uuu$$"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, span):
     def cost(path):
