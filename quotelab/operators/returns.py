@@ -1,22 +1,36 @@
 """Daily returns, and what they say about the risk of securities and about which ones move together."""
 
+import sys
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelab.functions.numbers import TOLERANCE
 from quotelab.operators.closes import daily_closes
 from quotelab.operators.series import trading_calendar
-from quotelab.scaling.workspace import stage
+from quotelab.scaling.cumulative import number_rows
+from quotelab.scaling.workspace import materialize, stage
+
+# The code that runs inside tasks travels with them, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Returns that vary less than this are constant: nothing can be regressed on them or correlated with them.
 LEAST_DEVIATION = 1e-6
 LEAST_COMMON_DAYS = 20
 PEERS = 5
 TIED_DECIMALS = 9
-# A task compares two blocks of about this many securities, as matrices with a column per day on which they traded.
+# Two blocks of up to this many securities are compared at a time, as matrices with a row per day that they share.
 BLOCK_CODES = 512
+# Securities whose first returns fall in the same stretch of this many trading days are put in neighbouring blocks.
+COHORT_DAYS = 500
+# A block meets all blocks in at most this many tasks, each of which passes on one short list per security.
+STRIPES = 16
+
+_BLOCK = "block long, first_day int, last_day int, codes array<string>, days array<int>, present binary, centred binary"
 
 
 def daily_returns(quotes: DataFrame) -> DataFrame:
@@ -55,56 +69,126 @@ def yearly_security_risk(quotes: DataFrame) -> DataFrame:
 def correlated_securities(quotes: DataFrame, peers: int = PEERS) -> DataFrame:
     """For each security the ``peers`` whose returns have the highest correlation with its own on their common days.
 
-    This is an exact search of all securities among all, block by block. Pairs exist only as cells of a task's
-    matrices: it passes on the best ``peers`` of each security, and those are ranked once more.
+    This is an exact search of all securities among all, block by block. The blocks are stored once, and tasks read
+    both sides of their product from there, so no series is shuffled once per partner. Pairs exist only as cells of
+    a task's matrices: it passes on the best ``peers`` of each security, and those are ranked once more.
     """
-    returns = daily_returns(quotes).where(F.col("log_return").isNotNull())
-    series = returns.groupBy("code").agg(F.collect_list(F.struct("day_no", "log_return")).alias("returns"))
-    series = stage(series.where(F.size("returns") >= LEAST_COMMON_DAYS), "return-series")
-    n_blocks = series.count() // BLOCK_CODES + 1
-
-    def best_in_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("code")
-        entries = tile["returns"].combine_chunks()
-        rows, flat = entries.value_parent_indices().to_numpy(), entries.flatten()
-        days, columns = np.unique(flat.field("day_no").to_numpy(), return_inverse=True)
-        values = flat.field("log_return").to_numpy()
-        present, centred = np.zeros((2, len(tile), len(days)))
-        present[rows, columns] = 1
-        centred[rows, columns] = values - (np.bincount(rows, values) / np.bincount(rows))[rows]
-
-        blocks, found = tile["block"].to_numpy(), []
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        own, others = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        (x, has_x), (y, has_y) = (centred[own], present[own]), (centred[others].T, present[others].T)
-        n_common, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-        with np.errstate(all="ignore"):
-            spread_x, spread_y = x**2 @ has_y - sum_x**2 / n_common, has_x @ y**2 - sum_y**2 / n_common
-            correlations = np.clip((x @ y - sum_x * sum_y / n_common) / np.sqrt(spread_x * spread_y), -1, 1)
-        both_move = np.minimum(spread_x, spread_y) >= LEAST_DEVIATION**2 * (n_common - 1)
-        correlations[np.abs(correlations) <= TOLERANCE] = 0
-        correlations[~both_move | (n_common < LEAST_COMMON_DAYS) | (own[:, None] == others)] = np.nan
-
-        sides = [(own, others, n_common, correlations), (others, own, n_common.T, correlations.T)]
-        for codes, candidates, counts, scores in sides[: 1 + (low != high)]:
-            best = np.argsort(-scores.round(TIED_DECIMALS), axis=1, kind="stable")[:, :peers]
-            row, place = np.nonzero(~np.isnan(np.take_along_axis(scores, best, axis=1)))
-            cell = row, best[row, place]
-            named = {"code": tile["code"].take(codes[row]), "peer_code": tile["code"].take(candidates[cell[1]])}
-            found.append(pa.table(named | {"n_common": counts[cell].astype(np.int64), "correlation": scores[cell]}))
-        return pa.concat_tables(found)
-
+    blocks = _return_blocks(quotes)
+    own = blocks.select(F.struct("*").alias("own"))
+    others = blocks.select(F.struct("*").alias("other")).coalesce(STRIPES)
+    overlap = F.least("own.last_day", "other.last_day") - F.greatest("own.first_day", "other.first_day") + 1
+    # A task holds its split of the right side in memory and streams the left, so only the left may be coalesced.
+    tiles = others.join(own.hint("shuffle_replicate_nl"), overlap >= LEAST_COMMON_DAYS)
+    candidates = "code string, peer_code string, n_common long, correlation double"
     ranking = Window.partitionBy("code").orderBy(F.rint(F.col("correlation") * 10**TIED_DECIMALS).desc(), "peer_code")
     return (
-        series.withColumn("block", F.pmod(F.xxhash64("code"), n_blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("low", "high")
-        .applyInArrow(best_in_tile, "code string, peer_code string, n_common long, correlation double")
+        tiles.mapInArrow(lambda batches: _best_in_tiles(batches, peers), candidates)
         .select("code", F.row_number().over(ranking).alias("place"), "peer_code", "n_common", "correlation")
         .where(F.col("place") <= peers)
     )
 
 
+def _return_blocks(quotes: DataFrame) -> DataFrame:
+    """The securities with enough returns, one stored row per block.
+
+    A block holds securities that were quoted over a similar period, so that two blocks share few needless days.
+    """
+    returns = daily_returns(quotes).where(F.col("log_return").isNotNull())
+    series = returns.groupBy("code").agg(
+        F.min("day_no").alias("first_day"),
+        F.max("day_no").alias("last_day"),
+        F.collect_list(F.struct("day_no", "log_return")).alias("returns"),
+    )
+    series = stage(series.where(F.size("returns") >= LEAST_COMMON_DAYS), "return-series")
+    periods = materialize(series.select("code", F.floor(F.col("first_day") / COHORT_DAYS).alias("cohort"), "last_day"))
+    numbered = number_rows(periods, [], ["cohort", "last_day", "code"], "number")
+    members = numbered.select("code", F.floor((F.col("number") - 1) / BLOCK_CODES).alias("block"))
+    blocks = series.select("code", "returns").join(members, "code").groupBy("block").applyInArrow(_pack_block, _BLOCK)
+    return stage(blocks, "return-blocks", rows_per_file=1)
+
+
+def _pack_block(series: pa.Table) -> pa.Table:
+    """One row for a block: a bit per day and code that has a return, and those returns less their code's mean."""
+    series = series.sort_by("code")
+    codes, entries = series["code"].combine_chunks(), series["returns"].combine_chunks()
+    columns, flat = entries.value_parent_indices().to_numpy(), entries.flatten()
+    days, rows = np.unique(flat.field("day_no").to_numpy(), return_inverse=True)
+    values = flat.field("log_return").to_numpy()
+    present, centred = np.zeros((len(days), len(codes)), bool), np.zeros((len(days), len(codes)))
+    present[rows, columns] = True
+    centred[rows, columns] = values - (np.bincount(columns, values) / np.bincount(columns))[columns]
+    binary = pa.large_binary() if pa.types.is_large_string(codes.type) else pa.binary()
+    return pa.table(
+        {
+            "block": series["block"][:1],
+            "first_day": days[:1],
+            "last_day": days[-1:],
+            "codes": pa.ListArray.from_arrays([0, len(codes)], codes),
+            "days": pa.ListArray.from_arrays([0, len(days)], days),
+            "present": pa.array([np.packbits(present, axis=1).tobytes()], binary),
+            "centred": pa.array([centred[present].tobytes()], binary),
+        }
+    )
+
+
+def _on_shared_days(block: pa.StructScalar, partner: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    """A block's centred returns on the days it shares with its partner, and a matrix of ones where it has them."""
+    days = block["days"].values.to_numpy()
+    shared = np.isin(days, partner["days"].values.to_numpy())
+    bits = np.frombuffer(block["present"].as_buffer(), np.uint8).reshape(len(days), -1)
+    present = np.unpackbits(bits, axis=1, count=len(block["codes"])).view(bool)
+    wanted = np.repeat(shared, present.sum(axis=1))
+    present = present[shared]
+    centred = np.zeros(present.shape)
+    centred[present] = np.frombuffer(block["centred"].as_buffer())[wanted]
+    return centred, present.astype(float)
+
+
+def _best_in_tile(own: pa.StructScalar, other: pa.StructScalar, peers: int) -> pa.Table:
+    """The best ``peers`` in the ``other`` block for each security of the ``own`` block."""
+    (x, has_x), (y, has_y) = _on_shared_days(own, other), _on_shared_days(other, own)
+    x, has_x = x.T, has_x.T
+    n_common, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+    with np.errstate(all="ignore"):
+        spread_x, spread_y = x**2 @ has_y - sum_x**2 / n_common, has_x @ y**2 - sum_y**2 / n_common
+        correlations = np.clip((x @ y - sum_x * sum_y / n_common) / np.sqrt(spread_x * spread_y), -1, 1)
+    both_move = np.minimum(spread_x, spread_y) >= LEAST_DEVIATION**2 * (n_common - 1)
+    correlations[np.abs(correlations) <= TOLERANCE] = 0
+    comparable = both_move & (n_common >= LEAST_COMMON_DAYS)
+    if own["block"] == other["block"]:
+        np.fill_diagonal(comparable, False)
+
+    # A block's codes are sorted, so the first of equal scores belongs to the smallest code.
+    remaining = np.where(comparable, correlations.round(TIED_DECIMALS), -np.inf)
+    for _ in range(min(peers, remaining.shape[1])):
+        remaining[np.arange(len(remaining)), remaining.argmax(axis=1)] = -np.inf
+    row, column = np.nonzero(comparable & (remaining == -np.inf))
+    return pa.table(
+        {
+            "code": own["codes"].values.take(row),
+            "peer_code": other["codes"].values.take(column),
+            "n_common": n_common[row, column].astype(np.int64),
+            "correlation": correlations[row, column],
+            "row": row,
+            "score": correlations[row, column].round(TIED_DECIMALS),
+        }
+    )
+
+
+def _best_in_tiles(batches: Iterator[pa.RecordBatch], peers: int) -> Iterator[pa.RecordBatch]:
+    """The best ``peers`` of each security over all the pairs of blocks that one task sees."""
+    best, order = {}, [("row", "ascending"), ("score", "descending"), ("peer_code", "ascending")]
+    for tiles in batches:
+        for own, other in zip(tiles["own"], tiles["other"]):
+            block, found = own["block"].as_py(), _best_in_tile(own, other, peers)
+            if block in best:
+                found = pa.concat_tables([best[block], found]).sort_by(order)
+                rows = found["row"].to_numpy()
+                found = found.filter(np.arange(len(rows)) - np.searchsorted(rows, rows) < peers)
+            best[block] = found
+    for found in best.values():
+        yield from found.drop_columns(["row", "score"]).to_batches()
+
+
 def _without_noise(figure: Column) -> Column:
     return F.when(F.abs(figure) <= TOLERANCE, 0.0).otherwise(figure)

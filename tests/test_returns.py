@@ -10,7 +10,7 @@ from quotelab.operators import returns
 from quotelab.queries import market
 from quotelab.queries.catalog import sql_statements
 from tests import awkward_tables
-from tests.helpers import assert_same_rows, quote, run_sql
+from tests.helpers import assert_same_rows, frame, quote, run_sql, settings
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,41 @@ def test_peers_do_not_depend_on_the_blocks(spark, series_dir, monkeypatch, block
     expected = run_sql(sql_statements()["correlated_securities"], series_dir)
     assert len(expected) == 27 * returns.PEERS
     assert_same_rows(market.correlated_securities(spark, series_dir), expected)
+
+
+def random_quotes(periods):
+    """Made-up closes of one security for each range of day numbers."""
+    pick = random.Random(5)
+    return [
+        quote(str(datetime.date(2020, 1, 1) + datetime.timedelta(days=day)), f"S{n:03}", cloture=pick.uniform(9, 11))
+        for n, period in enumerate(periods)
+        for day in period
+    ]
+
+
+def shuffled_bytes(plan):
+    written, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
+    below = sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_the_search_for_peers_shuffles_in_proportion_to_the_securities(spark, monkeypatch):
+    monkeypatch.setattr(returns, "BLOCK_CODES", 4)
+    per_security = []
+    for n_codes in (32, 128):
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = returns.correlated_securities(frame(spark, random_quotes([range(60)] * n_codes)))
+            assert len(found.collect()) == n_codes * returns.PEERS
+        per_security.append(shuffled_bytes(found._jdf.queryExecution().executedPlan()) / n_codes)
+    assert 0 < per_security[1] <= 1.25 * per_security[0]
+
+
+@pytest.mark.parametrize("block_codes", [1, 3])
+def test_peers_need_twenty_common_days_wherever_their_periods_lie(spark, tmp_path, monkeypatch, block_codes):
+    monkeypatch.setattr(returns, "BLOCK_CODES", block_codes)
+    suspended = [*range(25), *range(95, 130)]
+    periods = [range(50), range(29, 80), range(30, 90), range(60, 130), range(109, 130), range(140, 170), suspended]
+    data_dir = awkward_tables.write(tmp_path, {"daily_quotes": random_quotes(periods)})
+    expected = run_sql(sql_statements()["correlated_securities"], data_dir)
+    assert min(expected["n_common"].to_pylist()) == returns.LEAST_COMMON_DAYS
+    assert_same_rows(market.correlated_securities(spark, data_dir), expected)
